@@ -1,0 +1,31 @@
+"""Small helpers for handling several columns at once."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def renamed(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """The columns under other names, for `select` or `groupBy`."""
+    return [F.col(column).alias(name) for column, name in zip(columns, names, strict=True)]
+
+
+def or_zero(column: str) -> Column:
+    """The column under its own name, with 0 in place of null."""
+    return F.coalesce(column, F.lit(0)).alias(column)
+
+
+def computed_once(value: Column) -> Column:
+    """The value, fenced off from the optimizer.
+
+    Pushing a filter down copies the expressions behind the columns that it mentions, so a costly
+    parse would run once per mention. Filters do not pass a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,0 +1,67 @@
+"""Keeping one row per key: first-wins for records, and dropping keys that are known."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recallgap.operators.columns import renamed
+from recallgap.operators.joins import BROADCAST_BYTES, fits_broadcast
+from recallgap.sources.scratch import materialize
+
+
+def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+    others = [name for name in frame.columns if name not in key]
+    winners = frame.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
+    return winners.select(*key, "_row.*").select(*frame.columns)
+
+
+def first_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that is least by `order` for each key.
+
+    Each task picks its own winners before the shuffle, so a much repeated key is harmless.
+    """
+    return _one_per_key(frame, key, order, F.min_by)
+
+
+def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that is greatest by `order` for each key. `frame` may be a stream."""
+    return _one_per_key(frame, key, order, F.max_by)
+
+
+def without_known(
+    batch: DataFrame, known: DataFrame, key: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of `batch` whose key is not in `known`. Null equals null.
+
+    An increment is usually tiny next to the history, yet a plain anti-join would shuffle every
+    stored key. So the batch is materialized and its keys are measured. If they are small, they
+    are sent to the scan of `known`, and only the hits, no more than the keys, come back.
+    Otherwise both sides are shuffled.
+    """
+    batch = materialize(batch)
+    known_key = [f"_known_{name}" for name in key]
+    known = known.select(*renamed(key, known_key))
+    same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(key, known_key)]
+    batch_keys = batch.select(*key)
+    if not fits_broadcast(batch_keys, max_bytes):
+        return batch.join(known.hint("merge"), same_key, "left_anti")
+    hits = known.join(F.broadcast(batch_keys), same_key, "left_semi").distinct()
+    return batch.join(F.broadcast(hits), same_key, "left_anti")
+
+
+def new_rows(
+    batch: DataFrame, known: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The first row by `order` of each key of `batch` that is not in `known`."""
+    return without_known(first_per_key(batch, key, order), known, key)
+
+
+def require_unique(frame: DataFrame, key: str) -> None:
+    """Raise `ValueError` if the key column holds a null or a value twice."""
+    faults = frame.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull())
+    example = faults.first()
+    if example is not None:
+        raise ValueError(
+            f"{key} must be filled and unique, but {example['count']} rows have {example[key]!r}"
+        )

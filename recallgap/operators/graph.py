@@ -1,0 +1,74 @@
+"""Connected components on DataFrames."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recallgap.sources.scratch import materialize
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one that comes first by hash among itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges once each, without loops."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain once every node is replaced by its leader."""
+    for end, other in ("ab", "ba"):
+        edges = edges.join(leaders.withColumnRenamed("node", end), end).select(
+            F.col("component").alias(end), other
+        )
+    return _simple(edges)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component` for every node that the edges (`a`, `b`) link to another.
+
+    A component is named after one of its nodes. This is randomised contraction (Boegeholz, Brand
+    and Todor, "In-database connected component analysis", 2020): every pass merges each node into
+    a leader, which shrinks the graph by a constant factor on average, so even a long chain takes
+    a logarithmic number of passes. No node's neighbours are ever gathered, so hubs are harmless.
+    Each hash order serves two passes, which is what it takes to collapse a star.
+    """
+    edges = materialize(_simple(edges))
+    passes: list[DataFrame] = []
+    while not edges.isEmpty():
+        passes.append(materialize(_leaders(edges, seed=len(passes) // 2)))
+        edges = materialize(_contract(edges, passes[-1]))
+
+    components = passes.pop() if passes else edges.toDF("node", "component")
+    for leaders in reversed(passes):
+        components = leaders.join(components.toDF("component", "later"), "component", "left").select(
+            "node", F.coalesce("later", "component").alias("component")
+        )
+    return components
+
+
+def link_through(memberships: DataFrame, member: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """The `member` columns and `component` of every member that shares a group with another.
+
+    Members are linked to their group's least member, not to each other, so a group of any size
+    adds no more edges than it has members. `component` is a struct of the `member` columns.
+    """
+    nodes = memberships.select(F.struct(*group).alias("group"), F.struct(*member).alias("a"))
+    hubs = (
+        nodes.groupBy("group")
+        .agg(F.min("a").alias("b"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    return connected_components(nodes.join(hubs, "group")).select("node.*", "component")
+
+
+def with_component(members: DataFrame, links: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Add the `component` from `link_through`; an unlinked member is a component of its own."""
+    joined = members.join(links, list(member), "left")
+    return joined.withColumn("component", F.coalesce("component", F.struct(*member)))

@@ -1,0 +1,26 @@
+"""Choosing a join strategy from a measured size rather than from an estimate.
+
+Spark estimates sizes from compressed bytes and ignores `explode`, so it can be far off for
+derived frames. Measuring runs the frame, so pass one that is materialized.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 48
+
+
+def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether the frame, as a hash table, takes at most `max_bytes`."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
+    size = frame.agg(F.sum(F.octet_length(text).cast("long") + _ROW_OVERHEAD_BYTES)).first()[0]
+    return (size or 0) <= max_bytes
+
+
+def sized_for_join(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The frame marked for broadcast if it is small, and else for a sort-merge join.
+
+    In a sort-merge join, adaptive execution splits the other side's hot keys.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame.hint("merge")

@@ -1,0 +1,69 @@
+"""Top-n selection and numbering of rows, always under a total order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from recallgap.sources.scratch import materialize
+
+
+def most_first(measure: str, *tie_breakers: str) -> list[Column]:
+    """An order by a measure descending, then by names ascending with nulls last.
+
+    An unknown measure comes first, so that it is looked at rather than cut off.
+    """
+    return [F.desc_nulls_first(measure), *map(F.asc_nulls_last, tie_breakers)]
+
+
+def number_short_list(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Prefix `position`, from 1. One task does this, so a top-n must bound the rows."""
+    return frame.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def block_shifts(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """For each block of rows, the `_shift` that turns its `_row` ids into positions from 1.
+
+    `_row` must be consecutive within a block. Blocks follow each other in the order of their
+    `block` columns, and only their sizes meet in one task.
+    """
+    rows_before = F.sum("_size").over(Window.orderBy(*block)) - F.col("_size")
+    return (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("_size"), F.min("_row").alias("_first"))
+        .select(*block, (rows_before - F.col("_first") + 1).alias("_shift"))
+    )
+
+
+def number_rows(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Prefix `position`, from 1 without gaps, to any number of rows.
+
+    The rows are sorted into one range per shuffle partition and numbered within each. Range
+    bounds come from a sample, so the sorted rows are materialized to hold them fixed.
+    """
+    ranged = materialize(
+        frame.orderBy(*order).withColumns(
+            {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+        )
+    )
+    one_row_per_range = block_shifts(ranged, ["_range"])
+    return ranged.join(F.broadcast(one_row_per_range), "_range").select(
+        (F.col("_row") + F.col("_shift")).alias("position"), *frame.columns
+    )
+
+
+def top(
+    frame: DataFrame, n: int | None, order: Sequence[Column], per: Sequence[str] = ()
+) -> DataFrame:
+    """The first `n` rows overall or of each `per` group, prefixed with their `position`.
+
+    Every task cuts its own rows down to `n` (per group) before the shuffle, so a hot group
+    costs no more than a cold one. With `n=None` all rows are kept.
+    """
+    if per:
+        position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        numbered = frame.select(position.alias("position"), "*")
+        return numbered if n is None else numbered.where(F.col("position") <= n)
+    if n is None:
+        return number_rows(frame, order)
+    return number_short_list(frame.orderBy(*order).limit(n), order)

@@ -1,0 +1,68 @@
+"""Folder operations on whichever file system a path names, through Hadoop's client."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    file_system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or ())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that it means the same from anywhere."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file. Fails if the path is taken."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+class OwnFolders:
+    """Hands out unused paths, and removes no folder but those."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._claimed: set[str] = set()
+
+    def __contains__(self, path: str) -> bool:
+        return path in self._claimed
+
+    def claim(self, path: str) -> str:
+        """Take a path at which nothing exists yet, in order to write there."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._claimed.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a folder that this object claimed."""
+        if path not in self._claimed:
+            raise PermissionError(f"{path} was not made by this run")
+        file_system, target = _resolve(self._spark, path)
+        file_system.delete(target, True)
+        self._claimed.remove(path)

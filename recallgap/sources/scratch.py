@@ -1,0 +1,35 @@
+"""Working space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set up from `spark.checkpoint.dir` if need be.
+
+    Only a session that runs on one machine falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="recallgap-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, and cut its lineage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
