@@ -55,3 +55,8 @@ def tidy_model_year(text: Column) -> Column:
 def dollars(amount: Column) -> Column:
     """A whole amount written like '$1,234,567', in full however large."""
     return F.concat(F.lit("$"), F.format_number(amount, 0))
+
+
+def words_of(text: Column) -> Column:
+    """The text's runs of letters, in order and as written."""
+    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)

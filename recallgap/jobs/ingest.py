@@ -117,16 +117,28 @@ def settle(store: Store) -> None:
             store.seen_ids.append(feed.as_seen_ids(rows), label)
 
 
-def ingest_complaints(store: Store, source: Source, run_time: datetime, **options) -> Load:
+def ingest_complaints(
+    store: Store,
+    source: Source,
+    run_time: datetime,
+    vehicles: int | None = targeting.COMPLAINT_TARGETS,
+    feed: Feed = COMPLAINT_FEED,
+) -> Load:
     """`store_complaints`, then mark them as seen."""
-    load = store_complaints(store, source, run_time, **options)
+    load = store_complaints(store, source, run_time, vehicles, feed)
     settle(store)
     return load
 
 
-def ingest_recalls(store: Store, source: Source, run_time: datetime, **options) -> Load:
+def ingest_recalls(
+    store: Store,
+    source: Source,
+    run_time: datetime,
+    vehicles: int | None = targeting.RECALL_TARGETS,
+    feed: Feed = RECALL_FEED,
+) -> Load:
     """`store_recalls`, then mark them as seen and advance the fetch time and the counter."""
-    load = store_recalls(store, source, run_time, **options)
+    load = store_recalls(store, source, run_time, vehicles, feed)
     settle(store)
     return load
 

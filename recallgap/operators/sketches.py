@@ -65,7 +65,7 @@ def frequent_defects(complaints: DataFrame, one_in: int = 1000) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(defect, {tracked})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = lanes.groupBy(F.lit(0)).agg(
+    merged = lanes.groupBy(F.lit("all lanes")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("rows"),
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap.models.recall_likelihood import predict_recalls
 from recallgap.operators import campaigns, recalls
 from recallgap.plans.risk import vehicle_risk_scores
 from recallgap.sources.tables import read_table, read_tables
@@ -47,3 +48,8 @@ def zero_recall_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def recall_vehicle_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of vehicles that are tied together by shared campaigns."""
     return campaigns.vehicle_families(read_table(spark, data_dir, "recall_responses"))
+
+
+def recall_likelihood(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """How likely each vehicle was to be recalled in a year, judged from the years before."""
+    return predict_recalls(*read_tables(spark, data_dir, "complaints", "recalls"), year)

@@ -1,6 +1,7 @@
 """The store: every table that the jobs keep, under one folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from recallgap import schemas
 from recallgap.sources.versions import AppendTable, SnapshotGroup, SnapshotTable
@@ -40,9 +41,9 @@ class Store:
             raise KeyError(f"{name} is not one of {', '.join(BASE_TABLE_KEYS)}")
         return getattr(self, name)
 
-    def live_table(self, name: str) -> SnapshotTable:
-        """A result that a stream keeps current."""
-        return SnapshotTable(self.spark, f"{self.root}/live/{name}")
+    def live_table(self, name: str, schema: StructType | None = None) -> SnapshotTable:
+        """A result that a stream keeps current. With a schema, it is empty until first written."""
+        return SnapshotTable(self.spark, f"{self.root}/live/{name}", schema)
 
     def run_table(self, run_id: str, name: str) -> SnapshotTable:
         """Something that a run decided or fetched, kept so that a restart uses it again."""

@@ -3,9 +3,11 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,11 +30,28 @@ def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def _arrow(schema: StructType, rows: Iterable) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_parquet(path: Path, name: str, rows: Iterable) -> None:
+    """Write rows of an input table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(_arrow(INPUT_TABLES[name], rows), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
+    """Write a data folder. Tables that are not given are empty."""
+    for name in INPUT_TABLES:
+        write_parquet(folder / f"{name}.parquet", name, tables.get(name, ()))
+    return str(folder)
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
     """A frame of tuples, or of dicts that may leave columns out."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable = ()) -> DataFrame:

@@ -1,12 +1,17 @@
-"""Every named result that SQL can state equals its DuckDB version, value for value."""
+"""Every named result that SQL can state equals its DuckDB version, value for value.
+
+The others must at least run on the same tables; their own tests check what they return.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from recallgap.plans.catalog import named_results
-from tests.support import assert_matches_sql, sample_data
+from tests.awkward_tables import AwkwardTables
+from tests.support import assert_matches_sql, sample_data, write_tables
 
 RESULTS = named_results()
 
@@ -18,10 +23,37 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-EXACT = [name for name in RESULTS if sql_of(name)]
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, name):
-    data_dir = sample_data("sf0.01")
-    assert_matches_sql(RESULTS[name](spark, data_dir), sql_of(name), data_dir)
+SQL = {name: sql_of(name) for name in RESULTS}
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    result = RESULTS[name](spark, data_dir)
+    if SQL[name]:
+        assert_matches_sql(result, SQL[name], data_dir)
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, tmp_path_factory):
+    """The selected checks, run a few at a time, since each is mostly waiting on small jobs."""
+    data_dirs = {
+        "sample": sample_data("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            check, spark, case["name"], data_dirs[case["tables"]]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", RESULTS)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_result(outcomes, tables, name):
+    outcomes[tables, name].result()
