@@ -2,6 +2,7 @@ import pytest
 
 from recallgap.session import session_builder
 from recallgap.sources.store import Store
+from recallgap.sources.versions import VersionedFolder
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +23,18 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """Call it with a table: that table's next write dies after its files are written."""
+    commit, doomed = VersionedFolder.commit, set()
+
+    def commit_unless_doomed(table, draft):
+        if table.path in doomed:
+            doomed.remove(table.path)
+            raise RuntimeError("simulated crash")
+        return commit(table, draft)
+
+    monkeypatch.setattr(VersionedFolder, "commit", commit_unless_doomed)
+    return lambda table: doomed.add(table.path)

@@ -1,8 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -12,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recallgap.schemas import INPUT_TABLES
+from recallgap.schemas import INPUT_TABLES, REQUESTED_VEHICLE, VEHICLE
 
+RUN_TIME = datetime(2026, 1, 5, 3, 30)
+
+_IDS = count(10**9)
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -59,6 +65,37 @@ def table(spark: SparkSession, name: str, rows: Iterable = ()) -> DataFrame:
     return frame(spark, INPUT_TABLES[name], rows)
 
 
+def complaints_of(vehicle: tuple, number: int = 1, **columns) -> list[dict]:
+    """Complaints about one vehicle, each with an id of its own."""
+    named = dict(zip(VEHICLE, vehicle))
+    return [{"cmplid": str(next(_IDS)), **named, **columns} for _ in range(number)]
+
+
+def recalls_of(vehicle: tuple, number: int = 1, **columns) -> list[dict]:
+    """Recalls of one vehicle, each with a campaign number of its own."""
+    named = dict(zip(VEHICLE, vehicle))
+    return [{"campno": f"R{next(_IDS)}", **named, **columns} for _ in range(number)]
+
+
+def response(response_id: int, vehicle: tuple, *records, **columns) -> dict:
+    """A successful response that lists the records, unless `columns` says otherwise."""
+    return {
+        "response_id": response_id,
+        "fetched_at": RUN_TIME,
+        **dict(zip(REQUESTED_VEHICLE, vehicle)),
+        "attempt": 1,
+        "http_status": 200,
+        "body": json.dumps({"results": records}),
+        **columns,
+    }
+
+
+def summary_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A risk summary from (make, model, year, complaints, recalls) tuples."""
+    vehicle = "maketxt string, modeltxt string, yeartxt string"
+    return frame(spark, f"{vehicle}, total_complaints long, total_recalls long", rows)
+
+
 def bag(result: DataFrame, *columns: str) -> Counter:
     """The rows as tuples with their multiplicity, for comparing without regard to order."""
     return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
