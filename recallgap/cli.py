@@ -22,7 +22,6 @@ from recallgap.operators.totals import table_counts
 from recallgap.plans.catalog import named_results
 from recallgap.plans.dashboard import summary_table
 from recallgap.plans.views import register_views
-from recallgap.schemas import INPUT_TABLES
 from recallgap.session import session_builder
 from recallgap.sources import exports, folders
 from recallgap.sources.dumps import read_dump_lines
@@ -30,7 +29,7 @@ from recallgap.sources.lookups import COMPLAINT_POLICY, RECALL_POLICY, Service
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
 from recallgap.sources.retries import RetryPolicy, http_lookup
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
-from recallgap.sources.tables import read_table
+from recallgap.sources.tables import read_parquet, read_table
 from recallgap.streaming import ingest as streaming_ingest
 from recallgap.streaming import summaries as streaming_summaries
 from recallgap.streaming.landing import dump_stream, table_stream
@@ -47,7 +46,7 @@ def _store(options: Options) -> Store:
 
 
 def _parquet(path: str, table: str) -> DataFrame:
-    return _spark().read.schema(INPUT_TABLES[table]).parquet(path)
+    return read_parquet(_spark(), path, table)
 
 
 def _source(location: str, table: str, policy: RetryPolicy) -> ingest.Source:

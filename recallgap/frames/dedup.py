@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.operators.columns import renamed
-from recallgap.operators.joins import BROADCAST_BYTES, fits_broadcast
-from recallgap.sources.scratch import materialize
+from recallgap.frames.columns import renamed
+from recallgap.frames.joins import fits_broadcast
+from recallgap.frames.scratch import materialize
 
 
 def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
@@ -29,9 +29,7 @@ def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(frame, key, order, F.max_by)
 
 
-def without_known(
-    batch: DataFrame, known: DataFrame, key: Sequence[str], max_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def without_known(batch: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `known`. Null equals null.
 
     An increment is usually tiny next to the history, yet a plain anti-join would shuffle every
@@ -44,7 +42,7 @@ def without_known(
     known = known.select(*renamed(key, known_key))
     same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(key, known_key)]
     batch_keys = batch.select(*key)
-    if not fits_broadcast(batch_keys, max_bytes):
+    if not fits_broadcast(batch_keys):
         return batch.join(known.hint("merge"), same_key, "left_anti")
     hits = known.join(F.broadcast(batch_keys), same_key, "left_semi").distinct()
     return batch.join(F.broadcast(hits), same_key, "left_anti")

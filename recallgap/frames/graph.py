@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.sources.scratch import materialize
+from recallgap.frames.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one that comes first by hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+        for end in ("a", "b")
+    ]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
@@ -23,7 +26,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain once every node is replaced by its leader."""
-    for end, other in ("ab", "ba"):
+    for end, other in [("a", "b"), ("b", "a")]:
         edges = edges.join(leaders.withColumnRenamed("node", end), end).select(
             F.col("component").alias(end), other
         )
@@ -47,28 +50,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for leaders in reversed(passes):
-        components = leaders.join(components.toDF("component", "later"), "component", "left").select(
+        merged_later = leaders.join(components.toDF("component", "later"), "component", "left")
+        components = merged_later.select(
             "node", F.coalesce("later", "component").alias("component")
         )
     return components
 
 
-def link_through(memberships: DataFrame, member: Sequence[str], group: Sequence[str]) -> DataFrame:
-    """The `member` columns and `component` of every member that shares a group with another.
+def with_component(members: DataFrame, edges: DataFrame, member: Sequence[str]) -> DataFrame:
+    """Add each row's `component`, given edges between structs of the `member` columns.
 
-    Members are linked to their group's least member, not to each other, so a group of any size
-    adds no more edges than it has members. `component` is a struct of the `member` columns.
+    A member without edges is a component of its own.
     """
-    nodes = memberships.select(F.struct(*group).alias("group"), F.struct(*member).alias("a"))
-    hubs = (
-        nodes.groupBy("group")
-        .agg(F.min("a").alias("b"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return connected_components(nodes.join(hubs, "group")).select("node.*", "component")
-
-
-def with_component(members: DataFrame, links: DataFrame, member: Sequence[str]) -> DataFrame:
-    """Add the `component` from `link_through`; an unlinked member is a component of its own."""
-    joined = members.join(links, list(member), "left")
+    components = connected_components(edges).select("node.*", "component")
+    joined = members.join(components, list(member), "left")
     return joined.withColumn("component", F.coalesce("component", F.struct(*member)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recallgap.sources.scratch import materialize
+from recallgap.frames.scratch import materialize
 
 
 def most_first(measure: str, *tie_breakers: str) -> list[Column]:

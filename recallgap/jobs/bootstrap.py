@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from recallgap import rules
+from recallgap.frames.dedup import require_unique, without_known
 from recallgap.operators import risk
 from recallgap.operators.components import component_analysis
-from recallgap.operators.dedup import require_unique, without_known
 from recallgap.operators.state import seed_state, upsert
 from recallgap.operators.totals import table_counts
 from recallgap.operators.trends import complaint_trends

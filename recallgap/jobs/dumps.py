@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.operators.columns import stack
-from recallgap.operators.dedup import new_rows
+from recallgap.frames.columns import stack
+from recallgap.frames.dedup import new_rows
+from recallgap.frames.scratch import materialize
 from recallgap.operators.dump_checks import audit_lines, rejected_lines
 from recallgap.sources import dumps
 from recallgap.sources.responses import ARRIVAL, COMPLAINT_FEED, Feed
-from recallgap.sources.scratch import materialize
 from recallgap.sources.store import Store
 from recallgap.sources.versions import Load, SnapshotTable
 

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import stack
+from recallgap.frames.dedup import new_rows
 from recallgap.functions.dates import as_utc
 from recallgap.operators import targets as targeting
-from recallgap.operators.columns import stack
-from recallgap.operators.dedup import new_rows
 from recallgap.operators.state import advance_recall_state, listed_ids
 from recallgap.sources.lookups import Service
 from recallgap.sources.responses import (

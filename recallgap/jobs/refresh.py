@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from recallgap import rules
+from recallgap.frames.scratch import materialize
 from recallgap.operators.components import component_analysis, component_cost_impact
 from recallgap.operators.offenders import repeat_offenders
 from recallgap.operators.recalls import top_recalled_vehicles
@@ -10,7 +11,6 @@ from recallgap.operators.risk import vehicle_risk_scores
 from recallgap.operators.totals import HARM, complaint_totals
 from recallgap.operators.trends import yearly_trends
 from recallgap.schemas import VEHICLE
-from recallgap.sources.scratch import materialize
 from recallgap.sources.versions import SnapshotGroup
 
 # Each summary table's operator, and the base tables that it takes.

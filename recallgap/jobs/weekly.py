@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from recallgap.jobs.refresh import refresh_summaries
 from recallgap.operators.alerts import AlertRule
 from recallgap.operators.targets import COMPLAINT_TARGETS, RECALL_TARGETS
 from recallgap.operators.totals import table_counts
+from recallgap.session import run_together
 from recallgap.sources.responses import RECALL_FEED, Feed
 from recallgap.sources.store import Store
 
@@ -44,9 +46,10 @@ class WeeklyRun:
         """Do all steps. Returns each table's `row_count`, and the `rows_added` by this call."""
         store = self.store
         added = self.store_new_records()
-        ingest.settle(store)
         complaints, recalls = store.complaints.read(), store.recalls.read()
-        summaries = refresh_summaries(complaints, recalls, store.summaries)
+        settle = partial(ingest.settle, store)
+        refresh = partial(refresh_summaries, complaints, recalls, store.summaries)
+        _, summaries = run_together(store.spark, [settle, refresh])
         alert = raise_alert(store, summaries["vehicle_risk_scores"], self.run_time, self.alert_rule)
         added["alert_outbox"] = alert.inserted
 

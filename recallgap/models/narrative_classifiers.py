@@ -1,87 +1,63 @@
 """Telling a complaint's failing system and its urgency from its narrative alone.
 
-Both are naive Bayes models on hashed terms. They train in a single pass with no vocabulary to
-build, and their size does not grow with the data. A term counts once per narrative, so a long,
-repetitive text weighs no more than a short one.
+A term counts once per narrative, so a long, repetitive text weighs no more than a short one.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.functions.complaints import is_severe, system_of
 from recallgap.functions.dates import parse_date
-from recallgap.functions.text import words_of
-from recallgap.operators.narratives import with_narrative
+from recallgap.functions.text import has_content, words_of
+from recallgap.models.naive_bayes import TermCounts, hashed_words, hashed_words_and_pairs
 
-_WORD_BUCKETS = 2**16
-_PHRASE_BUCKETS = 2**18
-# The tagger has one weight per system and bucket. With very many systems, it gets fewer buckets.
-_MOST_WEIGHTS = 2**22
 
-
-def _before_and_after(complaints: DataFrame, label: Column, cutoff: date) -> list[DataFrame]:
-    """The dated narratives before the cutoff and from it on, as `cmplid`, label and `words`."""
+def _before_and_after(
+    complaints: DataFrame, cutoff: date, label: Column, hashed: Callable[[str], Column]
+) -> list[DataFrame]:
+    """The dated narratives before the cutoff and from it on, as `cmplid`, `label` and `terms`."""
     filed = parse_date("ldate")
-    words = words_of(F.lower("cdescr")).alias("words")
-    told = with_narrative(complaints)
     return [
-        told.where(period).select("cmplid", label, words)
+        complaints.where(has_content(F.col("cdescr")) & period)
+        .withColumn("words", words_of(F.lower("cdescr")))
+        .select("cmplid", label.alias("label"), hashed("words").alias("terms"))
         for period in (filed < F.lit(cutoff), filed >= F.lit(cutoff))
     ]
 
 
-def _hashed(narratives: DataFrame, terms: str, buckets: int) -> DataFrame:
-    hashing = HashingTF(inputCol=terms, outputCol="features", numFeatures=buckets, binary=True)
-    return hashing.transform(narratives)
-
-
-def _hashed_phrases(narratives: DataFrame) -> DataFrame:
-    """Words and word pairs, since 'no fire' and 'caught fire' differ only as pairs."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(narratives)
-    return _hashed(paired.withColumn("terms", F.concat("words", "pairs")), "terms", _PHRASE_BUCKETS)
-
-
 def tag_systems(complaints: DataFrame, cutoff: date) -> DataFrame:
     """Learn the systems from complaints filed before `cutoff`, and tag all later ones.
 
     Returns `cmplid`, its own `system_name` if any, and the `predicted_system`, which is null only
-    if there was nothing to learn from. The complement form of naive Bayes (Rennie et al., 2003)
-    keeps the large systems from swallowing the small ones.
+    if there was nothing to learn from.
     """
-    system = system_of("compdesc").alias("system_name")
-    earlier, later = _before_and_after(complaints, system, cutoff)
-    earlier = earlier.where(F.col("system_name").isNotNull())
-    indexer = StringIndexer(inputCol="system_name", outputCol="label").fit(earlier)
-    systems = list(indexer.labels)
-    if len(systems) < 2:
-        only_system = F.lit(systems[0] if systems else None).cast("string")
-        return later.select("cmplid", "system_name", only_system.alias("predicted_system"))
-
-    buckets = max(1, min(_WORD_BUCKETS, _MOST_WEIGHTS // len(systems)))
-    examples = indexer.transform(_hashed(earlier, "words", buckets))
-    model = NaiveBayes(modelType="complement").fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_system", labels=systems)
-    tagged = naming.transform(model.transform(_hashed(later, "words", buckets)))
-    return tagged.select("cmplid", "system_name", "predicted_system")
+    earlier, later = _before_and_after(complaints, cutoff, system_of("compdesc"), hashed_words)
+    counts = TermCounts.of(earlier.where(F.col("label").isNotNull()))
+    predicted = F.lit(None).cast("string")
+    if counts.labels:
+        later = counts.complement().with_scores(later)
+        best = F.array_position("scores", F.array_max("scores")).cast("int")
+        predicted = F.element_at(F.lit(counts.labels), best)
+    return later.select(
+        "cmplid", F.col("label").alias("system_name"), predicted.alias("predicted_system")
+    )
 
 
 def score_urgency(complaints: DataFrame, cutoff: date) -> DataFrame:
     """Learn severity from complaints filed before `cutoff`, and score all later ones.
 
     Returns `cmplid`, whether it `is_severe`, and its `urgency` from 0 to 1. That ranks reports; it
-    is not a calibrated probability. Without examples of both kinds, all scores are equal.
+    is not a calibrated probability. Without examples of both kinds, all scores are 0.5.
     """
-    earlier, later = _before_and_after(complaints, is_severe().alias("is_severe"), cutoff)
-    total, severe = earlier.agg(F.count("*"), F.count_if("is_severe")).first()
-    if severe in (0, total):
-        urgency = F.lit((severe + 1) / (total + 2))
-    else:
-        examples = _hashed_phrases(earlier).withColumn("label", F.col("is_severe").cast("double"))
-        later = NaiveBayes(smoothing=0.1).fit(examples).transform(_hashed_phrases(later))
-        urgency = vector_to_array("probability")[1]
-    return later.select("cmplid", "is_severe", urgency.alias("urgency"))
+    earlier, later = _before_and_after(complaints, cutoff, is_severe(), hashed_words_and_pairs)
+    counts = TermCounts.of(earlier)
+    log_odds = F.lit(0.0)
+    if counts.labels == [False, True]:
+        later = counts.multinomial().with_scores(later)
+        log_odds = F.col("scores")[1] - F.col("scores")[0]
+    # Naive Bayes is so sure of itself that the logistic curve would flatten its top scores to 1.
+    urgency = 0.5 + 0.5 * log_odds / (2 + F.abs(log_odds))
+    return later.select("cmplid", F.col("label").alias("is_severe"), urgency.alias("urgency"))

@@ -5,12 +5,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import computed_once
+from recallgap.frames.scratch import materialize
 from recallgap.functions.complaints import system_of
 from recallgap.functions.dates import parse_date
-from recallgap.operators.columns import computed_once
 from recallgap.operators.totals import joint_totals
 from recallgap.schemas import VEHICLE
-from recallgap.sources.scratch import materialize
 
 # Mild complaints added to every vehicle, so that one severe complaint is not a share of 1.
 _SHARE_SMOOTHING = 5

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import renamed
+from recallgap.frames.ranking import most_first, top
 from recallgap.functions.dates import as_utc, utc_literal
-from recallgap.operators.columns import renamed
-from recallgap.operators.ranking import most_first, top
 from recallgap.operators.risk import has_no_recall, is_high_risk, rounded_ratio
 from recallgap.schemas import ALERT_OUTBOX, ALERT_PAYLOAD, LISTED_VEHICLE, VEHICLE
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap import rules
-from recallgap.operators.columns import or_zero, renamed, stack
-from recallgap.operators.graph import link_through, with_component
+from recallgap.frames.columns import or_zero, renamed, stack
+from recallgap.frames.graph import with_component
+from recallgap.frames.scratch import materialize
 from recallgap.operators.risk import has_no_recall, score
 from recallgap.operators.targets import busy_vehicles
 from recallgap.rules import Scope
 from recallgap.schemas import REQUESTED_VEHICLE, VEHICLE
 from recallgap.sources.responses import RECALL_FEED, Feed, result_count
-from recallgap.sources.scratch import materialize
 
 
 def campaign_vehicles(
@@ -107,15 +107,17 @@ def vehicle_families(responses: DataFrame, feed: Feed = RECALL_FEED) -> DataFram
     A family is named after its least member.
     """
     ties = materialize(feed.records(responses).select("campno", *REQUESTED_VEHICLE).distinct())
-    links = link_through(ties, REQUESTED_VEHICLE, ["campno"])
-    # A campaign lies within one family, so crediting it to one of its vehicles counts it once.
-    credited = ties.groupBy("campno").agg(F.min(F.struct(*REQUESTED_VEHICLE)).alias("vehicle"))
+    vehicle = F.struct(*REQUESTED_VEHICLE)
+    # Linking a campaign's vehicles to one of them connects them all without making every pair,
+    # and counting the campaign for that one alone counts it once in its family.
+    hubs = ties.groupBy("campno").agg(F.min(vehicle).alias("b"))
+    edges = ties.join(hubs, "campno").select(vehicle.alias("a"), "b")
     vehicles = (
-        stack([ties.drop("campno"), credited.select("campno", "vehicle.*")])
+        stack([ties.drop("campno"), hubs.select("campno", "b.*")])
         .groupBy(*REQUESTED_VEHICLE)
         .agg(F.count("campno").alias("campaigns"))
     )
-    members = materialize(with_component(vehicles, links, REQUESTED_VEHICLE))
+    members = materialize(with_component(vehicles, edges, REQUESTED_VEHICLE))
     families = members.groupBy("component").agg(
         F.min(F.struct(*REQUESTED_VEHICLE)).alias("least"),
         F.count("*").alias("family_vehicles"),

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.columns import or_zero, renamed
+from recallgap.frames.ranking import most_first, number_short_list
+from recallgap.frames.scratch import materialize
 from recallgap.functions.complaints import LEVEL_SEPARATOR, component_levels
 from recallgap.functions.text import dollars
-from recallgap.operators.columns import or_zero, renamed
-from recallgap.operators.ranking import most_first, number_short_list
 from recallgap.operators.totals import HARM, complaint_totals
 from recallgap.rules import CostModel, Scope
-from recallgap.sources.scratch import materialize
 
 
 def component_analysis(

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recallgap.operators.columns import stack
+from recallgap.frames.columns import stack
+from recallgap.frames.ranking import most_first, number_rows, top
+from recallgap.frames.scratch import materialize
 from recallgap.operators.offenders import rank_offenders
-from recallgap.operators.ranking import most_first, number_rows, top
 from recallgap.operators.risk import has_no_recall, is_high_risk, rounded_ratio
 from recallgap.schemas import LISTED_VEHICLE, VEHICLE
 
@@ -73,6 +74,7 @@ def vehicles_by_make(
     """
     chosen = scores.select(*VEHICLE, "total_complaints", "total_recalls", "risk_category")
     if makes is None:
+        chosen = materialize(chosen)
         first_makes = chosen.select("maketxt").distinct().orderBy("maketxt").limit(DEFAULT_MAKES)
         chosen = chosen.join(F.broadcast(first_makes), "maketxt", "left_semi")
     for column, choice in zip(VEHICLE, (makes, models, years)):

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import stack
+from recallgap.frames.dedup import last_per_key, without_known
+from recallgap.frames.joins import narrowed_to
+from recallgap.frames.scratch import materialize
 from recallgap.functions.text import null_if_empty
-from recallgap.operators.columns import stack
-from recallgap.operators.dedup import last_per_key, without_known
-from recallgap.operators.joins import sized_for_join
 from recallgap.sources import dumps
-from recallgap.sources.scratch import materialize
 
 _UNSTORED, _NEW = "unstored", "new"
 
@@ -87,7 +87,8 @@ def file_store_differences(parsed: DataFrame, complaints: DataFrame) -> DataFram
         )
 
     return (
-        complaints.join(sized_for_join(in_files), "cmplid")
+        narrowed_to(complaints, in_files, "cmplid")
+        .join(in_files.hint("merge"), "cmplid")
         .select("cmplid", F.inline(F.array(*map(both_values, compared))))
         .where(~F.col("stored_value").eqNullSafe(F.col("file_value")))
     )

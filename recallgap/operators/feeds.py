@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import stack
+from recallgap.frames.dedup import without_known
 from recallgap.functions.text import whole_number
-from recallgap.operators.columns import stack
-from recallgap.operators.dedup import without_known
 from recallgap.schemas import REQUESTED_VEHICLE
 from recallgap.sources.responses import COMPLAINT_FEED, HTTP_OK, Feed, result_count
 

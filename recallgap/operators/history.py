@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.columns import computed_once, or_zero, renamed, stack
 from recallgap.functions.dates import parse_date
 from recallgap.operators.alerts import AlertRule, alert_fingerprint, alert_payload
-from recallgap.operators.columns import or_zero, renamed, stack
 from recallgap.operators.risk import score
 from recallgap.operators.totals import joint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope, TierScheme
-from recallgap.schemas import VEHICLE
+from recallgap.schemas import LISTED_VEHICLE, VEHICLE
 
 _COUNTS = ("total_complaints", "total_recalls")
 _PREVIOUS_COUNTS = ("previous_complaints", "previous_recalls")
@@ -71,7 +71,7 @@ def summary_history(
     """
 
     def by_step(rows: DataFrame, date_column: str) -> DataFrame:
-        dated = rows.where(scope.covers()).withColumn("day", parse_date(date_column))
+        dated = rows.where(scope.covers()).withColumn("day", computed_once(parse_date(date_column)))
         step = calendar.step_of(F.col("day"))
         return dated.where(step < calendar.steps).withColumn("step", F.greatest(step, F.lit(0)))
 
@@ -120,6 +120,30 @@ def alert_history(
     )
 
 
+def alert_follow_up(
+    complaints: DataFrame, recalls: DataFrame, calendar: Calendar, rule: AlertRule = AlertRule()
+) -> DataFrame:
+    """For each vehicle that the alert would ever have named: since when, and its next recall."""
+    scores = risk_score_history(complaints, recalls, calendar)
+    named = (
+        alert_payload(scores, rule, ["as_of"])
+        .groupBy(*renamed(LISTED_VEHICLE, VEHICLE))
+        .agg(
+            F.min("as_of").alias("first_named"),
+            F.min_by("category", "as_of").alias("first_category"),
+            F.count("*").alias("times_named"),
+        )
+    )
+    recall_days = recalls.select(*VEHICLE, parse_date("rcdate").alias("day")).distinct()
+    later_day = F.when(F.col("day") > F.col("first_named"), F.col("day"))
+    return (
+        named.join(recall_days, list(VEHICLE), "left")
+        .groupBy(*named.columns)
+        .agg(F.min(later_day).alias("next_recall"))
+        .withColumn("days_to_recall", F.datediff("next_recall", "first_named"))
+    )
+
+
 def compare_with_date(
     complaints: DataFrame, recalls: DataFrame, as_of: date, scope: Scope = rules.SCORED_VEHICLES
 ) -> DataFrame:

@@ -3,17 +3,17 @@
 None of this is applied to the stored tables: the standard results match names exactly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.graph import with_component
+from recallgap.frames.scratch import materialize
 from recallgap.functions.text import digits_of, tidy_model_year, tidy_name, without_separators
-from recallgap.operators.graph import link_through, with_component
 from recallgap.operators.risk import score
 from recallgap.operators.totals import joint_totals
 from recallgap.rules import Scope
 from recallgap.schemas import VEHICLE
-from recallgap.sources.scratch import materialize
 
 STANDARD_VEHICLE = ("make", "model", "model_year")
 _SPELLING = ["maketxt", "modeltxt"]
@@ -132,10 +132,17 @@ def model_variant_clusters(complaints: DataFrame) -> DataFrame:
     spellings = materialize(
         model_spellings(complaints).withColumn("form", without_separators(F.upper("modeltxt")))
     )
-    slots = _with_edit_slots(spellings.select(*form).distinct(), "form")
-    members = materialize(with_component(spellings, link_through(slots, form, _SLOT), form))
+    cores = complaints.sparkSession.sparkContext.defaultParallelism
+    forms = spellings.select(*form).repartition(cores, *form).distinct()
+    # Linking each form to the least one of its slot connects them all without making every pair.
+    least_in_slot = F.min("form").over(Window.partitionBy(*_SLOT))
+    edges = _with_edit_slots(forms, "form").select(
+        F.struct(*form).alias("a"), F.struct("maketxt", least_in_slot.alias("form")).alias("b")
+    )
+    members = materialize(with_component(spellings, edges, form))
+    most_used_first = F.struct(-F.col("complaint_count"), "modeltxt")
     clusters = members.groupBy("component").agg(
-        F.min_by("modeltxt", F.struct(-F.col("complaint_count"), "modeltxt")).alias("cluster_model"),
+        F.min_by("modeltxt", most_used_first).alias("cluster_model"),
         F.count("*").alias("cluster_size"),
         F.sum("complaint_count").alias("cluster_complaints"),
     )

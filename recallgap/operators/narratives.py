@@ -12,18 +12,6 @@ from recallgap.schemas import VEHICLE
 KEYWORDS = ("fire", "smoke", "stall", "brake failure")
 
 
-def with_narrative(complaints: DataFrame) -> DataFrame:
-    """The complaints that have a narrative, spread over all cores.
-
-    Text work is heavy for its bytes, so an input with fewer splits than there are cores is
-    shuffled. A large input is left where it is.
-    """
-    told = complaints.where(has_content(F.col("cdescr")))
-    cores = complaints.sparkSession.sparkContext.defaultParallelism
-    splits = told.select("cmplid").rdd.getNumPartitions()
-    return told.repartition(cores, "cmplid") if splits < cores else told
-
-
 def mentions(text: Column, keyword: str) -> Column:
     """Whether a word of the text starts with the keyword, ignoring ASCII case.
 

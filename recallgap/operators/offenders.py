@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.ranking import most_first, number_short_list, top
 from recallgap.functions.text import exact_model_year
-from recallgap.operators.ranking import most_first, number_short_list, top
 from recallgap.operators.totals import complaint_totals
 from recallgap.rules import UNKNOWN_NAME, Scope
 from recallgap.schemas import VEHICLE

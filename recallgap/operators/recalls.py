@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.columns import computed_once, or_zero
+from recallgap.frames.ranking import most_first
 from recallgap.functions.complaints import system_of
 from recallgap.functions.dates import parse_date
-from recallgap.operators.columns import computed_once, or_zero
-from recallgap.operators.ranking import most_first
 from recallgap.operators.totals import joint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope
 from recallgap.schemas import VEHICLE
@@ -47,8 +47,9 @@ def unrecalled_defects(
         _VEHICLE_SYSTEM,
         ("total_complaints", "severe_complaints"),
     )
+    of_the_vehicle = F.sum("total_recalls").over(Window.partitionBy(*VEHICLE))
     return (
-        totals.withColumn("other_recalls", F.sum("total_recalls").over(Window.partitionBy(*VEHICLE)))
+        totals.withColumn("other_recalls", of_the_vehicle)
         .where(F.col("system_name").isNotNull())
         .where((F.col("total_complaints") > floor) & (F.col("total_recalls") == 0))
         .drop("total_recalls")
@@ -135,3 +136,50 @@ def complaints_around_recalls(
         *map(or_zero, figures),
         F.try_divide("complaints_after", "complaints_before").alias("after_ratio"),
     )
+
+
+def recall_history(vehicles: DataFrame, recalls: DataFrame) -> DataFrame:
+    """The given vehicles' campaigns and affected units in each year that had a dated recall."""
+    yearly = (
+        _dated(recalls.join(vehicles, list(VEHICLE), "left_semi"), "rcdate")
+        .groupBy(*VEHICLE, F.year("day").alias("recall_year"))
+        .agg(F.count("*").alias("campaigns"), F.sum("potaff").alias("units_affected"))
+    )
+    so_far = Window.partitionBy(*VEHICLE).orderBy("recall_year")
+    return yearly.withColumn("campaigns_so_far", F.sum("campaigns").over(so_far))
+
+
+def make_responsiveness(
+    complaints: DataFrame, recalls: DataFrame, floor: int = COMPLAINT_FLOOR
+) -> DataFrame:
+    """Per make: how many of its defects were ever recalled, and how long that took.
+
+    A defect is a system of a vehicle with more than `floor` complaints. `mean_days_to_recall` runs
+    from its first dated complaint to its first dated recall, and is 0 for one recalled beforehand.
+    """
+
+    def by_system(rows: DataFrame, component: str, dated: str, count: str, first: str) -> DataFrame:
+        return (
+            rows.where(rules.TRACKED_VEHICLES.covers())
+            .groupBy(*VEHICLE, system_of(component).alias("system_name"))
+            .agg(F.count("*").alias(count), F.min(parse_date(dated)).alias(first))
+        )
+
+    defects = (
+        by_system(complaints, "compdesc", "ldate", "complaints", "first_complaint")
+        .where(F.col("system_name").isNotNull() & (F.col("complaints") > floor))
+        .join(
+            by_system(recalls, "compname", "rcdate", "recalls", "first_recall"),
+            list(_VEHICLE_SYSTEM),
+            "left",
+        )
+    )
+    wait = F.datediff("first_recall", "first_complaint")
+    unanswered = F.when(F.col("recalls").isNull(), F.col("complaints")).otherwise(0)
+    return defects.groupBy("maketxt").agg(
+        F.count("*").alias("defects"),
+        F.count("recalls").alias("recalled_defects"),
+        (F.count("recalls") / F.count("*")).alias("recalled_share"),
+        F.sum(unanswered).alias("unanswered_complaints"),
+        F.avg(F.when(wait < 0, 0).otherwise(wait)).alias("mean_days_to_recall"),
+    )

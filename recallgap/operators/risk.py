@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallgap import rules
-from recallgap.operators.totals import joint_totals
+from recallgap.operators.totals import complaint_totals, joint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope, TierScheme
 from recallgap.schemas import VEHICLE
 
@@ -84,6 +84,31 @@ def zero_recall_vehicles(scores: DataFrame) -> DataFrame:
     return scores.where(has_no_recall()).select(*VEHICLE, "total_complaints", "risk_category")
 
 
+def incident_risk_scores(
+    complaints: DataFrame, recalls: DataFrame, scope: Scope = rules.SCORED_VEHICLES
+) -> DataFrame:
+    """Each scored vehicle's tier by complaint rows, and its tier by separate incidents.
+
+    An incident has a row for each component that it names, and one more if the feed delivered it
+    too. `overstated` marks the vehicles that owe their tier to such repeats.
+    """
+    incident = F.coalesce("odino", "cmplid").alias("incident")
+    incidents = complaint_totals(complaints.where(scope.covers()), [*VEHICLE, incident])
+    summary = joint_totals(
+        incidents.withColumn("incidents", F.lit(1)),
+        recalls.where(scope.covers()),
+        VEHICLE,
+        ("total_complaints", "incidents"),
+    )
+    by_incidents = rules.refresh_tier(F.col("incidents"), F.col("total_recalls"))
+    return (
+        score(summary)
+        .drop("risk_ratio")
+        .withColumn("incident_category", by_incidents)
+        .withColumn("overstated", F.col("incident_category") != F.col("risk_category"))
+    )
+
+
 def compare_tier_schemes(
     scores: DataFrame, schemes: Mapping[str, TierScheme] = rules.TIER_SCHEMES
 ) -> DataFrame:

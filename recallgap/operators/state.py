@@ -6,15 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recallgap.frames.dedup import last_per_key
 from recallgap.functions.dates import as_utc, utc_literal
 from recallgap.functions.json_values import parse_text_list
 from recallgap.functions.text import whole_number
-from recallgap.operators.dedup import last_per_key
+from recallgap.schemas import SEEN_CAMPAIGNS, SEEN_COMPLAINTS
 
 LAST_RECALL_FETCH = "last_recall_fetch"
 TOTAL_RECALLS_LOADED = "total_recalls_loaded"
-SEEN_COMPLAINTS = "seen_odi_numbers"
-SEEN_CAMPAIGNS = "seen_campaign_numbers"
 
 # The state that a new store starts with.
 DEFAULT_STATE = {

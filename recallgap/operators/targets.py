@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap import rules
-from recallgap.operators.columns import renamed
-from recallgap.operators.ranking import most_first, top
+from recallgap.frames.columns import renamed
+from recallgap.frames.ranking import most_first, top
 from recallgap.operators.totals import complaint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope
 from recallgap.schemas import REQUESTED_VEHICLE, VEHICLE

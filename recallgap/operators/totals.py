@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import stack
 from recallgap.functions.complaints import flagged, is_severe
-from recallgap.operators.columns import stack
 
 HARM = ("total_complaints", "crashes", "fires", "injuries", "deaths")
 
@@ -50,19 +50,19 @@ def joint_totals(
 ) -> DataFrame:
     """Complaint measures and `total_recalls` for each key in either table; 0 where absent.
 
-    Both tables go through one aggregation, so there is no join that a hot vehicle could skew
-    or multiply. Either may be a stream.
+    The tables are stacked and summed, so there is no join that a hot vehicle could skew or
+    multiply. Each is first summed by itself, which keeps that work inside its scan's generated
+    code; streams skip this step, as they allow only one aggregation.
     """
-    contributions = (_contribution(complaints, measure).alias(measure) for measure in measures)
-    rows = stack(
-        [
-            complaints.select(*keys, *contributions),
-            recalls.select(*keys, F.lit(1).alias("total_recalls")),
-        ]
-    )
-    return rows.groupBy(*keys).agg(
-        *(F.sum(F.coalesce(name, F.lit(0))).alias(name) for name in (*measures, "total_recalls"))
-    )
+    if complaints.isStreaming:
+        contributions = (_contribution(complaints, name).alias(name) for name in measures)
+        complaints = complaints.select(*keys, *contributions)
+        recalls = recalls.select(*keys, F.lit(1).alias("total_recalls"))
+    else:
+        complaints = complaint_totals(complaints, keys, measures)
+        recalls = recalls.groupBy(*keys).agg(F.count("*").alias("total_recalls"))
+    sums = (F.sum(F.zeroifnull(name)).alias(name) for name in (*measures, "total_recalls"))
+    return stack([complaints, recalls]).groupBy(*keys).agg(*sums)
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

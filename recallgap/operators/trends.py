@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
+from recallgap.frames.columns import computed_once, or_zero
 from recallgap.functions.dates import COMPACT_DATE, parse_date
 from recallgap.functions.text import exact_model_year
-from recallgap.operators.columns import or_zero
 from recallgap.operators.totals import HARM, complaint_totals
 from recallgap.rules import Scope
 from recallgap.schemas import VEHICLE
@@ -33,7 +33,7 @@ def complaint_trends(
     """
     dated = (
         complaints.where(scope.covers())
-        .withColumn("filed", parse_date("ldate", formats))
+        .withColumn("filed", computed_once(parse_date("ldate", formats)))
         .where(F.col("filed").isNotNull())
     )
     return dated.groupBy(
@@ -50,7 +50,7 @@ def complaint_velocity(complaints: DataFrame) -> DataFrame:
     not complaints, so the busiest vehicle is no larger there than any other.
     """
     monthly = (
-        complaints.withColumn("month_start", F.trunc(parse_date("ldate"), "month"))
+        complaints.withColumn("month_start", computed_once(F.trunc(parse_date("ldate"), "month")))
         .dropna(subset=[*VEHICLE, "month_start"])
         .groupBy(*VEHICLE, "month_start")
         .agg(F.count("*").alias("complaint_count"))

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap import rules
 from recallgap.jobs.refresh import SUMMARIES
 from recallgap.operators import dashboard, state
+from recallgap.operators.targets import busy_vehicles
 from recallgap.sources.store import Store
 from recallgap.sources.tables import read_table, read_tables
 
@@ -38,7 +40,11 @@ def zero_recall_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_makes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The makes that the vehicle filter offers."""
-    return dashboard.list_makes(summary_table(spark, data_dir, "vehicle_risk_scores"))
+    if Store(spark, data_dir).summaries.latest():
+        scored = summary_table(spark, data_dir, "vehicle_risk_scores")
+    else:
+        scored = busy_vehicles(read_table(spark, data_dir, "complaints"), rules.SCORED_VEHICLES)
+    return dashboard.list_makes(scored)
 
 
 def vehicles_by_make(

@@ -7,6 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap.frames.columns import stack
+from recallgap.frames.scratch import scratch_folder
 from recallgap.jobs import dumps, ingest
 from recallgap.jobs.alert import raise_alert
 from recallgap.jobs.bootstrap import bootstrap
@@ -14,12 +16,10 @@ from recallgap.jobs.refresh import refresh_summaries
 from recallgap.jobs.state import merge_state_writes
 from recallgap.jobs.weekly import WeeklyRun
 from recallgap.operators import state
-from recallgap.operators.columns import stack
 from recallgap.operators.totals import table_counts
 from recallgap.plans.risk import vehicle_risk_scores
 from recallgap.sources.dumps import DUMP_COLUMNS
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
-from recallgap.sources.scratch import scratch_folder
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.tables import read_table, read_tables, scratch_store
 from recallgap.sources.versions import SnapshotTable

@@ -5,12 +5,12 @@ Without a `folder` they go to scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap.frames.ranking import most_first
+from recallgap.frames.scratch import scratch_folder
 from recallgap.jobs.ingest import pending_recall_records
-from recallgap.operators.ranking import most_first
 from recallgap.plans.dashboard import summary_table
 from recallgap.schemas import VEHICLE
 from recallgap.sources import exports
-from recallgap.sources.scratch import scratch_folder
 from recallgap.sources.tables import read_table, scratch_store
 
 _RECALL_RECORD_COLUMNS = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recallgap.models.recall_likelihood import predict_recalls
-from recallgap.operators import campaigns, recalls
+from recallgap.operators import campaigns, recalls, targets
 from recallgap.plans.risk import vehicle_risk_scores
 from recallgap.sources.tables import read_table, read_tables
 
@@ -28,6 +28,17 @@ def complaints_around_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalls.complaints_around_recalls(*read_tables(spark, data_dir, "complaints", "recalls"))
 
 
+def make_responsiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of each make's much reported defects was recalled, and how slowly."""
+    return recalls.make_responsiveness(*read_tables(spark, data_dir, "complaints", "recalls"))
+
+
+def target_recall_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recalls, year by year, of the 20 vehicles that are polled for them."""
+    complaints, stored = read_tables(spark, data_dir, "complaints", "recalls")
+    return recalls.recall_history(targets.recall_targets(complaints), stored)
+
+
 def recall_campaign_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle that each campaign covers, not only the one it is stored under."""
     return campaigns.campaign_vehicles(*read_tables(spark, data_dir, "recalls", "recall_responses"))

@@ -1,5 +1,6 @@
 """The results of `recalls` in DuckDB SQL."""
 
+from recallgap.plans.feeds_sql import RECALL_TARGETS
 from recallgap.plans.shared_sql import (
     REAL_VEHICLE,
     RECALL_RECORDS_CTE,
@@ -62,6 +63,30 @@ SELECT campno, recall_date,
 FROM issued LEFT JOIN filed USING ({VEHICLE})
 WHERE recall_date IS NOT NULL GROUP BY campno, recall_date"""
 
+MAKE_RESPONSIVENESS = f"""
+WITH {_DATED_CTE},
+defects AS (
+    SELECT {VEHICLE}, system_name, count(*) AS n, min(day) AS since FROM filed
+    WHERE yeartxt BETWEEN '2010' AND '2025' AND {REAL_VEHICLE} AND system_name IS NOT NULL
+    GROUP BY ALL HAVING n > 50
+),
+answered AS (
+    SELECT defects.*, count(campno) > 0 AS recalled, min(recall_date - since) AS wait
+    FROM defects LEFT JOIN issued USING ({VEHICLE}, system_name) GROUP BY ALL
+)
+SELECT maketxt, count(*) AS defects, count(*) FILTER (recalled) AS recalled_defects,
+    recalled_defects / count(*) AS recalled_share,
+    sum(if(recalled, 0, n))::BIGINT AS unanswered_complaints,
+    sum(if(wait < 0, 0, wait)) / count(wait) AS mean_days_to_recall
+FROM answered GROUP BY maketxt"""
+
+TARGET_RECALL_HISTORY = f"""
+SELECT {VEHICLE}, recall_year, count(*) AS campaigns, sum(potaff)::BIGINT AS units_affected,
+    sum(count(*)) OVER (PARTITION BY {VEHICLE} ORDER BY recall_year)::BIGINT AS campaigns_so_far
+FROM (SELECT *, year({any_date("rcdate")})::INT AS recall_year FROM recalls)
+JOIN ({RECALL_TARGETS}) ON maketxt = make AND modeltxt = model AND yeartxt = "year"
+WHERE recall_year IS NOT NULL GROUP BY {VEHICLE}, recall_year"""
+
 RECALL_CAMPAIGN_VEHICLES = f"""
 WITH {RECALL_RECORDS_CTE}
 SELECT campno, {VEHICLE}, bool_or(response_id IS NULL) AS is_stored,

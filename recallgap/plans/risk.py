@@ -8,6 +8,9 @@ from recallgap import rules
 from recallgap.operators import alerts, history, risk
 from recallgap.sources.tables import read_tables
 
+# The Mondays over which the weekly alert is replayed by default.
+FIRST_REPLAY, LAST_REPLAY = date(2020, 1, 6), date(2025, 12, 29)
+
 
 def _complaints_and_recalls(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "complaints", "recalls")
@@ -44,6 +47,11 @@ def tier_scheme_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.compare_tier_schemes(vehicle_risk_scores(spark, data_dir))
 
 
+def incident_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicles would drop a tier if each incident counted once."""
+    return risk.incident_risk_scores(*_complaints_and_recalls(spark, data_dir))
+
+
 def risk_score_history(
     spark: SparkSession,
     data_dir: str,
@@ -67,11 +75,16 @@ def alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_history(
-    spark: SparkSession,
-    data_dir: str,
-    first: date = date(2020, 1, 6),
-    last: date = date(2025, 12, 29),
+    spark: SparkSession, data_dir: str, first: date = FIRST_REPLAY, last: date = LAST_REPLAY
 ) -> DataFrame:
     """The weekly alert replayed over past years: on which Mondays it would have fired."""
     tables = _complaints_and_recalls(spark, data_dir)
     return history.alert_history(*tables, history.every_week(first, last))
+
+
+def alert_follow_up(
+    spark: SparkSession, data_dir: str, first: date = FIRST_REPLAY, last: date = LAST_REPLAY
+) -> DataFrame:
+    """Whether, and how soon, the vehicles that the weekly alert named were recalled."""
+    tables = _complaints_and_recalls(spark, data_dir)
+    return history.alert_follow_up(*tables, history.every_week(first, last))

@@ -61,6 +61,15 @@ SELECT {weekly_tier()} AS refresh_tier, {_BOOTSTRAP_TIER} AS bootstrap_tier,
     {_DOCUMENTED_TIER} AS documented_tier, count(*) AS vehicles, sum(c)::BIGINT AS total_complaints
 FROM scored GROUP BY ALL"""
 
+INCIDENT_RISK_SCORES = f"""
+SELECT {VEHICLE}, total_complaints, c AS incidents, r AS total_recalls, risk_category,
+    {weekly_tier()} AS incident_category, incident_category <> risk_category AS overstated
+FROM (
+    SELECT {VEHICLE}, total_complaints, total_recalls AS r, risk_category,
+        count(DISTINCT coalesce(odino, cmplid)) AS c
+    FROM ({VEHICLE_RISK_SCORES}) JOIN complaints USING ({VEHICLE}) GROUP BY ALL
+)"""
+
 RISK_SCORE_HISTORY = f"""
 WITH calendar AS (
     SELECT next_quarter::DATE - 1 AS snapshot
@@ -85,11 +94,14 @@ FROM compared WHERE complaint_surge OR ratio_jump OR left_low"""
 
 ALERT_PAYLOAD = f"WITH {SCORED_CTE}, {payload_cte()} SELECT * EXCLUDE (snapshot) FROM payload"
 
-ALERT_HISTORY = f"""
-WITH calendar AS (
+_REPLAY_CTE = f"""
+calendar AS (
     SELECT monday::DATE AS snapshot
     FROM generate_series(DATE '2020-01-06', DATE '2025-12-29', INTERVAL 7 DAY) t(monday)
-), {_HISTORY_CTE}, {payload_cte("history")},
+), {_HISTORY_CTE}, {payload_cte("history")}"""
+
+ALERT_HISTORY = f"""
+WITH {_REPLAY_CTE},
 sent AS (
     SELECT *, payload_hash IS DISTINCT FROM lag(payload_hash) OVER (ORDER BY snapshot) AS changed
     FROM fingerprint
@@ -97,3 +109,15 @@ sent AS (
 SELECT snapshot AS run_date, coalesce(payload_rows, 0) AS payload_rows, payload_hash,
     coalesce(changed, false) AS alerted
 FROM calendar LEFT JOIN sent USING (snapshot)"""
+
+ALERT_FOLLOW_UP = f"""
+WITH {_REPLAY_CTE},
+first_alerts AS (
+    SELECT {VEHICLE}, min(snapshot) AS first_named, arg_min(category, snapshot) AS first_category,
+        count(*) AS times_named
+    FROM chosen GROUP BY ALL
+)
+SELECT a.*, min(day) FILTER (recall = 1 AND day > first_named) AS next_recall,
+    (next_recall - first_named)::INT AS days_to_recall
+FROM first_alerts a JOIN dated USING ({VEHICLE})
+GROUP BY {VEHICLE}, first_named, first_category, times_named"""

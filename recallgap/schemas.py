@@ -80,6 +80,9 @@ STATE_WRITES = _columns(
 )
 
 SEEN_IDS = _columns("state_key seen_id")
+# The state keys under which each feed's seen ids are kept.
+SEEN_COMPLAINTS = "seen_odi_numbers"
+SEEN_CAMPAIGNS = "seen_campaign_numbers"
 
 ALERT_STATE = _columns("alert_name last_payload_hash updated_at", updated_at=_TIME)
 

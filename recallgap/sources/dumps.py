@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from recallgap.frames.columns import computed_once
+from recallgap.frames.joins import sized_for_join
+from recallgap.frames.ranking import block_shifts
+from recallgap.frames.scratch import materialize
 from recallgap.functions.delimited import field_value, split_fields
 from recallgap.functions.text import spreadsheet_count
-from recallgap.operators.columns import computed_once
-from recallgap.operators.joins import sized_for_join
-from recallgap.operators.ranking import block_shifts
-from recallgap.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 

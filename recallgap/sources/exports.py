@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from recallgap.sources.scratch import materialize
+from recallgap.frames.scratch import materialize
 from recallgap.sources.versions import VersionedFolder, no_rows
 
 _CSV_DIALECT = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from recallgap.operators.dedup import last_per_key
+from recallgap.frames.dedup import last_per_key
 from recallgap.schemas import RECALL_RESPONSES, REQUESTED_VEHICLE
 from recallgap.sources import retries
 from recallgap.sources.responses import result_count

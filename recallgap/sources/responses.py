@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.columns import renamed
 from recallgap.functions.json_values import json_flag, json_integer, json_text, parse_object
-from recallgap.operators.columns import renamed
-from recallgap.operators.state import SEEN_CAMPAIGNS, SEEN_COMPLAINTS
 from recallgap.rules import UNKNOWN_NAME, UNKNOWN_YEAR
-from recallgap.schemas import REQUESTED_VEHICLE, VEHICLE
+from recallgap.schemas import REQUESTED_VEHICLE, SEEN_CAMPAIGNS, SEEN_COMPLAINTS, VEHICLE
 
 HTTP_OK = 200
 # The order in which records arrived.
@@ -140,7 +139,7 @@ RECALL_FEED = Feed(
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every record of the responses as a table row. A response that landed twice counts once."""
-    return feed.rows(responses.dropDuplicates(["response_id"]))
+    return feed.rows(responses).distinct()
 
 
 def recall_source_records(

@@ -4,13 +4,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap.frames.scratch import scratch_folder
 from recallgap.schemas import INPUT_TABLES
 from recallgap.session import run_together
 from recallgap.sources import folders
-from recallgap.sources.scratch import scratch_folder
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.versions import AppendTable
 
+_RAW_FEEDS = ("complaint_responses", "recall_responses", "complaint_file_lines")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A file scan, shuffled over all cores if it has fewer splits than there are cores.
+
+    Splits are sized by compressed bytes, which understates the work of parsing text. A large
+    input has splits enough and stays where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder with the declared schema of the input table `name`."""
+    scan = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return spread(scan) if name in _RAW_FEEDS else scan
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema.
@@ -20,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = f"{data_dir}/{name}.parquet"
     if folders.exists(spark, path):
-        return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+        return read_parquet(spark, path, name)
     if name in BASE_TABLE_KEYS and is_store(spark, data_dir):
         return Store(spark, data_dir).base_table(name).read()
     raise FileNotFoundError(f"{data_dir} holds no table {name}")

@@ -7,14 +7,15 @@ that needs no expiry, covers rows that other jobs stored, and makes a replayed b
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from recallgap.operators.dedup import new_rows
+from recallgap.frames.dedup import new_rows
+from recallgap.frames.scratch import materialize
 from recallgap.operators.dump_checks import load_log
 from recallgap.operators.state import latest_writes, upsert
 from recallgap.sources import dumps
 from recallgap.sources.responses import ARRIVAL, Feed
-from recallgap.sources.scratch import materialize
 from recallgap.sources.store import Store
-from recallgap.streaming.landing import start
+from recallgap.sources.versions import SnapshotTable
+from recallgap.streaming.landing import KEPT_VERSIONS, start
 
 
 def stream_feed(
@@ -58,9 +59,10 @@ def stream_state_writes(
 
     The stream remembers each key's newest write, so a late or repeated one never undoes it.
     """
+    state = SnapshotTable(store.spark, store.etl_state.path, store.etl_state.schema)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        merged = upsert(store.etl_state.read(), changed, "state_key")
-        store.etl_state.publish(merged, f"stream-{batch_id}")
+        state.publish(upsert(state.read(), changed, "state_key"), f"stream-{batch_id}")
+        state.prune_own(KEPT_VERSIONS)
 
     return start(latest_writes(writes), store, "state_writes", merge, "update", every)

@@ -9,6 +9,9 @@ from recallgap.schemas import INPUT_TABLES
 from recallgap.sources.dumps import dump_text
 from recallgap.sources.store import Store
 
+# How many of its own snapshots a running stream leaves in place for readers still busy with them.
+KEPT_VERSIONS = 10
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream

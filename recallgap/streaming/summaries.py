@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from recallgap import rules
+from recallgap.frames.scratch import materialize
 from recallgap.functions.dates import utc_now
 from recallgap.jobs.alert import raise_alert
 from recallgap.operators import risk
@@ -19,12 +20,8 @@ from recallgap.operators.alerts import AlertRule
 from recallgap.operators.components import cost_factors, costliest
 from recallgap.operators.targets import busy_vehicles
 from recallgap.operators.trends import complaint_trends
-from recallgap.sources.scratch import materialize
 from recallgap.sources.store import Store
-from recallgap.streaming.landing import start
-
-# How many of its own results a running stream leaves in place for readers still busy with them.
-KEPT_VERSIONS = 10
+from recallgap.streaming.landing import KEPT_VERSIONS, start
 
 
 def _keep_current(

@@ -8,8 +8,8 @@ import random
 from datetime import date, datetime, timedelta
 
 MAKES = ["FORD"] * 6 + ["HONDA"] * 3 + ["", " ford", "F0RD  CO", "UNKNOWN", "GOODYEAR", "Éa", None]
-MODELS = ["ZK-137"] * 8 + ["VAN"] * 4 + ["", "zk 137", "ZK-138", "VAM", "BAM", "COUPÉ", "coupe", "-"]
-MODELS += ["X CHILD SEAT", "UNKNOWN", 'A,"B"', None]
+MODELS = ["ZK-137"] * 8 + ["VAN"] * 4 + ["", "zk 137", "ZK-138", "VAM", "BAM", "COUPÉ"]
+MODELS += ["coupe", "-", "X CHILD SEAT", "UNKNOWN", 'A,"B"', None]
 YEARS = ["2020", "2021", "2021", "2021", "2022", "2023", "2021.0", "2024.0", " 2021", "2016"]
 YEARS += ["9999", "0000", "", None]
 COMPONENTS = ["ENGINE"] * 4 + ["ENGINE:PUMP", " engine : pump ", ":SEAL", "A::B:C:D", ":", "", None]

@@ -29,7 +29,7 @@ def test_the_hash_covers_order_and_the_written_form_of_values(spark):
     for partitions in (1, 5):
         scores = scores_of(spark, RISKY + NEARLY_RISKY).repartition(partitions)
         fingerprint = alerts.alert_fingerprint(alerts.alert_payload(scores))
-        assert rows_of(fingerprint, "payload_hash") == [(hashlib.sha256(text.encode()).hexdigest(),)]
+        assert fingerprint.first()["payload_hash"] == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_each_kind_is_cut_to_its_own_length_with_ties_by_name(spark):

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from recallgap.operators import dedup, graph, ranking
-from recallgap.operators.joins import fits_broadcast
+from recallgap.frames import dedup, graph, ranking
+from recallgap.frames.joins import BROADCAST_SETTING, fits_broadcast
 from tests.support import bag, frame, rows_of
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -45,13 +45,13 @@ KEYS = st.tuples(st.sampled_from(["a", "A", "", None]), st.sampled_from(["x", No
 @given(batch=st.lists(KEYS, max_size=30), known=st.lists(KEYS, max_size=5))
 @pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
 def test_the_first_row_of_each_unknown_key_is_kept(scattered, max_bytes, batch, known):
+    scattered.conf.set(BROADCAST_SETTING, max_bytes)
     rows = [(*key, n, None if n % 2 else "filled") for n, key in enumerate(batch)]
     arrivals = frame(scattered, "k string, v string, n int, extra string", rows).repartition(3)
     kept = dedup.without_known(
         dedup.first_per_key(arrivals, ["k", "v"], ["n"]),
         frame(scattered, "k string, v string", known),
         ["k", "v"],
-        max_bytes,
     )
     assert bag(kept) == {rows[batch.index(key)]: 1 for key in set(batch) - set(known)}
 
@@ -62,9 +62,10 @@ def test_repeated_or_missing_keys_are_refused(spark, keys):
         dedup.require_unique(frame(spark, "k string", [(key,) for key in keys]), "k")
 
 
-def test_a_broadcast_is_judged_by_bytes_not_rows(spark):
-    assert fits_broadcast(frame(spark, "k string", [("a",)] * 10), max_bytes=1000)
-    assert not fits_broadcast(frame(spark, "k string", [("a" * 1000,)]), max_bytes=1000)
+def test_a_broadcast_is_judged_by_bytes_not_rows(scattered):
+    scattered.conf.set(BROADCAST_SETTING, 1000)
+    assert fits_broadcast(frame(scattered, "k string", [("a",)] * 10))
+    assert not fits_broadcast(frame(scattered, "k string", [("a" * 1000,)]))
 
 
 def components_by_hand(edges) -> set[frozenset]:

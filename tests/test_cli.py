@@ -29,7 +29,8 @@ def test_a_store_from_setup_to_export(command, tmp_path):
         "recall_responses": [response(1, CAR, {"Id": "x"})],
         "state_writes": [(1, "note", "kept", RUN_TIME)],
     }
-    data, store, dumps = write_tables(tmp_path / "data", tables), tmp_path / "store", tmp_path / "in"
+    data = write_tables(tmp_path / "data", tables)
+    store, dumps = tmp_path / "store", tmp_path / "in"
     feeds = f"{data}/complaint_responses.parquet", f"{data}/recall_responses.parquet"
     dumps.mkdir()
     (dumps / "a.txt").write_text("CMPLID|MAKETXT|MODELTXT|YEARTXT\n1|FORD|ONE|2021\n")

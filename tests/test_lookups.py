@@ -89,6 +89,6 @@ def test_the_http_lookup_escapes_names_and_reports_refusals(monkeypatch):
         raise error.HTTPError(address, 429, "busy", {}, io.BytesIO(b"slow down"))
 
     monkeypatch.setattr(request, "urlopen", refuse)
-    answer = retries.http_lookup("https://example.invalid/recalls")(VEHICLE, 1, 5.0)
+    answer = retries.http_lookup("https://example.invalid/all")(VEHICLE, 1, 5.0)
     assert answer == Answer(429, "slow down")
-    assert sent == [("https://example.invalid/recalls?make=A%26B&model=%C3%89+1&modelYear=2021", 5.0)]
+    assert sent == [("https://example.invalid/all?make=A%26B&model=%C3%89+1&modelYear=2021", 5.0)]

@@ -105,7 +105,8 @@ def test_classifiers_read_whole_narratives_and_ignore_later_labels(spark):
 @pytest.mark.parametrize(("examples", "tag"), [(0, None), (3, "ONLY")])
 def test_classifiers_with_nothing_to_tell_apart(spark, examples, tag):
     rows = complaints_of(CAR, examples, ldate=EARLIER, cdescr="fire", compdesc="ONLY", fire="Y")
-    rows += [row for text in ("fire", "calm") for row in complaints_of(CAR, ldate=LATER, cdescr=text)]
+    for text in ("fire", "calm"):
+        rows += complaints_of(CAR, ldate=LATER, cdescr=text)
     complaints = table(spark, "complaints", rows)
     assert rows_of(tag_systems(complaints, CUTOFF), "predicted_system") == [(tag,), (tag,)]
     first, second = rows_of(score_urgency(complaints, CUTOFF), "urgency")
@@ -123,7 +124,8 @@ def test_topics_follow_the_failure_and_not_the_stock_phrasing(spark):
     ]
     rows += [row for text in ("12345", "  ", None) for row in complaints_of(CAR, cdescr=text)]
     complaints = table(spark, "complaints", rows)
-    found = topics.describe_topics(topics.assign_topics(complaints, 3), complaints).collect()
+    model = topics.TopicModel.fit(complaints, 3)
+    found = model.describe(complaints).collect()
     described = {frozenset(row["top_terms"].split(", ")): row for row in found if row["top_terms"]}
     assert set(described) == {frozenset(failure.split()) for failure in failures}
     for failure, code in failures.items():
@@ -132,6 +134,12 @@ def test_topics_follow_the_failure_and_not_the_stock_phrasing(spark):
         assert row["miscoded_share"] == (0 if code else 1) and failure in row["example"]
     assert sum(row["complaints"] for row in found) == 49
 
+    unseen = [{"cmplid": "a", "cdescr": "Smoke from the BATTERY"}, {"cmplid": "b", "cdescr": "Eh?"}]
+    assert rows_of(model.assign(table(spark, "complaints", unseen))) == [
+        ("a", described[frozenset(["battery", "vented", "smoke"])]["topic"]),
+        ("b", topics.NO_TOPIC),
+    ]
+
 
 def test_topics_of_the_sample_data_line_up_with_systems_they_never_saw(spark):
     data_dir = sample_data("sf0.01")

@@ -42,7 +42,8 @@ def outcomes(spark, request, tmp_path_factory):
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(seed=1).all()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["tables"], case["name"]): pool.submit(

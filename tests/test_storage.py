@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallgap import schemas
-from recallgap.sources import exports, folders, scratch
+from recallgap.frames import scratch
+from recallgap.sources import exports, folders
 from recallgap.sources.store import Store
 from recallgap.sources.tables import read_table, scratch_store
 from tests.support import bag, complaints_of, frame, rows_of, table, write_tables
@@ -118,7 +119,10 @@ TEXTS += ["two\nlines", "two\r\nlines", "end\r", "null", "2021", "\t"]
 
 @pytest.mark.parametrize(
     ("write", "read"),
-    [(exports.export_csv, exports.read_csv_export), (exports.export_json, exports.read_json_export)],
+    [
+        (exports.export_csv, exports.read_csv_export),
+        (exports.export_json, exports.read_json_export),
+    ],
     ids=["csv", "json"],
 )
 def test_exports_read_back_unchanged_and_replace_earlier_ones(spark, tmp_path, write, read):

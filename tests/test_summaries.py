@@ -35,7 +35,8 @@ TIERS = {
 @pytest.mark.parametrize(("index", "scheme"), list(enumerate(rules.TIER_SCHEMES.values())))
 def test_tier_boundaries(spark, index, scheme):
     summary = summary_of(spark, [(*CAR, *counts) for counts in [*TIERS, (50, 0)]])
-    found = rows_of(risk.score(summary, scheme), "total_complaints", "total_recalls", "risk_category")
+    scores = risk.score(summary, scheme)
+    found = rows_of(scores, "total_complaints", "total_recalls", "risk_category")
     assert found == sorted((*counts, tiers[index]) for counts, tiers in TIERS.items())
 
 
