@@ -17,6 +17,7 @@ from recallgap.jobs.bootstrap import bootstrap
 from recallgap.jobs.refresh import refresh_summaries
 from recallgap.jobs.state import merge_state_writes
 from recallgap.jobs.weekly import WeeklyRun
+from recallgap.operators.state import data_freshness
 from recallgap.operators.targets import COMPLAINT_TARGETS, RECALL_TARGETS
 from recallgap.operators.totals import table_counts
 from recallgap.plans.catalog import named_results
@@ -30,6 +31,7 @@ from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
 from recallgap.sources.retries import RetryPolicy, http_lookup
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.tables import read_parquet, read_table
+from recallgap.sources.versions import VersionedFolder
 from recallgap.streaming import ingest as streaming_ingest
 from recallgap.streaming import summaries as streaming_summaries
 from recallgap.streaming.landing import dump_stream, table_stream
@@ -200,6 +202,16 @@ def _weekly(options: Options) -> None:
     ).run().show(truncate=False)
 
 
+def _status(options: Options) -> None:
+    """Tell how often each table of a store was written, and what for most recently."""
+    store = _store(options)
+    for table in [*vars(store).values(), *store.live_tables().values()]:
+        if isinstance(table, VersionedFolder) and (versions := table.versions()):
+            name = table.path.removeprefix(f"{store.root}/")
+            print(f"{name}: {len(versions)} written, the last for {versions[-1].label}")
+    data_freshness(store.etl_state.read()).orderBy("state_key").show(truncate=False)
+
+
 # Each stream's job, and the tables that land in the folders it watches.
 _STREAMS = {
     "complaints": (streaming_ingest.stream_feed, ["complaint_responses"]),
@@ -275,6 +287,7 @@ def _parser() -> argparse.ArgumentParser:
         _alert: "store --run-time",
         _weekly: "store complaint_source recall_source --run-time --complaint-vehicles"
         " --recall-vehicles --campaign-field",
+        _status: "store",
         _stream: "job store folders --every --files-per-batch --campaign-field",
     }
     parser = argparse.ArgumentParser(prog="recallgap", description=__doc__)

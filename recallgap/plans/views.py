@@ -22,7 +22,10 @@ _BOOKKEEPING = ("seen_ids", "alert_outbox", "dump_log", "quarantine")
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Register the tables that are there, and the summaries of them, as temporary views."""
+    """Register the tables that are there, and the summaries of them, as temporary views.
+
+    What a stream keeps current is named like `live_vehicle_risk_scores`. Returns the names.
+    """
     views = {}
     for name in INPUT_TABLES:
         with suppress(FileNotFoundError):
@@ -33,8 +36,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     for result in _DERIVED:
         with suppress(FileNotFoundError):
             views[result.__name__] = result(spark, data_dir)
+    store = Store(spark, data_dir)
+    views.update({f"live_{name}": table.read() for name, table in store.live_tables().items()})
     if is_store(spark, data_dir):
-        store = Store(spark, data_dir)
         views.update({name: getattr(store, name).read() for name in _BOOKKEEPING})
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -1,9 +1,12 @@
 """The store: every table that the jobs keep, under one folder."""
 
+from posixpath import basename
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from recallgap import schemas
+from recallgap.sources import folders
 from recallgap.sources.versions import AppendTable, SnapshotGroup, SnapshotTable
 
 # The tables that everything else is derived from, and the column that is unique in each.
@@ -45,6 +48,12 @@ class Store:
         """A result that a stream keeps current. With a schema, it is empty until first written."""
         return SnapshotTable(self.spark, f"{self.root}/live/{name}", schema)
 
+    def live_tables(self) -> dict[str, SnapshotTable]:
+        """The results that streams have published, by name."""
+        paths = folders.matching(self.spark, f"{self.root}/live/*")
+        tables = {name: self.live_table(name) for name in map(basename, paths)}
+        return {name: table for name, table in tables.items() if table.latest()}
+
     def run_table(self, run_id: str, name: str) -> SnapshotTable:
         """Something that a run decided or fetched, kept so that a restart uses it again."""
         return SnapshotTable(self.spark, f"{self.root}/runs/{run_id}/{name}")

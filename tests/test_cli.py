@@ -45,6 +45,7 @@ def test_a_store_from_setup_to_export(command, tmp_path):
     assert "5 keys" in command("merge-state", store, f"{data}/state_writes.parquet")
     assert "yearly_trends" in command("refresh", store)
     assert "alert_outbox" in command("weekly", store, *feeds, "--recall-vehicles", "all")
+    assert "summaries: 2 written" in command("status", store)
     assert "|2  |" in command("sql", store, "SELECT count(*) AS n FROM alert_outbox")
     assert "FORD" not in command("show", "vehicles_by_make", store, "--set", "makes=KIA,HONDA")
 
@@ -60,6 +61,12 @@ def test_a_stream_works_off_what_has_landed(command, store, tmp_path):
     assert store.complaints.read().count() == 1
 
 
+def test_what_a_stream_keeps_current_can_be_queried(command, store, tmp_path):
+    write_parquet(tmp_path / "in" / "1.parquet", "complaints", complaints_of(CAR, 3, injured=0))
+    command("stream", "component-costs", store.root, tmp_path / "in")
+    assert "15000" in command("sql", store.root, "SELECT * FROM live_component_cost_impact")
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
