@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recallgap import folders
 from recallgap.functions.dates import utc_now
 from recallgap.jobs import dumps, ingest
 from recallgap.jobs.alert import raise_alert
@@ -24,13 +25,13 @@ from recallgap.plans.catalog import named_results
 from recallgap.plans.dashboard import summary_table
 from recallgap.plans.views import register_views
 from recallgap.session import session_builder
-from recallgap.sources import exports, folders
+from recallgap.sources import exports
 from recallgap.sources.dumps import read_dump_lines
 from recallgap.sources.lookups import COMPLAINT_POLICY, RECALL_POLICY, Service
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
 from recallgap.sources.retries import RetryPolicy, http_lookup
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
-from recallgap.sources.tables import read_parquet, read_table
+from recallgap.sources.tables import is_store, read_parquet, read_table
 from recallgap.sources.versions import VersionedFolder
 from recallgap.streaming import ingest as streaming_ingest
 from recallgap.streaming import summaries as streaming_summaries
@@ -44,6 +45,9 @@ def _spark() -> SparkSession:
 
 
 def _store(options: Options) -> Store:
+    """The store, which must exist, so that a mistyped path does not start an empty one."""
+    if not is_store(_spark(), options.store):
+        raise FileNotFoundError(f"{options.store} is not a store; set it up with `bootstrap`")
     return Store(_spark(), options.store)
 
 
@@ -125,7 +129,7 @@ def _bootstrap(options: Options) -> None:
                 imports[name] = read_table(spark, options.tables, name)
         if not imports:
             raise SystemExit(f"{options.tables} holds none of {', '.join(BASE_TABLE_KEYS)}")
-    bootstrap(_store(options), imports, options.run_time).show(truncate=False)
+    bootstrap(Store(spark, options.store), imports, options.run_time).show(truncate=False)
 
 
 def _audit_dumps(options: Options) -> None:
@@ -307,4 +311,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
-    options.handler(options)
+    try:
+        options.handler(options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None

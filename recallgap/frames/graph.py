@@ -1,11 +1,13 @@
 """Connected components on DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.frames.scratch import materialize
+from recallgap.folders import OwnFolders
+from recallgap.frames.scratch import materialize, scratch_folder
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -33,6 +35,28 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simple(edges)
 
 
+def _contraction(edges: DataFrame) -> Iterator[DataFrame]:
+    """The leaders of each pass, until no edge is left.
+
+    Edges go through a written table rather than a checkpoint. A checkpoint would hand its size
+    estimate on, the joins would cube that in every pass, and planning would grind to a halt.
+    """
+    spark = edges.sparkSession
+    own, previous = OwnFolders(spark), None
+    for number in count():
+        folder = own.claim(scratch_folder(spark, "edges"))
+        edges.write.parquet(folder)
+        if previous:
+            own.remove(previous)
+        edges, previous = spark.read.schema(edges.schema).parquet(folder), folder
+        if edges.isEmpty():
+            own.remove(folder)
+            return
+        leaders = materialize(_leaders(edges, seed=number // 2))
+        yield leaders
+        edges = _contract(edges, leaders)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` for every node that the edges (`a`, `b`) link to another.
 
@@ -42,13 +66,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a logarithmic number of passes. No node's neighbours are ever gathered, so hubs are harmless.
     Each hash order serves two passes, which is what it takes to collapse a star.
     """
-    edges = materialize(_simple(edges))
-    passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes) // 2)))
-        edges = materialize(_contract(edges, passes[-1]))
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
+    passes = list(_contraction(_simple(edges)))
+    if not passes:
+        return edges.select("a", "b").limit(0).toDF("node", "component")
+    components = passes.pop()
     for leaders in reversed(passes):
         merged_later = leaders.join(components.toDF("component", "later"), "component", "left")
         components = merged_later.select(

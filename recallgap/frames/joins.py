@@ -1,7 +1,7 @@
 """Choosing a join strategy from a measured size rather than from an estimate.
 
 Spark estimates sizes from compressed bytes and ignores `explode`, so it can be far off for
-derived frames. Measuring runs the frame, so pass one that is materialized.
+derived frames. Measuring runs the frame, so pass one that is cheap to run twice.
 """
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def sized_for_join(frame: DataFrame) -> DataFrame:
     """The frame marked for broadcast if it is small, and else for a sort-merge join.
 
-    In a sort-merge join, adaptive execution splits the other side's hot keys.
+    In a sort-merge join, adaptive execution splits the other side's hot keys. It does so only if
+    both sides come straight from a shuffle, so an aggregate's own partitioning is given up.
     """
-    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("rebalance").hint("merge")
 
 
 def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:

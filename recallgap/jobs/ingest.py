@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from recallgap.frames.columns import stack
 from recallgap.frames.dedup import new_rows
+from recallgap.frames.scratch import materialize
 from recallgap.functions.dates import as_utc
 from recallgap.operators import targets as targeting
 from recallgap.operators.state import advance_recall_state, listed_ids
@@ -150,7 +151,7 @@ def pending_recall_records(
     feed: Feed = RECALL_FEED,
 ) -> DataFrame:
     """The records that a recall ingest would insert now, as the service sent them."""
-    targets = targeting.recall_targets(store.complaints.read(), vehicles)
+    targets = materialize(targeting.recall_targets(store.complaints.read(), vehicles))
     records = recall_source_records(targeting.responses_to(targets, responses), _PRECEDENCE, feed)
     unseen = new_rows(records, known_ids(store, feed), [feed.key], _PRECEDENCE)
     return unseen.select(feed.id_field, *feed.fields)

@@ -70,7 +70,7 @@ class TermCounts:
         buckets = F.explode(F.array_append("terms", every_example)).alias("bucket")
         counts = materialize(examples.select("label", buckets).groupBy("label", "bucket").count())
         is_term = F.col("bucket") != every_example
-        sizes = counts.where(~is_term).orderBy("label").limit(MOST_WEIGHTS + 1).toArrow()
+        sizes = counts.where(~is_term).limit(MOST_WEIGHTS + 1).toArrow().sort_by("label")
         if len(sizes) > MOST_WEIGHTS:
             raise ValueError(f"More than {MOST_WEIGHTS} labels are not classes to learn")
 

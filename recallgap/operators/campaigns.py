@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recallgap import rules
 from recallgap.frames.columns import or_zero, renamed, stack
 from recallgap.frames.graph import with_component
+from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
 from recallgap.operators.risk import has_no_recall, score
 from recallgap.operators.targets import busy_vehicles
@@ -110,8 +111,8 @@ def vehicle_families(responses: DataFrame, feed: Feed = RECALL_FEED) -> DataFram
     vehicle = F.struct(*REQUESTED_VEHICLE)
     # Linking a campaign's vehicles to one of them connects them all without making every pair,
     # and counting the campaign for that one alone counts it once in its family.
-    hubs = ties.groupBy("campno").agg(F.min(vehicle).alias("b"))
-    edges = ties.join(hubs, "campno").select(vehicle.alias("a"), "b")
+    hubs = materialize(ties.groupBy("campno").agg(F.min(vehicle).alias("b")))
+    edges = ties.join(sized_for_join(hubs), "campno").select(vehicle.alias("a"), "b")
     vehicles = (
         stack([ties.drop("campno"), hubs.select("campno", "b.*")])
         .groupBy(*REQUESTED_VEHICLE)
@@ -124,7 +125,7 @@ def vehicle_families(responses: DataFrame, feed: Feed = RECALL_FEED) -> DataFram
         F.sum("campaigns").alias("family_campaigns"),
     )
     least = [f"least.{name}" for name in REQUESTED_VEHICLE]
-    return members.join(families, "component").select(
+    return members.join(sized_for_join(families), "component").select(
         *REQUESTED_VEHICLE,
         *renamed(least, ("family_make", "family_model", "family_year")),
         "family_vehicles",

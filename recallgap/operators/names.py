@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recallgap import rules
 from recallgap.frames.graph import with_component
+from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
 from recallgap.functions.text import digits_of, tidy_model_year, tidy_name, without_separators
 from recallgap.operators.risk import score
@@ -32,13 +33,13 @@ def normalize_vehicles(rows: DataFrame, aliases: DataFrame, catalog: DataFrame)
     ).agg(F.min("modeltxt").alias("listed_model"))
     with_make = (
         rows.withColumn("alias_name", tidy_name(F.col("maketxt")))
-        .join(standard_makes, "alias_name", "left")
+        .join(sized_for_join(standard_makes), "alias_name", "left")
         .withColumn("make", F.coalesce("listed_make", "alias_name"))
     )
     return (
         with_make.withColumn("tidy_model", tidy_name(F.col("modeltxt")))
         .withColumn("model_form", without_separators(F.col("tidy_model")))
-        .join(standard_models, ["make", "model_form"], "left")
+        .join(sized_for_join(standard_models), ["make", "model_form"], "left")
         .select(
             *rows.columns,
             "make",
@@ -146,6 +147,6 @@ def model_variant_clusters(complaints: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.sum("complaint_count").alias("cluster_complaints"),
     )
-    return members.join(clusters, "component").select(
+    return members.join(sized_for_join(clusters), "component").select(
         *_SPELLING, "complaint_count", "cluster_model", "cluster_size", "cluster_complaints"
     )

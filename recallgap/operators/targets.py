@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recallgap import rules
 from recallgap.frames.columns import renamed
+from recallgap.frames.joins import sized_for_join
 from recallgap.frames.ranking import most_first, top
 from recallgap.operators.totals import complaint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope
@@ -39,4 +40,4 @@ def as_requests(targets: DataFrame) -> DataFrame:
 
 def responses_to(targets: DataFrame, responses: DataFrame) -> DataFrame:
     """The responses that were asked for one of the targets, with that target's `position`."""
-    return responses.join(as_requests(targets), list(REQUESTED_VEHICLE))
+    return responses.join(sized_for_join(as_requests(targets)), list(REQUESTED_VEHICLE))

@@ -18,6 +18,8 @@ def session_builder(app_name: str = "recallgap") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         # Split a hot join key even when an aggregation follows the join.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Sketches are small, so keep many groups of them in memory before resorting to a sort.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         # Let Spark drop a checkpoint once nothing refers to it, or a stream would pile them up.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Read a JSON object that repeats a key by its last value, rather than as invalid.

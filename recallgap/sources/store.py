@@ -5,8 +5,7 @@ from posixpath import basename
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from recallgap import schemas
-from recallgap.sources import folders
+from recallgap import folders, schemas
 from recallgap.sources.versions import AppendTable, SnapshotGroup, SnapshotTable
 
 # The tables that everything else is derived from, and the column that is unique in each.

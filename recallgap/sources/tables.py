@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recallgap import folders
 from recallgap.frames.scratch import scratch_folder
 from recallgap.schemas import INPUT_TABLES
 from recallgap.session import run_together
-from recallgap.sources import folders
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.versions import AppendTable
 
@@ -64,13 +64,14 @@ def scratch_store(spark: SparkSession, data_dir: str, *names: str) -> Store:
 
     def copy(name: str) -> None:
         table, path = clone.base_table(name), f"{data_dir}/{name}.parquet"
-        if isinstance(table, AppendTable) and folders.exists(spark, path):
+        if not isinstance(table, AppendTable):
+            table.publish(read_table(spark, data_dir, name), "copy")
+        elif folders.exists(spark, path):
             table.link(path)
-        elif isinstance(table, AppendTable) and is_store(spark, data_dir):
+        elif is_store(spark, data_dir):
             table.link_all(original.base_table(name))
         else:
-            rows = read_table(spark, data_dir, name)
-            table.publish(rows, "copy")
+            raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
     run_together(spark, (partial(copy, name) for name in names))
     clone.seen_ids.link_all(original.seen_ids)

@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from recallgap import folders
 from recallgap.frames.columns import stack
 from recallgap.session import run_together
-from recallgap.sources import folders
 
 _MARKER = "_COMPLETE"
 _LINK_LABEL = "link"

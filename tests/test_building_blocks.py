@@ -99,3 +99,8 @@ def test_connected_components(scattered, name):
         map(sorted, components_by_hand(GRAPHS[name]))
     )
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_a_chain_that_takes_many_passes_still_plans_quickly(spark):
+    found = graph.connected_components(spark.range(60_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(found.groupBy("component").count(), "count") == [(60_001,)]

@@ -57,12 +57,14 @@ def test_a_store_from_setup_to_export(command, tmp_path):
 def test_a_stream_works_off_what_has_landed(command, store, tmp_path):
     answers = [response(1, CAR, {"odiNumber": 2})]
     write_parquet(tmp_path / "in" / "1.parquet", "complaint_responses", answers)
+    command("bootstrap", store.root)
     command("stream", "complaints", store.root, tmp_path / "in")
     assert store.complaints.read().count() == 1
 
 
 def test_what_a_stream_keeps_current_can_be_queried(command, store, tmp_path):
     write_parquet(tmp_path / "in" / "1.parquet", "complaints", complaints_of(CAR, 3, injured=0))
+    command("bootstrap", store.root)
     command("stream", "component-costs", store.root, tmp_path / "in")
     assert "15000" in command("sql", store.root, "SELECT * FROM live_component_cost_impact")
 
@@ -73,8 +75,9 @@ def test_what_a_stream_keeps_current_can_be_queried(command, store, tmp_path):
         ["show", "risk_changes", "{folder}", "--set", "typo=1"],
         ["stream", "risk-scores", "{folder}", "{folder}"],
         ["bootstrap", "{folder}", "--tables", "{folder}"],
+        ["refresh", "{folder}"],
     ],
 )
 def test_mistakes_end_with_a_message(command, tmp_path, arguments):
-    with pytest.raises(SystemExit, match="no setting|one folder for each|holds none"):
+    with pytest.raises(SystemExit, match="no setting|one folder for each|holds none|not a store"):
         command(*(argument.format(folder=tmp_path) for argument in arguments))

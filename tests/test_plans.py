@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.frames.dedup import first_per_key, without_known
-from recallgap.frames.joins import BROADCAST_SETTING
+from recallgap.frames.joins import BROADCAST_SETTING, sized_for_join
 from recallgap.frames.ranking import top
 from recallgap.operators import quality, recalls, risk, trends
 from recallgap.plans.catalog import named_results
@@ -70,6 +70,19 @@ def test_a_batch_is_broadcast_only_within_the_limit(spark, limit, join):
     assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
+def test_a_hot_key_is_split_when_its_group_figures_are_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 0)
+    # A third of the rows is five times the median, and so counts as skew, only in many partitions.
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(ROWS, numPartitions=TASKS).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = rows.join(sized_for_join(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == ROWS
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 @pytest.fixture(scope="module")
 def one_hot_key(spark):
     """Complaints or recalls that all share one vehicle, component, incident and day."""

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from recallgap import schemas
+from recallgap import folders, schemas
 from recallgap.frames import scratch
-from recallgap.sources import exports, folders
+from recallgap.sources import exports
 from recallgap.sources.store import Store
 from recallgap.sources.tables import read_table, scratch_store
 from tests.support import bag, complaints_of, frame, rows_of, table, write_tables
