@@ -30,10 +30,11 @@ def sized_for_join(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("rebalance").hint("merge")
 
 
-def narrowed_to(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Before a join on `key`, drop the rows of a large table that a small batch cannot match.
+def narrowed_to(large: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the rows of a large table that match none of a few keys.
 
-    If the batch's keys are too many to broadcast, the table is returned as it is.
+    This only saves work: if the keys are too many to broadcast, all rows stay.
     """
-    keys = batch.select(key)
-    return history.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else history
+    if not fits_broadcast(keys):
+        return large
+    return large.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -7,6 +7,8 @@ texts that are valid as a whole, the text is parsed as the first element of a tw
 anything after the value makes that list invalid or displaces its closing marker.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def _followed_by(text: Column, marker: str) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{marker}]"))
 
 
-def _first_if(parsed: Column, is_marker) -> Column:
+def _first_if(parsed: Column, is_marker: Callable[[Column], Column]) -> Column:
     """The first of two parsed elements if the second is the marker, parsing only once."""
 
     def checked(pair: Column) -> Column:
@@ -52,13 +54,13 @@ def json_text(field: Column, absent: str | None = None) -> Column:
 
 
 def json_integer(field: Column, absent: int | None = None) -> Column:
-    """A variant field's whole number: `absent` if it is missing, null for any other value."""
-    written = F.to_json(field)
+    """A variant field's integer: `absent` if it is missing, null for any other value."""
     return F.when(field.isNull(), F.lit(absent).cast("long")).when(
-        written.rlike(r"\A-?[0-9]+\z"), written.try_cast("long")
+        F.schema_of_variant(field) == "BIGINT", field.try_cast("long")
     )
 
 
 def json_flag(field: Column) -> Column:
     """'Y' if a variant field is the JSON value true, else 'N'."""
-    return F.when(F.to_json(field) == "true", "Y").otherwise("N")
+    is_true = field.try_cast("boolean") & (F.schema_of_variant(field) == "BOOLEAN")
+    return F.when(is_true, "Y").otherwise("N")

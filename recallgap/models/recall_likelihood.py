@@ -57,8 +57,10 @@ def vehicle_years(
     def total(measure: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(measure)).otherwise(0))
 
+    # One shuffle of the yearly totals serves both aggregations below.
     systems = (
-        yearly.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+        yearly.repartition(*VEHICLE)
+        .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .where(years_ago >= 0)
         .groupBy(*VEHICLE, "year", "system_name")
         .agg(

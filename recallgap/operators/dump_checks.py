@@ -87,7 +87,7 @@ def file_store_differences(parsed: DataFrame, complaints: DataFrame) -> DataFram
         )
 
     return (
-        narrowed_to(complaints, in_files, "cmplid")
+        narrowed_to(complaints, in_files.select("cmplid"))
         .join(in_files.hint("merge"), "cmplid")
         .select("cmplid", F.inline(F.array(*map(both_values, compared))))
         .where(~F.col("stored_value").eqNullSafe(F.col("file_value")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
-from recallgap.frames.columns import computed_once, or_zero, renamed, stack
+from recallgap.frames.columns import computed_once, or_zero, renamed
 from recallgap.functions.dates import parse_date
 from recallgap.operators.alerts import AlertRule, alert_fingerprint, alert_payload
 from recallgap.operators.risk import score
@@ -149,20 +149,17 @@ def compare_with_date(
 ) -> DataFrame:
     """Each vehicle's counts as of a date and now, in one pass. Undated rows count in both."""
 
-    def counted(rows: DataFrame, date_column: str, previous: str, total: str) -> DataFrame:
-        is_later = (parse_date(date_column) > F.lit(as_of)).eqNullSafe(True)
-        return rows.where(scope.covers()).select(
-            *VEHICLE, (~is_later).cast("int").alias(previous), F.lit(1).alias(total)
-        )
+    def by_period(rows: DataFrame, date_column: str) -> DataFrame:
+        is_later = parse_date(date_column) > F.lit(as_of)
+        return rows.where(scope.covers()).withColumn("is_later", is_later)
 
-    rows = stack(
-        [
-            counted(complaints, "ldate", "previous_complaints", "total_complaints"),
-            counted(recalls, "rcdate", "previous_recalls", "total_recalls"),
-        ]
+    periods = joint_totals(
+        by_period(complaints, "ldate"), by_period(recalls, "rcdate"), [*VEHICLE, "is_later"]
     )
-    return rows.groupBy(*VEHICLE).agg(
-        *(F.sum(F.zeroifnull(name)).alias(name) for name in (*_PREVIOUS_COUNTS, *_COUNTS))
+    previous = (F.sum(F.when(F.col("is_later"), 0).otherwise(F.col(name))) for name in _COUNTS)
+    return periods.groupBy(*VEHICLE).agg(
+        *(total.alias(name) for total, name in zip(previous, _PREVIOUS_COUNTS)),
+        *(F.sum(name).alias(name) for name in _COUNTS),
     )
 
 

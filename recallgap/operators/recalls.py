@@ -60,6 +60,11 @@ def _dated(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn("day", computed_once(parse_date(column))).dropna(subset=["day"])
 
 
+def _with_system(rows: DataFrame, column: str) -> DataFrame:
+    named = rows.withColumn("system_name", computed_once(system_of(column)))
+    return named.dropna(subset=["system_name"])
+
+
 def _on_recall_days(
     complaints: DataFrame,
     recalls: DataFrame,
@@ -90,11 +95,9 @@ def recall_response_time(complaints: DataFrame, recalls: DataFrame) -> DataFrame
         "prior_injuries": F.sum("injuries").over(so_far),
         "first_complaint_date": F.min(complaint_day).over(so_far),
     }
-    complaints = _dated(complaints, "ldate").withColumn("system_name", system_of("compdesc"))
-    recalls = _dated(recalls, "rcdate").withColumn("system_name", system_of("compname"))
     return _on_recall_days(
-        complaints,
-        recalls.dropna(subset=["system_name"]),
+        _dated(_with_system(complaints, "compdesc"), "ldate"),
+        _dated(_with_system(recalls, "compname"), "rcdate"),
         _VEHICLE_SYSTEM,
         ("total_complaints", "injuries"),
         figures,

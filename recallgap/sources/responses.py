@@ -139,7 +139,7 @@ RECALL_FEED = Feed(
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Every record of the responses as a table row. A response that landed twice counts once."""
-    return feed.rows(responses).distinct()
+    return feed.rows(responses.distinct())
 
 
 def recall_source_records(

@@ -99,7 +99,7 @@ class AwkwardTables:
 
     def complaint_record(self) -> object:
         number = self.random.randrange(3600, 4000)
-        whole = [0, 2, -3, 1.5, "2", True, 10**19]
+        whole = [0, 2, -3, 1.5, 2.0, "2", True, 10**19]
         return self.record(
             {
                 "odiNumber": [number, number, str(number), f"00{number}", "", "é\n"],
