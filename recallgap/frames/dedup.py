@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.frames.columns import renamed
-from recallgap.frames.joins import fits_broadcast
+from recallgap.frames.joins import is_small
 from recallgap.frames.scratch import materialize
 
 
@@ -33,16 +33,19 @@ def without_known(batch: DataFrame, known: DataFrame, key: Sequence[str]) -> Dat
     """The rows of `batch` whose key is not in `known`. Null equals null.
 
     An increment is usually tiny next to the history, yet a plain anti-join would shuffle every
-    stored key. So the batch is materialized and its keys are measured. If they are small, they
-    are sent to the scan of `known`, and only the hits, no more than the keys, come back.
-    Otherwise both sides are shuffled.
+    stored key. So the batch is materialized and its keys are measured. Their range goes to the
+    scan of `known`, which lets Parquet skip old loads when ids rise over time. If the keys are
+    small they go there too, and only the hits, no more than the keys, come back. Otherwise both
+    sides are shuffled.
     """
     batch = materialize(batch)
+    batch_keys, leading = batch.select(*key), F.col(key[0])
+    small, least, greatest = batch.agg(is_small(batch_keys), F.min(leading), F.max(leading)).first()
     known_key = [f"_known_{name}" for name in key]
-    known = known.select(*renamed(key, known_key))
+    in_range = leading.between(least, greatest) | leading.isNull()
+    known = known.where(in_range).select(*renamed(key, known_key))
     same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(key, known_key)]
-    batch_keys = batch.select(*key)
-    if not fits_broadcast(batch_keys):
+    if not small:
         return batch.join(known.hint("merge"), same_key, "left_anti")
     hits = known.join(F.broadcast(batch_keys), same_key, "left_semi").distinct()
     return batch.join(F.broadcast(hits), same_key, "left_anti")

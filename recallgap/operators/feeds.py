@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.frames.columns import stack
+from recallgap.frames.columns import computed_once, stack
 from recallgap.frames.dedup import without_known
 from recallgap.functions.text import whole_number
 from recallgap.schemas import REQUESTED_VEHICLE
@@ -48,7 +48,7 @@ def after_high_water_mark(
 
     Loading only what is `above_mark` is cheap, but loses the other rows here: ids that came late.
     """
-    stored = complaints.select(whole_number(F.col(feed.key)).alias("odi_number"))
+    stored = complaints.select(computed_once(whole_number(F.col(feed.key))).alias("odi_number"))
     delivered = (
         feed.records(responses)
         .groupBy(whole_number(F.col(feed.key)).alias("odi_number"))

@@ -70,6 +70,14 @@ def test_a_batch_is_broadcast_only_within_the_limit(spark, limit, join):
     assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_stored_ids(verbose):
+    stored = read_table(verbose, sample_data("sf0.001"), "complaints")
+    batch = verbose.range(500, 600).selectExpr("string(id) AS cmplid")
+    plan = plan_of(without_known(batch, stored, ["cmplid"]))
+    assert "GreaterThanOrEqual(cmplid,500),LessThanOrEqual(cmplid,599)" in plan
+    assert "ReadSchema: struct<cmplid:string>" in plan
+
+
 def test_a_hot_key_is_split_when_its_group_figures_are_too_large_to_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, 0)
