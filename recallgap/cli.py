@@ -180,9 +180,7 @@ def _merge_state(options: Options) -> None:
 
 def _refresh(options: Options) -> None:
     """Rebuild and publish the summary tables."""
-    store = _store(options)
-    tables = refresh_summaries(store.complaints.read(), store.recalls.read(), store.summaries)
-    table_counts(tables).show(truncate=False)
+    table_counts(refresh_summaries(_store(options))).show(truncate=False)
 
 
 def _alert(options: Options) -> None:

@@ -14,6 +14,7 @@ from recallgap.frames.columns import stack
 from recallgap.frames.dedup import new_rows
 from recallgap.frames.scratch import materialize
 from recallgap.functions.dates import as_utc
+from recallgap.jobs.rollup import complaint_tallies
 from recallgap.operators import targets as targeting
 from recallgap.operators.state import advance_recall_state, listed_ids
 from recallgap.sources.lookups import Service
@@ -54,7 +55,7 @@ def _pinned_targets(
     """The run's targets. They are chosen once, as the run's own inserts could change them."""
     pinned = store.run_table(run_id(run_time), f"{feed.table}_targets")
     if pinned.latest() is None:
-        pinned.publish(choose(store.complaints.read()), "targets")
+        pinned.publish(choose(complaint_tallies(store)), "targets")
     return pinned.read()
 
 
@@ -151,7 +152,7 @@ def pending_recall_records(
     feed: Feed = RECALL_FEED,
 ) -> DataFrame:
     """The records that a recall ingest would insert now, as the service sent them."""
-    targets = materialize(targeting.recall_targets(store.complaints.read(), vehicles))
+    targets = materialize(targeting.recall_targets(complaint_tallies(store), vehicles))
     records = recall_source_records(targeting.responses_to(targets, responses), _PRECEDENCE, feed)
     unseen = new_rows(records, known_ids(store, feed), [feed.key], _PRECEDENCE)
     return unseen.select(feed.id_field, *feed.fields)

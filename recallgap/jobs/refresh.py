@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from recallgap import rules
-from recallgap.frames.scratch import materialize
+from recallgap.jobs.rollup import update_totals
 from recallgap.operators.components import component_analysis, component_cost_impact
 from recallgap.operators.offenders import repeat_offenders
 from recallgap.operators.recalls import top_recalled_vehicles
 from recallgap.operators.risk import vehicle_risk_scores
-from recallgap.operators.totals import HARM, complaint_totals
 from recallgap.operators.trends import yearly_trends
-from recallgap.schemas import VEHICLE
-from recallgap.sources.versions import SnapshotGroup
+from recallgap.sources.store import Store
 
 # Each summary table's operator, and the base tables that it takes.
 SUMMARIES = {
@@ -24,21 +21,14 @@ SUMMARIES = {
 }
 
 
-def refresh_summaries(
-    complaints: DataFrame, recalls: DataFrame, summaries: SnapshotGroup
-) -> dict[str, DataFrame]:
+def refresh_summaries(store: Store) -> dict[str, DataFrame]:
     """Rebuild all summary tables, publish them together, and return them as published.
 
-    Every summary covers recent model years and groups by vehicle or by component, so the
-    complaints are scanned once, into totals at that grain.
+    They are built from the stored complaint totals, so only new complaints are scanned, once.
     """
-    recent = complaints.where(rules.RECENT.covers())
-    base = {
-        "complaints": materialize(complaint_totals(recent, [*VEHICLE, "compdesc"], HARM)),
-        "recalls": recalls,
-    }
+    base = {"complaints": update_totals(store), "recalls": store.recalls.read()}
     tables = {
         name: operator(*(base[table] for table in inputs))
         for name, (operator, inputs) in SUMMARIES.items()
     }
-    return summaries.publish(tables, "refresh")
+    return store.summaries.publish(tables, "refresh")

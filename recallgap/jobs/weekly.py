@@ -46,16 +46,15 @@ class WeeklyRun:
         """Do all steps. Returns each table's `row_count`, and the `rows_added` by this call."""
         store = self.store
         added = self.store_new_records()
-        complaints, recalls = store.complaints.read(), store.recalls.read()
-        settle = partial(ingest.settle, store)
-        refresh = partial(refresh_summaries, complaints, recalls, store.summaries)
-        _, summaries = run_together(store.spark, [settle, refresh])
+        _, summaries = run_together(
+            store.spark, [partial(ingest.settle, store), partial(refresh_summaries, store)]
+        )
         alert = raise_alert(store, summaries["vehicle_risk_scores"], self.run_time, self.alert_rule)
         added["alert_outbox"] = alert.inserted
 
         tables = {
-            "complaints": complaints,
-            "recalls": recalls,
+            "complaints": store.complaints.read(),
+            "recalls": store.recalls.read(),
             **summaries,
             "alert_outbox": store.alert_outbox.read(),
         }

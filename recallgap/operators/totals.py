@@ -31,6 +31,13 @@ def _contribution(complaints: DataFrame, measure: str) -> Column:
     return _OF_ONE_COMPLAINT[measure]().cast("long")
 
 
+def tallies(complaints: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Each row in the shape of totals, without summing anything yet."""
+    return complaints.select(
+        *keys, *(_contribution(complaints, measure).alias(measure) for measure in measures)
+    )
+
+
 def complaint_totals(
     complaints: DataFrame,
     keys: Sequence[str | Column],
@@ -55,8 +62,7 @@ def joint_totals(
     code; streams skip this step, as they allow only one aggregation.
     """
     if complaints.isStreaming:
-        contributions = (_contribution(complaints, name).alias(name) for name in measures)
-        complaints = complaints.select(*keys, *contributions)
+        complaints = tallies(complaints, keys, measures)
         recalls = recalls.select(*keys, F.lit(1).alias("total_recalls"))
     else:
         complaints = complaint_totals(complaints, keys, measures)

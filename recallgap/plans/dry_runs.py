@@ -111,8 +111,7 @@ def upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the six summary tables; returns their sizes."""
-    tables = read_tables(spark, data_dir, "complaints", "recalls")
-    return table_counts(refresh_summaries(*tables, scratch_store(spark, data_dir).summaries))
+    return table_counts(refresh_summaries(scratch_store(spark, data_dir, "complaints", "recalls")))
 
 
 def critical_vehicle_alert(

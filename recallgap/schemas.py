@@ -56,6 +56,15 @@ RECALLS = _columns(
     potaff=_LONG,
 )
 
+COMPLAINT_TOTALS = _columns(
+    "maketxt modeltxt yeartxt compdesc total_complaints crashes fires injuries deaths",
+    total_complaints=_LONG,
+    crashes=_LONG,
+    fires=_LONG,
+    injuries=_LONG,
+    deaths=_LONG,
+)
+
 DUMP_LINES = _columns("line_id file_name line_bytes", line_id=_LONG, line_bytes=BinaryType())
 
 COMPLAINT_RESPONSES = _columns(

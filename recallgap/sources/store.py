@@ -33,6 +33,9 @@ class Store:
         self.etl_state = SnapshotTable(spark, f"{root}/etl_state", schemas.ETL_STATE)
         self.alert_state = SnapshotTable(spark, f"{root}/alert_state", schemas.ALERT_STATE)
         self.quarantine = SnapshotTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
+        self.complaint_totals = SnapshotTable(
+            spark, f"{root}/complaint_totals", schemas.COMPLAINT_TOTALS
+        )
 
         self.first_snapshots = SnapshotGroup(spark, f"{root}/first_snapshots")
         self.summaries = SnapshotGroup(spark, f"{root}/summaries")

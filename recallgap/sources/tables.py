@@ -12,16 +12,18 @@ from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.versions import AppendTable
 
 _RAW_FEEDS = ("complaint_responses", "recall_responses", "complaint_file_lines")
+_TASKS_PER_SPLIT = 16
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A file scan, shuffled over all cores if it has fewer splits than there are cores.
+    """A file scan, shuffled over more cores if it has fewer splits than there are cores.
 
     Splits are sized by compressed bytes, which understates the work of parsing text. A large
     input has splits enough and stays where it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+    splits = scan.select().rdd.getNumPartitions()
+    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < splits < cores else scan
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -153,15 +153,15 @@ class SnapshotTable(VersionedFolder):
         super().__init__(spark, path)
         self.schema = schema
 
-    def read(self) -> DataFrame:
-        """The current rows. A table not yet written is empty if its schema is declared."""
-        latest = self.latest()
-        if latest is None:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """A version, by default the newest. A table with a schema is empty until it is written."""
+        version = version or self.latest()
+        if version is None:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been published at {self.path}")
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(latest.path)
+        return reader.parquet(version.path)
 
     def publish(self, rows: DataFrame, label: str) -> Version:
         """Replace the table. The rows may be derived from the table itself."""

@@ -8,8 +8,10 @@ import pytest
 from recallgap.jobs import ingest
 from recallgap.jobs.bootstrap import bootstrap
 from recallgap.jobs.refresh import SUMMARIES, refresh_summaries
+from recallgap.jobs.rollup import complaint_tallies, update_totals
 from recallgap.jobs.weekly import WeeklyRun
 from recallgap.operators.state import DEFAULT_STATE, data_freshness
+from recallgap.operators.targets import complaint_targets
 from recallgap.plans.catalog import named_results
 from recallgap.plans.dashboard import zero_recall_watchlist
 from recallgap.sources.responses import RECALL_FEED
@@ -134,9 +136,14 @@ def test_a_service_may_name_the_campaign_field_differently(spark, run):
     ]
 
 
-def test_published_summaries_equal_the_stand_alone_results(spark, store, tmp_path):
-    awkward = write_tables(tmp_path / "tables", AwkwardTables(seed=2).all())
-    refresh_summaries(*read_tables(spark, awkward, "complaints", "recalls"), store.summaries)
+def test_summaries_refreshed_load_by_load_equal_the_stand_alone_results(spark, store, tmp_path):
+    tables = AwkwardTables(seed=2).all()
+    awkward = write_tables(tmp_path / "tables", tables)
+    store.recalls.append(table(spark, "recalls", tables["recalls"]), "test")
+    for part in range(3):
+        store.complaints.append(table(spark, "complaints", tables["complaints"][part::3]), "test")
+        if part != 1:
+            refresh_summaries(store)
     for name in SUMMARIES:
         alone, published = named_results()[name](spark, awkward), store.summaries.read(name)
         assert (published.dtypes, bag(published)) == (alone.dtypes, bag(alone))
@@ -144,6 +151,15 @@ def test_published_summaries_equal_the_stand_alone_results(spark, store, tmp_pat
     assert served and served == bag(zero_recall_watchlist(spark, awkward))
 
 
+def test_loads_that_are_in_the_totals_are_not_scanned_again(spark, store):
+    old = store.complaints.append(table(spark, "complaints", complaints_of(BUSIEST, 50)), "test")
+    update_totals(store)
+    store.complaints.append(table(spark, "complaints", complaints_of(BUSIEST)), "test")
+    targets = complaint_targets(complaint_tallies(store))
+    assert rows_of(targets) == [(1, *BUSIEST, 51)]
+    assert set(targets.inputFiles()).isdisjoint(old.rows.inputFiles())
+
+
 def test_setting_up_again_keeps_stored_rows_and_rebuilds_the_snapshots(spark, store):
     stored = complaints_of(BUSIEST, 50)
     state = [("total_recalls_loaded", "7", None)]
