@@ -76,6 +76,15 @@ def test_each_id_passes_once(spark, store, tmp_path, feed, name, field, column):
     ]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path, "complaint_responses")
+    write_parquet(inbox.folder / "today.parquet", inbox.name, [response(1, CAR, {"odiNumber": 1})])
+    ingest.stream_feed(inbox.stream, store, COMPLAINT_FEED).awaitTermination()
+    inbox.land([response(2, CAR, {"odiNumber": 2})])
+    ingest.stream_feed(inbox.stream, store, COMPLAINT_FEED).awaitTermination()
+    assert rows_of(store.complaints.read(), "cmplid") == [("1",), ("2",)]
+
+
 def test_dumps_are_loaded_and_logged_once_despite_a_crash(
     spark, store, tmp_path, crash_before_commit
 ):
