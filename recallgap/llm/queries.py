@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallgap.frames.scratch import scratch_folder
-from recallgap.llm import bpe, packing, token_store
+from recallgap.llm import (
+    approximate_search,
+    bpe,
+    chat,
+    exact_search,
+    licenses,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    token_store,
+)
 from recallgap.llm.tokenization import TOKEN, tokenizer_file
 from recallgap.sources.tables import spread
 
@@ -12,6 +23,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_LENGTH = 1024
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +65,54 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sha2("both.decoded", 256).alias("decoded_sha256"),
         )
     )
+
+
+def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation from the perspective of each participant, with loss masks."""
+    return chat.rotate_perspectives(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which licence notices it holds, and where."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).drop("notices")
+
+
+def _queries_and_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    corpus = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return corpus.where(F.col("vec_id") % QUERY_EVERY == 0), corpus
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantized inner product."""
+    return exact_search.top_inner_products(*_queries_and_corpus(spark, data_dir), NEIGHBOURS)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest by cosine that a k-means tree finds."""
+    return approximate_search.nearest_neighbours(*_queries_and_corpus(spark, data_dir), NEIGHBOURS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85 % of their three-word shingles, and keep one of each."""
+    docs = read_documents(spark, data_dir)
+    return near_duplicates.near_duplicate_groups(docs, shingle_words=3, similarity=0.85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier that heuristics taught, and tell which to keep."""
+    docs = read_documents(spark, data_dir)
+    classified = quality.classify_quality(docs, quality.train_quality_model(docs))
+    return classified.select("doc_id", "quality_score", "keep")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of 50 words or more that an earlier one has too."""
+    cleaned = passages.remove_repeated_passages(read_documents(spark, data_dir))
+    words = F.aggregate("removed", F.lit(0).cast("long"), lambda n, one: n + one.end - one.start)
+    return cleaned.select(
+        "doc_id",
+        (F.size("removed") > 0).alias("has_repeats"),
+        words.alias("removed_words"),
+        "removed",
+        "text",
+    )

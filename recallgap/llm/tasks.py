@@ -83,3 +83,28 @@ def map_bytes(
 
     # Otherwise a filter on the result would be pushed down as a second call.
     return run.asNondeterministic()(column)
+
+
+def map_groups(
+    frame: DataFrame, key: str, work: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """The rows that `work` makes of tables of many whole groups, sorted by the integer `key`.
+
+    This is for millions of small groups, where one call per group would cost more than the work.
+    """
+    share_library(frame.sparkSession)
+    as_batch = batch_maker(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group:
+                yield from map(as_batch, work(pa.Table.from_batches([*held, batch[:last_group]])))
+                held = []
+            held.append(batch[last_group:])
+        if held:
+            yield from map(as_batch, work(pa.Table.from_batches(held)))
+
+    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
