@@ -46,16 +46,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def word_cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(texts: Ragged) -> np.ndarray:
     """Whether text can be cut before each byte without changing how it is pre-tokenized.
 
-    That holds before a blank or line feed that a visible character follows, after such a line
-    feed, and between an ASCII letter and a punctuation mark.
+    That holds before a blank or line feed that a visible character of the same text follows, after
+    such a line feed, and between an ASCII letter and a punctuation mark.
     """
-    raw = data.tobytes()
+    data, raw = texts.values, bytearray(texts.values)
     visible, letter, stop = (
         np.frombuffer(raw.translate(table), bool) for table in (_VISIBLE, _LETTER, _STOP)
     )
+    visible[texts.bounds[:-1][texts.lengths > 0]] = False
     line_feed = (data[:-1] == ord("\n")) & visible[1:]
     cuts = np.zeros(len(data), bool)
     cuts[:-1] = line_feed | ((data[:-1] == ord(" ")) & visible[1:])
@@ -93,7 +94,7 @@ class CachedEncoder:
 
     def __call__(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text."""
-        cuts = word_cuts(texts.values) if self._by_word else np.zeros(len(texts.values), bool)
+        cuts = word_cuts(texts) if self._by_word else np.zeros(len(texts.values), bool)
         cuts = np.append(cuts, True)
         cuts[texts.bounds] = True
         words = Ragged(texts.values, np.flatnonzero(cuts))
