@@ -33,6 +33,8 @@ _DUCKDB_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -108,10 +110,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view of each input table."""
+    """An in-memory connection with a view of each table of a data folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 
