@@ -16,29 +16,31 @@ from pyspark.sql import functions as F
 from recallgap.llm.arrays import Ragged, mix, run_starts
 
 _RECORDS_AT_ONCE = 2**20
+# What is known of a record so far: that it is alone with its key, the first of several, or later.
+_ALONE, _FIRST, _LATER = range(3)
 
 
 def record_type(**fields: str) -> np.dtype:
     """A record of a `key`, the `doc_id` and `place` where it was seen, and more integer fields."""
-    common = {"key": "<u8", "doc_id": "<i8", "collides": "?", "place": "<u4"}
+    common = {"key": "<u8", "doc_id": "<i8", "standing": "u1", "place": "<u4"}
     return np.dtype(list((common | fields).items()))
 
 
-def _firsts(records: np.ndarray) -> np.ndarray:
-    """Mark the records that collide, and tell which is the earliest of each key."""
-    keys = np.ascontiguousarray(records["key"])
+def _update_standing(records: np.ndarray) -> np.ndarray:
+    """Note in each record how it stands among those with its key, and return that field."""
+    keys, standing = np.ascontiguousarray(records["key"]), records["standing"]
     by_key = np.argsort(keys)
     new_key = run_starts(keys[by_key])
-    repeated = by_key[~(new_key & np.append(new_key[1:], True))]
-    records["collides"][repeated] = True
-    order = np.lexsort((records["place"][repeated], records["doc_id"][repeated], keys[repeated]))
-    first = np.ones(len(records), bool)
-    first[repeated[order]] = run_starts(keys[repeated[order]])
-    return first
+    rivals = by_key[~(new_key & np.append(new_key[1:], True))]
+    rivals = rivals[np.lexsort((records["place"][rivals], records["doc_id"][rivals], keys[rivals]))]
+    here = np.where(run_starts(keys[rivals]), _FIRST, _LATER)
+    standing[rivals] = np.maximum(standing[rivals], here)
+    return standing
 
 
 def _packs(records: np.ndarray, shards: int) -> pa.RecordBatch:
-    route = np.where(_firsts(records), records["key"], records["doc_id"].astype(np.uint64))
+    is_later = _update_standing(records) == _LATER
+    route = np.where(is_later, records["doc_id"].astype(np.uint64), records["key"])
     shard = (mix(route) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     starts = np.flatnonzero(run_starts(shard[order]))
@@ -70,7 +72,7 @@ def colliding_records(
     """
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = tasks * max(1, ceil(expected_records / _RECORDS_AT_ONCE / tasks))
-    names = [name for name in record.names if name != "collides"]
+    names = [name for name in record.names if name != "standing"]
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(some for batch in batches for some in records_of(batch)):
@@ -78,9 +80,9 @@ def colliding_records(
 
     def sift(shard: pa.Table) -> pa.Table:
         records = Ragged.from_binary(shard["records"], record).values.copy()
-        first, collides = _firsts(records), np.flatnonzero(records["collides"])
-        columns = {name: records[name][collides].astype(np.int64) for name in names}
-        return pa.table(columns | {"is_first": first[collides]})
+        records = records.take(np.flatnonzero(_update_standing(records) != _ALONE))
+        columns = {name: records[name].astype(np.int64) for name in names}
+        return pa.table(columns | {"is_first": records["standing"] == _FIRST})
 
     schema = ", ".join([*(f"{name} long" for name in names), "is_first boolean"])
     packs = frame.mapInArrow(deal, "shard int, records binary").repartitionById(tasks, "shard")
