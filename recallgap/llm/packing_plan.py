@@ -6,7 +6,7 @@ each by non-negative least squares. What rounding leaves over is packed by best
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,9 @@ import numpy as np
 # The fit ends when no pattern lacks this many pieces, as rounding would undo any further gain.
 _TOLERANCE = 0.1
 _MAX_STEPS_PER_LENGTH = 10
+# Repeat counts are rounded down after each of these shifts. Holding some repeats back leaves short
+# pieces to fill the last gaps with.
+_ROUNDING_SHIFTS = (0.5, 0.0, -1.0, -4.0, -16.0)
 
 
 class Placement(NamedTuple):
@@ -127,17 +130,26 @@ def best_fit(histogram: np.ndarray, next_sequence: int = 0) -> Iterator[Placemen
                 insort(runs, (room, first + sequences, available - sequences))
 
 
-def plan_sequences(histogram: np.ndarray) -> list[Placement]:
-    """A place for every piece, where `histogram[s]` pieces have size s, from 1 to the capacity."""
-    patterns, repeats = fit_repeats(full_patterns(histogram), histogram)
+def _rounded_plan(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Placement]:
     left, plan, next_sequence = histogram.copy(), [], 0
     # Rounding may ask for more pieces than there are. Long pieces need their partners most.
     for place in np.argsort(-patterns[:, 2], kind="stable"):
         sizes, each = np.unique(patterns[place][patterns[place] > 0], return_counts=True)
-        sequences = int(min(round(repeats[place]), *(left[sizes] // each)))
-        if sequences:
+        sequences = int(min(repeats[place], *(left[sizes] // each)))
+        if sequences > 0:
             for size, count in zip(sizes.tolist(), each.tolist()):
                 plan.append(Placement(size, next_sequence, sequences, count))
             left[sizes] -= sequences * each
             next_sequence += sequences
     return [*plan, *best_fit(left, next_sequence)]
+
+
+def sequence_count(plan: Iterable[Placement]) -> int:
+    return max((place.first_sequence + place.sequences for place in plan), default=0)
+
+
+def plan_sequences(histogram: np.ndarray) -> list[Placement]:
+    """A place for every piece, where `histogram[s]` pieces have size s, from 1 to the capacity."""
+    patterns, repeats = fit_repeats(full_patterns(histogram), histogram)
+    plans = (_rounded_plan(patterns, repeats + shift, histogram) for shift in _ROUNDING_SHIFTS)
+    return min(plans, key=sequence_count)
