@@ -13,6 +13,7 @@ import numpy as np
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # Every labeller starts with so many right and wrong votes, which fixes which class is the good one.
 _PRIOR_RIGHT, _PRIOR_WRONG = 3, 1
+_MAX_STEPS = 500
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -37,18 +38,21 @@ class LabelModel:
         return sigmoid(log_odds)
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> Self:
-        """Fit to the distinct rows of votes and the number of documents that got each."""
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_on_bad: float = 1.0) -> Self:
+        """Fit to the distinct rows of votes and the number of documents that got each.
+
+        No labeller is credited with more than `max_on_bad` accuracy on bad documents.
+        """
 
         def accuracy(documents: np.ndarray, right: int) -> np.ndarray:
             voted = documents @ (votes != ABSTAIN) + _PRIOR_RIGHT + _PRIOR_WRONG
             return (documents @ (votes == right) + _PRIOR_RIGHT) / voted
 
         belief = 0.25 ** np.count_nonzero(votes == BAD, axis=1)
-        for _ in range(max_steps):
+        for _ in range(_MAX_STEPS):
             good, bad = counts * belief, counts * (1 - belief)
             share = (good.sum() + 1) / (counts.sum() + 2)
-            model = cls(share, accuracy(good, GOOD), accuracy(bad, BAD))
+            model = cls(share, accuracy(good, GOOD), np.minimum(accuracy(bad, BAD), max_on_bad))
             previous, belief = belief, model.posterior(votes)
             if np.abs(belief - previous).max(initial=0) < 1e-8:
                 break

@@ -7,6 +7,7 @@ hashed features, which also judges the documents on which the heuristics abstain
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 from math import ceil
 
 import numpy as np
@@ -22,6 +23,9 @@ from recallgap.llm.text_signals import LABELLERS, Labeller, Texts
 # A feature is a count per word. So many words are added to the divisor, which keeps a very short
 # text near the prior instead of letting one word decide.
 _DAMPING_WORDS = 20
+# No heuristic is believed to see more of all junk than this. Otherwise those that agree on one kind
+# would define what junk is, and their approval would outvote the evidence of another kind.
+_MAX_JUNK_SHARE = 0.5
 _BATCH_ROWS, _STEPS, _LEARNING_RATE, _CAUTION = 128, 1500, 3.0, 1e-4
 
 
@@ -93,14 +97,13 @@ def _logistic_regression(examples: pa.Table, dimensions: int) -> tuple[np.ndarra
     indices = Ragged.from_binary(examples["indices"], np.uint16)
     values = Ragged.from_binary(examples["values"], np.float16)
     labels = examples["label"].to_numpy()
-    batches = [
-        (some.values.astype(np.intp), some.owners, values.take(rows).values.astype(float), rows)
-        for rows in np.array_split(np.arange(len(labels)), ceil(len(labels) / _BATCH_ROWS))
-        for some in [indices.take(rows)]
-    ]
+    batches = np.array_split(np.arange(len(labels)), ceil(len(labels) / _BATCH_ROWS))
     weights, squares = np.zeros(dimensions + 1), np.full(dimensions + 1, _CAUTION)
-    for step in range(_STEPS):
-        columns, owners, amounts, rows = batches[step % len(batches)]
+    for rows in islice(cycle(batches), _STEPS):
+        bounds = indices.bounds[rows[0] : rows[-1] + 2]
+        columns = indices.values[bounds[0] : bounds[-1]].astype(np.intp)
+        amounts = values.values[bounds[0] : bounds[-1]].astype(np.float64)
+        owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
         margins = weights[-1] + np.bincount(owners, weights[columns] * amounts, len(rows))
         errors = (sigmoid(margins) - labels[rows]) / len(rows)
         gradient = np.append(np.bincount(columns, errors[owners] * amounts, dimensions), errors.sum())
@@ -125,7 +128,7 @@ def train_quality_model(
         raise ValueError("dimensions must be from 2 to 65,536")
     texts = docs.select(utf8("text").alias("text"))
     votes, counts = _vote_patterns(texts, labellers)
-    teacher = LabelModel.fit(votes, counts)
+    teacher = LabelModel.fit(votes, counts, _MAX_JUNK_SHARE)
 
     drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     drawn = drawn.where(F.col("draw") <= 1.25 * max_examples / max(int(counts.sum()), 1))

@@ -76,17 +76,16 @@ class Texts:
         return self.kinds & np.uint8(kinds) > 0
 
     def features(self, dimensions: int) -> list[np.ndarray]:
-        """Three hashed features per word: its shape, that with the shape before, and the word.
+        """Four hashed features per word: three of its shape and setting, and the word itself.
 
         Shapes have the lower half of the dimensions, so that the many words do not drown them.
         """
-        shape = self.kinds.astype(np.uint64) << 9 | self.last_kind.astype(np.uint64) << 1
-        shape |= self.echoes
-        sized = shape << 4 | np.minimum(self.lengths // 2, 8).astype(np.uint64)
+        shape = self.kinds.astype(np.uint64) << 8 | self.last_kind
+        size = np.minimum(self.lengths // 2, 8) << 1 | self.echoes
+        hashes = [mix(shape), mix(size, 1), mix(self.previous(shape) << 16 | shape, 2)]
         half = np.uint64(dimensions // 2)
-        hashes = [mix(sized), mix(self.previous(shape) << 32 | shape, 1), mix(self.words.values)]
-        shapes, pairs, words = ((some >> 32) * half >> 32 for some in hashes)
-        return [some.view(np.int64) for some in (shapes, pairs, half + words)]
+        *shapes, words = ((some >> 32) * half >> 32 for some in (*hashes, mix(self.words.values)))
+        return [some.view(np.int64) for some in (*shapes, half + words)]
 
 
 class Labeller(NamedTuple):
