@@ -38,11 +38,10 @@ class LabelModel:
         return sigmoid(log_odds)
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_on_bad: float = 1.0) -> Self:
-        """Fit to the distinct rows of votes and the number of documents that got each.
-
-        No labeller is credited with more than `max_on_bad` accuracy on bad documents.
-        """
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, min_on_good: float = 0, max_on_bad: float = 1
+    ) -> Self:
+        """Fit to the distinct rows of votes and their counts, keeping accuracies within limits."""
 
         def accuracy(documents: np.ndarray, right: int) -> np.ndarray:
             voted = documents @ (votes != ABSTAIN) + _PRIOR_RIGHT + _PRIOR_WRONG
@@ -52,7 +51,8 @@ class LabelModel:
         for _ in range(_MAX_STEPS):
             good, bad = counts * belief, counts * (1 - belief)
             share = (good.sum() + 1) / (counts.sum() + 2)
-            model = cls(share, accuracy(good, GOOD), np.minimum(accuracy(bad, BAD), max_on_bad))
+            on_good = np.maximum(accuracy(good, GOOD), min_on_good)
+            model = cls(share, on_good, np.minimum(accuracy(bad, BAD), max_on_bad))
             previous, belief = belief, model.posterior(votes)
             if np.abs(belief - previous).max(initial=0) < 1e-8:
                 break

@@ -23,9 +23,9 @@ from recallgap.llm.text_signals import LABELLERS, Labeller, Texts
 # A feature is a count per word. So many words are added to the divisor, which keeps a very short
 # text near the prior instead of letting one word decide.
 _DAMPING_WORDS = 20
-# No heuristic is believed to see more of all junk than this. Otherwise those that agree on one kind
-# would define what junk is, and their approval would outvote the evidence of another kind.
-_MAX_JUNK_SHARE = 0.5
+# A heuristic seldom objects to good text, and sees only some kinds of junk. Without these limits,
+# those that agree on one kind would define what junk is, and outvote the evidence of another kind.
+_MIN_ON_GOOD, _MAX_ON_BAD = 0.995, 0.5
 _BATCH_ROWS, _STEPS, _LEARNING_RATE, _CAUTION = 128, 1500, 3.0, 1e-4
 
 
@@ -128,7 +128,7 @@ def train_quality_model(
         raise ValueError("dimensions must be from 2 to 65,536")
     texts = docs.select(utf8("text").alias("text"))
     votes, counts = _vote_patterns(texts, labellers)
-    teacher = LabelModel.fit(votes, counts, _MAX_JUNK_SHARE)
+    teacher = LabelModel.fit(votes, counts, _MIN_ON_GOOD, _MAX_ON_BAD)
 
     drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     drawn = drawn.where(F.col("draw") <= 1.25 * max_examples / max(int(counts.sum()), 1))
