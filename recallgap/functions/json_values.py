@@ -1,66 +1,105 @@
-"""Strict JSON parsing that keeps an absent field apart from a null one.
+"""Strict JSON parsing, at any size and under any session settings.
 
-Fields are read as variants: an absent field is an SQL null, and a JSON null is a variant null.
+Spark's parser is asked only for text, which loses no digit and never fails on a value's type. To
+keep the types apart all the same, strings and nulls are tagged beforehand. A *value* is then
 
-Spark's parsers stop at the end of the first JSON value and ignore what follows. To accept only
-texts that are valid as a whole, the text is parsed as the first element of a two-element list:
-anything after the value makes that list invalid or displaces its closing marker.
+    SQL null     if the field is absent,
+    null'        if it is the JSON null,
+    'text        if it is the string "text", and
+    its JSON     otherwise, such as 12, true or a list with tagged strings in it.
+
+The parser also stops after the first JSON value and ignores the rest. So a text is parsed inside an
+envelope whose end can only be reached if the text is valid as a whole. The envelope's names are
+random, so that no input can forge them. Of a repeated key, the last value counts.
 """
 
-from collections.abc import Callable
+import secrets
+import string
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end_of_text"
+_TAG = "'"
+_NULL = f"null{_TAG}"
+_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+# Patterns and replacements that put the tags into a JSON text, and that take them out again.
+_TAGGING = rf'(?s)"{_CONTENT}"?|(null)(?!\s*+:)', f'"$2{_TAG}$1"'
+_UNTAGGING = rf'("){_TAG}{_CONTENT}"|"(null){_TAG}"', "$1$2$1$3"
+_SECRET = f"secret_{secrets.token_hex(12)}"
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
 
+def _declared(names: Iterable[str], kind: str = "string") -> str:
+    return ", ".join(f"`{_TAG}{name}`: {kind}" for name in names)
 
-def _followed_by(text: Column, marker: str) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f",{marker}]"))
 
+def _parse_whole(text: Column, kind: str, seal: str, read_seal: Callable) -> Column:
+    """The text parsed as `kind`; null unless all of it is valid JSON of that shape.
 
-def _first_if(parsed: Column, is_marker: Callable[[Column], Column]) -> Column:
-    """The first of two parsed elements if the second is the marker, parsing only once."""
+    `seal` is JSON of that shape in which `read_seal` finds the secret.
+    """
+    tagged = F.regexp_replace(text, *_TAGGING)
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), tagged, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(wrapped, f"{_SECRET} array<{kind}>, unreadable string", _STRICT)
 
-    def checked(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & is_marker(F.get(pair, 1)), F.get(pair, 0))
+    def opened(envelope: Column) -> Column:
+        pair = envelope[_SECRET]
+        is_whole = envelope["unreadable"].isNull() & (read_seal(F.get(pair, 1)) == _SECRET)
+        return F.when(is_whole, F.get(pair, 0))
 
-    return F.transform(F.array(parsed), checked)[0]
+    # Passing it to a function keeps the optimizer from parsing once for each mention.
+    return F.transform(F.array(parsed), opened)[0]
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The declared fields of a JSON object; null unless the whole text is one valid object.
+def parse_object(text: Column, names: Iterable[str], kind: str = "string") -> Column:
+    """An object for `member`; null unless the whole text is one valid JSON object.
 
-    `fields` reads like 'a: int, b: array<variant>'. A value of another shape becomes null.
+    The named members are values. With the `kind` 'array<string>' they are lists of values, and an
+    object in which one is anything else counts as unreadable.
     """
-    document = F.try_parse_json(_followed_by(text, f'{{"{_END}":true}}'))
-    parsed = F.try_variant_get(document, "$", f"array<struct<{fields}, {_END}: boolean>>")
-    return _first_if(parsed, lambda marker: marker[_END])
+    schema = f"struct<{_declared(names, kind)}, seal: string>"
+    return _parse_whole(text, schema, f'{{"seal":"{_SECRET}"}}', lambda seal: seal["seal"])
 
 
-def parse_text_list(text: Column) -> Column:
-    """The elements of a JSON list as text; null unless the whole text is one valid list.
+def as_object(value: Column, names: Iterable[str]) -> Column:
+    """A value as an object for `member`; null if it is something else."""
+    return F.when(value.startswith("{"), F.from_json(value, f"struct<{_declared(names)}>", _STRICT))
 
-    No variant is built here, so the list may exceed a variant's size limit.
-    """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(_followed_by(text, f'["{_END}"]'), "array<array<string>>", strict)
-    return _first_if(parsed, lambda marker: F.get(marker, 0) == _END)
 
+def member(parsed: Column, name: str) -> Column:
+    """One of the members that an object was parsed for."""
+    return parsed[f"{_TAG}{name}"]
 
-def json_text(field: Column, absent: str | None = None) -> Column:
-    """A variant field as text: `absent` if it is missing, null if it is null."""
-    return F.when(field.isNull(), F.lit(absent)).otherwise(field.try_cast("string"))
 
-
-def json_integer(field: Column, absent: int | None = None) -> Column:
-    """A variant field's integer: `absent` if it is missing, null for any other value."""
-    return F.when(field.isNull(), F.lit(absent).cast("long")).when(
-        F.schema_of_variant(field) == "BIGINT", field.try_cast("long")
+def parse_text_list(text: Column) -> Column:
+    """The strings and numbers of a JSON list as text; null unless the whole text is one list."""
+    values = _parse_whole(text, "array<string>", f'["{_SECRET}"]', lambda seal: F.get(seal, 0))
+    wanted = F.filter(values, lambda value: value.substr(1, 1).isin(_TAG, "-", *string.digits))
+    return F.transform(wanted, lambda value: json_text(value))
+
+
+def json_text(value: Column, absent: str | None = None) -> Column:
+    """A value as text: `absent` if it is missing, null if it is null."""
+    return (
+        F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+        .when(value.isNull(), F.lit(absent))
+        .when(value != _NULL, F.regexp_replace(value, *_UNTAGGING))
     )
 
 
-def json_flag(field: Column) -> Column:
-    """'Y' if a variant field is the JSON value true, else 'N'."""
-    is_true = field.try_cast("boolean") & (F.schema_of_variant(field) == "BOOLEAN")
-    return F.when(is_true, "Y").otherwise("N")
+def json_integer(value: Column, absent: int | None = None) -> Column:
+    """A value's integer: `absent` if it is missing, null for anything else."""
+    return F.when(value.isNull(), F.lit(absent).cast("long")).otherwise(value.try_cast("long"))
+
+
+def json_flag(value: Column) -> Column:
+    """'Y' if a value is the JSON value true, else 'N'."""
+    return F.when(value == "true", "Y").otherwise("N")

@@ -144,11 +144,11 @@ recall_records AS (
 
 LISTED_IDS_CTE = """
 listed_ids AS (
-    SELECT DISTINCT * FROM (
+    SELECT DISTINCT state_key, element ->> '$' AS seen_id FROM (
         SELECT state_key,
-            unnest(if(json_valid(state_value), state_value, '[]') ->> '$[*]') AS seen_id
+            unnest(json_extract(if(json_valid(state_value), state_value, '[]'), '$[*]')) AS element
         FROM etl_state WHERE state_key IN ('seen_odi_numbers', 'seen_campaign_numbers')
-    ) WHERE seen_id <> ''
+    ) WHERE seen_id <> '' AND json_type(element) NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT')
 )"""
 
 DUMP_COLUMNS = f"cmplid, {VEHICLE}, crash, fire, injured, deaths, compdesc, ldate"

@@ -22,8 +22,6 @@ def session_builder(app_name: str = "recallgap") -> SparkSession.Builder:
         .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         # Let Spark drop a checkpoint once nothing refers to it, or a stream would pile them up.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Read a JSON object that repeats a key by its last value, rather than as invalid.
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         # A job or a stream batch compiles more classes than the default cache holds.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         # Recording a Python call site costs several JVM calls per column expression.

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from recallgap.frames.dedup import last_per_key
 from recallgap.schemas import RECALL_RESPONSES, REQUESTED_VEHICLE
@@ -20,7 +20,8 @@ from recallgap.sources.versions import SnapshotTable
 # The retry helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(retries)
 
-TRIES = StructType([*RECALL_RESPONSES, StructField("error", StringType())])
+# Whether a try `succeeded` is decided once, when it is made, and landed with it.
+TRIES = StructType([*RECALL_RESPONSES]).add("error", "string").add("succeeded", "boolean")
 
 # The complaint service is asked once per vehicle, and the recall service up to three times.
 COMPLAINT_POLICY = RetryPolicy(tries=1, spacing=0.05)
@@ -59,14 +60,12 @@ def lookup_outcomes(tries: DataFrame) -> DataFrame:
 
     A failed lookup has a null `result_count`, which keeps it apart from one that found nothing.
     """
-    counted = tries.select(
-        *REQUESTED_VEHICLE, "attempt", "response_id", result_count().alias("result_count")
-    )
-    succeeded = F.col("result_count").isNotNull()
-    return last_per_key(counted, REQUESTED_VEHICLE, ["attempt"]).select(
+    succeeded = F.col("succeeded")
+    outcomes = tries.select(
         *REQUESTED_VEHICLE,
         F.col("attempt").alias("tries"),
-        succeeded.alias("succeeded"),
+        succeeded,
         F.when(succeeded, F.col("response_id")).alias("response_id"),
-        "result_count",
+        F.when(succeeded, F.coalesce(result_count(), F.lit(0))).alias("result_count"),
     )
+    return last_per_key(outcomes, REQUESTED_VEHICLE, ["tries"])

@@ -10,8 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.frames.columns import renamed
-from recallgap.functions.json_values import json_flag, json_integer, json_text, parse_object
+from recallgap.frames.columns import computed_once, renamed
+from recallgap.frames.joins import sized_for_join
+from recallgap.functions.json_values import (
+    as_object,
+    json_flag,
+    json_integer,
+    json_text,
+    member,
+    parse_object,
+)
 from recallgap.rules import UNKNOWN_NAME, UNKNOWN_YEAR
 from recallgap.schemas import REQUESTED_VEHICLE, SEEN_CAMPAIGNS, SEEN_COMPLAINTS, VEHICLE
 
@@ -22,25 +30,26 @@ ARRIVAL = ("response_id", "result_index")
 
 def result_count() -> Column:
     """The length of a response's `results`: 0 without a list, null for a failed response."""
-    answer = parse_object(F.col("body"), "results: array<boolean>")
-    counts = F.transform(
-        F.array(answer), lambda a: F.when(a.isNotNull(), F.zeroifnull(F.array_size(a["results"])))
-    )
-    return F.when(F.col("http_status") == HTTP_OK, counts[0].cast("long"))
+
+    def count(answer: Column) -> Column:
+        listed = F.json_array_length(member(answer, "results"))
+        return F.when(answer.isNotNull(), F.coalesce(listed, F.lit(0)).cast("long"))
+
+    counts = F.transform(F.array(parse_object(F.col("body"), ["results"])), count)
+    return F.when(F.col("http_status") == HTTP_OK, counts[0])
 
 
 def explode_results(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per element of `results`, with its `result_index` and its fields as `record`.
 
-    The fields are variants, for the functions of `json_values`. An element that is no object has
-    a null record.
+    The record is for the functions of `json_values`, and null if the element is no object.
     """
-    declared = ", ".join(f"`{name}`: variant" for name in fields)
-    results = parse_object(F.col("body"), f"results: array<struct<{declared}>>")["results"]
+    results = member(parse_object(F.col("body"), ["results"], "array<string>"), "results")
     return (
         responses.where(F.col("http_status") == HTTP_OK)
         .select("*", F.posexplode(results).alias("result_index", "record"))
         .drop("body")
+        .withColumn("record", computed_once(as_object(F.col("record"), fields)))
     )
 
 
@@ -48,25 +57,25 @@ def _complaint_columns(record: Column) -> list[Column]:
     """A complaint record does not name its vehicle, so that comes from the request."""
     return [
         *renamed(REQUESTED_VEHICLE, VEHICLE),
-        json_flag(record["crash"]).alias("crash"),
-        json_flag(record["fire"]).alias("fire"),
-        json_integer(record["numberOfInjuries"], absent=0).alias("injured"),
-        json_integer(record["numberOfDeaths"], absent=0).alias("deaths"),
-        json_text(record["components"]).alias("compdesc"),
-        json_text(record["summary"]).alias("cdescr"),
-        json_text(record["dateComplaintFiled"]).alias("ldate"),
+        json_flag(member(record, "crash")).alias("crash"),
+        json_flag(member(record, "fire")).alias("fire"),
+        json_integer(member(record, "numberOfInjuries"), absent=0).alias("injured"),
+        json_integer(member(record, "numberOfDeaths"), absent=0).alias("deaths"),
+        json_text(member(record, "components")).alias("compdesc"),
+        json_text(member(record, "summary")).alias("cdescr"),
+        json_text(member(record, "dateComplaintFiled")).alias("ldate"),
     ]
 
 
 def _recall_columns(record: Column) -> list[Column]:
     return [
-        json_text(record["Make"], absent=UNKNOWN_NAME).alias("maketxt"),
-        json_text(record["Model"], absent=UNKNOWN_NAME).alias("modeltxt"),
-        F.coalesce(json_text(record["ModelYear"]), F.lit(UNKNOWN_YEAR)).alias("yeartxt"),
-        json_text(record["Component"], absent="").alias("compname"),
-        json_text(record["Summary"], absent="").alias("desc_defect"),
-        json_text(record["ReportReceivedDate"], absent="").alias("rcdate"),
-        json_integer(record["PotentialUnitsAffected"], absent=0).alias("potaff"),
+        json_text(member(record, "Make"), absent=UNKNOWN_NAME).alias("maketxt"),
+        json_text(member(record, "Model"), absent=UNKNOWN_NAME).alias("modeltxt"),
+        F.coalesce(json_text(member(record, "ModelYear")), F.lit(UNKNOWN_YEAR)).alias("yeartxt"),
+        json_text(member(record, "Component"), absent="").alias("compname"),
+        json_text(member(record, "Summary"), absent="").alias("desc_defect"),
+        json_text(member(record, "ReportReceivedDate"), absent="").alias("rcdate"),
+        json_integer(member(record, "PotentialUnitsAffected"), absent=0).alias("potaff"),
     ]
 
 
@@ -75,6 +84,7 @@ class Feed:
     """How one service's records map to a stored table.
 
     For a service that calls its id something else, use `dataclasses.replace(feed, id_field=...)`.
+    With `per_vehicle`, an id is stored once for each vehicle instead of only for its first.
     """
 
     table: str
@@ -83,12 +93,22 @@ class Feed:
     id_field: str
     fields: tuple[str, ...]
     columns: Callable[[Column], list[Column]]
+    per_vehicle: bool = False
+
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell a stored row from every other."""
+        return [self.key, *(VEHICLE if self.per_vehicle else ())]
+
+    def all_records(self, responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+        """`explode_results` for the objects, with their id under `key`, or empty text for none."""
+        records = explode_results(responses, (self.id_field, *fields)).dropna(subset="record")
+        stated = json_text(member(F.col("record"), self.id_field))
+        return records.withColumn(self.key, F.coalesce(stated, F.lit("")))
 
     def records(self, responses: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """`explode_results` for the records that have an id, which is added under `key`."""
-        records = explode_results(responses, (self.id_field, *fields))
-        identified = records.withColumn(self.key, json_text(F.col("record")[self.id_field]))
-        return identified.where(F.col(self.key) != "")
+        """Those of `all_records` that have an id."""
+        return self.all_records(responses, fields).where(F.col(self.key) != "")
 
     def rows(self, responses: DataFrame, keep: Sequence[str] = ARRIVAL) -> DataFrame:
         """The records in the stored table's columns, after the `keep` columns. Ids may repeat."""
@@ -138,8 +158,14 @@ RECALL_FEED = Feed(
 
 
 def parse_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Every record of the responses as a table row. A response that landed twice counts once."""
-    return feed.rows(responses.distinct())
+    """Every record of the responses as a table row. A response that landed twice counts once.
+
+    A scan of the ids finds the copies. Only those are shuffled; the rest is parsed where it lies.
+    """
+    copied = responses.groupBy("response_id").count().where("count > 1").select("response_id")
+    copied = sized_for_join(copied)
+    once = responses.join(copied, "response_id", "left_semi").dropDuplicates(["response_id"])
+    return feed.rows(responses.join(copied, "response_id", "left_anti").unionByName(once))
 
 
 def recall_source_records(
@@ -148,7 +174,7 @@ def recall_source_records(
     """Recall records under the service's own field names, without defaults."""
     readers = {"PotentialUnitsAffected": json_integer}
     as_sent = (
-        readers.get(name, json_text)(F.col("record")[name]).alias(name)
+        readers.get(name, json_text)(member(F.col("record"), name)).alias(name)
         for name in (feed.id_field, *feed.fields)
     )
     return feed.records(responses, feed.fields).select(*keep, feed.key, *as_sent)

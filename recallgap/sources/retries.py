@@ -1,4 +1,4 @@
-"""Asking a service about one vehicle, with retries. This is the only Python run on executors."""
+"""Asking a service about one vehicle, with retries. This runs on the executors."""
 
 import json
 import time
@@ -22,9 +22,10 @@ class Answer:
         if self.http_status != 200 or self.body is None:
             return False
         try:
-            return isinstance(json.loads(self.body, parse_constant=_refuse_constant), dict)
+            parsed = json.loads(self.body, parse_int=str, parse_constant=_refuse_constant)
         except (ValueError, RecursionError):
             return False
+        return isinstance(parsed, dict)
 
 
 def _refuse_constant(name: str) -> None:
@@ -62,6 +63,7 @@ def ask(lookup: Lookup, vehicle: Mapping[str, Any], policy: RetryPolicy) -> Iter
             answer, failure = lookup(vehicle, attempt, policy.timeout), None
         except Exception as problem:
             answer, failure = Answer(None, None), repr(problem)
+        succeeded = answer.is_usable()
         in_request_order = (vehicle["position"] - 1) * policy.tries + attempt
         yield {
             "response_id": in_request_order if answer.response_id is None else answer.response_id,
@@ -73,8 +75,9 @@ def ask(lookup: Lookup, vehicle: Mapping[str, Any], policy: RetryPolicy) -> Iter
             "http_status": answer.http_status,
             "body": answer.body,
             "error": failure,
+            "succeeded": succeeded,
         }
-        if answer.is_usable():
+        if succeeded:
             return
 
 

@@ -89,8 +89,9 @@ def test_only_wholly_valid_json_objects_are_parsed(spark):
     broken = [whole[:cut] for cut in range(len(whole))]
     broken += [whole + tail for tail in ("x", "}", "]", whole, f",{whole}", ",0]")]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "[{}]", "null", '"{}"', None]
+    broken += ["{null: 1}", '{"a": nullx}', '{"a": [1 2], "b": 3}', '{}], "b": [{}', '{"a": "\\x"}']
     cases = {whole: True, f" \n{whole}\r\n": True, "{}": True} | dict.fromkeys(broken, False)
-    assert_cases(spark, json_values.parse_object(F.col(T), "a: variant").isNotNull(), cases)
+    assert_cases(spark, json_values.parse_object(F.col(T), ["a"]).isNotNull(), cases)
 
 
 @pytest.mark.parametrize(
@@ -112,14 +113,15 @@ def test_only_wholly_valid_json_objects_are_parsed(spark):
     ids=["integer", "text", "flag"],
 )
 def test_absent_json_fields_differ_from_null_ones(spark, read, cases):
-    field = json_values.parse_object(F.col(T), "a: variant")["a"]
+    field = json_values.member(json_values.parse_object(F.col(T), ["a"]), "a")
     bodies = {'{"A": 1}' if v is None else f'{{"a": {v}}}': wanted for v, wanted in cases.items()}
     assert_cases(spark, read(field), bodies)
 
 
 def test_json_lists_are_read_whole_or_not_at_all(spark):
     many = [str(n) for n in range(100_000)]
-    cases = {'["a", 12, null]': ["a", "12", None], "[]": [], json.dumps(many): many}
+    cases = {'["a", 12, null]': ["a", "12"], "[]": [], json.dumps(many): many}
+    cases |= {'["1", true, {"a": 1}, [3], "true", "null"]': ["1", "true", "null"]}
     cases |= dict.fromkeys(['["a"', '["a"] x', '["a"]]', "['a']", '{"a": 1}', '"a"', "", None])
     assert_cases(spark, json_values.parse_text_list(F.col(T)), cases)
 
