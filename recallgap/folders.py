@@ -28,6 +28,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another name. Fails if that is taken."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file. Fails if the path is taken."""
     file_system, target = _resolve(spark, path)

@@ -1,16 +1,24 @@
 """CSV and JSON snapshots for outside tools.
 
-Each export is a new numbered subfolder, and the newest complete one is the export. So a new
-export replaces the old one at once, and nothing under the caller's folder is ever deleted.
+The export is always in the subfolder `current`. A new one is written aside and then takes that
+place. Nothing under the caller's folder is ever deleted: the export that it replaces is kept under
+`_earlier`, a name that readers skip.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from recallgap import folders
 from recallgap.frames.scratch import materialize
-from recallgap.sources.versions import VersionedFolder, no_rows
+from recallgap.functions.dates import utc_now
+from recallgap.sources.versions import no_rows
+
+CURRENT = "current"
+# Marks a folder as an export of this library.
+_MARKER = "_EXPORT"
 
 _CSV_DIALECT = {
     "header": True,
@@ -24,34 +32,40 @@ _CSV_DIALECT = {
 _NO_SUCH_TEXT = chr(0xFDD0)
 
 
+def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    current, name = f"{folder}/{CURRENT}", f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    replaces = folders.exists(spark, current)
+    if replaces and not folders.exists(spark, f"{current}/{_MARKER}"):
+        raise FileExistsError(f"{current} is not an earlier export, so it will not be replaced")
+    draft = f"{folder}/_draft-{name}"
+    writer.save(draft)
+    folders.write_note(spark, f"{draft}/{_MARKER}")
+    if replaces:
+        folders.rename(spark, current, f"{folder}/_earlier/until-{name}")
+    folders.rename(spark, draft, current)
+    return current
+
+
 def export_csv(rows: DataFrame, folder: str, order: Sequence[Column] = ()) -> str:
     """Write UTF-8 CSV with a lower-case header and minimal quoting, and return where.
 
     Null is written as nothing and empty text as "". The part files follow each other in `order`.
     """
-    exports = VersionedFolder(rows.sparkSession, folder)
-    draft = exports.draft("csv")
-    ordered = rows.orderBy(*order) if order else rows
-    ordered.toDF(*map(str.lower, rows.columns)).write.options(**_CSV_DIALECT).csv(draft.path)
-    return exports.commit(draft).path
+    ordered = (rows.orderBy(*order) if order else rows).toDF(*map(str.lower, rows.columns))
+    return _publish(rows.sparkSession, ordered.write.format("csv").options(**_CSV_DIALECT), folder)
 
 
 def export_json(rows: DataFrame, folder: str) -> str | None:
     """Write one JSON object per line and return where. Without rows, nothing is written."""
     rows = materialize(rows)
-    if rows.isEmpty():
-        return None
-    exports = VersionedFolder(rows.sparkSession, folder)
-    draft = exports.draft("json")
-    rows.write.json(draft.path)
-    return exports.commit(draft).path
+    return None if rows.isEmpty() else _publish(rows.sparkSession, rows.write.format("json"), folder)
 
 
-def _read_latest(
+def _read_current(
     spark: SparkSession, folder: str, schema: StructType, reader: DataFrameReader
 ) -> DataFrame:
-    latest = VersionedFolder(spark, folder).latest()
-    return reader.schema(schema).load(latest.path) if latest else no_rows(spark, schema)
+    path = f"{folder}/{CURRENT}"
+    return reader.schema(schema).load(path) if folders.exists(spark, path) else no_rows(spark, schema)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -59,9 +73,9 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
     reader = spark.read.format("csv").options(
         **_CSV_DIALECT, multiLine=True, lineSep="\n", nullValue=_NO_SUCH_TEXT, mode="FAILFAST"
     )
-    return _read_latest(spark, folder, schema, reader)
+    return _read_current(spark, folder, schema, reader)
 
 
 def read_json_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The current JSON export; no rows if there is none."""
-    return _read_latest(spark, folder, schema, spark.read.format("json").option("mode", "FAILFAST"))
+    return _read_current(spark, folder, schema, spark.read.format("json").option("mode", "FAILFAST"))
