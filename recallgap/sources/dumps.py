@@ -81,15 +81,14 @@ def _fields() -> Column:
     return split_fields(F.decode("line_bytes", ENCODING))
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: which line is its header, how wide that is, and where each column stands."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_bytes", "line_id").alias("line_bytes")
-    )
+    first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
+    headers = lines.join(sized_for_join(first_lines.select("line_id")), "line_id", "left_semi")
     places = (F.array_position("names", name.upper()).cast("int") - 1 for name in DUMP_COLUMNS)
     return headers.withColumn("names", F.transform(_fields(), field_value)).select(
         "file_name",
-        "header_id",
+        F.col("line_id").alias("header_id"),
         F.array_size("names").alias("width"),
         F.array(*places).alias("places"),
     )
@@ -102,7 +101,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     short line's end are null, except that such counts, and unreadable ones, are 0. A line is
     malformed if its quoting is broken or it has more fields than the header.
     """
-    layouts = sized_for_join(materialize(_layouts(lines)))
+    layouts = sized_for_join(materialize(file_layouts(lines)))
     split = lines.join(layouts, "file_name").withColumn("fields", computed_once(_fields()))
     values = split.withColumns(
         {
