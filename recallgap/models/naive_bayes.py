@@ -1,23 +1,20 @@
-"""Naive Bayes on hashed terms, trained by one aggregation.
+"""Naive Bayes on hashed terms, trained by one aggregation and applied by one join.
 
-Terms are hashed and counted by built-in expressions, and the counts, whose number is bounded by
-labels times buckets, are the model. That takes one pass and a fraction of the time of Spark ML's
-`HashingTF` and `NaiveBayes`, which convert every token and need a pass more to find the labels.
+The model is a table with a weight for each label and bucket that occurred together. It is never
+collected, so the number of buckets is the same however many labels there are.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
 
 BUCKETS = 2**18
-# The model's size. With very many labels, buckets are folded together to stay within it.
-MOST_WEIGHTS = 2**21
+# Weights are whole multiples of this, so that a sum does not depend on the order of its terms.
+_UNIT = 2.0**-24
+# A bucket that every example has, so that it counts the examples.
+_EVERY_EXAMPLE = -1
 
 
 def hashed_words(words: str) -> Column:
@@ -32,74 +29,75 @@ def hashed_words_and_pairs(words: str) -> Column:
     return F.array_union(hashed_words(words), pairs)
 
 
-@dataclass(frozen=True)
-class LinearModel:
-    """Scores each label by its `bias` plus the `weights` (bucket by label) of a row's terms."""
-
-    labels: list
-    weights: np.ndarray
-    bias: np.ndarray
-
-    def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add `scores`, one per label, from the rows' `terms`."""
-        shared, bias = rows.sparkSession.sparkContext.broadcast(self.weights.T.copy()), self.bias
-
-        @F.arrow_udf("array<double>")
-        def scores(terms: pa.Array) -> pa.Array:
-            buckets = terms.flatten().to_numpy() % shared.value.shape[1]
-            row_of = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
-            sums = [np.bincount(row_of, weights[buckets], len(terms)) for weights in shared.value]
-            offsets = np.arange(len(terms) + 1, dtype=np.int32) * len(bias)
-            return pa.ListArray.from_arrays(offsets, (np.column_stack(sums) + bias).ravel())
-
-        return rows.withColumn("scores", scores("terms"))
-
-
-@dataclass(frozen=True)
-class TermCounts:
-    """For each of the sorted `labels`: its `examples`, and how many `use` each bucket."""
-
-    labels: list
-    examples: np.ndarray
-    use: np.ndarray
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> "TermCounts":
-        """Count examples that have a non-null `label` and hashed `terms`."""
-        every_example = -1
-        buckets = F.explode(F.array_append("terms", every_example)).alias("bucket")
-        counts = materialize(examples.select("label", buckets).groupBy("label", "bucket").count())
-        is_term = F.col("bucket") != every_example
-        sizes = counts.where(~is_term).limit(MOST_WEIGHTS + 1).toArrow().sort_by("label")
-        if len(sizes) > MOST_WEIGHTS:
-            raise ValueError(f"More than {MOST_WEIGHTS} labels are not classes to learn")
-
-        width = BUCKETS
-        while width * len(sizes) > MOST_WEIGHTS:
-            width //= 2
-        folded = counts.where(is_term).groupBy("label", (F.col("bucket") % width).alias("bucket"))
-        cells = folded.agg(F.sum("count").alias("count")).toArrow()
-        columns = compute.index_in(cells["label"], sizes["label"].combine_chunks())
-        use = np.zeros((width, len(sizes)))
-        use[cells["bucket"].to_numpy(), columns.to_numpy()] = cells["count"].to_numpy()
-        return cls(sizes["label"].to_pylist(), sizes["count"].to_numpy(), use)
-
-    def _log_shares(self, use: np.ndarray, smoothing: float) -> np.ndarray:
-        """Log shares of the buckets seen in training. The others say nothing about any label."""
-        seen = self.use.any(axis=1)
-        shares = np.zeros_like(use)
-        shares[seen] = np.log((use[seen] + smoothing) / (use[seen] + smoothing).sum(axis=0))
-        return shares
-
-    def multinomial(self, smoothing: float = 1.0) -> LinearModel:
-        """The standard model, whose scores are log probabilities up to a constant."""
-        weights = self._log_shares(self.use, smoothing)
-        return LinearModel(self.labels, weights, np.log(self.examples))
-
-    def complement(self, smoothing: float = 1.0) -> LinearModel:
-        """Scores a label by how badly all others fit (Rennie et al., 2003).
-
-        This keeps large classes from swallowing small ones.
-        """
-        weights = -self._log_shares(self.use.sum(axis=1, keepdims=True) - self.use, smoothing)
-        return LinearModel(self.labels, weights, np.zeros(len(self.labels)))
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    buckets = F.explode(F.array_append("terms", _EVERY_EXAMPLE))
+    return rows.withColumn("bucket", buckets).drop("terms")
+
+
+def _in_units(weight: Column) -> Column:
+    return F.round(weight / _UNIT).cast("long")
+
+
+def term_counts(examples: DataFrame) -> DataFrame:
+    """How many examples, each with a non-null `label` and hashed `terms`, use each `bucket`."""
+    return materialize(_by_bucket(examples).groupBy("label", "bucket").count())
+
+
+def with_best_label(rows: DataFrame, counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Distinct rows with `terms`, which are replaced by the `predicted` label.
+
+    A label is scored by how badly all the others fit (Rennie et al., 2003), which keeps large
+    classes from swallowing small ones. Up to a constant, that is a sum over only the terms that
+    the label has, plus a figure of its own for each term of the row. A row without any known term
+    gets the most frequent label, and null if there was no example.
+    """
+    count, terms = F.col("count"), counts.where(F.col("bucket") != _EVERY_EXAMPLE)
+    buckets = terms.groupBy("bucket").agg((F.sum("count") + smoothing).alias("in_bucket"))
+    gain = _in_units(F.log("in_bucket") - F.log(F.col("in_bucket") - count)).alias("gain")
+    weights = materialize(terms.join(buckets, "bucket").select("bucket", "label", gain))
+    labels = terms.groupBy("label").agg(F.sum("count").alias("count"))
+    in_others = buckets.agg(F.sum("in_bucket")).scalar() - count
+    labels = materialize(labels.select("label", _in_units(F.log(in_others)).alias("per_term")))
+    sizes = counts.where(F.col("bucket") == _EVERY_EXAMPLE)
+    most_frequent = sizes.agg(F.max_by("label", F.struct("count", "label"))).scalar()
+
+    key = [name for name in rows.columns if name != "terms"]
+    score = F.col("gain") + F.col("length") * F.col("per_term")
+    return (
+        _by_bucket(rows.withColumn("length", F.size("terms")))
+        .join(sized_for_join(weights), "bucket", "left")
+        .groupBy(*key, "length", "label")
+        .agg(F.sum("gain").alias("gain"))
+        .join(sized_for_join(labels), "label", "left")
+        .groupBy(*key)
+        .agg(F.max(F.struct(score, "label"))["label"].alias("predicted"))
+        .withColumn("predicted", F.coalesce("predicted", most_frequent))
+    )
+
+
+def with_log_odds(rows: DataFrame, counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Distinct rows with `terms`, which are replaced by the `log_odds` of a boolean label.
+
+    Terms that no example had say nothing. Without examples of both kinds, the odds are even.
+    """
+
+    def uses(label: bool) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0))
+
+    buckets = counts.groupBy("bucket").agg(uses(True).alias("yes"), uses(False).alias("no"))
+    is_term, yes, no = F.col("bucket") != _EVERY_EXAMPLE, F.col("yes"), F.col("no")
+    prior, length_ratio = buckets.agg(
+        F.max(F.when(~is_term, F.try_divide(yes, no))),
+        F.sum(F.when(is_term, yes + smoothing)) / F.sum(F.when(is_term, no + smoothing)),
+    ).first()
+    if not prior:
+        return rows.drop("terms").withColumn("log_odds", F.lit(0.0))
+    odds = F.when(is_term, (yes + smoothing) / (no + smoothing) / F.lit(length_ratio))
+    weights = buckets.select("bucket", _in_units(F.log(odds.otherwise(prior))).alias("weight"))
+    # There is one weight per bucket at most.
+    return (
+        _by_bucket(rows)
+        .join(F.broadcast(weights), "bucket")
+        .groupBy(*(name for name in rows.columns if name != "terms"))
+        .agg((F.sum("weight") * _UNIT).alias("log_odds"))
+    )

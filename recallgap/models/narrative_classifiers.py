@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from recallgap.functions.complaints import is_severe, system_of
 from recallgap.functions.dates import parse_date
 from recallgap.functions.text import has_content, words_of
-from recallgap.models.naive_bayes import TermCounts, hashed_words, hashed_words_and_pairs
+from recallgap.models.naive_bayes import (
+    hashed_words,
+    hashed_words_and_pairs,
+    term_counts,
+    with_best_label,
+    with_log_odds,
+)
 
 
 def _before_and_after(
@@ -35,15 +41,9 @@ def tag_systems(complaints: DataFrame, cutoff: date) -> DataFrame:
     if there was nothing to learn from.
     """
     earlier, later = _before_and_after(complaints, cutoff, system_of("compdesc"), hashed_words)
-    counts = TermCounts.of(earlier.where(F.col("label").isNotNull()))
-    predicted = F.lit(None).cast("string")
-    if counts.labels:
-        later = counts.complement().with_scores(later)
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        predicted = F.element_at(F.lit(counts.labels), best)
-    return later.select(
-        "cmplid", F.col("label").alias("system_name"), predicted.alias("predicted_system")
-    )
+    counts = term_counts(earlier.where(F.col("label").isNotNull()))
+    tagged = with_best_label(later.withColumnRenamed("label", "system_name"), counts)
+    return tagged.withColumnRenamed("predicted", "predicted_system")
 
 
 def score_urgency(complaints: DataFrame, cutoff: date) -> DataFrame:
@@ -53,11 +53,7 @@ def score_urgency(complaints: DataFrame, cutoff: date) -> DataFrame:
     is not a calibrated probability. Without examples of both kinds, all scores are 0.5.
     """
     earlier, later = _before_and_after(complaints, cutoff, is_severe(), hashed_words_and_pairs)
-    counts = TermCounts.of(earlier)
-    log_odds = F.lit(0.0)
-    if counts.labels == [False, True]:
-        later = counts.multinomial().with_scores(later)
-        log_odds = F.col("scores")[1] - F.col("scores")[0]
+    later, log_odds = with_log_odds(later, term_counts(earlier)), F.col("log_odds")
     # Naive Bayes is so sure of itself that the logistic curve would flatten its top scores to 1.
     urgency = 0.5 + 0.5 * log_odds / (2 + F.abs(log_odds))
     return later.select("cmplid", F.col("label").alias("is_severe"), urgency.alias("urgency"))

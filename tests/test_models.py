@@ -4,12 +4,14 @@ The short narratives here are made up for the tests.
 """
 
 from datetime import date
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from recallgap.functions.dates import parse_date
-from recallgap.models import topics
+from recallgap.models import naive_bayes, topics
 from recallgap.models.narrative_classifiers import score_urgency, tag_systems
 from recallgap.models.recall_likelihood import predict_recalls
 from recallgap.plans import narratives
@@ -76,6 +78,22 @@ def test_the_tagger_is_right_about_most_later_complaints(spark):
     assert result.agg(F.avg(is_right)).first()[0] > 0.7
 
 
+def test_thousands_of_stray_labels_cost_the_tagger_neither_width_nor_accuracy(spark):
+    (complaints,) = read_tables(spark, sample_data("sf0.01"), "complaints")
+    strays = [
+        row
+        for n in range(2100)
+        for row in complaints_of(CAR, ldate=EARLIER, cdescr="odd entry", compdesc=f"TYPO {n}")
+    ]
+    result = tag_systems(complaints.union(table(spark, "complaints", strays)), CUTOFF)
+    is_right = (F.col("system_name") == F.col("predicted_system")).cast("int")
+    assert result.agg(F.avg(is_right)).first()[0] > 0.73
+
+    last = naive_bayes.BUCKETS - 1
+    examples = spark.range(2100).select(F.col("id").alias("label"), F.lit([last]).alias("terms"))
+    assert naive_bayes.term_counts(examples).where(F.col("bucket") == last).count() == 2100
+
+
 def test_urgency_ranks_later_severe_complaints_high(spark):
     data_dir = sample_data("sf0.01")
     result = narratives.narrative_urgency(spark, data_dir)
@@ -141,6 +159,15 @@ def test_topics_follow_the_failure_and_not_the_stock_phrasing(spark):
     ]
 
 
+def test_every_word_of_a_large_vocabulary_takes_part(spark):
+    words = ["zq" + "".join(each) for each in islice(product(ascii_lowercase, repeat=4), 21_000)]
+    rows = [{"cmplid": f"{word}{n}", "cdescr": word} for word in words for n in range(3)]
+    complaints = table(spark, "complaints", rows)
+    model = topics.TopicModel.fit(complaints, 2)
+    assert model.rarity.count() == 21_000
+    assert model.assign(complaints).where(F.col("topic") != topics.NO_TOPIC).count() == len(rows)
+
+
 def test_topics_of_the_sample_data_line_up_with_systems_they_never_saw(spark):
     data_dir = sample_data("sf0.01")
     found = narratives.narrative_topics(spark, data_dir)
