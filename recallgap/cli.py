@@ -15,6 +15,8 @@ from recallgap.functions.dates import utc_now
 from recallgap.jobs import dumps, ingest
 from recallgap.jobs.alert import raise_alert
 from recallgap.jobs.bootstrap import bootstrap
+from recallgap.jobs.feed_audit import audit_feeds
+from recallgap.jobs.incidents import build_incidents
 from recallgap.jobs.refresh import refresh_summaries
 from recallgap.jobs.state import merge_state_writes
 from recallgap.jobs.weekly import WeeklyRun
@@ -23,6 +25,8 @@ from recallgap.operators.targets import COMPLAINT_TARGETS, RECALL_TARGETS
 from recallgap.operators.totals import table_counts
 from recallgap.plans.catalog import named_results
 from recallgap.plans.dashboard import summary_table
+from recallgap.plans.orders import listing_order
+from recallgap.plans.stored import STORED_RESULTS, compare_refreshes, stored_result
 from recallgap.plans.views import register_views
 from recallgap.session import session_builder
 from recallgap.sources import exports
@@ -31,9 +35,10 @@ from recallgap.sources.lookups import COMPLAINT_POLICY, RECALL_POLICY, Service
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
 from recallgap.sources.retries import RetryPolicy, http_lookup
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
-from recallgap.sources.tables import is_store, read_parquet, read_table
+from recallgap.sources.tables import is_store, read_parquet, read_table, read_tables
 from recallgap.sources.versions import VersionedFolder
 from recallgap.streaming import ingest as streaming_ingest
+from recallgap.streaming import monitor
 from recallgap.streaming import summaries as streaming_summaries
 from recallgap.streaming.landing import dump_stream, table_stream
 
@@ -70,7 +75,7 @@ def _recall_source(options: Options) -> ingest.Source:
 
 
 def _recall_feed(options: Options) -> Feed:
-    return replace(RECALL_FEED, id_field=options.campaign_field)
+    return replace(RECALL_FEED, id_field=options.campaign_field, per_vehicle=options.per_vehicle)
 
 
 def _present(result: DataFrame, options: Options, order: Sequence = ()) -> None:
@@ -110,8 +115,19 @@ def _show(options: Options) -> None:
     function = named_results()[options.name]
     settings = dict(_setting(function, assignment) for assignment in options.set)
     result = function(_spark(), options.data_dir, **settings)
-    orders = {"position": F.asc, "total_complaints": F.desc}
-    _present(result, options, [by(name) for name, by in orders.items() if name in result.columns])
+    _present(result, options, listing_order(options.name, result))
+
+
+def _stored(options: Options) -> None:
+    """Print or export a summary table or a first snapshot as the store has saved it."""
+    result = stored_result(_store(options), options.table)
+    _present(result, options, listing_order(options.table, result))
+
+
+def _compare(options: Options) -> None:
+    """Tell how the risk scores differ between two refreshes, by default the latest two."""
+    result = compare_refreshes(_store(options), options.earlier, options.later)
+    _present(result, options, listing_order("compare_published_scores", result))
 
 
 def _sql(options: Options) -> None:
@@ -152,12 +168,18 @@ def _sync(options: Options) -> None:
     print(f"Inserted {load.inserted} complaints.")
 
 
+def _report(load: ingest.FeedLoad) -> None:
+    print(f"Inserted {load.inserted} {load.feed.table}.")
+    if (check := load.check_ids()).without_id:
+        print(check)
+
+
 def _ingest_complaints(options: Options) -> None:
     """Insert the unseen complaints of the busiest vehicles."""
     load = ingest.ingest_complaints(
         _store(options), _complaint_source(options), options.run_time, options.complaint_vehicles
     )
-    print(f"Inserted {load.inserted} complaints.")
+    _report(load)
 
 
 def _ingest_recalls(options: Options) -> None:
@@ -169,9 +191,33 @@ def _ingest_recalls(options: Options) -> None:
         options.recall_vehicles,
         _recall_feed(options),
     )
+    _report(load)
+
+
+def _backfill_recalls(options: Options) -> None:
+    """Store each campaign of the landed responses under every vehicle that it covers."""
+    responses = _parquet(options.recall_responses, "recall_responses")
+    load = ingest.backfill_recalls(_store(options), responses, _recall_feed(options))
     print(f"Inserted {load.inserted} recalls.")
 
 
+def _audit_feeds(options: Options) -> None:
+    """Account for every landed record of both feeds, and quarantine those without an id."""
+    feeds = {
+        COMPLAINT_FEED: _parquet(options.responses, "complaint_responses"),
+        _recall_feed(options): _parquet(options.recall_responses, "recall_responses"),
+    }
+    audit, checks = audit_feeds(_store(options), feeds)
+    _present(audit, options, listing_order("feed_record_audit", audit))
+    print(*checks, sep="\n")
+
+
+def _build_incidents(options: Options) -> None:
+    """Clean the stored complaints into a table of incidents."""
+    names = read_tables(_spark(), options.names, "make_aliases", "model_catalog")
+    print(f"The store has {build_incidents(_store(options), *names).count()} incidents.")
+
+
 def _merge_state(options: Options) -> None:
     """Merge a Parquet table of key/value writes into the job state."""
     state = merge_state_writes(_store(options), _parquet(options.writes, "state_writes"))
@@ -221,7 +267,8 @@ _STREAMS = {
     "dumps": (streaming_ingest.stream_dumps, ["dumps"]),
     "state": (streaming_ingest.stream_state_writes, ["state_writes"]),
     "risk-scores": (streaming_summaries.stream_risk_scores, ["complaints", "recalls"]),
-    "risk-alerts": (streaming_summaries.stream_risk_alerts, ["complaints"]),
+    "risk-alerts": (monitor.stream_risk_alerts, ["complaints"]),
+    "monitor": (monitor.stream_safety_monitor, ["complaint_responses", "recall_responses"]),
     "complaint-trends": (streaming_summaries.stream_complaint_trends, ["complaints"]),
     "component-costs": (streaming_summaries.stream_component_costs, ["complaints"]),
 }
@@ -238,7 +285,8 @@ def _stream(options: Options) -> None:
         else table_stream(_spark(), folder, table, options.files_per_batch)
         for folder, table in zip(options.folders, tables)
     ]
-    feeds = {"complaints": [COMPLAINT_FEED], "recalls": [_recall_feed(options)]}
+    recall_feed = [_recall_feed(options)]
+    feeds = {"complaints": [COMPLAINT_FEED], "recalls": recall_feed, "monitor": recall_feed}
     query = job(*streams, _store(options), *feeds.get(options.job, []), every=options.every)
     query.awaitTermination()
 
@@ -257,16 +305,22 @@ def _parser() -> argparse.ArgumentParser:
         "query": {},
         "dumps": {"help": "a folder of complaint dump files"},
         "responses": {"help": "a Parquet table of landed complaint responses"},
+        "recall_responses": {"help": "a Parquet table of landed recall responses"},
+        "names": {"help": "a folder with make_aliases.parquet and model_catalog.parquet"},
+        "table": {"choices": STORED_RESULTS},
         "writes": {},
         "complaint_source": {"help": source_help},
         "recall_source": {"help": source_help},
         "job": {"choices": _STREAMS},
-        "folders": {"nargs": "+", "help": "where files land; risk-scores: complaints, recalls"},
+        "folders": {"nargs": "+", "help": "where files land; of two, complaints come first"},
         "--tables": {"metavar": "FOLDER", "help": "a folder of <table>.parquet to import"},
         "--run-time": {"type": datetime.fromisoformat, "default": utc_now(), "help": "ISO, UTC"},
         "--complaint-vehicles": {**count, "default": COMPLAINT_TARGETS},
         "--recall-vehicles": {**count, "default": RECALL_TARGETS},
         "--campaign-field": {"default": RECALL_FEED.id_field, "help": "a recall record's id field"},
+        "--per-vehicle": {"action": "store_true", "help": "store a campaign for each vehicle"},
+        "--earlier": {"type": int, "metavar": "N", "help": "a folder number under summaries"},
+        "--later": {"type": int, "metavar": "N"},
         "--every": {"help": "keep running at an interval such as '5 minutes'"},
         "--files-per-batch": {"type": int},
         "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -277,20 +331,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         _list: "",
         _show: "name data_dir --set --rows --csv --json",
+        _stored: "table store --rows --csv --json",
+        _compare: "store --earlier --later --rows --csv --json",
         _sql: "data_dir query --rows --csv --json",
         _bootstrap: "store --tables --run-time",
         _audit_dumps: "store dumps --rows --csv --json",
         _load_dumps: "store dumps",
         _sync: "store responses dumps",
         _ingest_complaints: "store complaint_source --run-time --complaint-vehicles",
-        _ingest_recalls: "store recall_source --run-time --recall-vehicles --campaign-field",
+        _ingest_recalls: "store recall_source --run-time --recall-vehicles --campaign-field"
+        " --per-vehicle",
+        _backfill_recalls: "store recall_responses --campaign-field",
+        _audit_feeds: "store responses recall_responses --campaign-field --rows --csv --json",
+        _build_incidents: "store names",
         _merge_state: "store writes",
         _refresh: "store",
         _alert: "store --run-time",
         _weekly: "store complaint_source recall_source --run-time --complaint-vehicles"
-        " --recall-vehicles --campaign-field",
+        " --recall-vehicles --campaign-field --per-vehicle",
         _status: "store",
-        _stream: "job store folders --every --files-per-batch --campaign-field",
+        _stream: "job store folders --every --files-per-batch --campaign-field --per-vehicle",
     }
     parser = argparse.ArgumentParser(prog="recallgap", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -300,7 +360,7 @@ def _parser() -> argparse.ArgumentParser:
             help=handler.__doc__,
             description=handler.__doc__,
         )
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, per_vehicle=False)
         for name in names.split():
             command.add_argument(name, **arguments[name])
     return parser

@@ -1,14 +1,20 @@
 """Keeping one row per key: first-wins for records, and dropping keys that are known."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.frames.columns import renamed
-from recallgap.frames.joins import is_small
+from recallgap.frames.joins import broadcast_limit, hash_table_bytes
 from recallgap.frames.scratch import materialize
 
+# Up to so many keys are named one by one in a scan's filter. More are described by one range for
+# each length of key, where all lengths from the second figure on count as one.
+_LISTED_KEYS, _KEY_LENGTHS = 100, 20
+
 
 def _one_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     others = [name for name in frame.columns if name not in key]
@@ -29,21 +35,42 @@ def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(frame, key, order, F.max_by)
 
 
+def _probe(keys: DataFrame) -> tuple[Column, bool]:
+    """A filter that all the keys pass and Parquet can skip by, and whether they may be broadcast."""
+    leading = F.col(keys.columns[0])
+    length = F.least(F.length(leading.cast("string")), F.lit(_KEY_LENGTHS))
+    ranges = (
+        keys.groupBy(length)
+        .agg(
+            F.min(leading).alias("least"),
+            F.max(leading).alias("greatest"),
+            F.count("*").alias("rows"),
+            hash_table_bytes(keys).alias("bytes"),
+        )
+        .collect()
+    )
+    if sum(each["rows"] for each in ranges) <= _LISTED_KEYS:
+        tests = [leading.isin([value for value, in keys.select(leading).dropna().collect()])]
+    else:
+        tests = [leading.between(each["least"], each["greatest"]) for each in ranges]
+    small = sum(each["bytes"] for each in ranges) <= broadcast_limit(keys.sparkSession)
+    return reduce(or_, tests, leading.isNull()), small
+
+
 def without_known(batch: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `batch` whose key is not in `known`. Null equals null.
 
     An increment is usually tiny next to the history, yet a plain anti-join would shuffle every
-    stored key. So the batch is materialized and its keys are measured. Their range goes to the
-    scan of `known`, which lets Parquet skip old loads when ids rise over time. If the keys are
-    small they go there too, and only the hits, no more than the keys, come back. Otherwise both
-    sides are shuffled.
+    stored key. So the batch is materialized and its keys are measured. A filter for them goes to
+    the scan of `known`, which then reads only the pages that may hold one if `known` is sorted.
+    If the keys are small they go there too, and only the hits, no more than the keys, come back.
+    Otherwise both sides are shuffled.
     """
     batch = materialize(batch)
-    batch_keys, leading = batch.select(*key), F.col(key[0])
-    small, least, greatest = batch.agg(is_small(batch_keys), F.min(leading), F.max(leading)).first()
+    batch_keys = batch.select(*key)
+    may_match, small = _probe(batch_keys)
     known_key = [f"_known_{name}" for name in key]
-    in_range = leading.between(least, greatest) | leading.isNull()
-    known = known.where(in_range).select(*renamed(key, known_key))
+    known = known.where(may_match).select(*renamed(key, known_key))
     same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(key, known_key)]
     if not small:
         return batch.join(known.hint("merge"), same_key, "left_anti")

@@ -4,7 +4,7 @@ Spark estimates sizes from compressed bytes and ignores `explode`, so it can be
 derived frames. Measuring runs the frame, so pass one that is cheap to run twice.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the most bytes to broadcast, and its default.
@@ -13,16 +13,20 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
-def is_small(frame: DataFrame) -> Column:
-    """An aggregate: whether the frame, as a hash table, is within the session's limit."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that this session broadcasts."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
+def hash_table_bytes(frame: DataFrame) -> Column:
+    """An aggregate: the size of the rows as a hash table."""
     text = F.concat_ws("", *(F.col(name).cast("string") for name in frame.columns))
-    return F.zeroifnull(F.sum(F.octet_length(text).cast("long") + _ROW_OVERHEAD_BYTES)) <= limit
+    return F.zeroifnull(F.sum(F.octet_length(text).cast("long") + _ROW_OVERHEAD_BYTES))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether the frame may be broadcast."""
-    return frame.agg(is_small(frame)).first()[0]
+    return frame.agg(hash_table_bytes(frame)).first()[0] <= broadcast_limit(frame.sparkSession)
 
 
 def sized_for_join(frame: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from recallgap.session import run_together
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
 from recallgap.sources.versions import AppendTable, conform
 
+FIRST_SNAPSHOTS = ("bootstrap_risk_scores", "bootstrap_component_analysis", "complaint_trends")
+
 
 def import_table(store: Store, name: str, rows: DataFrame) -> None:
     """Add to a base table the rows whose key it lacks. Their keys must be unique."""
@@ -25,10 +27,10 @@ def import_table(store: Store, name: str, rows: DataFrame) -> None:
     require_unique(rows, key)
     if not isinstance(table, AppendTable):
         table.publish(upsert(rows, table.read(), key), "import")
-    elif table.latest() is None:
-        table.append(rows, "import")
-    else:
-        table.append(without_known(rows, table.read(), [key]), "import")
+        return
+    keys = store.sorted_keys(name)
+    table.append(without_known(rows, keys.all(), [key]) if table.latest() else rows, "import")
+    keys.catch_up(min_loads=1)
 
 
 def bootstrap(store: Store, imports: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:

@@ -28,7 +28,7 @@ def audit_dumps(lines: DataFrame, complaints: DataFrame, quarantine: SnapshotTab
 def load_dump_lines(store: Store, lines: DataFrame) -> Load:
     """Insert the first accepted line of each complaint that is not stored yet."""
     rows = dumps.accepted_rows(dumps.parse_lines(lines)).drop("file_name")
-    unstored = new_rows(rows, store.complaints.read(), ["cmplid"], ["line_id"])
+    unstored = new_rows(rows, store.sorted_keys("complaints").all(), ["cmplid"], ["line_id"])
     return store.complaints.append(unstored, "dumps")
 
 
@@ -54,7 +54,7 @@ def full_sync(
     )
     order = ["is_fallback", *ARRIVAL, "line_id"]
     winners = materialize(
-        new_rows(candidates, store.complaints.read(), ["cmplid"], order)
+        new_rows(candidates, store.sorted_keys("complaints").all(), ["cmplid"], order)
         .withColumn("source", F.when(F.col("is_fallback"), "file").otherwise("feed"))
         .drop(*order)
     )

@@ -4,19 +4,22 @@ Rows are stored first. The bookkeeping (seen ids, fetch time, counter) is then d
 was stored, so a failure in between loses nothing, and the next run catches up exactly once.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.frames.columns import stack
-from recallgap.frames.dedup import new_rows
+from recallgap.frames.dedup import new_rows, without_known
 from recallgap.frames.scratch import materialize
 from recallgap.functions.dates import as_utc
 from recallgap.jobs.rollup import complaint_tallies
+from recallgap.jobs.state import unpacked_id_lists
 from recallgap.operators import targets as targeting
-from recallgap.operators.state import advance_recall_state, listed_ids
+from recallgap.operators.feeds import IdCheck
+from recallgap.operators.state import advance_recall_state
 from recallgap.sources.lookups import Service
 from recallgap.sources.responses import (
     ARRIVAL,
@@ -37,16 +40,49 @@ _FEED_LABEL = "feed-"
 _PRECEDENCE = ("position", *ARRIVAL)
 
 
+@dataclass(frozen=True)
+class FeedLoad(Load):
+    """What an ingest added, and the responses that it drew on."""
+
+    feed: Feed
+    responses: DataFrame
+
+    def check_ids(self) -> IdCheck:
+        """Count the records that were dropped for lack of an id."""
+        return IdCheck.of(self.feed, self.feed.all_records(self.responses))
+
+
 def run_id(run_time: datetime) -> str:
     """The name of a run in the store. Starting a run with the same time again resumes it."""
     return as_utc(run_time).strftime(_RUN_ID_FORMAT)
 
 
+def stored_identities(store: Store, feed: Feed) -> DataFrame:
+    """The `identity` of every row in the feed's table."""
+    if feed.per_vehicle:
+        return store.base_table(feed.table).read().select(*feed.identity)
+    return store.sorted_keys(feed.table).all()
+
+
 def known_ids(store: Store, feed: Feed) -> DataFrame:
-    """The ids not to insert: those stored, and those ever marked as seen. They may repeat."""
-    seen = stack([store.seen_ids.read(), listed_ids(store.etl_state.read(), [feed.seen_key])])
-    seen = seen.where(F.col("state_key") == feed.seen_key).select(F.col("seen_id").alias(feed.key))
-    return store.base_table(feed.table).read().select(feed.key).unionByName(seen)
+    """What not to insert: all that is stored, and the ids that the state lists as seen.
+
+    Those lists name no vehicles, so they do not count for a feed that is stored per vehicle.
+    """
+    stored = stored_identities(store, feed)
+    if feed.per_vehicle:
+        return stored
+    listed = unpacked_id_lists(store).where(F.col("state_key") == feed.seen_key)
+    return stored.unionByName(listed.select(F.col("seen_id").alias(feed.key)))
+
+
+def append_unstored(
+    store: Store, feed: Feed, rows: DataFrame, order: Sequence[str], label: str
+) -> Load:
+    """Append to the feed's table the first row by `order` of every identity that it lacks."""
+    store.sorted_keys(feed.table).catch_up()
+    unstored = new_rows(rows, stored_identities(store, feed), feed.identity, order)
+    return store.base_table(feed.table).append(unstored, label)
 
 
 def _pinned_targets(
@@ -61,13 +97,19 @@ def _pinned_targets(
 
 def _store_records(
     store: Store, feed: Feed, source: Source, targets: DataFrame, run_time: datetime
-) -> Load:
+) -> FeedLoad:
     if isinstance(source, Service):
         landing = store.run_table(run_id(run_time), f"{feed.table}_responses")
         source = source.poll(targeting.as_requests(targets), landing)
-    rows = feed.rows(targeting.responses_to(targets, source), keep=_PRECEDENCE)
-    unseen = new_rows(rows, known_ids(store, feed), [feed.key], _PRECEDENCE)
-    return store.base_table(feed.table).append(unseen, _FEED_LABEL + run_id(run_time))
+    store.sorted_keys(feed.table).catch_up()
+    responses = targeting.responses_to(targets, source)
+    rows = feed.rows(responses, keep=_PRECEDENCE)
+    unseen = new_rows(rows, known_ids(store, feed), feed.identity, _PRECEDENCE)
+    stored = store.base_table(feed.table).append(unseen, _FEED_LABEL + run_id(run_time))
+    load = FeedLoad(stored.rows, stored.inserted, feed, responses)
+    if not load.inserted and (check := load.check_ids()).field_is_missing:
+        logging.getLogger(__name__).warning(check)
+    return load
 
 
 def store_complaints(
@@ -76,7 +118,7 @@ def store_complaints(
     run_time: datetime,
     vehicles: int | None = targeting.COMPLAINT_TARGETS,
     feed: Feed = COMPLAINT_FEED,
-) -> Load:
+) -> FeedLoad:
     """Insert the unseen complaints of the busiest scored `vehicles`, leaving `settle` to do."""
     targets = _pinned_targets(
         store, feed, run_time, lambda stored: targeting.complaint_targets(stored, vehicles)
@@ -90,7 +132,7 @@ def store_recalls(
     run_time: datetime,
     vehicles: int | None = targeting.RECALL_TARGETS,
     feed: Feed = RECALL_FEED,
-) -> Load:
+) -> FeedLoad:
     """Insert the unseen campaigns of the busiest `vehicles`, leaving `settle` to do."""
     targets = _pinned_targets(
         store, feed, run_time, lambda stored: targeting.recall_targets(stored, vehicles)
@@ -125,7 +167,7 @@ def ingest_complaints(
     run_time: datetime,
     vehicles: int | None = targeting.COMPLAINT_TARGETS,
     feed: Feed = COMPLAINT_FEED,
-) -> Load:
+) -> FeedLoad:
     """`store_complaints`, then mark them as seen."""
     load = store_complaints(store, source, run_time, vehicles, feed)
     settle(store)
@@ -138,13 +180,25 @@ def ingest_recalls(
     run_time: datetime,
     vehicles: int | None = targeting.RECALL_TARGETS,
     feed: Feed = RECALL_FEED,
-) -> Load:
+) -> FeedLoad:
     """`store_recalls`, then mark them as seen and advance the fetch time and the counter."""
     load = store_recalls(store, source, run_time, vehicles, feed)
     settle(store)
     return load
 
 
+def backfill_recalls(store: Store, responses: DataFrame, feed: Feed = RECALL_FEED) -> Load:
+    """Credit each campaign to every vehicle that any record names for it.
+
+    The returned rows tell whether theirs is a `new_campaign`, stored under no vehicle before.
+    """
+    feed, campaigns_before = replace(feed, per_vehicle=True), store.sorted_keys(feed.table).all()
+    load = append_unstored(store, feed, feed.rows(responses), ARRIVAL, "backfill")
+    new = without_known(load.rows.select(feed.key).distinct(), campaigns_before, [feed.key])
+    marked = load.rows.join(new.withColumn("new_campaign", F.lit(True)), feed.key, "left")
+    return Load(marked.fillna(False, "new_campaign"), load.inserted)
+
+
 def pending_recall_records(
     store: Store,
     responses: DataFrame,

@@ -31,10 +31,11 @@ def complaint_tallies(store: Store) -> DataFrame:
     return _tallies_and_new_loads(store)[0]
 
 
-def update_totals(store: Store) -> DataFrame:
-    """Add the loads that the stored totals lack, and return the totals."""
+def update_totals(store: Store, min_loads: int = 1) -> DataFrame:
+    """Add the loads that the stored totals lack, if there are so many; returns the tallies."""
     rows, new_loads = _tallies_and_new_loads(store)
-    if new_loads:
-        label = f"{_LABEL}{new_loads[-1].number}"
-        store.complaint_totals.publish(complaint_totals(rows, _GRAIN, HARM), label)
+    if len(new_loads) < min_loads:
+        return rows
+    label = f"{_LABEL}{new_loads[-1].number}"
+    store.complaint_totals.publish(complaint_totals(rows, _GRAIN, HARM), label)
     return store.complaint_totals.read()

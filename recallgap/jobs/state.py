@@ -1,12 +1,28 @@
-"""Merging key/value writes into the stored job state."""
+"""Keeping the stored job state: merging writes into it, and unpacking its lists of ids."""
 
 from pyspark.sql import DataFrame
 
-from recallgap.operators.state import apply_writes
+from recallgap.operators.state import apply_writes, listed_ids
 from recallgap.sources.store import Store
 
+# Versions of the state with such a label only advance the recall counter and the fetch time.
+RECALL_BOOKKEEPING = "recalls-"
+
 
 def merge_state_writes(store: Store, writes: DataFrame) -> DataFrame:
     """Publish the state with each key's last write applied, and return it as read back."""
     store.etl_state.publish(apply_writes(store.etl_state.read(), writes), "writes")
     return store.etl_state.read()
+
+
+def unpacked_id_lists(store: Store) -> DataFrame:
+    """The ids in the state's JSON lists, as a sorted table.
+
+    A list is one cell, which one task must parse. That is done once, and again only after the
+    state was imported or written to from outside.
+    """
+    writes = [v for v in store.etl_state.versions() if not v.label.startswith(RECALL_BOOKKEEPING)]
+    if writes and (label := f"state-{writes[-1].number}") not in store.listed_ids.labels():
+        ids = listed_ids(store.etl_state.read()).hint("rebalance")
+        store.listed_ids.publish(ids.sortWithinPartitions("seen_id"), label)
+    return store.listed_ids.read()

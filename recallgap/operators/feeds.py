@@ -1,15 +1,20 @@
 """Watching the JSON feeds: how reliable they are, and what a high-water mark would miss."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.frames.columns import computed_once, stack
-from recallgap.frames.dedup import without_known
+from recallgap.frames.columns import computed_once, or_zero, stack
+from recallgap.frames.dedup import first_per_key, without_known
 from recallgap.functions.text import whole_number
 from recallgap.schemas import REQUESTED_VEHICLE
-from recallgap.sources.responses import COMPLAINT_FEED, HTTP_OK, Feed, result_count
+from recallgap.sources.responses import ARRIVAL, COMPLAINT_FEED, HTTP_OK, Feed, result_count
+
+
+def _week_start() -> Column:
+    return F.trunc(F.col("fetched_at").cast("date"), "week").alias("week_start")
 
 
 def feed_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,7 +25,7 @@ def feed_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     outcomes = stack(
         responses.select(
             F.lit(name).alias("feed"),
-            F.trunc(F.col("fetched_at").cast("date"), "week").alias("week_start"),
+            _week_start(),
             "response_id",
             *REQUESTED_VEHICLE,
             "http_status",
@@ -41,6 +46,66 @@ def feed_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class IdCheck:
+    """How many of a feed's records lack an id, and so can never be stored."""
+
+    feed: Feed
+    records: int
+    without_id: int
+
+    @classmethod
+    def of(cls, feed: Feed, records: DataFrame) -> "IdCheck":
+        """Count `all_records` of the feed. Those of a response that landed twice count once."""
+        once = records.select(*ARRIVAL, (F.col(feed.key) == "").alias("lacks_id")).distinct()
+        return cls(feed, *once.agg(F.count("*"), F.count_if("lacks_id")).first())
+
+    @property
+    def field_is_missing(self) -> bool:
+        return 0 < self.records == self.without_id
+
+    def __str__(self) -> str:
+        found = f"{self.without_id} of {self.records} records of {self.feed.table} lack an id."
+        hint = f" Warning: the service does not seem to call it {self.feed.id_field}."
+        return found + hint * self.field_is_missing
+
+
+def weekly_records(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Each record once, with its `feed`, week, place and id, which is empty if it has none."""
+    named = F.lit(feed.table).alias("feed")
+    return feed.all_records(responses).select(named, _week_start(), *ARRIVAL, feed.key).distinct()
+
+
+def audit_records(records: DataFrame, stored: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Per week of `weekly_records`: how many lack an id, or are stored, seen, repeated or new.
+
+    Records are counted per id and week and then sieved. Each class is what one sieve held back.
+    """
+    week, arrival = ["feed", "week_start"], F.struct(*ARRIVAL)
+    counted = records.groupBy(*week, key).agg(F.count("*").alias("n"), F.min(arrival).alias("first"))
+    identified = counted.where(F.col(key) != "")
+    unstored = without_known(identified, stored, [key])
+    unseen = without_known(unstored, seen, [key])
+    new = first_per_key(unseen, [key], ["first"]).withColumn("n", F.lit(1))
+    sieved = dict(records=counted, identified=identified, unstored=unstored, unseen=unseen, new=new)
+    totals = (
+        stack(rows.select(*week, F.col("n").alias(name)) for name, rows in sieved.items())
+        .groupBy(*week)
+        .agg(*(F.sum(name).alias(name) for name in sieved))
+        .select(*week, *map(or_zero, sieved))
+    )
+    return totals.selectExpr(
+        *week,
+        "records",
+        "records - identified AS missing_id_records",
+        "identified - unstored AS stored_records",
+        "unstored - unseen AS seen_only_records",
+        "unseen - new AS repeated_records",
+        "new AS new_records",
+        "identified = 0 AS id_field_missing",
+    )
+
+
 def after_high_water_mark(
     responses: DataFrame, complaints: DataFrame, feed: Feed = COMPLAINT_FEED
 ) -> DataFrame:

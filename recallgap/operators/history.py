@@ -1,7 +1,7 @@
 """Scores and alerts as they stood on past dates, and what changed between two dates."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recallgap import rules
 from recallgap.frames.columns import computed_once, or_zero, renamed
 from recallgap.functions.dates import parse_date
+from recallgap.functions.numbers import exact_product
 from recallgap.operators.alerts import AlertRule, alert_fingerprint, alert_payload
 from recallgap.operators.risk import score
 from recallgap.operators.totals import joint_totals
@@ -57,6 +58,25 @@ def quarter_ends(first: date, last: date) -> Calendar:
     )
 
 
+def _totals_by_step(
+    complaints: DataFrame,
+    recalls: DataFrame,
+    calendar: Calendar,
+    scope: Scope,
+    measures: Sequence[str] = ("total_complaints",),
+) -> DataFrame:
+    """Each vehicle's dated rows, summed under the first `step` that sees them."""
+
+    def by_step(rows: DataFrame, date_column: str) -> DataFrame:
+        dated = rows.where(scope.covers()).withColumn("day", computed_once(parse_date(date_column)))
+        step = calendar.step_of(F.col("day"))
+        return dated.where(step < calendar.steps).withColumn("step", F.greatest(step, F.lit(0)))
+
+    return joint_totals(
+        by_step(complaints, "ldate"), by_step(recalls, "rcdate"), [*VEHICLE, "step"], measures
+    )
+
+
 def summary_history(
     complaints: DataFrame,
     recalls: DataFrame,
@@ -69,15 +89,7 @@ def summary_history(
     totals, which are then repeated until the vehicle's next change. Filters on the totals that
     follow are applied before the repeating.
     """
-
-    def by_step(rows: DataFrame, date_column: str) -> DataFrame:
-        dated = rows.where(scope.covers()).withColumn("day", computed_once(parse_date(date_column)))
-        step = calendar.step_of(F.col("day"))
-        return dated.where(step < calendar.steps).withColumn("step", F.greatest(step, F.lit(0)))
-
-    changes = joint_totals(
-        by_step(complaints, "ldate"), by_step(recalls, "rcdate"), [*VEHICLE, "step"]
-    )
+    changes = _totals_by_step(complaints, recalls, calendar, scope)
     steps = Window.partitionBy(*VEHICLE).orderBy("step")
     spans = changes.select(
         *VEHICLE,
@@ -100,6 +112,62 @@ def risk_score_history(
     return score(summary_history(complaints, recalls, calendar), scheme)
 
 
+def tier_backtest(
+    complaints: DataFrame,
+    recalls: DataFrame,
+    calendar: Calendar,
+    horizon: int = 4,
+    scheme: TierScheme = rules.refresh_tier,
+) -> DataFrame:
+    """For each date and tier then: the harm and the recalls of the next `horizon` steps.
+
+    Only vehicles that are ever scored get a row for every step, on which running sums give the
+    tier and a frame over the following steps gives what came of it.
+    """
+    measures = ("total_complaints", "severe_complaints")
+    extended = replace(calendar, steps=calendar.steps + horizon)
+    changes = _totals_by_step(complaints, recalls, extended, rules.SCORED_VEHICLES, measures)
+    vehicle = Window.partitionBy(*VEHICLE)
+    so_far, step = vehicle.orderBy("step"), F.col("step")
+    every_step = (
+        changes.withColumns(
+            {
+                "ever": F.sum("total_complaints").over(vehicle),
+                "changed": step,
+                "until": F.lead("step", 1, extended.steps).over(so_far) - 1,
+            }
+        )
+        .where(F.col("ever") > COMPLAINT_FLOOR)
+        .withColumn("step", F.explode(F.sequence("changed", "until")))
+    )
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(step == F.col("changed"), F.col(name)).otherwise(0))
+
+    ahead = so_far.rangeBetween(1, horizon)
+    outlooks = every_step.select(
+        step,
+        *(total(name).over(so_far).alias(name) for name in _COUNTS),
+        total("total_complaints").over(ahead).alias("later_complaints"),
+        total("severe_complaints").over(ahead).alias("later_severe"),
+        (total("total_recalls").over(ahead) > 0).alias("recalled"),
+    )
+    vehicles = F.count("*")
+    return (
+        score(outlooks.where(step < calendar.steps), scheme)
+        .groupBy(calendar.date_of(step).alias("as_of"), "risk_category")
+        .agg(
+            vehicles.alias("vehicles"),
+            F.sum("total_complaints").alias("prior_complaints"),
+            F.sum("later_complaints").alias("later_complaints"),
+            F.sum("later_severe").alias("later_severe"),
+            F.count_if("recalled").alias("recalled_vehicles"),
+            (F.sum("later_severe") / vehicles).alias("severe_per_vehicle"),
+            (F.count_if("recalled") / vehicles).alias("recalled_share"),
+        )
+    )
+
+
 def alert_history(
     complaints: DataFrame, recalls: DataFrame, calendar: Calendar, rule: AlertRule = AlertRule()
 ) -> DataFrame:
@@ -171,6 +239,18 @@ def compare_snapshots(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def _rises(left_low: Column, surge: int, jump: int) -> dict[str, Column]:
+    complaints, recalls = map(F.col, _COUNTS)
+    old_complaints, old_recalls = map(F.col, _PREVIOUS_COUNTS)
+    raised_bar = old_complaints + jump * old_recalls
+    return {
+        "complaint_surge": (recalls == 0) & (complaints - old_complaints >= surge),
+        "ratio_jump": (F.least(old_recalls, recalls) > 0)
+        & (exact_product(complaints, old_recalls) >= exact_product(raised_bar, recalls)),
+        "left_low": left_low,
+    }
+
+
 def risk_changes(
     comparison: DataFrame,
     surge: int = 50,
@@ -186,17 +266,30 @@ def risk_changes(
     """
     complaints, recalls = map(F.col, _COUNTS)
     old_complaints, old_recalls = map(F.col, _PREVIOUS_COUNTS)
+    was_low = (old_complaints > floor) & (scheme(old_complaints, old_recalls) == "LOW")
+    flags = _rises(was_low & (scheme(complaints, recalls) != "LOW"), surge, jump)
+    return comparison.where(complaints > floor).withColumns(flags).where(F.greatest(*flags))
 
-    def product(left: Column, right: Column) -> Column:
-        return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
 
-    raised_bar = old_complaints + jump * old_recalls
-    flags = {
-        "complaint_surge": (recalls == 0) & (complaints - old_complaints >= surge),
-        "ratio_jump": (old_recalls > 0)
-        & (product(complaints, old_recalls) >= product(raised_bar, recalls)),
-        "left_low": (old_complaints > floor)
-        & (scheme(old_complaints, old_recalls) == "LOW")
-        & (scheme(complaints, recalls) != "LOW"),
-    }
-    return comparison.where(complaints > floor).withColumns(flags).where(F.greatest(*flags))
+def score_differences(
+    previous: DataFrame, current: DataFrame, surge: int = 50, jump: int = 20
+) -> DataFrame:
+    """The vehicles that are NEW, DROPPED or CHANGED between two tables of risk scores.
+
+    The changed ones carry the flags of `risk_changes`.
+    """
+    now, before = (*_COUNTS, "risk_category"), (*_PREVIOUS_COUNTS, "previous_category")
+    both = previous.select(*VEHICLE, *renamed(now, before)).join(current, list(VEHICLE), "full")
+    change = (
+        F.when(F.col("previous_complaints").isNull(), "NEW")
+        .when(F.col("total_complaints").isNull(), "DROPPED")
+        .when(F.array(*_COUNTS) != F.array(*_PREVIOUS_COUNTS), "CHANGED")
+    )
+    flags = _rises(F.expr("previous_category = 'LOW' AND risk_category != 'LOW'"), surge, jump)
+    return both.select(
+        *VEHICLE,
+        change.alias("change"),
+        *before,
+        *now,
+        *(flag.eqNullSafe(True).alias(name) for name, flag in flags.items()),
+    ).dropna(subset="change")

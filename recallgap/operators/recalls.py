@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from recallgap import rules
 from recallgap.frames.columns import computed_once, or_zero
 from recallgap.frames.ranking import most_first
+from recallgap.frames.scratch import materialize
 from recallgap.functions.complaints import system_of
 from recallgap.functions.dates import parse_date
-from recallgap.operators.totals import joint_totals
+from recallgap.functions.numbers import exact_product
+from recallgap.operators.totals import complaint_totals, joint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope
 from recallgap.schemas import VEHICLE
 
@@ -112,32 +114,63 @@ def recall_response_time(complaints: DataFrame, recalls: DataFrame) -> DataFrame
     )
 
 
-def complaints_around_recalls(
-    complaints: DataFrame, recalls: DataFrame, days: int = 180
+def _with_counts_around(
+    complaints: DataFrame, recalls: DataFrame, keys: Sequence[str], days: int, name: str
 ) -> DataFrame:
-    """For each dated recall: its vehicle's complaints in the `days` before it and from it on."""
-    by_day = Window.partitionBy(*VEHICLE).orderBy("day_number")
+    """Add to each recall its key's complaints in the `days` before it and from it on."""
+    by_day = Window.partitionBy(*keys).orderBy("day_number")
 
     def total_up_to(offset: int) -> Column:
         frame = by_day.rangeBetween(Window.unboundedPreceding, offset)
         return F.zeroifnull(F.sum("total_complaints").over(frame))
 
     figures = {
-        "complaints_before": total_up_to(-1) - total_up_to(-1 - days),
-        "complaints_after": total_up_to(days - 1) - total_up_to(-1),
+        f"{name}_before": total_up_to(-1) - total_up_to(-1 - days),
+        f"{name}_after": total_up_to(days - 1) - total_up_to(-1),
     }
-    counted = _on_recall_days(
-        _dated(complaints, "ldate"),
-        _dated(recalls, "rcdate"),
-        VEHICLE,
-        ("total_complaints",),
-        figures,
+    counted = _on_recall_days(complaints, recalls, keys, ("total_complaints",), figures)
+    return counted.fillna(0, list(figures))
+
+
+def complaints_around_recalls(
+    complaints: DataFrame, recalls: DataFrame, days: int = 180
+) -> DataFrame:
+    """For each dated recall: its vehicle's complaints in the `days` before it and from it on."""
+    dated = _dated(complaints, "ldate"), _dated(recalls, "rcdate")
+    return _with_counts_around(*dated, VEHICLE, days, "complaints").select(
+        "campno",
+        F.col("day").alias("recall_date"),
+        "complaints_before",
+        "complaints_after",
+        F.try_divide("complaints_after", "complaints_before").alias("after_ratio"),
     )
+
+
+def recall_effectiveness(complaints: DataFrame, recalls: DataFrame, days: int = 180) -> DataFrame:
+    """For each dated recall of a system: whether its complaints `fell` against the other systems'.
+
+    Publicity and age move all of a vehicle's complaints, so its other systems serve as a control.
+    A `relative_ratio` of 0.5 means half as many afterwards as their trend would have given.
+    """
+    complaints = _dated(_with_system(complaints, "compdesc"), "ldate")
+    counted = _dated(_with_system(recalls, "compname"), "rcdate")
+    daily = materialize(complaint_totals(complaints, [*_VEHICLE_SYSTEM, "day"]))
+    for keys, name in [(_VEHICLE_SYSTEM, "system"), (VEHICLE, "vehicle")]:
+        counted = _with_counts_around(daily, counted, keys, days, name)
+    before, after = F.col("system_before"), F.col("system_after")
+    other_before, other_after = F.col("vehicle_before") - before, F.col("vehicle_after") - after
+    observed, expected = exact_product(after, other_before), exact_product(before, other_after)
+    comparable = F.least(before, other_before, other_after) > 0
     return counted.select(
         "campno",
+        "system_name",
         F.col("day").alias("recall_date"),
-        *map(or_zero, figures),
-        F.try_divide("complaints_after", "complaints_before").alias("after_ratio"),
+        before,
+        after,
+        other_before.alias("other_before"),
+        other_after.alias("other_after"),
+        F.when(comparable, observed.cast("double") / expected).alias("relative_ratio"),
+        F.when(comparable, observed < expected).alias("fell"),
     )
 
 

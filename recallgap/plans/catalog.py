@@ -16,11 +16,13 @@ from recallgap.plans import (
     narratives,
     recalls,
     risk,
+    signals,
     trends,
 )
 
 _MODULES = (
     risk,
+    signals,
     components,
     trends,
     recalls,

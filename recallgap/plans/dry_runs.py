@@ -12,12 +12,15 @@ from recallgap.frames.scratch import scratch_folder
 from recallgap.jobs import dumps, ingest
 from recallgap.jobs.alert import raise_alert
 from recallgap.jobs.bootstrap import bootstrap
+from recallgap.jobs.feed_audit import audit_feeds
+from recallgap.jobs.incidents import build_incidents
 from recallgap.jobs.refresh import refresh_summaries
 from recallgap.jobs.state import merge_state_writes
 from recallgap.jobs.weekly import WeeklyRun
 from recallgap.operators import state
 from recallgap.operators.totals import table_counts
 from recallgap.plans.risk import vehicle_risk_scores
+from recallgap.plans.stored import compare_refreshes, list_results
 from recallgap.sources.dumps import DUMP_COLUMNS
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED, Feed
 from recallgap.sources.store import BASE_TABLE_KEYS, Store
@@ -82,6 +85,26 @@ def ingest_recall_feed(
     return _loaded_columns(load.rows, RECALL_FEED, responses)
 
 
+def backfill_recall_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each campaign under every vehicle that it covers; returns the rows inserted."""
+    responses = read_table(spark, data_dir, "recall_responses")
+    load = ingest.backfill_recalls(scratch_store(spark, data_dir, "recalls"), responses)
+    return load.rows.select(*RECALL_FEED.rows(responses, keep=()).columns, "new_campaign")
+
+
+def feed_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit both feeds; returns what an ingest would make of each week's records."""
+    store = scratch_store(spark, data_dir, "complaints", "recalls", "etl_state")
+    feeds = zip((COMPLAINT_FEED, RECALL_FEED), read_tables(spark, data_dir, *_RESPONSES))
+    return audit_feeds(store, dict(feeds))[0]
+
+
+def build_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the complaints into a table of incidents; returns that table."""
+    names = read_tables(spark, data_dir, "make_aliases", "model_catalog")
+    return build_incidents(scratch_store(spark, data_dir, "complaints"), *names)
+
+
 def advance_recall_state(
     spark: SparkSession, data_dir: str, run_time: datetime = DRY_RUN_TIME
 ) -> DataFrame:
@@ -139,3 +162,24 @@ def weekly_run_restart(
     reopened = Store(spark, store.root)
     WeeklyRun(reopened, *responses, run_time).run()
     return reopened.summaries.read("vehicle_risk_scores")
+
+
+def compare_published_scores(
+    spark: SparkSession, data_dir: str, run_time: datetime = DRY_RUN_TIME
+) -> DataFrame:
+    """Refresh, load the dumps and do the weekly job; returns how the published scores changed."""
+    store = scratch_store(spark, data_dir, *BASE_TABLE_KEYS)
+    refresh_summaries(store)
+    dumps.load_dump_lines(store, read_table(spark, data_dir, "complaint_file_lines"))
+    WeeklyRun(store, *read_tables(spark, data_dir, *_RESPONSES), run_time).run()
+    return compare_refreshes(store)
+
+
+def list_stored_results(
+    spark: SparkSession, data_dir: str, run_time: datetime = DRY_RUN_TIME
+) -> DataFrame:
+    """Set up a store and refresh it; returns the rows of all that it published, in order."""
+    store = scratch_store(spark, data_dir, *BASE_TABLE_KEYS)
+    bootstrap(store, {}, run_time)
+    refresh_summaries(store)
+    return list_results(store)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from recallgap.plans import components_sql, recalls_sql, risk_sql, trends_sql
+from recallgap.plans import cleaning_sql, components_sql, recalls_sql, risk_sql, trends_sql
 from recallgap.plans.dashboard_sql import DATA_FRESHNESS
 from recallgap.plans.feeds_sql import COMPLAINT_TARGETS, recall_candidates
 from recallgap.plans.shared_sql import (
@@ -16,6 +16,7 @@ from recallgap.plans.shared_sql import (
     SCORED_CTE,
     VEHICLE,
     payload_cte,
+    system,
 )
 
 _RUN_TIME = "TIMESTAMP '2026-01-05 03:30:00'"
@@ -193,3 +194,83 @@ UNION ALL SELECT 'alert_outbox', count(*), count(*) FROM ({CRITICAL_VEHICLE_ALER
 )
 
 WEEKLY_RUN_RESTART = _after_both_ingests(risk_sql.VEHICLE_RISK_SCORES)
+
+BACKFILL_RECALL_COVERAGE = f"""
+WITH {RECALL_RECORDS_CTE}
+SELECT {RECALL_FEED_COLUMNS}, campno NOT IN (SELECT campno FROM recalls) AS new_campaign
+FROM recall_records
+WHERE to_json([campno, {VEHICLE}]) NOT IN (SELECT to_json([campno, {VEHICLE}]) FROM recalls)
+QUALIFY row_number() OVER (PARTITION BY campno, {VEHICLE} ORDER BY response_id, result_index) = 1"""
+
+
+def _record_audit(name: str, field: str, key: str, seen_key: str) -> str:
+    kinds = ("missing_id", "stored", "seen_only", "repeated", "new")
+    return f"""
+SELECT '{name}s' AS feed, date_trunc('week', fetched_at)::DATE AS week_start, count(*) AS records,
+    {", ".join(f"count(*) FILTER (kind = '{kind}') AS {kind}_records" for kind in kinds)},
+    bool_and(kind = 'missing_id') AS id_field_missing
+FROM (
+    SELECT fetched_at, coalesce(item ->> '$.{field}', '') AS id, CASE WHEN id = '' THEN 'missing_id'
+        WHEN id IN (SELECT {key} FROM {name}s) THEN 'stored'
+        WHEN id IN (SELECT seen_id FROM listed_ids WHERE state_key = '{seen_key}') THEN 'seen_only'
+        WHEN row_number() OVER (PARTITION BY id ORDER BY response_id, result_index) > 1
+        THEN 'repeated' ELSE 'new' END AS kind
+    FROM {name}_elements JOIN {name}_answers USING (response_id) WHERE json_type(item) = 'OBJECT'
+) GROUP BY ALL"""
+
+
+FEED_RECORD_AUDIT = f"""
+WITH {LISTED_IDS_CTE}, {COMPLAINT_RECORDS_CTE}, {RECALL_RECORDS_CTE}
+{_record_audit("complaint", "odiNumber", "cmplid", "seen_odi_numbers")}
+UNION ALL {_record_audit("recall", "CampaignNumber", "campno", "seen_campaign_numbers")}"""
+
+BUILD_INCIDENT_TABLE = f"""
+SELECT coalesce(nullif(odino, ''), cmplid) AS incident_id, count(*) AS complaint_rows,
+    first(make ORDER BY cmplid) AS make, first(model ORDER BY cmplid) AS model,
+    first(model_year ORDER BY cmplid) AS model_year,
+    min(filed_date) AS filed_date, min(failed_date) AS failed_date,
+    count(*) FILTER (upper(trim(crash, ' ')) = 'Y') > 0 AS crash,
+    count(*) FILTER (upper(trim(fire, ' ')) = 'Y') > 0 AS fire,
+    max(coalesce(injured, 0)) AS injured, max(coalesce(deaths, 0)) AS deaths,
+    string_agg(DISTINCT {system("compdesc")}, ';' ORDER BY {system("compdesc")}) AS systems
+FROM complaints JOIN ({cleaning_sql.NORMALIZE_VEHICLES}) USING (cmplid)
+    JOIN ({cleaning_sql.NORMALIZE_DATES}) USING (cmplid)
+GROUP BY incident_id"""
+
+COMPARE_PUBLISHED_SCORES = f"""
+WITH loaded AS (FROM complaints UNION ALL BY NAME FROM ({LOAD_COMPLAINT_FILE})),
+later AS (WITH complaints AS (FROM loaded) SELECT * FROM ({WEEKLY_RUN_RESTART})),
+earlier AS (
+    SELECT {VEHICLE}, total_complaints AS pc, total_recalls AS pr, risk_category AS previous_category
+    FROM ({risk_sql.VEHICLE_RISK_SCORES})
+)
+SELECT {VEHICLE}, CASE WHEN pc IS NULL THEN 'NEW' WHEN total_complaints IS NULL THEN 'DROPPED'
+        ELSE 'CHANGED' END AS "change",
+    pc AS previous_complaints, pr AS previous_recalls, previous_category,
+    total_complaints, total_recalls, risk_category,
+    coalesce(total_recalls = 0 AND total_complaints - pc >= 50, false) AS complaint_surge,
+    coalesce(pr > 0 AND total_recalls > 0
+        AND total_complaints * pr - pc * total_recalls >= 20 * pr * total_recalls, false) AS ratio_jump,
+    coalesce(previous_category = 'LOW' AND risk_category <> 'LOW', false) AS left_low
+FROM earlier FULL JOIN later USING ({VEHICLE})
+WHERE pc IS DISTINCT FROM total_complaints OR pr IS DISTINCT FROM total_recalls"""
+
+_STORED = {
+    **_SUMMARIES,
+    "yearly_trends": f'SELECT "year" AS yeartxt FROM ({trends_sql.YEARLY_TRENDS})',
+    "bootstrap_risk_scores": risk_sql.BOOTSTRAP_RISK_SCORES,
+    "bootstrap_component_analysis": components_sql.BOOTSTRAP_COMPONENT_ANALYSIS,
+    "complaint_trends": trends_sql.COMPLAINT_TRENDS,
+}
+_STORED_ROWS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({rows})" for name, rows in _STORED.items()
+)
+
+# A column that a table lacks is null in all its rows, so one order serves them all.
+LIST_STORED_RESULTS = f"""
+SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY
+        estimated_cost DESC NULLS FIRST, recall_count DESC, years_in_top10 DESC,
+        if(table_name = 'component_cost_impact', 0, total_complaints) DESC,
+        complaint_year DESC, complaint_quarter DESC, {VEHICLE}, compdesc) AS "position",
+    {VEHICLE}, compdesc, complaint_year, complaint_quarter
+FROM ({_STORED_ROWS})"""

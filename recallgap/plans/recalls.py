@@ -28,6 +28,11 @@ def complaints_around_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalls.complaints_around_recalls(*read_tables(spark, data_dir, "complaints", "recalls"))
 
 
+def recall_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether complaints about a recalled system fell, compared with the vehicle's others."""
+    return recalls.recall_effectiveness(*read_tables(spark, data_dir, "complaints", "recalls"))
+
+
 def make_responsiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each make's much reported defects was recalled, and how slowly."""
     return recalls.make_responsiveness(*read_tables(spark, data_dir, "complaints", "recalls"))

@@ -4,6 +4,7 @@ from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
+from recallgap.jobs.bootstrap import FIRST_SNAPSHOTS
 from recallgap.jobs.refresh import SUMMARIES
 from recallgap.plans import components, risk, trends
 from recallgap.plans.dashboard import summary_table
@@ -18,13 +19,14 @@ _DERIVED = (
     components.bootstrap_component_analysis,
     trends.complaint_trends,
 )
-_BOOKKEEPING = ("seen_ids", "alert_outbox", "dump_log", "quarantine")
+_BOOKKEEPING = ("seen_ids", "alert_outbox", "dump_log", "quarantine", "idless_records", "incidents")
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Register the tables that are there, and the summaries of them, as temporary views.
 
-    What a stream keeps current is named like `live_vehicle_risk_scores`. Returns the names.
+    What a stream keeps current is named like `live_vehicle_risk_scores`, and the snapshots that a
+    store's setup saved like `first_complaint_trends`. Returns the names.
     """
     views = {}
     for name in INPUT_TABLES:
@@ -38,6 +40,8 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
             views[result.__name__] = result(spark, data_dir)
     store = Store(spark, data_dir)
     views.update({f"live_{name}": table.read() for name, table in store.live_tables().items()})
+    if setup := store.first_snapshots.latest():
+        views |= {f"first_{each}": store.first_snapshots.read(each, setup) for each in FIRST_SNAPSHOTS}
     if is_store(spark, data_dir):
         views.update({name: getattr(store, name).read() for name in _BOOKKEEPING})
     for name, rows in views.items():

@@ -3,7 +3,9 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -112,6 +114,23 @@ QUARANTINE = _columns(
     "line_id file_name reason line_bytes", line_id=_LONG, line_bytes=BinaryType()
 )
 
+IDLESS_RECORDS = _columns("feed response_id result_index", response_id=_LONG, result_index=_INT)
+
+INCIDENTS = _columns(
+    """
+    incident_id complaint_rows make model model_year filed_date failed_date crash fire injured
+    deaths systems
+    """,
+    complaint_rows=_LONG,
+    model_year=_INT,
+    filed_date=DateType(),
+    failed_date=DateType(),
+    crash=BooleanType(),
+    fire=BooleanType(),
+    injured=_LONG,
+    deaths=_LONG,
+)
+
 DUMP_LOG = _columns(
     "file_name data_lines accepted_lines inserted_rows",
     data_lines=_LONG,

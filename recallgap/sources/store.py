@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from recallgap import folders, schemas
+from recallgap.sources.live import LiveTable
+from recallgap.sources.sorted_keys import SortedKeys
 from recallgap.sources.versions import AppendTable, SnapshotGroup, SnapshotTable
 
 # The tables that everything else is derived from, and the column that is unique in each.
@@ -33,6 +35,9 @@ class Store:
         self.etl_state = SnapshotTable(spark, f"{root}/etl_state", schemas.ETL_STATE)
         self.alert_state = SnapshotTable(spark, f"{root}/alert_state", schemas.ALERT_STATE)
         self.quarantine = SnapshotTable(spark, f"{root}/quarantine", schemas.QUARANTINE)
+        self.idless_records = SnapshotTable(spark, f"{root}/idless_records", schemas.IDLESS_RECORDS)
+        self.listed_ids = SnapshotTable(spark, f"{root}/listed_ids", schemas.SEEN_IDS)
+        self.incidents = SnapshotTable(spark, f"{root}/incidents", schemas.INCIDENTS)
         self.complaint_totals = SnapshotTable(
             spark, f"{root}/complaint_totals", schemas.COMPLAINT_TOTALS
         )
@@ -46,11 +51,15 @@ class Store:
             raise KeyError(f"{name} is not one of {', '.join(BASE_TABLE_KEYS)}")
         return getattr(self, name)
 
-    def live_table(self, name: str, schema: StructType | None = None) -> SnapshotTable:
+    def sorted_keys(self, name: str) -> SortedKeys:
+        """The ids of `complaints` or `recalls`, arranged for looking a batch up."""
+        return SortedKeys(self.base_table(name), BASE_TABLE_KEYS[name])
+
+    def live_table(self, name: str, schema: StructType | None = None) -> LiveTable:
         """A result that a stream keeps current. With a schema, it is empty until first written."""
-        return SnapshotTable(self.spark, f"{self.root}/live/{name}", schema)
+        return LiveTable(self.spark, f"{self.root}/live/{name}", schema)
 
-    def live_tables(self) -> dict[str, SnapshotTable]:
+    def live_tables(self) -> dict[str, LiveTable]:
         """The results that streams have published, by name."""
         paths = folders.matching(self.spark, f"{self.root}/live/*")
         tables = {name: self.live_table(name) for name in map(basename, paths)}

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallgap.frames.dedup import new_rows
 from recallgap.frames.scratch import materialize
+from recallgap.jobs.ingest import append_unstored
 from recallgap.operators.dump_checks import load_log
 from recallgap.operators.state import latest_writes, upsert
 from recallgap.sources import dumps
@@ -22,10 +23,9 @@ def stream_feed(
     responses: DataFrame, store: Store, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
     """Append the first record of every id that the feed's table lacks."""
-    table = store.base_table(feed.table)
 
     def append_new(records: DataFrame, batch_id: int) -> None:
-        table.append(new_rows(records, table.read(), [feed.key], ARRIVAL), f"stream-{batch_id}")
+        append_unstored(store, feed, records, ARRIVAL, f"stream-{batch_id}")
 
     return start(feed.rows(responses), store, f"{feed.table}_feed", append_new, "append", every)
 
@@ -43,7 +43,9 @@ def stream_dumps(text: DataFrame, store: Store, every: str | None = None) -> Str
         # A replay ignores what this very batch stored, so that the log comes out the same.
         loads = store.complaints.versions()
         others = [load for load in loads if load.label != label]
-        stored = store.complaints.read(others)
+        keys = store.sorted_keys("complaints")
+        keys.catch_up()
+        stored = keys.all() if others == loads else store.complaints.read(others)
         new = materialize(new_rows(dumps.accepted_rows(parsed), stored, ["cmplid"], ["line_id"]))
         if others == loads:
             store.complaints.append(new, label)

@@ -1,59 +1,49 @@
 """Streams that keep results current as complaints and recalls arrive.
 
-The running totals live in the stream's checkpointed state, one entry per vehicle or component,
-and each batch publishes a result derived from all of them. A replayed batch therefore publishes
-the same result again and counts nothing twice. There is no watermark: no row is too late.
+The running totals live in the stream's checkpointed state, one entry per vehicle or component, and
+a batch writes the new totals of those that it touched. A replayed batch therefore writes the same
+rows again and counts nothing twice. There is no watermark: no row is too late.
 """
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from recallgap import rules
-from recallgap.frames.scratch import materialize
-from recallgap.functions.dates import utc_now
-from recallgap.jobs.alert import raise_alert
-from recallgap.operators import risk
-from recallgap.operators.alerts import AlertRule
 from recallgap.operators.components import cost_factors, costliest
-from recallgap.operators.targets import busy_vehicles
+from recallgap.operators.risk import vehicle_risk_scores
 from recallgap.operators.trends import complaint_trends
+from recallgap.schemas import VEHICLE
 from recallgap.sources.store import Store
 from recallgap.streaming.landing import KEPT_VERSIONS, start
 
 
 def _keep_current(
-    totals: DataFrame,
-    store: Store,
-    name: str,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    totals: DataFrame, key: Sequence[str], store: Store, name: str, every: str | None
 ) -> StreamingQuery:
     table = store.live_table(name)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.publish(finish(batch), f"stream-{batch_id}")
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        table.apply(changes, key, f"stream-{batch_id}")
         table.prune_own(KEPT_VERSIONS)
 
-    return start(totals, store, name, publish, "complete", every)
+    return start(totals, store, name, apply, "update", every)
 
 
 def stream_risk_scores(
     complaints: DataFrame, recalls: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the live table `vehicle_risk_scores` current from two streams in any order."""
-    return _keep_current(
-        risk.vehicle_risk_scores(complaints, recalls), store, "vehicle_risk_scores", every
-    )
+    scores = vehicle_risk_scores(complaints, recalls)
+    return _keep_current(scores, VEHICLE, store, "vehicle_risk_scores", every)
 
 
 def stream_complaint_trends(
     complaints: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the live table `complaint_trends` current."""
-    return _keep_current(complaint_trends(complaints), store, "complaint_trends", every)
+    key = (*VEHICLE, "complaint_year", "complaint_quarter")
+    return _keep_current(complaint_trends(complaints), key, store, "complaint_trends", every)
 
 
 def stream_component_costs(
@@ -61,23 +51,14 @@ def stream_component_costs(
 ) -> StreamingQuery:
     """Keep the live table `component_cost_impact` current.
 
-    All components are totalled, so one that enters the top late keeps its earlier complaints.
+    There are only some hundred components, and any may enter or leave the top. So all are totalled,
+    and each batch ranks them anew.
     """
-    return _keep_current(cost_factors(complaints), store, "component_cost_impact", every, costliest)
-
-
-def stream_risk_alerts(
-    complaints: DataFrame,
-    store: Store,
-    every: str | None = None,
-    rule: AlertRule = AlertRule(),
-    clock: Callable[[], datetime] = utc_now,
-) -> StreamingQuery:
-    """After each batch, rescore against the store's current recalls and alert on change."""
+    name = "component_cost_impact"
+    table = store.live_table(name)
 
-    def rescore(counts: DataFrame, batch_id: int) -> None:
-        scores = risk.vehicle_risk_scores(materialize(counts), store.recalls.read())
-        raise_alert(store, scores, clock(), rule)
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        table.publish(costliest(totals), f"stream-{batch_id}")
+        table.prune_own(KEPT_VERSIONS)
 
-    counts = busy_vehicles(complaints, rules.SCORED_VEHICLES)
-    return start(counts, store, f"alerts_{rule.name}", rescore, "complete", every)
+    return start(cost_factors(complaints), store, name, publish, "complete", every)

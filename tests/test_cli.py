@@ -4,7 +4,7 @@ import pytest
 
 from recallgap.cli import main
 from recallgap.plans.catalog import named_results
-from tests.support import RUN_TIME, complaints_of, response, write_parquet, write_tables
+from tests.support import RUN_TIME, complaints_of, response, rows_of, write_parquet, write_tables
 
 CAR = ("FORD", "ONE", "2021")
 
@@ -54,6 +54,61 @@ def test_a_store_from_setup_to_export(command, tmp_path):
     assert exported.read_text().splitlines()[1] == "1,FORD,ONE,2021,202,HIGH"
 
 
+def first_column(printed: str) -> list[str]:
+    return [line.split("|")[1].strip() for line in printed.splitlines() if "|" in line][1:]
+
+
+def test_results_are_listed_in_their_own_order_and_snapshots_outlast_loads(command, tmp_path):
+    rows = complaints_of(CAR, 60, compdesc="CHEAP", injured=0, ldate="20220101")
+    rows += complaints_of(("KIA", "TWO", "2020"), 2, compdesc="DEAR", injured=9)
+    rows += complaints_of(("KIA", "TWO", "2022"), 3, compdesc="UNKNOWN COST")
+    data, store = write_tables(tmp_path / "data", {"complaints": rows}), tmp_path / "store"
+    command("bootstrap", store, "--tables", data)
+    command("refresh", store)
+    orders = {"yearly_trends": "2020,2021,2022", "component_cost_impact": "UNKNOWN COST,DEAR,CHEAP"}
+    for name, order in orders.items():
+        assert first_column(command("show", name, data)) == order.split(",")
+        assert first_column(command("stored", name, store)) == order.split(",")
+    with pytest.raises(SystemExit, match="Two refreshes"):
+        command("compare", store)
+
+    snapshot = command("stored", "bootstrap_risk_scores", store)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("CMPLID|MAKETXT|MODELTXT|YEARTXT\n1|FORD|ONE|2021\n")
+    command("load-dumps", store, tmp_path / "in")
+    command("refresh", store)
+    assert command("stored", "bootstrap_risk_scores", store) == snapshot
+    saved = command("sql", store, "SELECT total_complaints FROM first_bootstrap_risk_scores")
+    assert first_column(saved) == ["60"]
+    assert "|CHANGED|60 " in command("compare", store)
+    assert first_column(command("compare", store, "--earlier", 2, "--later", 2)) == []
+    for _ in range(2):
+        assert command("build-incidents", store, data) == "The store has 66 incidents.\n"
+
+
+def test_feeds_are_audited_and_campaigns_can_be_stored_per_vehicle(command, store, tmp_path):
+    tables = {
+        "complaints": complaints_of(CAR, 60),
+        "complaint_responses": [response(1, CAR, {"odiNumber": 2}, {})],
+        "recall_responses": [response(7, CAR, *({"Id": "x", "Make": make} for make in "AB"))],
+    }
+    data = write_tables(tmp_path / "data", tables)
+    feeds = f"{data}/complaint_responses.parquet", f"{data}/recall_responses.parquet"
+    command("bootstrap", store.root, "--tables", data)
+    assert command("audit-feeds", store.root, *feeds).splitlines()[-2:] == [
+        "1 of 2 records of complaints lack an id.",
+        "2 of 2 records of recalls lack an id."
+        " Warning: the service does not seem to call it CampaignNumber.",
+    ]
+    quarantined = [("complaints", 1, 1), ("recalls", 7, 0), ("recalls", 7, 1)]
+    assert rows_of(store.idless_records.read()) == quarantined
+    assert "2 of 2 records" in command("ingest-recalls", store.root, feeds[1])
+    by_id = store.root, feeds[1], "--campaign-field", "Id"
+    assert command("ingest-recalls", *by_id) == "Inserted 1 recalls.\n"
+    assert command("ingest-recalls", *by_id, "--per-vehicle") == "Inserted 1 recalls.\n"
+    assert command("backfill-recalls", *by_id) == "Inserted 0 recalls.\n"
+
+
 def test_a_stream_works_off_what_has_landed(command, store, tmp_path):
     answers = [response(1, CAR, {"odiNumber": 2})]
     write_parquet(tmp_path / "in" / "1.parquet", "complaint_responses", answers)

@@ -11,8 +11,10 @@ from recallgap.frames.joins import BROADCAST_SETTING, sized_for_join
 from recallgap.frames.ranking import top
 from recallgap.operators import quality, recalls, risk, trends
 from recallgap.plans.catalog import named_results
-from recallgap.sources.dumps import accepted_rows, parse_lines
+from recallgap.sources.dumps import accepted_rows, file_layouts, parse_lines
+from recallgap.sources.sorted_keys import SortedKeys
 from recallgap.sources.tables import read_table
+from recallgap.sources.versions import AppendTable
 from tests.support import sample_data
 
 ROWS, TASKS = 60_000, 4
@@ -54,7 +56,17 @@ def test_scores_read_three_columns_push_filters_down_and_join_nothing(verbose):
     ],
 )
 def test_each_body_is_parsed_once(verbose, name, parses):
-    assert named_plan(verbose, name).count("parseJson") == parses
+    assert named_plan(verbose, name).count("from_json(StructField(secret") == parses
+
+
+def test_no_shuffle_is_keyed_on_a_body(verbose):
+    keys = re.findall(r"hashpartitioning\((.*?)\)", named_plan(verbose, "parse_complaint_responses"))
+    assert keys and not any("body" in key for key in keys)
+
+
+def test_headers_are_found_without_sorting_lines(verbose):
+    lines = read_table(verbose, sample_data("sf0.001"), "complaint_file_lines")
+    assert "Sort" not in plan_of(file_layouts(lines))
 
 
 def test_each_dump_line_is_split_once(verbose):
@@ -70,12 +82,41 @@ def test_a_batch_is_broadcast_only_within_the_limit(spark, limit, join):
     assert set(re.findall(r"\w+Join", plan)) == {join}
 
 
-def test_the_range_of_a_batch_reaches_the_scan_of_stored_ids(verbose):
-    stored = read_table(verbose, sample_data("sf0.001"), "complaints")
-    batch = verbose.range(500, 600).selectExpr("string(id) AS cmplid")
-    plan = plan_of(without_known(batch, stored, ["cmplid"]))
-    assert "GreaterThanOrEqual(cmplid,500),LessThanOrEqual(cmplid,599)" in plan
-    assert "ReadSchema: struct<cmplid:string>" in plan
+def metric_total(result: DataFrame, node_name: str, metric: str) -> int:
+    """A metric summed over the plan's nodes of one kind, in a session without adaptive plans."""
+    result.collect()
+    nodes, total = [result._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().strip() == node_name:
+            total += node.metrics().apply(metric).value()
+    return total
+
+
+@pytest.mark.parametrize(
+    ("batch", "new"),
+    [("id % 500000 = 7", 1), ("id >= 1999900 OR id BETWEEN 500 AND 502", 100)],
+    ids=["a few scattered ids", "rising ids of two lengths"],
+)
+def test_a_small_batch_reads_few_of_the_stored_ids(stored_ids, batch, new):
+    ids = stored_ids.sparkSession.range(2_000_100).where(batch).selectExpr("string(id) AS cmplid")
+    unstored = without_known(ids, stored_ids, ["cmplid"])
+    assert 0 < metric_total(unstored, "Scan parquet", "numOutputRows") < 0.1 * 2_000_000
+    assert unstored.count() == new and "ReadSchema: struct<cmplid:string>" in plan_of(unstored)
+
+
+@pytest.fixture(scope="module")
+def stored_ids(spark, tmp_path_factory):
+    """Two million ids of one to seven digits, which were stored in no order."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    ids = session.range(2_000_000).selectExpr("string(id * 1000003 % 2000000) AS cmplid")
+    table = AppendTable(session, str(tmp_path_factory.mktemp("ids") / "table"), ids.schema)
+    table.append(ids, "test")
+    keys = SortedKeys(table, "cmplid")
+    keys.catch_up(min_loads=1)
+    return keys.all()
 
 
 def test_a_hot_key_is_split_when_its_group_figures_are_too_large_to_broadcast(spark):
@@ -110,17 +151,6 @@ def one_hot_key(spark):
     )
 
 
-def shuffled_rows(result: DataFrame) -> int:
-    result.collect()
-    nodes, total = [result._jdf.queryExecution().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        nodes += [node.children().apply(n) for n in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-    return total
-
-
 HOT_KEY_CASES = {
     "scores": lambda rows: risk.vehicle_risk_scores(rows, rows),
     "incidents": lambda rows: risk.incident_risk_scores(rows, rows),
@@ -135,4 +165,5 @@ HOT_KEY_CASES = {
 
 @pytest.mark.parametrize("case", HOT_KEY_CASES)
 def test_a_hot_key_is_reduced_before_any_shuffle(one_hot_key, case):
-    assert 0 < shuffled_rows(HOT_KEY_CASES[case](one_hot_key)) <= 10 * TASKS
+    result = HOT_KEY_CASES[case](one_hot_key)
+    assert 0 < metric_total(result, "Exchange", "shuffleRecordsWritten") <= 10 * TASKS

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recallgap import folders, schemas
 from recallgap.frames import scratch
-from recallgap.sources import exports
+from recallgap.sources import exports, live
 from recallgap.sources.store import Store
 from recallgap.sources.tables import read_table, scratch_store
 from tests.support import bag, complaints_of, frame, rows_of, table, write_tables
@@ -76,6 +76,27 @@ def test_pruning_spares_what_another_run_published(spark, store):
     assert [version.label for version in own.versions()] == ["earlier", "second", "third"]
 
 
+def test_a_live_table_is_its_newest_row_per_key_through_folding_and_pruning(spark, store, monkeypatch):
+    monkeypatch.setattr(live, "MOST_CHANGES", 2)
+    totals, expected = store.live_table("t"), {}
+    for value, key in enumerate(["a", None, "a", "b", None, "c"]):
+        totals.apply(frame(spark, "key string, value int", [(key, value)]), ["key"], "test")
+        totals.prune_own(keep=1)
+        expected[key] = value
+        assert bag(store.live_table("t").read()) == dict.fromkeys(expected.items(), 1)
+    assert [version.number for version in totals.versions()] == [4, 5, 6]
+
+
+def test_sorted_keys_stay_whole_and_leave_a_large_segment_alone(spark, store):
+    keys = store.sorted_keys("complaints")
+    for size in (40, 1, 1, 1, 1, 1, 1):
+        store.complaints.append(table(spark, "complaints", complaints_of(CAR, size)), "test")
+        keys.catch_up(min_loads=2)
+    assert [each.label for each in keys.versions()] == ["loads-1-2", "loads-3-4", "loads-3-6"]
+    assert bag(keys.all()) == bag(store.complaints.read(), "cmplid")
+    assert len({Path(path).parent for path in keys.all().inputFiles()}) == 3
+
+
 def test_foreign_folders_can_be_neither_claimed_nor_removed(spark, tmp_path):
     own = folders.OwnFolders(spark)
     with pytest.raises(FileExistsError):
@@ -135,6 +156,23 @@ def test_exports_read_back_unchanged_and_replace_earlier_ones(spark, tmp_path, w
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_any_csv_reader_sees_only_the_newest_export(spark, tmp_path):
+    first = exports.export_csv(spark.range(5), str(tmp_path))
+    second = exports.export_csv(spark.range(7, 9), str(tmp_path))
+    assert first == second == f"{tmp_path}/current"
+    assert rows_of(spark.read.csv(second, header=True)) == [("7",), ("8",)]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 2
+
+
+def test_an_export_never_replaces_a_folder_of_someone_else(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    (tmp_path / "current" / "notes.txt").write_text("not ours")
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError):
+        exports.export_csv(spark.range(1), str(tmp_path))
+    assert files_under(tmp_path) == before
+
+
 def test_csv_is_ordered_with_a_lower_case_header_and_minimal_quoting(spark, tmp_path):
     rows = frame(spark, "NAME string, N int", [("plain", 1), ("a,b", 3), (None, 2), ("", 0)])
     folder = Path(urlparse(exports.export_csv(rows, str(tmp_path), [F.desc("N")])).path)

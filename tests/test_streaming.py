@@ -8,16 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recallgap.jobs.alert import raise_alert
 from recallgap.operators.components import component_cost_impact
 from recallgap.operators.risk import vehicle_risk_scores
 from recallgap.operators.trends import complaint_trends
 from recallgap.sources.responses import COMPLAINT_FEED, RECALL_FEED
-from recallgap.streaming import ingest, summaries
+from recallgap.streaming import ingest, monitor, summaries
 from recallgap.streaming.landing import dump_stream, table_stream
 from tests.awkward_tables import AwkwardTables
 from tests.support import RUN_TIME, bag, complaints_of, response, rows_of, table, write_parquet
 
-CAR = ("FORD", "ONE", "2021")
+CAR, OTHER = ("FORD", "ONE", "2021"), ("KIA", "TWO", "2020")
 
 
 class Inbox:
@@ -156,8 +157,65 @@ def test_recalls_count_even_if_they_come_before_any_complaint(spark, store, tmp_
 
 def test_a_stream_alerts_only_when_the_payload_changes(spark, store, tmp_path):
     inbox = Inbox(spark, tmp_path, "complaints")
-    for vehicle, number in [(CAR, 200), (CAR, 1), (("KIA", "TWO", "2020"), 60), (CAR, 4)]:
+    for vehicle, number in [(CAR, 200), (CAR, 1), (OTHER, 60), (CAR, 4)]:
         inbox.land(complaints_of(vehicle, number))
-    run_and_replay(store, lambda: summaries.stream_risk_alerts(inbox.stream, store))
+    run_and_replay(store, lambda: monitor.stream_risk_alerts(inbox.stream, store))
     alerts = store.alert_outbox.read().selectExpr("payload[0].value")
     assert rows_of(alerts) == [("201",), ("205",)]
+
+
+def test_a_one_row_batch_writes_only_its_vehicle(spark, store, tmp_path):
+    complaints, recalls = (Inbox(spark, tmp_path, name) for name in ("complaints", "recalls"))
+    complaints.land(complaints_of(CAR, 60) + complaints_of(OTHER, 70))
+    complaints.land(complaints_of(CAR))
+    summaries.stream_risk_scores(complaints.stream, recalls.stream, store).awaitTermination()
+    live, shown = store.live_table("vehicle_risk_scores"), ("maketxt", "total_complaints")
+    assert rows_of(spark.read.parquet(live.latest().path), *shown) == [("FORD", 61)]
+    assert rows_of(live.read(), *shown) == [("FORD", 61), ("KIA", 70)]
+
+
+@pytest.fixture
+def stored(spark, store):
+    """The complaints of a store that has already alerted about its two vehicles."""
+    rows = complaints_of(CAR, 300) + complaints_of(OTHER, 250)
+    complaints = store.complaints.append(table(spark, "complaints", rows), "test").rows
+    raise_alert(store, vehicle_risk_scores(complaints, store.recalls.read()), RUN_TIME)
+    return rows
+
+
+def alerted_values(store) -> list[list[str]]:
+    alerts = (store.alert_outbox.read([version]) for version in store.alert_outbox.versions())
+    return [alert.select("payload.value").first()[0] for alert in alerts]
+
+
+def test_stream_alerts_cover_stored_complaints_and_count_each_once(spark, store, tmp_path, stored):
+    inbox, new = Inbox(spark, tmp_path, "complaints"), complaints_of(OTHER, 2)
+    for rows in (stored[:201], new + new, new):
+        inbox.land(rows)
+    run_and_replay(store, lambda: monitor.stream_risk_alerts(inbox.stream, store))
+    assert alerted_values(store) == [["300", "250"], ["300", "252"]]
+
+
+def test_the_monitor_scores_what_it_stored_before_a_crash(
+    spark, store, tmp_path, stored, crash_before_commit
+):
+    complaints, recalls = (Inbox(spark, tmp_path, f"{x}_responses") for x in ("complaint", "recall"))
+    answer = response(1, CAR, {"odiNumber": 1}, {"odiNumber": stored[0]["cmplid"]})
+    campaign = {"CampaignNumber": "x", **dict(zip(("Make", "Model", "ModelYear"), CAR))}
+    complaints.land([answer])
+    recalls.land([response(1, CAR, campaign)])
+
+    def start():
+        return monitor.stream_safety_monitor(complaints.stream, recalls.stream, store)
+
+    crash_before_commit(store.live_table("store_risk_scores"))
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        start().awaitTermination()
+    complaints.land([answer])
+    run_and_replay(store, start)
+    assert alerted_values(store) == [["300", "250"], ["250", "301.0"]]
+    (sent,) = store.alert_state.read().select("last_payload_hash").first()
+    assert rows_of(monitor.monitor_report(store)) == [
+        (*CAR, 301, 1, 301.0, "MEDIUM", 1, 1, 2, sent),
+        (*OTHER, 250, 0, None, "HIGH", 0, 0, 1, sent),
+    ]

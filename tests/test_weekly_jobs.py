@@ -9,6 +9,7 @@ from recallgap.jobs import ingest
 from recallgap.jobs.bootstrap import bootstrap
 from recallgap.jobs.refresh import SUMMARIES, refresh_summaries
 from recallgap.jobs.rollup import complaint_tallies, update_totals
+from recallgap.jobs.state import merge_state_writes
 from recallgap.jobs.weekly import WeeklyRun
 from recallgap.operators.state import DEFAULT_STATE, data_freshness
 from recallgap.operators.targets import complaint_targets
@@ -136,6 +137,39 @@ def test_a_service_may_name_the_campaign_field_differently(spark, run):
     ]
 
 
+def test_a_wrong_campaign_field_is_reported(spark, run, caplog):
+    responses = table(spark, "recall_responses", [response(1, OLDER, {"CampaignId": "z"})] * 2)
+    check = ingest.ingest_recalls(run.store, responses, RUN_TIME).check_ids()
+    assert (check.records, check.without_id) == (1, 1)
+    assert "does not seem to call it CampaignNumber" in caplog.text
+
+
+def test_id_lists_are_unpacked_once_and_again_only_after_a_write_to_the_state(spark, run):
+    for _ in range(2):
+        ingest.ingest_recalls(run.store, run.recall_source, RUN_TIME)
+    assert len(run.store.listed_ids.versions()) == 1
+    writes = table(spark, "state_writes", [(1, "seen_odi_numbers", '["1", "2"]', RUN_TIME)])
+    merge_state_writes(run.store, writes)
+    load = ingest.ingest_complaints(run.store, run.complaint_source, RUN_TIME)
+    assert rows_of(load.rows, "cmplid") == [("3",), ("4",)]
+
+
+def test_a_backfill_credits_every_vehicle_once_even_a_nameless_one(spark, run):
+    nameless = (None, None, "2021")
+    records = [campaign("stored", BUSIEST), *(campaign("x", v) for v in (BUSIEST, SECOND, nameless))]
+    responses = table(spark, "recall_responses", [response(n, OLDER, *records) for n in (1, 2)])
+    load = ingest.backfill_recalls(run.store, responses)
+    assert rows_of(load.rows, "campno", "maketxt", "new_campaign") == [
+        ("stored", "A", False),
+        ("x", "A", True),
+        ("x", "B", True),
+        ("x", None, True),
+    ]
+    assert ingest.backfill_recalls(run.store, responses).inserted == 0
+    scores = refresh_summaries(run.store)["vehicle_risk_scores"]
+    assert rows_of(scores, "maketxt", "total_recalls") == [("A", 2), ("B", 1)]
+
+
 def test_summaries_refreshed_load_by_load_equal_the_stand_alone_results(spark, store, tmp_path):
     tables = AwkwardTables(seed=2).all()
     awkward = write_tables(tmp_path / "tables", tables)
