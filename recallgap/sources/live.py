@@ -21,7 +21,9 @@ class LiveTable(SnapshotTable):
 
     def _whole_and_changes(self, through: Version | None = None) -> list[Version]:
         needed = []
-        for version in reversed([each for each in self.versions() if not through or each <= through]):
+        for version in reversed(self.versions()):
+            if through and version.number > through.number:
+                continue
             needed.insert(0, version)
             if not folders.exists(self.spark, f"{version.path}/{_KEY_NOTE}"):
                 break
