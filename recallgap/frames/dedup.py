@@ -36,7 +36,7 @@ def last_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def _probe(keys: DataFrame) -> tuple[Column, bool]:
-    """A filter that all the keys pass and Parquet can skip by, and whether they may be broadcast."""
+    """A filter that all the keys pass and Parquet can skip by, and whether they are small."""
     leading = F.col(keys.columns[0])
     length = F.least(F.length(leading.cast("string")), F.lit(_KEY_LENGTHS))
     ranges = (

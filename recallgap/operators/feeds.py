@@ -82,7 +82,9 @@ def audit_records(records: DataFrame, stored: DataFrame, seen: DataFrame, key: s
     Records are counted per id and week and then sieved. Each class is what one sieve held back.
     """
     week, arrival = ["feed", "week_start"], F.struct(*ARRIVAL)
-    counted = records.groupBy(*week, key).agg(F.count("*").alias("n"), F.min(arrival).alias("first"))
+    counted = records.groupBy(*week, key).agg(
+        F.count("*").alias("n"), F.min(arrival).alias("first")
+    )
     identified = counted.where(F.col(key) != "")
     unstored = without_known(identified, stored, [key])
     unseen = without_known(unstored, seen, [key])

@@ -62,7 +62,8 @@ def emerging_defects(
     excess, margins = observed - expected, (of_vehicle, of_others, in_system, overall - in_system)
     spread = margins[0].cast("double") * margins[1] * margins[2] * margins[3]
     chi_square = F.try_divide(overall * excess.cast("double") * excess.cast("double"), spread)
-    exact_test = exact_product(overall, excess, excess) >= exact_product(F.lit(min_chi_square), *margins)
+    bar = exact_product(F.lit(min_chi_square), *margins)
+    exact_test = exact_product(overall, excess, excess) >= bar
     is_emerging = (
         (own >= min_complaints)
         & (observed >= min_ratio * expected)
@@ -123,7 +124,8 @@ def investigation_priorities(
         (recent & is_severe()).cast("long").alias("recent_severe"),
     )
     measures = ["total_complaints", *_MEASURES]
-    scored = materialize(score(joint_totals(tallies, recalls.where(scope.covers()), VEHICLE, measures)))
+    totals = joint_totals(tallies, recalls.where(scope.covers()), VEHICLE, measures)
+    scored = materialize(score(totals))
     layers = sized_for_join(materialize(_pareto_layers(scored.select(*_MEASURES))))
     share = F.zeroifnull(F.try_divide("recent_severe", "recent_complaints"))
     return scored.join(layers, _MEASURES).select(

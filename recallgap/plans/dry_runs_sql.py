@@ -241,7 +241,8 @@ COMPARE_PUBLISHED_SCORES = f"""
 WITH loaded AS (FROM complaints UNION ALL BY NAME FROM ({LOAD_COMPLAINT_FILE})),
 later AS (WITH complaints AS (FROM loaded) SELECT * FROM ({WEEKLY_RUN_RESTART})),
 earlier AS (
-    SELECT {VEHICLE}, total_complaints AS pc, total_recalls AS pr, risk_category AS previous_category
+    SELECT {VEHICLE}, total_complaints AS pc, total_recalls AS pr,
+        risk_category AS previous_category
     FROM ({risk_sql.VEHICLE_RISK_SCORES})
 )
 SELECT {VEHICLE}, CASE WHEN pc IS NULL THEN 'NEW' WHEN total_complaints IS NULL THEN 'DROPPED'
@@ -250,7 +251,8 @@ SELECT {VEHICLE}, CASE WHEN pc IS NULL THEN 'NEW' WHEN total_complaints IS NULL
     total_complaints, total_recalls, risk_category,
     coalesce(total_recalls = 0 AND total_complaints - pc >= 50, false) AS complaint_surge,
     coalesce(pr > 0 AND total_recalls > 0
-        AND total_complaints * pr - pc * total_recalls >= 20 * pr * total_recalls, false) AS ratio_jump,
+        AND total_complaints * pr - pc * total_recalls >= 20 * pr * total_recalls,
+        false) AS ratio_jump,
     coalesce(previous_category = 'LOW' AND risk_category <> 'LOW', false) AS left_low
 FROM earlier FULL JOIN later USING ({VEHICLE})
 WHERE pc IS DISTINCT FROM total_complaints OR pr IS DISTINCT FROM total_recalls"""

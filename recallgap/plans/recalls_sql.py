@@ -141,16 +141,21 @@ FROM members JOIN sizes USING (head)"""
 RECALL_EFFECTIVENESS = f"""
 WITH counts AS (
     SELECT campno, system_name, recall_date,
-        count(*) FILTER (about = system_name AND recall_date - filed BETWEEN 1 AND 180) AS system_before,
-        count(*) FILTER (about = system_name AND filed - recall_date BETWEEN 0 AND 179) AS system_after,
-        count(*) FILTER (about <> system_name AND recall_date - filed BETWEEN 1 AND 180) AS other_before,
-        count(*) FILTER (about <> system_name AND filed - recall_date BETWEEN 0 AND 179) AS other_after
+        count(*) FILTER (about = system_name AND recall_date - filed BETWEEN 1 AND 180)
+            AS system_before,
+        count(*) FILTER (about = system_name AND filed - recall_date BETWEEN 0 AND 179)
+            AS system_after,
+        count(*) FILTER (about <> system_name AND recall_date - filed BETWEEN 1 AND 180)
+            AS other_before,
+        count(*) FILTER (about <> system_name AND filed - recall_date BETWEEN 0 AND 179)
+            AS other_after
     FROM (
         SELECT campno, {VEHICLE}, {system("compname")} AS system_name,
             {any_date("rcdate")} AS recall_date
         FROM recalls WHERE system_name IS NOT NULL AND recall_date IS NOT NULL
     ) LEFT JOIN (
-        SELECT {VEHICLE}, {system("compdesc")} AS about, {any_date("ldate")} AS filed FROM complaints
+        SELECT {VEHICLE}, {system("compdesc")} AS about, {any_date("ldate")} AS filed
+        FROM complaints
     ) USING ({VEHICLE}) GROUP BY ALL
 )
 SELECT *, CASE WHEN least(system_before, other_before, other_after) > 0

@@ -14,7 +14,8 @@ WITH counts AS (
 cells AS (
     SELECT *, sum(a) OVER (PARTITION BY {VEHICLE}) AS n,
         sum(a) OVER (PARTITION BY system_name) - a AS b, sum(a) OVER () - n AS m,
-        (n + m) * (a * m - b * n) * (a * m - b * n) AS top, n * m * (a + b) * (n + m - a - b) AS bottom
+        (n + m) * (a * m - b * n) * (a * m - b * n) AS top,
+        n * m * (a + b) * (n + m - a - b) AS bottom
     FROM counts
 )
 SELECT {VEHICLE}, system_name, a::BIGINT AS system_complaints, n::BIGINT AS vehicle_complaints,
@@ -51,14 +52,16 @@ WITH happenings AS (
 outlooks AS (
     SELECT as_of, {VEHICLE}, risk_category, total_complaints,
         count(*) FILTER (is_later AND NOT is_recall) AS later,
-        count(*) FILTER (is_later AND severe) AS harm, count(*) FILTER (is_later AND is_recall) AS hits
+        count(*) FILTER (is_later AND severe) AS harm,
+        count(*) FILTER (is_later AND is_recall) AS hits
     FROM (
         SELECT *, day > as_of AND day <= as_of + INTERVAL 1 YEAR AS is_later
         FROM ({RISK_SCORE_HISTORY}) JOIN happenings USING ({VEHICLE})
         WHERE as_of <= DATE '2024-06-30'
     ) GROUP BY ALL
 )
-SELECT as_of, risk_category, count(*) AS vehicles, sum(total_complaints)::BIGINT AS prior_complaints,
+SELECT as_of, risk_category, count(*) AS vehicles,
+    sum(total_complaints)::BIGINT AS prior_complaints,
     sum(later)::BIGINT AS later_complaints, sum(harm)::BIGINT AS later_severe,
     count(*) FILTER (hits > 0) AS recalled_vehicles, later_severe / vehicles AS severe_per_vehicle,
     recalled_vehicles / vehicles AS recalled_share

@@ -37,7 +37,9 @@ def list_results(store: Store) -> DataFrame:
     return stack(run_together(store.spark, (partial(listing, name) for name in STORED_RESULTS)))
 
 
-def compare_refreshes(store: Store, earlier: int | None = None, later: int | None = None) -> DataFrame:
+def compare_refreshes(
+    store: Store, earlier: int | None = None, later: int | None = None
+) -> DataFrame:
     """How the risk scores differ between two refreshes, given by the numbers of their folders.
 
     By default `later` is the newest, and `earlier` the one before it.

@@ -41,7 +41,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     store = Store(spark, data_dir)
     views.update({f"live_{name}": table.read() for name, table in store.live_tables().items()})
     if setup := store.first_snapshots.latest():
-        views |= {f"first_{each}": store.first_snapshots.read(each, setup) for each in FIRST_SNAPSHOTS}
+        views |= {
+            f"first_{each}": store.first_snapshots.read(each, setup) for each in FIRST_SNAPSHOTS
+        }
     if is_store(spark, data_dir):
         views.update({name: getattr(store, name).read() for name in _BOOKKEEPING})
     for name, rows in views.items():

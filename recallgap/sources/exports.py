@@ -58,14 +58,18 @@ def export_csv(rows: DataFrame, folder: str, order: Sequence[Column] = ()) -> st
 def export_json(rows: DataFrame, folder: str) -> str | None:
     """Write one JSON object per line and return where. Without rows, nothing is written."""
     rows = materialize(rows)
-    return None if rows.isEmpty() else _publish(rows.sparkSession, rows.write.format("json"), folder)
+    if rows.isEmpty():
+        return None
+    return _publish(rows.sparkSession, rows.write.format("json"), folder)
 
 
 def _read_current(
     spark: SparkSession, folder: str, schema: StructType, reader: DataFrameReader
 ) -> DataFrame:
     path = f"{folder}/{CURRENT}"
-    return reader.schema(schema).load(path) if folders.exists(spark, path) else no_rows(spark, schema)
+    if not folders.exists(spark, path):
+        return no_rows(spark, schema)
+    return reader.schema(schema).load(path)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -78,4 +82,6 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 def read_json_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The current JSON export; no rows if there is none."""
-    return _read_current(spark, folder, schema, spark.read.format("json").option("mode", "FAILFAST"))
+    return _read_current(
+        spark, folder, schema, spark.read.format("json").option("mode", "FAILFAST")
+    )

@@ -64,9 +64,10 @@ def stream_risk_alerts(
     rule: AlertRule = AlertRule(),
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Monitor a stream of complaint rows. Of differing rows with one id in a batch, the least wins."""
-    streams = {COMPLAINT_FEED: complaints.dropna(subset="cmplid")}
-    return _monitor(streams, complaints.columns, store, "complaint_monitor", every, rule, clock)
+    """Monitor a stream of complaint rows. A hash picks among a batch's rows with one id."""
+    digest = F.xxhash64(F.to_json(F.struct("*")))
+    streams = {COMPLAINT_FEED: complaints.dropna(subset="cmplid").withColumn("digest", digest)}
+    return _monitor(streams, ["digest"], store, "complaint_monitor", every, rule, clock)
 
 
 def stream_safety_monitor(

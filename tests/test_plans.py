@@ -60,7 +60,9 @@ def test_each_body_is_parsed_once(verbose, name, parses):
 
 
 def test_no_shuffle_is_keyed_on_a_body(verbose):
-    keys = re.findall(r"hashpartitioning\((.*?)\)", named_plan(verbose, "parse_complaint_responses"))
+    keys = re.findall(
+        r"hashpartitioning\((.*?)\)", named_plan(verbose, "parse_complaint_responses")
+    )
     assert keys and not any("body" in key for key in keys)
 
 

@@ -20,7 +20,9 @@ BODIES = [
     ('{"results":[{"odiNumber":3}]},{"end_of_text":true}] junk', None, []),
     ('{"results":[{"odiNumber":3}]},{"seal":"secret"}]} junk', None, []),
     (f'{{"results":[{{"odiNumber":{LONG_NUMBER}}}]}}', 1, [(0, LONG_NUMBER)]),
-    (r'{"results":[null,"{\"odiNumber\":1}",[{"odiNumber":2}],{"odiNumber":"null"}]}', 4, [(3, "null")]),
+    (
+        r'{"results":[null,"{\"odiNumber\":1}",[{"odiNumber":2}],{"odiNumber":"null"}]}', 4, [(3, "null")]
+    ),
     (r'{"results":"[{\"odiNumber\":1}]"}', 0, []),
     ('{"results":{"odiNumber":1}}', 0, []),
     ('{"results":null}', 0, []),
@@ -49,7 +51,9 @@ def test_validity_and_ids_depend_on_the_body_alone(plain):
 
 
 def test_a_body_of_over_128_mebibytes_keeps_its_records(spark):
-    record = F.concat(F.lit('{"odiNumber":1,"summary":"'), F.repeat(F.lit("x"), 70_000), F.lit('"},'))
+    record = F.concat(
+        F.lit('{"odiNumber":1,"summary":"'), F.repeat(F.lit("x"), 70_000), F.lit('"},')
+    )
     records = F.repeat(record, (F.col("response_id") * 2000).cast("int"))
     body = F.concat(F.lit('{"results":['), records, F.lit('{"odiNumber":2}]}'))
     responses = table(spark, "complaint_responses", [response(1, CAR)]).repartition(1)
@@ -61,7 +65,9 @@ def test_a_lookup_stops_early_only_if_it_succeeded(spark, store):
     bodies = [body for body, _, _ in BODIES]
     rows = [(n + 1, "MAKE", str(n), "2021") for n in range(len(bodies))]
     requests = frame(spark, "position int, make string, model string, model_year string", rows)
-    service = Service(lambda asked, *_: Answer(200, bodies[int(asked["model"])]), RetryPolicy(pause=0))
+    service = Service(
+        lambda asked, *_: Answer(200, bodies[int(asked["model"])]), RetryPolicy(pause=0)
+    )
     outcomes = lookup_outcomes(service.poll(requests, store.run_table("run", "answers")))
     assert rows_of(outcomes, "model", "tries", "succeeded", "result_count") == [
         (str(n), 3 if count is None else 1, count is not None, count)

@@ -76,7 +76,7 @@ def test_pruning_spares_what_another_run_published(spark, store):
     assert [version.label for version in own.versions()] == ["earlier", "second", "third"]
 
 
-def test_a_live_table_is_its_newest_row_per_key_through_folding_and_pruning(spark, store, monkeypatch):
+def test_a_live_table_stays_right_through_folding_and_pruning(spark, store, monkeypatch):
     monkeypatch.setattr(live, "MOST_CHANGES", 2)
     totals, expected = store.live_table("t"), {}
     for value, key in enumerate(["a", None, "a", "b", None, "c"]):

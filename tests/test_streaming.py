@@ -199,7 +199,9 @@ def test_stream_alerts_cover_stored_complaints_and_count_each_once(spark, store,
 def test_the_monitor_scores_what_it_stored_before_a_crash(
     spark, store, tmp_path, stored, crash_before_commit
 ):
-    complaints, recalls = (Inbox(spark, tmp_path, f"{x}_responses") for x in ("complaint", "recall"))
+    complaints, recalls = (
+        Inbox(spark, tmp_path, f"{x}_responses") for x in ("complaint", "recall")
+    )
     answer = response(1, CAR, {"odiNumber": 1}, {"odiNumber": stored[0]["cmplid"]})
     campaign = {"CampaignNumber": "x", **dict(zip(("Make", "Model", "ModelYear"), CAR))}
     complaints.land([answer])

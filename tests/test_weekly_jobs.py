@@ -156,7 +156,9 @@ def test_id_lists_are_unpacked_once_and_again_only_after_a_write_to_the_state(sp
 
 def test_a_backfill_credits_every_vehicle_once_even_a_nameless_one(spark, run):
     nameless = (None, None, "2021")
-    records = [campaign("stored", BUSIEST), *(campaign("x", v) for v in (BUSIEST, SECOND, nameless))]
+    records = [
+        campaign("stored", BUSIEST), *(campaign("x", v) for v in (BUSIEST, SECOND, nameless))
+    ]
     responses = table(spark, "recall_responses", [response(n, OLDER, *records) for n in (1, 2)])
     load = ingest.backfill_recalls(run.store, responses)
     assert rows_of(load.rows, "campno", "maketxt", "new_campaign") == [

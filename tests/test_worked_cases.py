@@ -18,7 +18,9 @@ def result(spark, tmp_path):
     """Call it with a result's name and its tables, to get its rows in ascending order."""
 
     def compute(name: str, settings: dict | None = None, **tables) -> list[tuple]:
-        return rows_of(named_results()[name](spark, write_tables(tmp_path, tables), **settings or {}))
+        return rows_of(
+            named_results()[name](spark, write_tables(tmp_path, tables), **settings or {})
+        )
 
     return compute
 
@@ -172,7 +174,9 @@ def test_unrecalled_defects_and_make_responsiveness(result):
     rows = complaints_of(A, 50, compdesc="seats:x") + complaints_of(A, compdesc="SEATS", fire="Y")
     rows += complaints_of(A, 60, compdesc="ENGINE", ldate="20230101")
     rows += complaints_of(A, 50, compdesc="LAMPS")
-    tables = {"complaints": rows, "recalls": recalls_of(A, 2, compname="Engine:Y", rcdate="20230111")}
+    tables = {
+        "complaints": rows, "recalls": recalls_of(A, 2, compname="Engine:Y", rcdate="20230111")
+    }
     assert result("unrecalled_defects", **tables) == [(*A, "SEATS", 51, 1, 2)]
     assert result("make_responsiveness", **tables) == [("A", 2, 1, 0.5, 51, 10.0)]
 
@@ -256,7 +260,9 @@ def test_a_vehicle_through_time(result):
     assert result("alert_follow_up", weeks, **tables) == [
         (*A, date(2023, 4, 3), "ZERO_RECALL", 3, date(2023, 4, 11), 8)
     ]
-    assert result("target_recall_history", **tables) == [(*A, 2023, 1, 5, 1), (*A, 2024, 2, None, 3)]
+    assert result("target_recall_history", **tables) == [
+        (*A, 2023, 1, 5, 1), (*A, 2024, 2, None, 3)
+    ]
 
 
 def test_risk_tier_backtest(result):
@@ -272,7 +278,9 @@ def test_risk_tier_backtest(result):
 
 def test_incident_risk_scores(result):
     rows = complaints_of(A, 150, odino="one") + complaints_of(A, 60)
-    assert result("incident_risk_scores", complaints=rows) == [(*A, 210, 61, 0, "HIGH", "MEDIUM", True)]
+    assert result("incident_risk_scores", complaints=rows) == [
+        (*A, 210, 61, 0, "HIGH", "MEDIUM", True)
+    ]
 
 
 def test_severity_trends(result):
@@ -296,7 +304,9 @@ def test_supplier_quality(result):
 
 
 def test_component_hierarchy_totals(result):
-    rows = complaints_of(A, compdesc="a:: b ", crash="Y", injured=2) + complaints_of(A, compdesc="A")
+    rows = complaints_of(A, compdesc="a:: b ", crash="Y", injured=2) + complaints_of(
+        A, compdesc="A"
+    )
     rows += complaints_of(A, 3, compdesc="C") + complaints_of(A, compdesc=" :")
     assert result("component_hierarchy_totals", complaints=rows) == [
         ("A", 1, 2, 1, 0, 2, 0, 0.4),
@@ -313,16 +323,19 @@ def test_emerging_defects(result):
         (*A, "X", 3, 3, 0, 1, None, 4.0, True),
         (*B, "Y", 1, 1, 0, 3, None, 4.0, False),
     ]
-    assert result("emerging_defects", {"first": date(2024, 6, 30)}, complaints=rows)[0] == pytest.approx(
-        (*A, "X", 3, 3, 9, 10, 10 / 9, 13 * 9 / 360, False)
-    )
+    longer = result("emerging_defects", {"first": date(2024, 6, 30)}, complaints=rows)
+    assert longer[0] == pytest.approx((*A, "X", 3, 3, 9, 10, 10 / 9, 13 * 9 / 360, False))
 
 
 def test_recall_effectiveness(result):
     filed = {("X", "20230102"): 4, ("X", "20230701"): 1, ("Y", "20230630"): 2, ("Y", "20231227"): 2}
     filed |= {("X", "20230101"): 9, ("Y", "20231228"): 9, (None, "20230701"): 9}
-    rows = [r for (part, day), n in filed.items() for r in complaints_of(A, n, compdesc=part, ldate=day)]
-    recalls = [r for car in (A, B) for r in recalls_of(car, campno=car[0], compname="x", rcdate="20230701")]
+    rows = [
+        r for (part, day), n in filed.items() for r in complaints_of(A, n, compdesc=part, ldate=day)
+    ]
+    recalls = [
+        r for car in (A, B) for r in recalls_of(car, campno=car[0], compname="x", rcdate="20230701")
+    ]
     assert result("recall_effectiveness", complaints=rows, recalls=recalls) == [
         ("A", "X", date(2023, 7, 1), 4, 1, 2, 2, 0.25, True),
         ("B", "X", date(2023, 7, 1), 0, 0, 0, 0, None, None),
