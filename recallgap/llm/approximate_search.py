@@ -68,7 +68,8 @@ def _nearest(queries: pa.Table, corpus: pa.Table, k: int, visits: dict | None =
 
     leading, shortlist = np.full((len(queries), k), -2.0), [best]
     for asking, some in meetings:
-        cosines = asked[asking] @ offered[some].T / np.outer(asked_norms[asking], offered_norms[some])
+        cosines = asked[asking] @ offered[some].T
+        cosines /= np.outer(asked_norms[asking], offered_norms[some])
         cosines[query_ids[asking, None] == ids[some]] = -3
         leading[asking] = np.partition(np.hstack([leading[asking], cosines]), -k, axis=1)[:, -k:]
         query, row = np.nonzero(cosines >= leading[asking, :1] - _ROUNDING)
@@ -127,7 +128,7 @@ class TreeIndex:
         return visits_for_recall(positions, recall)
 
     def _cells(self, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's first cell and number of cells. A cell has about twice `cell_rows` at most."""
+        """Each leaf's first cell and number of cells. A cell has up to thrice `cell_rows`."""
         cells = np.where(self.sizes > 0, np.maximum(self.sizes // cell_rows, 1), 0)
         return bounds_of(self.sizes)[:-1] // cell_rows, cells
 
@@ -164,7 +165,12 @@ class TreeIndex:
         return spread.mapInArrow(route, StructType([*queries.schema, *added]))
 
     def search(
-        self, queries: DataFrame, k: int, visits: int, cell_rows: int = 2048, block_queries: int = 2048
+        self,
+        queries: DataFrame,
+        k: int,
+        visits: int,
+        cell_rows: int = 2048,
+        block_queries: int = 2048,
     ) -> DataFrame:
         """Each query's best `k` in its first `visits` leaves, or in more if those have too few."""
         spark = queries.sparkSession

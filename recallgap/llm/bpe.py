@@ -53,7 +53,7 @@ def _read_spec(path: str) -> dict:
 
 
 class BacktrackingEncoder:
-    """The tables of one vocabulary. Tokens are numbered by age: bytes first, then merge by merge."""
+    """The tables of one vocabulary. Tokens are numbered by age: bytes, then merge by merge."""
 
     def __init__(self, spec: dict):
         self._texts = list(_byte_of_symbol())

@@ -19,7 +19,7 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 
 
 class Windows(NamedTuple):
-    """In text `owner`, the runs that start from `first` to `last` have their min-hash at `centre`."""
+    """In text `owner`, the runs starting from `first` to `last` have their min-hash at `centre`."""
 
     owner: np.ndarray
     first: np.ndarray

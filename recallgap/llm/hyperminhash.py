@@ -28,7 +28,8 @@ def sketch(sets: Ragged) -> np.ndarray:
     fractions, widths = np.frexp(np.maximum(values, 1).astype(np.float64))
     mantissas = ((2 * fractions - 1) * 2**MANTISSA_BITS).astype(np.int32)
     registers = np.zeros((len(sets), BUCKETS), REGISTER)
-    registers[owners[least], buckets[least]] = (_VALUE_BITS - widths + 1) << MANTISSA_BITS | mantissas
+    zeros = _VALUE_BITS - widths
+    registers[owners[least], buckets[least]] = (zeros + 1) << MANTISSA_BITS | mantissas
     return registers
 
 

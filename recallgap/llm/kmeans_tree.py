@@ -15,7 +15,7 @@ _LLOYD_STEPS = 10
 
 
 def rescaled(matrix: np.ndarray) -> np.ndarray:
-    """Each row times a power of two, which is exact, so that squares neither overflow nor vanish."""
+    """Each row times a power of two, which is exact, so its squares cannot overflow or vanish."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -39,8 +39,12 @@ TEMPLATES = (
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose "
         "{with or without fee} is hereby granted",
     ),
-    Template("gpl-2.0", "This work is licensed under the {GNU General Public License}, {version 2}"),
-    Template("gpl-3.0", "This work is licensed under the {GNU General Public License}, {version 3}"),
+    Template(
+        "gpl-2.0", "This work is licensed under the {GNU General Public License}, {version 2}"
+    ),
+    Template(
+        "gpl-3.0", "This work is licensed under the {GNU General Public License}, {version 3}"
+    ),
     Template(
         "gpl-2.0",
         "under the terms of the {GNU General Public License} as published by the Free Software "
@@ -59,7 +63,9 @@ TEMPLATES = (
         "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}.",
     ),
     Template("epl", "made available under the terms of the {Eclipse Public License}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the public domain"
+    ),
     Template("cc0", "{CC0 1.0} Universal Public Domain Dedication"),
     Template("cc-by", "licensed under a {Creative Commons Attribution} 4.0 International License"),
     Template("cc-by-sa", "Licensed under {CC BY-SA} 4.0."),

@@ -118,7 +118,8 @@ def best_fit(histogram: np.ndarray, next_sequence: int = 0) -> Iterator[Placemen
         while left:
             tightest = bisect_left(runs, (size,))
             is_new = tightest == len(runs)
-            room, first, available = (capacity, next_sequence, left) if is_new else runs.pop(tightest)
+            unused = capacity, next_sequence, left
+            room, first, available = unused if is_new else runs.pop(tightest)
             each = min(room // size, left)
             sequences = min(available, left // each)
             yield Placement(size, first, sequences, each)
@@ -130,7 +131,9 @@ def best_fit(histogram: np.ndarray, next_sequence: int = 0) -> Iterator[Placemen
                 insort(runs, (room, first + sequences, available - sequences))
 
 
-def _rounded_plan(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[Placement]:
+def _rounded_plan(
+    patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray
+) -> list[Placement]:
     left, plan, next_sequence = histogram.copy(), [], 0
     # Rounding may ask for more pieces than there are. Long pieces need their partners most.
     for place in np.argsort(-patterns[:, 2], kind="stable"):

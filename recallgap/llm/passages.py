@@ -203,7 +203,9 @@ def _exact_repeats(work: Workspace, verified: DataFrame, rule: PassageRule) -> D
     count = (runs.agg(F.sum(F.length("runs"))).first()[0] or 0) / _RUN.itemsize
     collisions = work.save(colliding_records(runs, unpacked, _RUN, count))
     later = with_source(collisions).where("source < doc_id").withColumnRenamed("place", "start")
-    return later.select("doc_id", "version", "start", (F.col("start") + rule.min_words).alias("end"))
+    return later.select(
+        "doc_id", "version", "start", (F.col("start") + rule.min_words).alias("end")
+    )
 
 
 def _merge_spans(spans: pa.Table) -> Iterator[Columns]:

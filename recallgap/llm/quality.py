@@ -106,7 +106,8 @@ def _logistic_regression(examples: pa.Table, dimensions: int) -> tuple[np.ndarra
         owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
         margins = weights[-1] + np.bincount(owners, weights[columns] * amounts, len(rows))
         errors = (sigmoid(margins) - labels[rows]) / len(rows)
-        gradient = np.append(np.bincount(columns, errors[owners] * amounts, dimensions), errors.sum())
+        gradient = np.bincount(columns, errors[owners] * amounts, dimensions)
+        gradient = np.append(gradient, errors.sum())
         squares += gradient**2
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
     return weights[:-1], float(weights[-1])

@@ -20,7 +20,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER later, lead(word, 2) OVER later) AS shingle
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER later, lead(word, 2) OVER later) AS shingle
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n
         FROM worded)
     WINDOW later AS (PARTITION BY doc_id ORDER BY place) QUALIFY place = 0 OR place + 3 <= n

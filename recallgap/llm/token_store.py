@@ -124,9 +124,8 @@ class TokenStore:
         # Locations are tiny next to the ids behind them, so their partitions must not be merged.
         tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         by_shard = located.repartition(tasks, "shard").sortWithinPartitions("shard", "offset")
-        return by_shard.mapInArrow(
-            lambda batches: self._fetch(batches), "doc_id long, start long, n_tokens long, ids binary"
-        )
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return by_shard.mapInArrow(self._fetch, schema)
 
     def _ids_at(self, shard: pa.NativeFile, offset: int, count: int) -> np.ndarray:
         width = np.dtype(self.id_type).itemsize
@@ -199,7 +198,9 @@ def _write_shards(
                 for _, keys, ids in contents:
                     stream.write(ids.values.astype(id_type))
                     places = [np.full(len(ids), shard), written + ids.bounds[:-1], ids.lengths]
-                    yield pa.record_batch([keys, *places], ["doc_id", "shard", "offset", "n_tokens"])
+                    yield pa.record_batch(
+                        [keys, *places], ["doc_id", "shard", "offset", "n_tokens"]
+                    )
                     written += len(ids.values)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text")).dropna(subset="doc_id")

@@ -1,4 +1,4 @@
-"""Rotating the assistant's role through a conversation. All turns here are made up for the tests."""
+"""Rotating the assistant's role through a conversation. All turns are made up for the tests."""
 
 import pytest
 
@@ -57,7 +57,9 @@ def test_an_endless_conversation_continues_in_parts(spark, numbered):
     examples = rotated.orderBy("part").collect()
     assert max(example["n_turns"] for example in examples) == 8 and examples[-1]["part"] == 12
     for speaker in "abcz":
-        own = [text for row in examples if row["perspective"] == speaker for text in trained_on(row)]
+        own = [
+            text for row in examples if row["perspective"] == speaker for text in trained_on(row)
+        ]
         assert own == ([text for _, _, role, text in rows if role == speaker] or ["short"])
 
 

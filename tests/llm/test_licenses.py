@@ -63,5 +63,7 @@ def test_base_columns_equal_brute_force_without_python(spark, tmp_path):
     odd.toPandas().to_parquet(tmp_path / "documents.parquet")
     for data_dir in (sample_data("sf0.01"), str(tmp_path)):
         found = queries.license_findings(spark, data_dir)
-        assert_matches_sql(found.select("doc_id", *BASE), queries_sql.BASE_LICENSE_PHRASES, data_dir)
+        assert_matches_sql(
+            found.select("doc_id", *BASE), queries_sql.BASE_LICENSE_PHRASES, data_dir
+        )
     assert "Python" not in found._jdf.queryExecution().toString()

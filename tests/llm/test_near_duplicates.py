@@ -30,7 +30,8 @@ def as_sets(rows) -> Ragged:
 
 
 def brute_force(texts: list[list[str]]) -> list[int]:
-    sets, component = [set(shingles_of(" ".join(text), 3)) for text in texts], list(range(len(texts)))
+    sets = [set(shingles_of(" ".join(text), 3)) for text in texts]
+    component = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
         if 100 * len(sets[one] & sets[other]) >= 85 * len(sets[one] | sets[other]):
             kept, merged = sorted([component[one], component[other]])
@@ -55,10 +56,14 @@ def test_overlaps_are_exact(sets):
 
 @pytest.mark.parametrize("size", [20, 300, 20_000])
 def test_estimates_and_bands_follow_the_similarity(size):
-    pairs = [(range(n, n + size), range(n + size // 10, n + size)) for n in range(0, 60 * size, size)]
+    pairs = [
+        (range(n, n + size), range(n + size // 10, n + size)) for n in range(0, 60 * size, size)
+    ]
     sets = as_sets([side for pair in pairs for side in pair])
     registers, odds = hyperminhash.sketch(sets), hyperminhash.zero_count_odds(sets.lengths)
-    estimates = [hyperminhash.estimate_jaccard(registers, odds, n, [n + 1]) for n in range(0, 120, 2)]
+    estimates = [
+        hyperminhash.estimate_jaccard(registers, odds, n, [n + 1]) for n in range(0, 120, 2)
+    ]
     assert np.mean(estimates) == pytest.approx(0.9, abs=0.01)
     assert np.min(estimates) > hyperminhash.lowest_estimate(0.9)
     bands = hyperminhash.band_keys(registers, 4)
@@ -72,7 +77,9 @@ def test_the_correction_removes_accidental_agreement():
 
     def mean_estimate(odds):
         others = np.arange(100, 200)
-        return np.mean([hyperminhash.estimate_jaccard(registers, odds, n, others) for n in range(100)])
+        return np.mean(
+            [hyperminhash.estimate_jaccard(registers, odds, n, others) for n in range(100)]
+        )
 
     assert abs(mean_estimate(odds)) < mean_estimate(0 * odds) / 5
 
@@ -81,7 +88,9 @@ def test_the_correction_removes_accidental_agreement():
 def test_groups_chains_and_borderline_copies_equal_brute_force(spark, block_shingles):
     draw, texts = random.Random(0), [prose(seed, 60) for seed in range(20)]
     texts += [texts[0]] * 100
-    texts += [edited(prose(50, 100), *draw.sample(range(100), n % 3 + 1), mark=n) for n in range(90)]
+    texts += [
+        edited(prose(50, 100), *draw.sample(range(100), n % 3 + 1), mark=n) for n in range(90)
+    ]
     texts += [edited(prose(51, 100), *range(0, 2 * n, 2)) for n in range(40)]
     texts += [prose(52, 22), prose(52, 19), prose(53, 21), prose(53, 18)]
     draw.shuffle(texts)
@@ -91,7 +100,8 @@ def test_groups_chains_and_borderline_copies_equal_brute_force(spark, block_shin
 
 def test_odd_documents(spark):
     long = prose(1, 250_000)
-    texts = [None, "", " \n", "One TWO", "one\ttwo\n", "É", "é", "a a a a a a", long, edited(long, 7)]
+    texts = [None, "", " \n", "One TWO", "one\ttwo\n", "É", "é", "a a a a a a"]
+    texts += [long, edited(long, 7)]
     docs = with_clashes(documents(spark, [*texts, (3, "One TWO"), (8, "short"), (None, "one two")]))
     sizes, components = [0, 0, 0, 1, 1, 1, 1, 1, 249_996, 249_996], [0, 1, 2, 3, 3, 5, 6, 7, 8, 8]
     assert rows_of(near_duplicate_groups(docs)) == [

@@ -36,7 +36,9 @@ def test_every_run_lies_in_one_window_that_has_its_min_hash(texts, run):
     )
 
 
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 9), st.integers(1, 5))), st.integers(1, 3))
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 9), st.integers(1, 5))), st.integers(1, 3)
+)
 def test_the_interval_join_equals_counting(intervals, depth):
     group, start, length = np.array(intervals, np.int64).reshape(-1, 3).T
     covered = [(g, point) for g, s, n in intervals for point in range(s, s + n)]
@@ -75,7 +77,7 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
 
 
 def test_odd_documents(spark):
-    passage, long, twice = " ".join(PASSAGE), " ".join(prose(1, 250_000)), " ".join(prose(2, 60) * 2)
+    passage, long, twice = map(" ".join, (PASSAGE, prose(1, 250_000), prose(2, 60) * 2))
     cases = [
         *((n, text, text) for n, text in enumerate(ODD_TEXTS * 2)),
         (100, passage, passage),
@@ -102,7 +104,9 @@ def test_no_documents(spark):
 
 def test_the_sample_loses_every_repeated_run_and_only_what_came_before(spark):
     data_dir, first_holder = sample_data("sf0.01"), {}
-    found = dict(queries.deduplicated_passages(spark, data_dir).select("doc_id", "removed").collect())
+    found = dict(
+        queries.deduplicated_passages(spark, data_dir).select("doc_id", "removed").collect()
+    )
     for doc_id, text in rows_of(queries.read_documents(spark, data_dir), "doc_id", "text"):
         words = tuple(text.encode().lower().split())
         old_runs, old_shingles = (

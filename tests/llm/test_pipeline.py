@@ -11,7 +11,8 @@ from tests.support import sample_data
 def test_each_stage_takes_effect(spark, tmp_path):
     data_dir = sample_data("sf0.001")
     sample = queries.read_documents(spark, data_dir)
-    good = sample.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id").where("quality = 1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = sample.join(labels, "doc_id").where("quality = 1")
     words = good.agg(F.max_by("text", "n_chars")).first()[0].split()
     own = words[200:0:-1]
     planted = [None, "SALE!! " * 90, words, edited(words, 9), own + words[300:360], words[400:470]]

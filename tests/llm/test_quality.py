@@ -58,7 +58,8 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
 
 
 def test_odd_documents_are_scored_and_long_ones_read_to_the_end(spark, model):
-    (good,) = labelled(spark, "sf0.001").where("quality = 1").agg(F.max_by("text", "n_chars")).first()
+    clean = labelled(spark, "sf0.001").where("quality = 1")
+    (good,) = clean.agg(F.max_by("text", "n_chars")).first()
     texts = [*ODD_TEXTS, good, good, f"{good} " + "BUY!! " * 400_000, (None, good)]
     classified = classify_quality(with_clashes(documents(spark, texts)), model)
     rows = rows_of(classified, "doc_id", "quality_score", "keep")

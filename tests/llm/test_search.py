@@ -29,7 +29,8 @@ def brute_force(matrix: np.ndarray, every: int, k: int = 5) -> list[tuple]:
 
 
 def recall_of(found: list[tuple], truth: list[tuple]) -> float:
-    return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}) / len(truth)
+    hits = {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}
+    return len(hits) / len(truth)
 
 
 def clustered(count: int, width: int) -> np.ndarray:
@@ -43,7 +44,9 @@ def clustered(count: int, width: int) -> np.ndarray:
 
 def test_bounds_hold_and_tighten_from_coarse_to_fine():
     points = clustered(90, 37)
-    bounds = [segment_statistics(points, n) @ segment_statistics(points, n).T for n in SEGMENT_LENGTHS]
+    bounds = [
+        segment_statistics(points, n) @ segment_statistics(points, n).T for n in SEGMENT_LENGTHS
+    ]
     assert (np.diff([*bounds, points @ points.T], axis=0) <= 1e-9).all()
 
 
@@ -56,7 +59,9 @@ def test_exact_search_over_many_blocks_equals_brute_force(spark):
 
 def test_exact_search_of_odd_vectors(spark):
     rows = [(0, [1.0, -0.001]), (1, []), (2, [0.0, 0.0]), (3, [0.5]), (3, [0.5]), (3, [0.25, 0.0])]
-    corpus = with_clashes(vectors_of(spark, [*rows, (4, [1e300, 0.0]), (5, [-1.0, 1.0]), *UNUSABLE]))
+    corpus = with_clashes(
+        vectors_of(spark, [*rows, (4, [1e300, 0.0]), (5, [-1.0, 1.0]), *UNUSABLE])
+    )
     assert rows_of(top_inner_products(corpus.where("vec_id % 50 = 0"), corpus, 9)) == [
         (0, 1, 4, 2**63 - 1),
         (0, 2, 3, 32768),

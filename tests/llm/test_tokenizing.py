@@ -70,8 +70,12 @@ def test_decoding_broken_sequences_follows_the_library(spark):
     half_an_emoji = library_ids(BYTE_TOKENIZER, "🙂")[:1]
     lists = [[], half_an_emoji, [*half_an_emoji, 64, 50256], [64, 999_999, 65]]
     rows = frame(spark, "ids binary", [(None,), *((np.array(i, TOKEN).tobytes(),) for i in lists)])
-    decoded = [text for text, in rows.select(bpe.decode("ids", tokenizer_file(BYTE_TOKENIZER))).collect()]
-    assert decoded == ["", *tokenizer(BYTE_TOKENIZER).decode_batch(lists, skip_special_tokens=False)]
+    decoded = [
+        text for text, in rows.select(bpe.decode("ids", tokenizer_file(BYTE_TOKENIZER))).collect()
+    ]
+    assert decoded == [
+        "", *tokenizer(BYTE_TOKENIZER).decode_batch(lists, skip_special_tokens=False)
+    ]
 
 
 def test_other_kinds_of_vocabulary_are_refused(spark):
