@@ -25,11 +25,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has too, and drop what that leaves blank."""
-    cleaned, was_cut = passages.remove_repeated_passages(docs, listed_as="_cut"), F.size("_cut") > 0
+    unused_name = "removed" + "_" * max(map(len, docs.columns))
+    cleaned = passages.remove_repeated_passages(docs, listed_as=unused_name)
+    was_cut = F.size(unused_name) > 0
     if "n_chars" in docs.columns:
         length = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length)
-    return cleaned.where(~was_cut | F.col("text").rlike(r"\S")).drop("_cut")
+    return cleaned.where(~was_cut | F.col("text").rlike(r"\S")).drop(unused_name)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which licence notices it holds, and where."""
-    return licenses.scan_licenses(read_documents(spark, data_dir)).drop("notices")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return licenses.scan_licenses(docs).drop("notices")
 
 
 def _queries_and_corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
