@@ -21,7 +21,9 @@ BODIES = [
     ('{"results":[{"odiNumber":3}]},{"seal":"secret"}]} junk', None, []),
     (f'{{"results":[{{"odiNumber":{LONG_NUMBER}}}]}}', 1, [(0, LONG_NUMBER)]),
     (
-        r'{"results":[null,"{\"odiNumber\":1}",[{"odiNumber":2}],{"odiNumber":"null"}]}', 4, [(3, "null")]
+        r'{"results":[null,"{\"odiNumber\":1}",[{"odiNumber":2}],{"odiNumber":"null"}]}',
+        4,
+        [(3, "null")],
     ),
     (r'{"results":"[{\"odiNumber\":1}]"}', 0, []),
     ('{"results":{"odiNumber":1}}', 0, []),
