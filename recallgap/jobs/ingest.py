@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from recallgap.jobs.state import unpacked_id_lists
 from recallgap.operators import targets as targeting
 from recallgap.operators.feeds import IdCheck
 from recallgap.operators.state import advance_recall_state
+from recallgap.session import run_together
 from recallgap.sources.lookups import Service
 from recallgap.sources.responses import (
     ARRIVAL,
@@ -96,15 +98,21 @@ def _pinned_targets(
 
 
 def _store_records(
-    store: Store, feed: Feed, source: Source, targets: DataFrame, run_time: datetime
+    store: Store,
+    feed: Feed,
+    source: Source,
+    run_time: datetime,
+    choose_targets: Callable[[DataFrame], DataFrame],
 ) -> FeedLoad:
+    store.sorted_keys(feed.table).catch_up()
+    pin = partial(_pinned_targets, store, feed, run_time, choose_targets)
+    targets, known = run_together(store.spark, [pin, partial(known_ids, store, feed)])
     if isinstance(source, Service):
         landing = store.run_table(run_id(run_time), f"{feed.table}_responses")
         source = source.poll(targeting.as_requests(targets), landing)
-    store.sorted_keys(feed.table).catch_up()
     responses = targeting.responses_to(targets, source)
     rows = feed.rows(responses, keep=_PRECEDENCE)
-    unseen = new_rows(rows, known_ids(store, feed), feed.identity, _PRECEDENCE)
+    unseen = new_rows(rows, known, feed.identity, _PRECEDENCE)
     stored = store.base_table(feed.table).append(unseen, _FEED_LABEL + run_id(run_time))
     load = FeedLoad(stored.rows, stored.inserted, feed, responses)
     if not load.inserted and (check := load.check_ids()).field_is_missing:
@@ -120,10 +128,8 @@ def store_complaints(
     feed: Feed = COMPLAINT_FEED,
 ) -> FeedLoad:
     """Insert the unseen complaints of the busiest scored `vehicles`, leaving `settle` to do."""
-    targets = _pinned_targets(
-        store, feed, run_time, lambda stored: targeting.complaint_targets(stored, vehicles)
-    )
-    return _store_records(store, feed, source, targets, run_time)
+    choose = partial(targeting.complaint_targets, n=vehicles)
+    return _store_records(store, feed, source, run_time, choose)
 
 
 def store_recalls(
@@ -134,10 +140,8 @@ def store_recalls(
     feed: Feed = RECALL_FEED,
 ) -> FeedLoad:
     """Insert the unseen campaigns of the busiest `vehicles`, leaving `settle` to do."""
-    targets = _pinned_targets(
-        store, feed, run_time, lambda stored: targeting.recall_targets(stored, vehicles)
-    )
-    return _store_records(store, feed, source, targets, run_time)
+    choose = partial(targeting.recall_targets, n=vehicles)
+    return _store_records(store, feed, source, run_time, choose)
 
 
 def settle(store: Store) -> None:
