@@ -11,27 +11,30 @@ So every pair that shares a bucket is either compared or known to be connected,
 gathered or expanded into pairs, and a group of copies costs time in proportion to its size.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallgap.frames.dedup import last_per_key
 from recallgap.frames.graph import connected_components
 from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
 from recallgap.llm import hyperminhash
-from recallgap.llm.arrays import Ragged, mix
+from recallgap.llm.arrays import Ragged, mix, run_starts
 from recallgap.llm.set_links import link_rows
-from recallgap.llm.tasks import Columns, map_slices, utf8
+from recallgap.llm.tasks import Columns, map_groups, map_slices, utf8
 from recallgap.llm.words import shingles, split_words
 from recallgap.llm.workspace import Workspace
 
 # 128 bits that stand for a whole set.
 _FINGERPRINT = ["high", "low"]
 _SKETCHED = "doc_id long, n_shingles long, high long, low long, bands array<long>"
-_WITH_SETS = f"{_SKETCHED}, registers binary, shingles binary"
+_WITH_SETS = "doc_id long, n_shingles long, bands array<long>, registers binary, shingles binary"
 # A document takes up at least this share of a block, which bounds a block's pairs.
 _DOCUMENTS_PER_BLOCK = 2048
 _SAMPLED_GUESTS = 2
@@ -53,13 +56,26 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int, band_width: int) -> Colum
     }
 
 
-def _with_representatives(sketches: DataFrame) -> DataFrame:
-    """One row per `doc_id`, with the smallest id that has the same set as `representative`."""
-    largest = F.max(F.struct("n_shingles", *_FINGERPRINT)).alias("set")
-    documents = sketches.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
-    firsts = documents.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("representative"))
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Texts are shuffled for this only if a scan of the ids finds one that repeats."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    measured = texts.withColumn("length", F.length("text"))
+    return last_per_key(measured, ["doc_id"], ["length", "text"]).drop("length")
+
+
+def _copies(sketches: DataFrame) -> DataFrame:
+    """The documents whose set a smaller id has too, with the smallest as `representative`."""
+    worded = sketches.where("n_shingles > 0")
+    firsts = (
+        worded.groupBy(*_FINGERPRINT)
+        .agg(F.min("doc_id").alias("representative"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
     # Behind a shuffle of its own, the join lets Spark split a very common set.
-    return documents.join(firsts.hint("rebalance"), _FINGERPRINT)
+    copied = worded.join(firsts.hint("rebalance"), _FINGERPRINT)
+    return copied.where("doc_id > representative").select("doc_id", "representative")
 
 
 def _bucket_members(work: Workspace, sketches: DataFrame) -> DataFrame:
@@ -94,21 +110,25 @@ def _seats(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFram
     )
 
 
+def _groups_of(table: pa.Table, key: str, *order: tuple[str, str]) -> Iterator[pa.Table]:
+    table = table.sort_by([(key, "ascending"), *order, ("doc_id", "ascending")])
+    starts = np.flatnonzero(run_starts(table[key].to_numpy()))
+    return (table[start:end] for start, end in pairwise([*starts, len(table)]))
+
+
 def _link_within_blocks(seats: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """For each seat a `root`: a document that it is connected to, and a guest if possible."""
 
-    def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("guest", "descending"), ("doc_id", "ascending")])
-        roots = block["doc_id"].take(link_rows(block, similarity))
-        return block.select(["doc_id", "block", "at_home"]).append_column("root", roots)
+    def link(blocks: pa.Table) -> Iterator[Columns]:
+        for block in _groups_of(blocks, "block", ("guest", "descending")):
+            seat = {name: block[name].to_numpy() for name in ("doc_id", "block", "at_home")}
+            yield seat | {"root": seat["doc_id"][link_rows(block, similarity)]}
 
-    seated = seats.join(sets, "doc_id").withColumn("root", F.col("doc_id"))
-    return seated.groupBy("block").applyInArrow(
-        link, "doc_id long, block long, at_home boolean, root long"
-    )
+    seated = sets.join(seats, "doc_id").withColumn("root", F.col("doc_id"))
+    return map_groups(seated, "block", link, "doc_id long, block long, at_home boolean, root long")
 
 
-def _open_meetings(members: DataFrame, homes: DataFrame) -> DataFrame:
+def _open_meetings(work: Workspace, members: DataFrame, homes: DataFrame) -> DataFrame:
     """Each document with every `other` block in which it has an unconnected bucket mate.
 
     Of two such mates, one at least is outside the bucket's largest group. Starting from those
@@ -118,10 +138,12 @@ def _open_meetings(members: DataFrame, homes: DataFrame) -> DataFrame:
     groups = placed.groupBy("bucket", "root").count()
     largest = (
         groups.groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups"))
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")
+        )
         .where("groups > 1")
     )
-    mixed = placed.join(largest.hint("rebalance"), "bucket")
+    mixed = work.save(placed.join(largest.hint("rebalance"), "bucket"))
     outside = mixed.where("root != largest")
 
     def meeting(documents: DataFrame, mates: DataFrame) -> DataFrame:
@@ -129,23 +151,23 @@ def _open_meetings(members: DataFrame, homes: DataFrame) -> DataFrame:
         met = documents.join(blocks, "bucket").where("block != other")
         return met.select("doc_id", "root", "block", "other")
 
-    return meeting(outside, mixed).union(meeting(mixed, outside)).distinct()
+    return work.save(meeting(outside, mixed).union(meeting(mixed, outside)).distinct())
 
 
 def _link_across_blocks(meetings: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Edges `a`, `b` between the roots that turn out to be linked when two blocks meet."""
 
-    def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
-        blocks, roots = tile["block"].to_numpy(), tile["root"].to_numpy()
-        merged = roots[link_rows(tile, similarity, np.count_nonzero(blocks == blocks[0]))]
-        edges = np.unique(np.column_stack([roots, merged])[roots != merged], axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+    def link(tiles: pa.Table) -> Iterator[Columns]:
+        for tile in _groups_of(tiles, "tile", ("is_second", "ascending")):
+            roots, split = tile["root"].to_numpy(), np.count_nonzero(~tile["is_second"].to_numpy())
+            merged = roots[link_rows(tile, similarity, split)]
+            yield {"a": roots[roots != merged], "b": merged[roots != merged]}
 
-    tiled = meetings.join(sets, "doc_id").withColumns(
-        {"lesser": F.least("block", "other"), "greater": F.greatest("block", "other")}
+    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+    tiled = sets.join(meetings, "doc_id").withColumns(
+        {"tile": tile, "is_second": F.col("block") > F.col("other")}
     )
-    return tiled.groupBy("lesser", "greater").applyInArrow(link, "a long, b long")
+    return map_groups(tiled, "tile", link, "a long, b long")
 
 
 def _components(homes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -174,45 +196,44 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, is
     linked to nothing. Long texts are compared whole. Rows with one `doc_id` are one document, with
-    the largest of their sets. Rows without a `doc_id`, and all other columns, are ignored. No rows
+    the longest of their texts. Rows without a `doc_id`, and all other columns, are ignored. No rows
     give no rows.
     """
     width = hyperminhash.band_width(similarity, max_miss)
     sketch = partial(_sketch, shingle_words=shingle_words, band_width=width)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    texts = _one_text_per_id(docs)
 
     def sketched(some: DataFrame, schema: str) -> DataFrame:
         return map_slices(some.withColumn("text", utf8("text")), sketch, schema)
 
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.save(sketched(texts, _SKETCHED))
-        documents = work.save(_with_representatives(sketches))
-        distinct = documents.where("doc_id = representative AND n_shingles > 0")
-        identity = ["doc_id", *_FINGERPRINT]
-        members = _bucket_members(work, sketches.join(distinct, identity, "left_semi"))
+        copies = sized_for_join(work.save(_copies(sketches)))
+        representatives = sketches.where("n_shingles > 0").join(copies, "doc_id", "anti")
+        members = _bucket_members(work, representatives)
 
         candidates = sized_for_join(members.select("doc_id").distinct())
-        sets = sketched(texts.join(candidates, "doc_id", "left_semi"), _WITH_SETS)
-        sets = work.save(sets.join(distinct, identity, "left_semi").dropDuplicates(identity))
-        seats = _seats(members, sets, block_shingles)
+        sets = work.save(sketched(texts.join(candidates, "doc_id", "semi"), _WITH_SETS))
+        seats = sized_for_join(work.save(_seats(members, sets, block_shingles)))
         linked = work.save(_link_within_blocks(seats, sets, similarity))
         homes = linked.where("at_home")
 
         roots = linked.select(F.col("root").alias("doc_id")).distinct()
         shared_guests = linked.join(roots, "doc_id").select("doc_id", "root").toDF("a", "b")
-        across = _link_across_blocks(_open_meetings(members, homes), sets, similarity)
-        components = _components(homes, shared_guests.union(across))
-
-        component_id = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(
-            F.coalesce("component_id", "representative")
-        )
-        groups = documents.join(components, "representative", "left").select(
-            "doc_id", "n_shingles", component_id.alias("component_id")
+        meetings = sized_for_join(_open_meetings(work, members, homes))
+        edges = shared_guests.union(_link_across_blocks(meetings, sets, similarity))
+
+        groups = (
+            sketches.join(copies, "doc_id", "left")
+            .withColumn("representative", F.coalesce("representative", "doc_id"))
+            .join(_components(homes, edges), "representative", "left")
+            .withColumn("component_id", F.coalesce("component_id", "representative"))
+            .select("doc_id", "n_shingles", "component_id")
         )
         return materialize(groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all columns, less those that `near_duplicate_groups` does not keep."""
+    """All rows and columns, less the rows that `near_duplicate_groups` does not keep."""
     surplus = near_duplicate_groups(docs, **options).where(~F.col("kept")).select("doc_id")
     return docs.join(sized_for_join(surplus), "doc_id", "left_anti")
