@@ -25,7 +25,7 @@ from recallgap.frames.ranking import top
 from recallgap.frames.scratch import materialize
 from recallgap.llm.arrays import Ragged, bounds_of, ranges, run_starts
 from recallgap.llm.kmeans_tree import KMeansTree, directions, rescaled
-from recallgap.llm.tasks import share_library
+from recallgap.llm.tasks import prepare_workers
 from recallgap.llm.vectors import Matches, contenders, matrix_of, ranked, usable_vectors, width_of
 
 # Cosines from a matrix product may be off by rounding, so near ties are all scored again.
@@ -217,7 +217,7 @@ def build_index(
     The sample has at most `sample_rows` rows and `sample_components` numbers, which also bounds
     the tree that is broadcast. A leaf has up to `leaf_size` rows of the sample.
     """
-    share_library(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     corpus = _searchable(corpus)
     sample = _directions_of(_sample(corpus, sample_rows, sample_components))
     fitted = KMeansTree.fit(sample, branching, leaf_size)

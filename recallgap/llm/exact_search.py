@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallgap.llm.tasks import share_library
+from recallgap.llm.tasks import prepare_workers
 from recallgap.llm.vectors import Matches, contenders, matrix_of, ranked, usable_vectors, width_of
 
 SEGMENT_LENGTHS = (16, 4, 2)
@@ -113,7 +113,7 @@ def top_inner_products(
     or empty vector is padded with zeros. An id that comes in several rows counts once, with its
     best score. Other columns are ignored. With no queries or no candidates there are no rows.
     """
-    share_library(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     queries, corpus = usable_vectors(queries), usable_vectors(corpus)
 
     def blocks(frame: DataFrame, least_size: float) -> int:

@@ -122,7 +122,7 @@ def train_quality_model(
     """Fit the label model to the `text` of all rows, and the scorer to a sample labelled by it.
 
     The sample has at most `max_examples` distinct texts, picked by hash, and is all that reaches
-    the driver: at most four bytes for each of them and each of up to 65,536 `dimensions`. Without
+    the Spark driver: at most four bytes for each text and each of the `dimensions`. Without
     any example, every text with words scores one half.
     """
     if not 2 <= dimensions <= 2**16:

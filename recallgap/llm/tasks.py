@@ -17,21 +17,32 @@ from recallgap.llm.arrays import Ragged, run_starts
 
 # Working arrays are many times the size of their text, so a task takes its text in slices.
 SLICE_BYTES = 2**20
+# A batch on its way to Python is held several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
-def share_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import the library from where this process found it.
 
     That serves a checkout on one machine or on a shared mount. Elsewhere, use `--py-files`.
+    Unless the session has chosen a size, this also keeps the batches sent to workers small.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     root, environment = str(Path(__file__).parents[2]), spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would sit on it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def utf8(text: str | Column) -> Column:
     """A text column as valid UTF-8 bytes. Null counts as empty."""
     return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
@@ -58,13 +69,14 @@ def map_slices(
     size: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that `work` makes of each slice, as measured by the binary column `sized_by`."""
-    share_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     as_batch = batch_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch[sized_by], size):
                 yield as_batch(work(batch[rows]))
+        release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -73,13 +85,14 @@ def map_bytes(
     column: Column, work: Callable[[Ragged], pa.Array], kind: str, size: int = SLICE_BYTES
 ) -> Column:
     """A column of type `kind`, which `work` computes from slices of a non-null binary column."""
-    share_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(batch, size):
                 yield work(Ragged.from_binary(batch[rows]))
+        release_memory()
 
     # Otherwise a filter on the result would be pushed down as a second call.
     return run.asNondeterministic()(column)
@@ -92,7 +105,7 @@ def map_groups(
 
     This is for millions of small groups, where one call per group would cost more than the work.
     """
-    share_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     as_batch = batch_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,5 +119,6 @@ def map_groups(
             held.append(batch[last_group:])
         if held:
             yield from map(as_batch, work(pa.Table.from_batches(held)))
+        release_memory()
 
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)

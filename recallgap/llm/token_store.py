@@ -31,7 +31,7 @@ from recallgap import folders
 from recallgap.frames.joins import sized_for_join
 from recallgap.llm.arrays import Ragged, mix, run_starts
 from recallgap.llm.perfect_hash import PerfectHash
-from recallgap.llm.tasks import SLICE_BYTES, share_library, slices, utf8
+from recallgap.llm.tasks import SLICE_BYTES, prepare_workers, slices, utf8
 from recallgap.llm.tokenization import ENCODING_SLICE_BYTES, TOKEN, document_ids, largest_id
 from recallgap.llm.workspace import Workspace
 
@@ -111,7 +111,7 @@ class TokenStore:
         A repeated key gives one row, and a null or unknown key none. Only keys and locations are
         shuffled: first to their part of the index, then to their shard.
         """
-        share_library(keys.sparkSession)
+        prepare_workers(keys.sparkSession)
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         located = (
             wanted.withColumn("part", _part_column(self))

@@ -20,7 +20,7 @@ from recallgap.llm.arrays import Ragged
 TOKEN = np.dtype("<u4")
 # Larger slices repeat more of their words, which saves cache lookups.
 ENCODING_SLICE_BYTES = 2**21
-_CACHE_BYTES = 160 * 2**20
+_CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_OVERHEAD = 130
 
 # The splitting pattern of lower-casing word-level vocabularies, and the normalizers used with it.
@@ -85,7 +85,7 @@ def encodes_word_by_word(spec: dict) -> bool:
 
 
 class CachedEncoder:
-    """Encodes slices of text through a cache of words, which is emptied when it is full."""
+    """Encodes slices of text through a bounded cache of words."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], by_word: bool):
         self._encode, self._by_word = encode, by_word
@@ -111,9 +111,15 @@ class CachedEncoder:
             found[place] = self._known[words[place]] = array("I", ids).tobytes()
             self._bytes += len(words[place]) + len(found[place]) + _CACHE_ENTRY_OVERHEAD
         if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+            self._shrink()
         return found
 
+    def _shrink(self) -> None:
+        """Forget the newer half. Common words turn up early, so those stay."""
+        while self._known and self._bytes > _CACHE_BYTES // 2:
+            word, ids = self._known.popitem()
+            self._bytes -= len(word) + len(ids) + _CACHE_ENTRY_OVERHEAD
+
 
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> CachedEncoder:

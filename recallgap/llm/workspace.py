@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallgap.folders import OwnFolders
 from recallgap.frames.scratch import scratch_folder
-from recallgap.llm.tasks import share_library
+from recallgap.llm.tasks import prepare_workers
 
 
 class Workspace:
@@ -18,7 +18,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        share_library(spark)
+        prepare_workers(spark)
         self._own = OwnFolders(spark)
         self._folder = self._own.claim(scratch_folder(spark, purpose))
         self._numbers = count()
