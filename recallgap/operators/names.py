@@ -3,7 +3,7 @@
 None of this is applied to the stored tables: the standard results match names exactly.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallgap import rules
@@ -18,7 +18,6 @@ from recallgap.schemas import VEHICLE
 
 STANDARD_VEHICLE = ("make", "model", "model_year")
 _SPELLING = ["maketxt", "modeltxt"]
-_SLOT = ["maketxt", "digits", "before", "after"]
 
 
 def normalize_vehicles(rows: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,23 +79,33 @@ def model_spellings(complaints: DataFrame) -> DataFrame:
     return named.groupBy(*_SPELLING).agg(F.count("*").alias("complaint_count"))
 
 
-def _with_edit_slots(names: DataFrame, column: str) -> DataFrame:
-    """One row per way of writing the name as `before`, at most one character, and `after`.
+def _digest(*texts: Column) -> Column:
+    """32 bytes that stand for a list of non-null texts. The lengths keep their borders apart."""
+    return F.unhex(F.sha2(F.concat_ws(":", *map(F.length, texts), *texts), 256))
+
+
+def _with_name_key(rows: DataFrame, name: Column) -> DataFrame:
+    """Add the `name` by which rows are compared, and a `name_key` for it within its make."""
+    named = rows.withColumn("name", name)
+    return named.withColumn("name_key", _digest(F.col("maketxt"), F.col("name")))
+
+
+def _edit_slots(names: DataFrame) -> DataFrame:
+    """`name_key` and `slot`, for each way of leaving at most one character out of a `name`.
 
     Two names are within one edit of each other exactly when they share such a slot. Near matches
-    are thus an equi-join, and a slot holds no more names than the alphabet has letters. `digits`
-    is part of the slot because a changed digit makes another model, not a misspelling.
+    are thus an equi-join, and a slot holds no more names than the alphabet has letters. The digits
+    are part of the slot because a changed digit makes another model, not a misspelling. Both
+    columns are digests, so what a name adds to a shuffle is in proportion to its length.
     """
-    name, cut = F.col(column), F.col("cut")
+    name, cut = F.col("name"), F.col("cut")
     length = F.length(name)
+    before, after = F.left(name, cut), F.substr(name, F.col("resume") + 1)
     return (
-        names.withColumn("digits", digits_of(name))
+        names.withColumn("family", F.hex(_digest(F.col("maketxt"), digits_of(name))))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("resume", F.explode(F.sequence(cut, F.least(cut + 1, length))))
-        .withColumns(
-            {"before": F.left(name, cut), "after": F.substr(name, F.col("resume") + 1)}
-        )
-        .drop("cut", "resume")
+        .select("name_key", _digest(F.col("family"), before, after).alias("slot"))
     )
 
 
@@ -105,21 +114,22 @@ def match_model_variants(complaints: DataFrame, catalog: DataFrame) -> DataFrame
 
     `matched_model` and `edits` are null without one. Ties go to the least name.
     """
-    unlisted = (
-        model_spellings(complaints)
-        .join(catalog, _SPELLING, "left_anti")
-        .withColumn("name", F.upper(F.trim("modeltxt")))
-    )
-    listed = catalog.select("maketxt", F.col("modeltxt").alias("matched_model")).distinct()
-    candidates = _with_edit_slots(unlisted, "name").join(
-        _with_edit_slots(listed, "matched_model"), _SLOT, "left"
+    unlisted = model_spellings(complaints).join(catalog, _SPELLING, "left_anti")
+    unlisted = materialize(_with_name_key(unlisted, F.upper(F.trim("modeltxt"))))
+    listed = _with_name_key(catalog.select(*_SPELLING).dropna().distinct(), F.col("modeltxt"))
+    matched = listed.select("name_key", "name").toDF("listed_key", "matched_model")
+    edits = (F.col("name_key") != F.col("listed_key")).cast("int").alias("edits")
+    nearest = (
+        _edit_slots(unlisted)
+        .join(_edit_slots(listed).toDF("listed_key", "slot"), "slot")
+        .select("name_key", "listed_key")
+        .distinct()
+        .join(matched, "listed_key")
+        .groupBy("name_key")
+        .agg(F.min(F.struct(edits, "matched_model")).alias("nearest"))
     )
-    edits = (F.col("name") != F.col("matched_model")).cast("int").alias("edits")
-    candidate = F.when(F.col("matched_model").isNotNull(), F.struct(edits, "matched_model"))
-    return (
-        candidates.groupBy(*_SPELLING, "complaint_count")
-        .agg(F.min(candidate).alias("nearest"))
-        .select(*_SPELLING, "complaint_count", "nearest.matched_model", "nearest.edits")
+    return unlisted.join(nearest, "name_key", "left").select(
+        *_SPELLING, "complaint_count", "nearest.matched_model", "nearest.edits"
     )
 
 
@@ -129,18 +139,16 @@ def model_variant_clusters(complaints: DataFrame) -> DataFrame:
     Spellings are linked if, ignoring case, spaces and hyphens, they have the same digits and are
     within one edit. A cluster is whatever chains of links connect; its most used spelling names it.
     """
-    form = ["maketxt", "form"]
-    spellings = materialize(
-        model_spellings(complaints).withColumn("form", without_separators(F.upper("modeltxt")))
-    )
+    form = without_separators(F.upper("modeltxt"))
+    spellings = materialize(_with_name_key(model_spellings(complaints), form))
     cores = complaints.sparkSession.sparkContext.defaultParallelism
-    forms = spellings.select(*form).repartition(cores, *form).distinct()
+    forms = spellings.select("maketxt", "name", "name_key").repartition(cores, "name_key")
     # Linking each form to the least one of its slot connects them all without making every pair.
-    least_in_slot = F.min("form").over(Window.partitionBy(*_SLOT))
-    edges = _with_edit_slots(forms, "form").select(
-        F.struct(*form).alias("a"), F.struct("maketxt", least_in_slot.alias("form")).alias("b")
+    least_in_slot = F.min("name_key").over(Window.partitionBy("slot")).alias("name_key")
+    edges = _edit_slots(forms.distinct()).select(
+        F.struct("name_key").alias("a"), F.struct(least_in_slot).alias("b")
     )
-    members = materialize(with_component(spellings, edges, form))
+    members = materialize(with_component(spellings, edges, ["name_key"]))
     most_used_first = F.struct(-F.col("complaint_count"), "modeltxt")
     clusters = members.groupBy("component").agg(
         F.min_by("modeltxt", most_used_first).alias("cluster_model"),

@@ -80,6 +80,26 @@ def test_model_variant_clusters(result):
     ]
 
 
+def test_very_long_model_names_are_compared_to_their_end(result):
+    long = "LONG" * 2000
+    rows = spelled((long + "A", 2), (long + "B", 1), (long + "CC", 1))
+    assert result("match_model_variants", complaints=rows, model_catalog=[(1, "A", long)]) == [
+        ("A", long + "A", 2, long, 1),
+        ("A", long + "B", 1, long, 1),
+        ("A", long + "CC", 1, None, None),
+    ]
+    clusters = result("model_variant_clusters", complaints=rows)
+    assert [row[3] for row in clusters] == [long + "A", long + "A", long + "CC"]
+
+
+def test_a_colon_does_not_blur_the_border_of_make_and_model(result):
+    rows = complaints_of(("A:B", "C", "2021")) + complaints_of(("A", "B:C", "2021"))
+    assert result("model_variant_clusters", complaints=rows) == [
+        ("A", "B:C", 1, "B:C", 1, 1),
+        ("A:B", "C", 1, "C", 1, 1),
+    ]
+
+
 def test_merge_seen_ids(result):
     state = [("seen_odi_numbers", '["1", "12", true, {"a": 1}, [3], ""]', None)]
     state += [("seen_campaign_numbers", '["cut off', None)]
