@@ -174,6 +174,44 @@ def recall_effectiveness(complaints: DataFrame, recalls: DataFrame, days: int =
     )
 
 
+def repeat_recalls(complaints: DataFrame, recalls: DataFrame) -> DataFrame:
+    """Each dated recall of a vehicle's system that had been recalled on an earlier day already.
+
+    Complaints about that system count from the day of the previous recall up to the day before
+    this one. Many of them suggest that the earlier remedy failed. Campaigns of one day do not
+    repeat each other.
+    """
+    by_day = Window.partitionBy(*_VEHICLE_SYSTEM).orderBy("day_number")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+
+    def at_previous_recall(value: Column) -> Column:
+        return F.last(F.when(F.col("total_recalls") > 0, value), True).over(earlier_days)
+
+    def since_previous_recall(measure: str) -> Column:
+        so_far = F.zeroifnull(F.sum(measure).over(earlier_days))
+        return so_far - at_previous_recall(so_far)
+
+    figures = {
+        "previous_recall_date": at_previous_recall(F.col("day")),
+        "complaints_between": since_previous_recall("total_complaints"),
+        "severe_between": since_previous_recall("severe_complaints"),
+    }
+    counted = _on_recall_days(
+        _dated(_with_system(complaints, "compdesc"), "ldate"),
+        _dated(_with_system(recalls, "compname"), "rcdate"),
+        _VEHICLE_SYSTEM,
+        ("total_complaints", "severe_complaints"),
+        figures,
+    )
+    return counted.dropna(subset="previous_recall_date").select(
+        "campno",
+        *_VEHICLE_SYSTEM,
+        F.col("day").alias("recall_date"),
+        *figures,
+        F.datediff("day", "previous_recall_date").alias("days_between"),
+    )
+
+
 def recall_history(vehicles: DataFrame, recalls: DataFrame) -> DataFrame:
     """The given vehicles' campaigns and affected units in each year that had a dated recall."""
     yearly = (

@@ -18,6 +18,7 @@ _ORDERS = {
     "recall_response_time": "-recall_date",
     "complaints_around_recalls": "-recall_date",
     "recall_effectiveness": "-recall_date",
+    "repeat_recalls": "-complaints_between",
     "make_responsiveness": "-unanswered_complaints",
     "recall_likelihood": "-recall_probability",
     "narrative_urgency": "-urgency",

@@ -33,6 +33,11 @@ def recall_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalls.recall_effectiveness(*read_tables(spark, data_dir, "complaints", "recalls"))
 
 
+def repeat_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Systems that were recalled again, with the complaints filed since the campaign before."""
+    return recalls.repeat_recalls(*read_tables(spark, data_dir, "complaints", "recalls"))
+
+
 def make_responsiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of each make's much reported defects was recalled, and how slowly."""
     return recalls.make_responsiveness(*read_tables(spark, data_dir, "complaints", "recalls"))

@@ -63,6 +63,20 @@ SELECT campno, recall_date,
 FROM issued LEFT JOIN filed USING ({VEHICLE})
 WHERE recall_date IS NOT NULL GROUP BY campno, recall_date"""
 
+REPEAT_RECALLS = f"""
+WITH {_DATED_CTE},
+repeated AS (
+    SELECT later.*, max(earlier.recall_date) AS previous_recall_date
+    FROM issued later JOIN issued earlier USING ({VEHICLE}, system_name)
+    WHERE earlier.recall_date < later.recall_date GROUP BY ALL
+)
+SELECT repeated.*,
+    count(*) FILTER (day >= previous_recall_date AND day < recall_date) AS complaints_between,
+    count(*) FILTER (day >= previous_recall_date AND day < recall_date AND severe)
+        AS severe_between,
+    (recall_date - previous_recall_date)::INT AS days_between
+FROM repeated LEFT JOIN filed USING ({VEHICLE}, system_name) GROUP BY ALL"""
+
 MAKE_RESPONSIVENESS = f"""
 WITH {_DATED_CTE},
 defects AS (

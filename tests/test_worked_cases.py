@@ -362,6 +362,25 @@ def test_recall_effectiveness(result):
     ]
 
 
+def test_repeat_recalls(result):
+    days = {"1": "20220110", "2": "20220120", "3": "01/20/2022", "4": "20220125", "5": "never"}
+    recalls = recalls_of(A, compname="SEATS", rcdate="20220115")
+    recalls += recalls_of(B, compname="BRAKES", rcdate="20220115")
+    for campno, day in days.items():
+        recalls += recalls_of(A, campno=campno, compname="BRAKES:HOSE", rcdate=day)
+    rows = complaints_of(A, compdesc="BRAKES", ldate="20220109", crash="Y")
+    rows += complaints_of(A, 2, compdesc="BRAKES:PAD", ldate="20220110", fire="Y")
+    rows += complaints_of(A, 4, compdesc="BRAKES", ldate="20220119")
+    rows += complaints_of(A, 8, compdesc="BRAKES", ldate="20220120")
+    rows += complaints_of(A, 16, compdesc="SEATS", ldate="20220118")
+    first, second, third = (date(2022, 1, day) for day in (10, 20, 25))
+    assert result("repeat_recalls", complaints=rows, recalls=recalls) == [
+        ("2", *A, "BRAKES", second, first, 6, 2, 10),
+        ("3", *A, "BRAKES", second, first, 6, 2, 10),
+        ("4", *A, "BRAKES", third, second, 8, 0, 5),
+    ]
+
+
 def test_investigation_priorities(result):
     measures = {"A": (9, 3), "B": (3, 1), "C": (3, 1), "D": (2, 2), "E": (2, 0), "F": (0, 0)}
     rows = []
