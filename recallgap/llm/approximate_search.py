@@ -120,11 +120,11 @@ class TreeIndex:
         found = self.rows.mapInArrow(brute_force, f"{_MATCHES}, leaf long")
         truth = top(found, k, [F.desc("score"), F.asc("vec_id")], per=["query_id"])
         true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        positions = []
-        for query_id, point in zip(asked["vec_id"].to_pylist(), _directions_of(asked)):
-            if query_id in true_leaves:
-                visit = {leaf: n for n, leaf in enumerate(self.tree.value.best_bins(point), 1)}
-                positions.append(np.array([visit[leaf] for leaf in true_leaves[query_id]]))
+        positions = [
+            self.tree.value.visit_numbers(point, true_leaves[query_id])
+            for query_id, point in zip(asked["vec_id"].to_pylist(), _directions_of(asked))
+            if query_id in true_leaves
+        ]
         return visits_for_recall(positions, recall)
 
     def _cells(self, cell_rows: int) -> tuple[np.ndarray, np.ndarray]:

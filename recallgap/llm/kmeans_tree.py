@@ -6,6 +6,7 @@ After Muja and Lowe, "Scalable nearest neighbor algorithms for high dimensional
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from math import ceil
 from typing import Self
 
@@ -87,14 +88,26 @@ class KMeansTree:
         """All leaves, the most promising first.
 
         Each descent follows the nearest children and leaves the others in a priority queue, and
-        the next one starts from the nearest branch in the queue.
+        the next one starts from the nearest branch in the queue. The sample bounds the tree, so one
+        product ranks all its centres, and the queue holds plain ranks, which compare fastest.
         """
-        point, queue = self._fitted(point[None])[0], [(0.0, 0)]
+        nearest_first = np.argsort(-(self.centres @ self._fitted(point[None])[0]), kind="stable")
+        ranks = np.empty_like(nearest_first)
+        ranks[nearest_first] = np.arange(len(ranks))
+        node_at, rank_of = nearest_first.tolist(), ranks.tolist()
+        queue = [rank_of[0]]
         while queue:
-            _, node = heapq.heappop(queue)
+            node = node_at[heapq.heappop(queue)]
             while (end := self.end_child[node]) > (first := self.first_child[node]):
-                farness = (-(self.centres[first:end] @ point)).tolist()
-                (_, node), *others = sorted(zip(farness, range(first, end)))
+                nearest, *others = sorted(rank_of[first:end])
+                node = node_at[nearest]
                 for branch in others:
                     heapq.heappush(queue, branch)
             yield node
+
+    def visit_numbers(self, point: np.ndarray, leaves: list[int]) -> np.ndarray:
+        """At which of its `best_bins`, counted from 1, a point comes to each of the leaves."""
+        wanted = set(leaves)
+        met = ((leaf, n) for n, leaf in enumerate(self.best_bins(point), 1) if leaf in wanted)
+        numbers = dict(islice(met, len(wanted)))
+        return np.array([numbers[leaf] for leaf in leaves])
