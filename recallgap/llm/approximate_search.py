@@ -6,7 +6,8 @@ then visits so many, best bin first.
 
 For the shuffle, neighbouring leaves share a *cell* of bounded size and a crowded leaf spreads over
 several. A query travels once to each cell that it visits, and a popular cell's queries are split
-into blocks, so no task is unbounded on either side.
+into blocks. Both are sized by the numbers that they hold, so a task's memory depends neither on
+the size of the corpus nor on the width of its vectors.
 """
 
 from collections.abc import Iterable, Iterator
@@ -31,7 +32,6 @@ from recallgap.llm.vectors import Matches, contenders, matrix_of, ranked, usable
 # Cosines from a matrix product may be off by rounding, so near ties are all scored again.
 _ROUNDING = 1e-12
 _COMPONENTS_AT_ONCE = 2**18
-_QUERIES_AT_ONCE = 64
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -51,6 +51,18 @@ def _sample(frame: DataFrame, max_rows: int, max_components: int) -> pa.Table:
     return frame.where(draw <= 2 * (size + 8) / max(rows, 1)).orderBy(draw).limit(size).toArrow()
 
 
+def _in_steps(count: int, components_each: int) -> Iterator[slice]:
+    """Ranges that cover `count` items, each with few enough components to work on at once."""
+    step = ceil(_COMPONENTS_AT_ONCE / components_each)
+    return (slice(start, start + step) for start in range(0, count, step))
+
+
+def _by_leaf(leaves: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(leaves, kind="stable")
+    starts = np.flatnonzero(run_starts(leaves[order]))
+    return dict(zip(leaves[order[starts]].tolist(), np.split(rows[order], starts[1:])))
+
+
 def _nearest(queries: pa.Table, corpus: pa.Table, k: int, visits: dict | None = None) -> pa.Table:
     """Each query's best `k` of a bounded corpus: of all, or of the leaves that it `visits`."""
     query_ids, best = queries["vec_id"].to_numpy(), Matches.none(np.float64)
@@ -60,23 +72,28 @@ def _nearest(queries: pa.Table, corpus: pa.Table, k: int, visits: dict | None =
     asked, offered = rescaled(matrix_of(queries, width)), rescaled(matrix_of(corpus, width))
     asked_norms, offered_norms = (np.sqrt((m * m).sum(axis=1)) for m in (asked, offered))
     rows = contenders(ids, offered, k)
-    leaves = corpus["leaf"].to_numpy()[rows]
     if visits is None:
         meetings = [(np.arange(len(queries)), rows)]
     else:
-        meetings = [(visits[leaf], rows[leaves == leaf]) for leaf in visits.keys() & set(leaves)]
+        filed = _by_leaf(corpus["leaf"].to_numpy()[rows], rows)
+        meetings = [(visits[leaf], filed[leaf]) for leaf in visits.keys() & filed.keys()]
 
     leading, shortlist = np.full((len(queries), k), -2.0), [best]
-    for asking, some in meetings:
-        cosines = asked[asking] @ offered[some].T
-        cosines /= np.outer(asked_norms[asking], offered_norms[some])
-        cosines[query_ids[asking, None] == ids[some]] = -3
-        leading[asking] = np.partition(np.hstack([leading[asking], cosines]), -k, axis=1)[:, -k:]
-        query, row = np.nonzero(cosines >= leading[asking, :1] - _ROUNDING)
-        shortlist.append((asking[query], some[row], cosines[query, row]))
+    asked_directions = asked / asked_norms[:, None]
+    for visitors, some in meetings:
+        offered_directions = offered[some].T / offered_norms[some]
+        for step in _in_steps(len(visitors), len(some)):
+            asking = visitors[step]
+            cosines = asked_directions[asking] @ offered_directions
+            cosines[query_ids[asking, None] == ids[some]] = -3
+            so_far = np.hstack([leading[asking], cosines])
+            leading[asking] = np.partition(so_far, -k, axis=1)[:, -k:]
+            query, row = np.nonzero(cosines >= leading[asking, :1] - _ROUNDING)
+            shortlist.append((asking[query], some[row], cosines[query, row]))
     query, row, rough = map(np.concatenate, zip(*shortlist))
     close = np.flatnonzero(rough >= leading[query, 0] - _ROUNDING)
-    for some in np.array_split(close, len(close) * width // _COMPONENTS_AT_ONCE + 1):
+    for step in _in_steps(len(close), width):
+        some = close[step]
         products = (asked[query[some]] * offered[row[some]]).sum(axis=1)
         exact = products / (asked_norms[query[some]] * offered_norms[row[some]])
         best = best.best_with(Matches(query[some], ids[row[some]], exact), k)
@@ -136,28 +153,26 @@ class TreeIndex:
         """Each query once per `cell` that it visits, with the `leaves` that it wants there."""
         tree, sizes, (first_cell, cells) = self.tree, self.sizes.tolist(), self._cells(cell_rows)
 
-        def visited(point: np.ndarray) -> list[int]:
+        def visited(point: np.ndarray) -> np.ndarray:
             leaves, rows = [], 0
             for leaf in tree.value.best_bins(point):
                 leaves.append(leaf)
                 rows += sizes[leaf]
                 if len(leaves) >= visits and rows > k:
                     break
-            return sorted(leaves)
+            return np.sort(leaves)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                    some = batch[start : start + _QUERIES_AT_ONCE]
-                    lists = [visited(point) for point in _directions_of(some)]
-                    leaf = np.concatenate(lists)
-                    query = np.repeat(np.arange(len(some)), list(map(len, lists)))
-                    cell = ranges(first_cell[leaf], cells[leaf])
-                    query, leaf = np.repeat(query, cells[leaf]), np.repeat(leaf, cells[leaf])
-                    starts = np.flatnonzero(run_starts(query, cell))
+                for row, point in enumerate(_directions_of(batch)):
+                    leaf = visited(point)
+                    cell, leaf = ranges(first_cell[leaf], cells[leaf]), np.repeat(leaf, cells[leaf])
+                    starts = np.flatnonzero(run_starts(cell))
                     wanted = Ragged(leaf, np.append(starts, len(leaf))).to_list()
-                    probes = some.take(query[starts]).append_column("cell", pa.array(cell[starts]))
-                    yield probes.append_column("leaves", wanted)
+                    for step in _in_steps(len(starts), len(point)):
+                        some = pa.array(cell[starts[step]])
+                        probes = batch.take(np.full(len(some), row)).append_column("cell", some)
+                        yield probes.append_column("leaves", wanted[step])
 
         added = StructType.fromDDL("cell long, leaves array<long>")
         cores = queries.sparkSession.sparkContext.defaultParallelism
@@ -165,18 +180,19 @@ class TreeIndex:
         return spread.mapInArrow(route, StructType([*queries.schema, *added]))
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int,
-        visits: int,
-        cell_rows: int = 2048,
-        block_queries: int = 2048,
+        self, queries: DataFrame, k: int, visits: int, block_components: int = 2**20
     ) -> DataFrame:
-        """Each query's best `k` in its first `visits` leaves, or in more if those have too few."""
-        spark = queries.sparkSession
+        """Each query's best `k` in its first `visits` leaves, or in more if those have too few.
+
+        `block_components` sizes cells and blocks of queries, and does not change the result. Larger
+        ones take more memory in a task, and fewer copies of each vector in the shuffle.
+        """
+        spark, width = queries.sparkSession, self.tree.value.centres.shape[1]
+        rows_per_core = int(self.sizes.sum()) / spark.sparkContext.defaultParallelism
+        cell_rows = max(1, ceil(min(block_components / width, rows_per_core)))
         probes = materialize(self._probes(_searchable(queries), k, visits, cell_rows))
-        crowds = probes.groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-        crowds = sized_for_join(crowds)
+        blocks = F.ceil(F.sum(F.size("embedding") + F.size("leaves")) / block_components)
+        crowds = sized_for_join(probes.groupBy("cell").agg(blocks.alias("blocks")))
         asked = probes.join(crowds, "cell").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
 
         layout = [np.arange(len(self.sizes)), *self._cells(cell_rows)]
@@ -191,9 +207,7 @@ class TreeIndex:
         def search_cell(some: pa.Table, corpus: pa.Table) -> pa.Table:
             wanted = some["leaves"].combine_chunks()
             leaf, query = wanted.flatten().to_numpy(), wanted.value_parent_indices().to_numpy()
-            order = np.argsort(leaf, kind="stable")
-            leaves, starts = np.unique(leaf[order], return_index=True)
-            return _nearest(some, corpus, k, dict(zip(leaves, np.split(query[order], starts[1:]))))
+            return _nearest(some, corpus, k, _by_leaf(leaf, query))
 
         tile = ["cell", "block"]
         matches = (

@@ -94,7 +94,7 @@ def test_clustered_data_reaches_its_recall_in_few_leaves_and_all_leaves_are_exac
     assert index.sizes.sum() == 3000 and visits < np.count_nonzero(index.sizes) / 5
     assert recall_of(rows_of(index.search(asked, 5, visits)), truth) >= 0.9
 
-    everything = rows_of(index.search(asked, 5, 10**6, cell_rows=300, block_queries=250))
+    everything = rows_of(index.search(asked, 5, 10**6, block_components=300 * 16))
     assert [row[:3] for row in everything] == [row[:3] for row in truth]
     assert [row[3] for row in everything] == pytest.approx([row[3] for row in truth], abs=1e-14)
 
