@@ -80,13 +80,16 @@ def _nearest(queries: pa.Table, corpus: pa.Table, k: int, visits: dict | None =
 
     leading, shortlist = np.full((len(queries), k), -2.0), [best]
     asked_directions = asked / asked_norms[:, None]
+    # An id takes one place however many rows it has, so only one of them may raise the bar.
+    raises_bar = np.zeros(len(ids), bool)
+    raises_bar[rows] = run_starts(ids[rows])
     for visitors, some in meetings:
         offered_directions = offered[some].T / offered_norms[some]
         for step in _in_steps(len(visitors), len(some)):
             asking = visitors[step]
             cosines = asked_directions[asking] @ offered_directions
             cosines[query_ids[asking, None] == ids[some]] = -3
-            so_far = np.hstack([leading[asking], cosines])
+            so_far = np.hstack([leading[asking], cosines.compress(raises_bar[some], axis=1)])
             leading[asking] = np.partition(so_far, -k, axis=1)[:, -k:]
             query, row = np.nonzero(cosines >= leading[asking, :1] - _ROUNDING)
             shortlist.append((asking[query], some[row], cosines[query, row]))

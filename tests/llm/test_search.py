@@ -108,6 +108,15 @@ def test_approximate_search_of_odd_vectors(spark):
     assert rows_of(found, "query_id", "vec_id", "score") == [(0, 3, 0.6), (0, 4, 0.8), (0, 5, 0.8)]
 
 
+@pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
+def test_an_id_with_many_close_vectors_takes_only_one_place(spark, search):
+    repeated = [(1, [1.0, n / 100]) for n in range(6)]
+    corpus = vectors_of(spark, [(0, [1.0, 0.0]), *repeated, (2, [0.9, 0.5]), (3, [0.8, 0.9])])
+    far = vectors_of(spark, [(n, [-1.0, n / 1000]) for n in range(4, 200)])
+    found = search(corpus.where("vec_id = 0"), corpus.union(far), 3)
+    assert rows_of(found, "rank", "vec_id") == [(1, 1), (2, 2), (3, 3)]
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_nothing_to_ask_or_nothing_to_find(spark, search):
     nothing, one = vectors_of(spark, []), vectors_of(spark, [(0, [1.0])])
