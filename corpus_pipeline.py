@@ -2,29 +2,51 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again,
 so a lost executor never sends the work back further than one stage.
+
+    python corpus_pipeline.py DATA OUT
+
+keeps every stage's documents under OUT and ends in the token sequences themselves.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallgap.folders import OwnFolders
 from recallgap.frames.scratch import scratch_folder
 from recallgap.llm import near_duplicates, passages, quality, queries
+from recallgap.session import session_builder
 from recallgap.sources.tables import spread
+from recallgap.sources.versions import SnapshotTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and blank texts go, and long ones are judged whole. Only the text counts, so repeated rows
+    stay or go together, and other columns pass unchanged, nulls included. No rows give no rows.
+    """
     return quality.keep_good(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 % of their five-word shingles."""
+    """Keep the first of each group of documents that share 80 % of their five-word shingles.
+
+    First is the smallest `doc_id`, and long texts are compared whole. Null and blank texts and rows
+    without a `doc_id` stay. Rows with one `doc_id` stay or go together. Other columns pass
+    unchanged, and no rows give no rows.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has too, and drop what that leaves blank."""
+    """Cut the passages that an earlier document has too, and drop what that leaves blank.
+
+    Earlier is a smaller `doc_id`, so rows with the same one or with none lose nothing to each
+    other. Long texts are searched whole, and those that came null or blank stay. `n_chars` follows
+    a cut text, other columns pass unchanged, and no rows give no rows.
+    """
     unused_name = "removed" + "_" * max(map(len, docs.columns))
     cleaned = passages.remove_repeated_passages(docs, listed_as=unused_name)
     was_cut = F.size(unused_name) > 0
@@ -35,10 +57,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 1,024 tokens.
+
+    A null or empty text is just the end id, and a long one is cut into pieces. Every row is placed,
+    even if its `doc_id` is null or repeated. Other columns are ignored, and no rows give no rows.
+    """
     return queries.packing_layout(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that `pack_sequences` lays out, each as one row with its token ids."""
+    return queries.training_sequences(docs)
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("minhash_near_dedup", drop_near_duplicates),
@@ -50,8 +81,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder.
 
-    Null and blank texts go in the first stage. Otherwise each stage treats odd rows as its
-    operator does, and an empty table gives an empty result.
+    Only the last stage's result is kept; `prepare` keeps the cleaned texts too. Null and blank
+    texts go in the first stage, and an empty table gives an empty result.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     own, previous = OwnFolders(spark), None
@@ -63,3 +94,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             own.remove(previous)
         docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
+
+
+def prepare(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Store what each cleaning stage keeps, then the training `sequences`; returns them by name.
+
+    A table counts only once it is whole, and is then never computed again. So to resume a run
+    that failed, call this again with the same folders, and give other documents a new `out_dir`.
+    """
+    docs, tables = spark.read.parquet(f"{data_dir}/documents.parquet"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+        table = SnapshotTable(spark, f"{out_dir}/{name}")
+        if table.latest() is None:
+            table.publish(stage(spark, docs, data_dir), "stage")
+        docs = tables[name] = table.read()
+    return tables
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run `prepare` from the command line, and print how many rows each table has."""
+    parser = argparse.ArgumentParser(description="Clean documents and pack them for training.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="the folder for the tables; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, table in prepare(spark, options.data, options.out).items():
+        print(f"{name}: {table.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

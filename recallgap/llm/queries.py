@@ -32,10 +32,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, END_ID)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, and its ids' checksum."""
-    pieces = packing.token_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_LENGTH, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    digests = _pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digests, SEQUENCE_LENGTH)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The packed sequences with their token ids, and where each document begins in them."""
+    return packing.sequences(packing.pack(_pieces(docs), SEQUENCE_LENGTH))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

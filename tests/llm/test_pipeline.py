@@ -1,13 +1,27 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from recallgap.llm import queries
-from tests.llm.corpus import documents, edited, library_ids, with_clashes
+from recallgap.session import run_together
+from tests.llm.corpus import documents, edited, library_ids, prose, unpacked, with_clashes
 from tests.support import sample_data
 
 
+def fluent(seed: int, sentences: int) -> str:
+    """Made-up sentences that no quality heuristic objects to."""
+    words = iter(prose(seed, 4 * sentences))
+    return " ".join(f"The {a} of {b} is {c} and {d}." for a, b, c, d in zip(*[words] * 4))
+
+
+def from_every_stage(spark, docs) -> list[list]:
+    """The rows that each stage gives when it is handed these very documents."""
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    return run_together(spark, [lambda run=run: run(spark, docs, "").collect() for run in stages])
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     data_dir = sample_data("sf0.001")
     sample = queries.read_documents(spark, data_dir)
@@ -34,6 +48,51 @@ def test_each_stage_takes_effect(spark, tmp_path):
     }
 
 
+def test_every_stage_takes_odd_rows(spark):
+    text, long = fluent(1, 20), fluent(2, 5000)
+    rows = [(0, None), (1, ""), (2, " \n"), (3, text), (3, text), (4, text), (None, text), (5, long)]
+    docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
+    *cleaned, pieces = from_every_stage(spark, docs)
+
+    given = docs.collect()
+    assert all(row in given for kept in cleaned for row in kept)
+    good, distinct, uncut = (sorted((row["doc_id"] for row in kept), key=str) for kept in cleaned)
+    assert good == [3, 3, 4, 5, None]
+    assert distinct == uncut == [0, 1, 2, 3, 3, 5, None]
+    lengths = [len(library_ids(queries.BYTE_TOKENIZER, text)) + 1 for _, text in rows]
+    assert sum(piece["length"] for piece in pieces) == sum(lengths)
+
+
+def test_every_stage_takes_an_empty_table(spark):
+    assert from_every_stage(spark, with_clashes(documents(spark, []))) == [[], [], [], []]
+
+
+def test_a_failed_preparation_resumes_and_ends_in_token_ids(spark, tmp_path, monkeypatch, capsys):
+    texts, folders = [fluent(seed, 10) for seed in range(3)], [str(tmp_path), str(tmp_path / "out")]
+    documents(spark, [*texts, texts[0], None]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def crash(*_arguments):
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated"):
+        patch.setattr(corpus_pipeline, "fill_sequences", crash)
+        corpus_pipeline.prepare(spark, *folders)
+    never_again = [(name, crash) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", never_again)
+    corpus_pipeline.main(folders)
+    assert "quality_classifier: 4 rows\nminhash_near_dedup: 3 rows" in capsys.readouterr().out
+
+    packed = {}
+    for sequence in corpus_pipeline.prepare(spark, *folders)["sequences"].collect():
+        ids, offsets = unpacked(sequence["ids"]), sequence["offsets"]
+        for doc_id, start, end in zip(sequence["doc_ids"], offsets, [*offsets[1:], len(ids)]):
+            packed[doc_id] = ids[start:end]
+    assert packed == {
+        doc_id: [*library_ids(queries.BYTE_TOKENIZER, text), queries.END_ID]
+        for doc_id, text in enumerate(texts)
+    }
+
+
 def test_a_corpus_without_any_words_gives_no_pieces(spark, tmp_path):
     documents(spark, [None, "", (None, " ")]).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
