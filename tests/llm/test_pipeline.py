@@ -50,7 +50,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows(spark):
     text, long = fluent(1, 20), fluent(2, 5000)
-    rows = [(0, None), (1, ""), (2, " \n"), (3, text), (3, text), (4, text), (None, text), (5, long)]
+    copies = [(doc_id, text) for doc_id in (3, 3, 4, None)]
+    rows = [(0, None), (1, ""), (2, " \n"), *copies, (5, long)]
     docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
     *cleaned, pieces = from_every_stage(spark, docs)
 
