@@ -3,12 +3,14 @@
 Tokens are word shingles, and a *run* is as many of them as the shortest passage has.
 
 1. Each text is reduced to its `compact_windows` under several hash functions.
-2. Windows with equal min-hashes collide. Each is paired only with the first of its kind, so a
+2. Windows with equal min-hashes collide. Each is paired with the first of its kind, so a
    passage in a million documents makes a million pairs and not their square.
 3. An interval join finds the runs on which enough hashes point to one place of one source.
 4. Those stretches are verified against the source's tokens.
 5. The first holder of a min-hash may have only a part of the passage. So runs that collide under
    every hash and are still standing are also compared exactly, by a fingerprint.
+6. Runs that collide under enough hashes and stand even then go on to the other `holders`, oldest
+   first, until they are cut or no holder is left.
 """
 
 from collections import defaultdict
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
+from recallgap.llm import holders
 from recallgap.llm.arrays import Ragged, bounds_of, place_in_run, run_starts
 from recallgap.llm.collisions import colliding_records, record_type, with_source
 from recallgap.llm.compact_windows import compact_windows, similar_stretches, stacked
@@ -36,6 +39,8 @@ _WINDOW = record_type(to_first="<u2", to_last="<u2")
 _RUN = record_type(version="<i4")
 # Sources are sent to their copies in pages of so many tokens.
 _PAGE = 64
+# The oldest holders settle most copies, so they get a pass of their own. Later passes grow.
+_FIRST_HOLDERS, _GROWTH = 16, 256
 
 
 @dataclass(frozen=True)
@@ -214,7 +219,7 @@ def _merge_spans(spans: pa.Table) -> Iterator[Columns]:
     new_text = run_starts(doc, version)
     text, start, end = stacked(np.cumsum(new_text) - 1, start, end, 1)
     passages = pa.StructArray.from_arrays([start, end], ["start", "end"])
-    bounds = pa.array(bounds_of(np.bincount(text)), pa.int32())
+    bounds = pa.array(bounds_of(np.bincount(text, minlength=new_text.sum())), pa.int32())
     yield {
         "doc_id": doc[new_text],
         "version": version[new_text],
@@ -222,6 +227,54 @@ def _merge_spans(spans: pa.Table) -> Iterator[Columns]:
     }
 
 
+def _verified(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    suspects = texts.join(sized_for_join(leads.select("doc_id").distinct()), "doc_id", "semi")
+    suspects = suspects.withColumns({"version": F.hash("text"), "text": utf8("text")})
+    return map_slices(
+        suspects.join(_with_source_pages(leads, texts, rule).hint("merge"), "doc_id"),
+        partial(_verify, rule=rule),
+        "doc_id long, version int, start array<long>, end array<long>, runs binary",
+    )
+
+
+def _spans(verified: DataFrame) -> DataFrame:
+    """A text without spans gets an empty one, or it would pass for a cut text of the same id."""
+    return verified.select("doc_id", "version", F.inline_outer(F.arrays_zip("start", "end")))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    schema = "doc_id long, version long, passages array<struct<start: long, end: long>>"
+    return map_groups(spans.fillna(0), "doc_id", _merge_spans, schema)
+
+
+def _cuts(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.collect_list("passages").alias("cuts"))
+
+
+def _with_other_holders(
+    work: Workspace, found: DataFrame, collisions: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The passages found so far, and those whose source is not the first holder of their keys."""
+    run, similarity = rule.run, rule.similarity
+    regions = holders.regions_in_doubt(collisions, _cuts(found), rule.min_words, rule.min_hashes)
+    shared = work.save(holders.shared_tokens(texts, work.save(regions), rule.tokens, run))
+    copies = holders.possible_copies(shared, run, similarity)
+    copies = work.save(holders.still_standing(copies, _cuts(found), rule.shingle_words))
+    if copies.isEmpty():
+        return found
+    sources = work.save(holders.ranked_sources(work, shared, copies, run, similarity))
+    low, high, last = 0, _FIRST_HOLDERS, sources.agg(F.max("rank")).first()[0] or 0
+    while low <= last and not copies.isEmpty():
+        next_sources = sources.where(F.col("rank").between(low, high - 1))
+        leads = work.save(holders.further_leads(copies, next_sources, run, similarity))
+        if not leads.isEmpty():
+            so_far = found.select("doc_id", "version", F.inline_outer("passages"))
+            found = work.save(_merged(so_far.union(_spans(_verified(leads, texts, rule)))))
+            copies = work.save(holders.still_standing(copies, _cuts(found), rule.shingle_words))
+        low, high = high, high * _GROWTH
+    return found
+
+
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """The documents that repeat one with a smaller `doc_id`, with the `passages` that do.
 
@@ -236,21 +289,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         records = partial(_window_records, rule=rule)
         encoded = texts.withColumn("text", utf8("text"))
         collisions = work.save(colliding_records(encoded, records, _WINDOW, windows))
-        leads = work.save(_leads(collisions, rule))
-
-        suspects = texts.join(sized_for_join(leads.select("doc_id").distinct()), "doc_id", "semi")
-        suspects = suspects.withColumns({"version": F.hash("text"), "text": utf8("text")})
-        verified = work.save(
-            map_slices(
-                suspects.join(_with_source_pages(leads, texts, rule).hint("merge"), "doc_id"),
-                partial(_verify, rule=rule),
-                "doc_id long, version int, start array<long>, end array<long>, runs binary",
-            )
-        )
-        similar = verified.select("doc_id", "version", F.inline(F.arrays_zip("start", "end")))
-        spans = similar.union(_exact_repeats(work, verified, rule))
-        schema = "doc_id long, version long, passages array<struct<start: long, end: long>>"
-        return materialize(map_groups(spans, "doc_id", _merge_spans, schema))
+        verified = work.save(_verified(work.save(_leads(collisions, rule)), texts, rule))
+        spans = _spans(verified).union(_exact_repeats(work, verified, rule))
+        found = _with_other_holders(work, work.save(_merged(spans)), collisions, texts, rule)
+        return materialize(found.where(F.size("passages") > 0))
 
 
 def _without(texts: pa.Array, passages: pa.Array) -> pa.Array:

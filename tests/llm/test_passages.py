@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from recallgap.llm import queries
 from recallgap.llm.arrays import Ragged, bounds_of, mix
 from recallgap.llm.compact_windows import compact_windows, stacked
+from recallgap.llm.holders import telling_tokens
 from recallgap.llm.passages import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import bag, rows_of, sample_data
@@ -70,6 +71,37 @@ def test_a_repeat_is_found_even_if_its_fragments_came_earlier(spark):
     assert removed_from(documents(spark, fragments + copies))[-3:] == [[], [(20, 75)], [(20, 75)]]
 
 
+def test_a_near_repeat_is_found_even_if_its_fragments_came_earlier(spark):
+    passages = [PASSAGE[:90], prose(7, 130)]
+    fragments = [words[n : n + 12] * 9 for words in passages for n in range(0, len(words) - 8, 4)]
+    copies = [[*prose(1, 20), *edited(words, len(words) // 2)] for words in passages]
+    removed = removed_from(documents(spark, fragments + passages + copies))
+    assert removed[-4:] == [[], [], [(20, 110)], [(20, 150)]]
+
+
+def test_a_near_repeat_is_found_behind_many_looser_variants(spark):
+    passage = PASSAGE[:90]
+    # Each variant comes twice, so that all of them count as possible sources.
+    variants = [edited(passage, *range(n % 12, 90, 12), mark=n) for n in range(48)] * 2
+    removed = removed_from(documents(spark, [*variants, passage, edited(passage, 45)]))
+    assert removed == [[]] * 48 + [[(0, 90)]] * 48 + [[], [(0, 90)]]
+
+
+@given(
+    st.lists(st.tuples(st.booleans(), st.integers(0, 5000)), min_size=10, max_size=30),
+    st.sets(st.integers(0, 29), max_size=6),
+)
+def test_a_source_that_could_cut_more_has_enough_telling_tokens(tokens, missing):
+    standing, holders = map(np.array, zip(*tokens, (True, 900)))
+    offset = np.arange(len(standing))
+    chosen, need = telling_tokens(offset, standing, holders, 10, 0.8)
+    for start in offset:
+        for end in range(start + 10, len(offset) + 1):
+            held = [place for place in range(start, end) if place not in missing]
+            if len(held) / (end - start) >= 0.8 and standing[held].any():
+                assert chosen[held].sum() >= need
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     texts = [prose(n + 1, 30) + (PASSAGE[:60] if n % 3 == 1 else []) for n in range(900)]
     expected = [[(30, 90)] if n % 3 == 1 and n > 1 else [] for n in range(900)]
