@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from recallgap.llm.arrays import Ragged, bounds_of, mix
+from recallgap.llm.arrays import Ragged, bounds_of, mix, run_starts
 
 # Equal hashes are ordered by a scrambled position, or a much repeated token would make the tree
 # as deep as the text is long.
@@ -80,28 +80,68 @@ def similar_stretches(
 ) -> list[tuple[int, int]]:
     """Stretches of `run` tokens or more whose Jaccard similarity to one in `source` is enough.
 
-    Runs with enough tokens of the source are merged and trimmed to such tokens. Each stretch is
-    then compared, as a set, with the source between the same two tokens.
+    Tokens that follow each other in both texts form blocks, and blocks are chained across gaps.
+    From each block, the longest stretch is taken that ends with a block of its chain and is similar
+    enough, as a set, to the source between the same two tokens. Stretches may overlap. A whole run
+    without a token of the source is new text rather than an edit, so it ends a chain and stays.
     """
     if min(len(own), len(source)) < run:
         return []
-    known = np.sort(source)
-    matched = known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own
-    totals = bounds_of(matched)
-    shared = totals[run:] - totals[:-run]
-    starts = np.flatnonzero(shared >= similarity * (2 * run - shared))
-    stretches = []
-    for _, start, end in zip(*stacked(np.zeros_like(starts), starts, starts + run, 1)):
-        first, last = start + np.flatnonzero(matched[start:end])[[0, -1]]
-        begin = np.flatnonzero(source == own[first])[0]
-        finishes = np.flatnonzero(source == own[last])
-        finish = finishes[np.abs(finishes - begin - (last - first)).argmin()]
-        ours, theirs = own[first : last + 1], source[begin : finish + 1]
-        if len(ours) >= run and _jaccard(ours, theirs) >= similarity:
-            stretches.append((int(first), int(last) + 1))
+    order = np.argsort(source, kind="stable")
+    known = source[order]
+    matched = _among(own, known)
+    if matched.sum() / run < similarity:
+        return []
+    linked = _among(_neighbours(own), np.sort(_neighbours(source))) & matched[:-1] & matched[1:]
+    starts = np.flatnonzero(matched & ~np.append(False, linked))
+    ends = np.flatnonzero(matched & ~np.append(linked, False)) + 1
+    chain = bounds_of(starts[1:] - ends[:-1] >= run)
+    shared, foreign = bounds_of(matched), bounds_of(~_among(source, np.sort(own)))
+    # The source's places, sorted by token and then by place, as one number each.
+    entries = np.searchsorted(known, known) * len(source) + order
+    last_tokens = np.searchsorted(known, own[ends - 1]) * len(source)
+    totals = np.append(np.uint64(0), np.cumsum(source))
+
+    def longest(start: int, begin: int, blocks: np.ndarray) -> int:
+        """The farthest end of a block that makes a similar stretch, or 0."""
+        aligned = np.minimum(begin + ends[blocks] - 1 - start, len(source) - 1)
+        after = np.searchsorted(entries, last_tokens[blocks] + aligned)
+        # A token that the source has several times is tried on either side of the aligned place.
+        nearest = np.column_stack([after - 1, after]).ravel().clip(0, len(source) - 1)
+        blocks = np.repeat(blocks, 2)
+        finish = entries[nearest] - last_tokens[blocks] + 1
+        ahead = (begin < finish) & (finish <= len(source))
+        end, finish = ends[blocks][ahead], finish[ahead]
+        at_most = (shared[end] - shared[start]) / (end - start + foreign[finish] - foreign[begin])
+        for one in np.flatnonzero(at_most >= similarity)[::-1]:
+            if _jaccard(own[start : end[one]], source[begin : finish[one]]) >= similarity:
+                return int(end[one])
+        return 0
+
+    stretches, reached = [], 0
+    for block, start in enumerate(starts.tolist()):
+        blocks = np.arange(block, np.searchsorted(chain, chain[block], "right"))
+        if ends[blocks[-1]] < max(start + run, reached + 1):
+            continue
+        begins = order[known.searchsorted(own[start]) : known.searchsorted(own[start], "right")]
+        # Where the source goes in circles, one more turn adds nothing to a set.
+        for begin in begins[run_starts(np.diff(totals[np.append(begins, len(source))]))]:
+            blocks = blocks[ends[blocks] >= max(start + run, reached + 1)]
+            if len(blocks) and (end := longest(start, begin, blocks)):
+                stretches.append((start, end))
+                reached = end
     return stretches
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return np.searchsorted(known, values) < np.searchsorted(known, values, "right")
+
+
+def _neighbours(tokens: np.ndarray) -> np.ndarray:
+    """A hash of each token together with the next."""
+    return mix(tokens[:-1]) + tokens[1:]
+
+
 def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
     if np.array_equal(ours, theirs):
         return 1.0

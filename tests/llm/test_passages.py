@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from recallgap.llm import queries
 from recallgap.llm.arrays import Ragged, bounds_of, mix
-from recallgap.llm.compact_windows import compact_windows, stacked
+from recallgap.llm.compact_windows import compact_windows, similar_stretches, stacked
 from recallgap.llm.holders import telling_tokens
 from recallgap.llm.passages import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
@@ -64,6 +64,35 @@ def test_exact_and_near_repeats_go_and_short_or_loose_ones_stay(spark):
     assert removed_from(documents(spark, texts)) == [[], whole, [(10, 60)], [], whole, whole, []]
 
 
+def test_edits_of_several_words_do_not_hide_a_repeat(spark):
+    one, two, three, four, five, six = map(prose, range(1, 7), (90, 136, 91, 90, 50, 1200))
+    copies = [
+        edited(one, 44, 45),
+        edited(two, 44, 45, 90, 91),
+        edited(three, 44, 45, 46),
+        [*four[:45], *prose(7, 3), *four[45:]],
+        edited(five, 24, 25),
+        [*six[:600], *prose(8, 50), *six[600:]],
+    ]
+    removed = removed_from(documents(spark, [one, two, three, four, five, six, *copies]))[6:]
+    assert removed == [[(0, 90)], [(0, 136)], [(0, 91)], [(0, 93)], [], [(0, 600), (650, 1250)]]
+
+
+@given(st.lists(st.tuples(st.integers(0, 59), st.integers(0, 3), st.integers(0, 3)), max_size=5))
+def test_similar_stretches_equal_trying_every_stretch(edits):
+    own, run = list(range(60)), 16
+    for n, (place, dropped, added) in enumerate(edits):
+        own[place : place + dropped] = range(100 + 3 * n, 100 + 3 * n + added)
+    expected = set()
+    for start in range(len(own)):
+        for end in range(start + run, len(own) + 1):
+            ours, theirs = set(own[start:end]), set(range(own[start], own[end - 1] + 1))
+            if own[end - 1] < 60 and len(ours & theirs) / len(ours | theirs) >= 0.8:
+                expected.update(range(start, end))
+    found = similar_stretches(np.array(own, np.uint64), np.arange(60, dtype=np.uint64), run, 0.8)
+    assert {place for start, end in found for place in range(start, end)} == expected
+
+
 def test_a_repeat_is_found_even_if_its_fragments_came_earlier(spark):
     passage = PASSAGE[:55]
     fragments = [passage[n : n + 12] * 9 for n in range(0, 48, 4)]
