@@ -63,6 +63,24 @@ def test_an_endless_conversation_continues_in_parts(spark, numbered):
         assert own == ([text for _, _, role, text in rows if role == speaker] or ["short"])
 
 
+def test_later_parts_repeat_the_system_message_and_the_prompt_untrained(spark):
+    # These turns are made up for the test.
+    rows = [(1, 0, "system", "Be kind."), *((1, n, "ab"[n % 2], f"t{n}") for n in range(1, 10))]
+    rows += [(2, n, "z", f"t{n}") for n in range(9)]
+    rotated = rotate_perspectives(turns_of(spark, rows), max_turns=4)
+    examples = {tuple(row[:3]): row for row in rotated.collect()}
+    bodies = {
+        key: row["text"].replace("<|im_end|>", "").splitlines()[1::2]
+        for key, row in examples.items()
+    }
+    assert bodies[1, 1, "a"] == ["Be kind.", "t1", "t2", "t3", "t4", "t5", "t6", "t7"]
+    assert bodies[1, 2, "a"] == ["Be kind.", "t4", "t5", "t6", "t7", "t8", "t9"]
+    assert bodies[2, 2, "z"] == ["t4", "t5", "t6", "t7", "t8"]
+    last = examples[1, 2, "a"]
+    assert last["turn_mask"] == [False] * 5 + [True, False]
+    assert trained_on(last) == ["t8"] and last["n_turns"] == 2
+
+
 def test_every_sample_turn_is_trained_on_once_without_python(spark):
     data_dir = sample_data("sf0.001")
     rotated = queries.rotated_conversations(spark, data_dir)
