@@ -23,6 +23,13 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def edges_of(marks: np.ndarray) -> np.ndarray:
+    """Where each stretch of true marks starts and where it ends, in turn."""
+    padded = np.zeros(len(marks) + 2, bool)
+    padded[1:-1] = marks
+    return np.flatnonzero(padded[1:] != padded[:-1])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of every range, one range after the other."""
     bounds = bounds_of(lengths)

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.llm.arrays import Ragged, mix, run_starts
+from recallgap.llm.tasks import Columns, batch_maker, release_memory
 
 _RECORDS_AT_ONCE = 2**20
 # What is known of a record so far: that it is alone with its key, the first of several, or later.
 _ALONE, _FIRST, _LATER = range(3)
+_PACKS = "shard int, records binary"
+
+RecordsOf = Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 
 
 def record_type(**fields: str) -> np.dtype:
@@ -38,9 +42,7 @@ def _update_standing(records: np.ndarray) -> np.ndarray:
     return standing
 
 
-def _packs(records: np.ndarray, shards: int) -> pa.RecordBatch:
-    is_later = _update_standing(records) == _LATER
-    route = np.where(is_later, records["doc_id"].astype(np.uint64), records["key"])
+def _packs(records: np.ndarray, route: np.ndarray, shards: int) -> pa.RecordBatch:
     shard = (mix(route) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     starts = np.flatnonzero(run_starts(shard[order]))
@@ -60,33 +62,79 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
+def _tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _dealt(frame: DataFrame, records_of: RecordsOf, expected: float) -> tuple[DataFrame, int]:
+    """The frame's records in packs, and the number of shards that those are for."""
+    shards = _tasks(frame) * max(1, ceil(expected / _RECORDS_AT_ONCE / _tasks(frame)))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _gathered(some for batch in batches for some in records_of(batch)):
+            is_later = _update_standing(records) == _LATER
+            route = np.where(is_later, records["doc_id"].astype(np.uint64), records["key"])
+            yield _packs(records, route, shards)
+        release_memory()
+
+    return frame.mapInArrow(deal, _PACKS), shards
+
+
+def _by_shard(packs: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return packs.repartitionById(_tasks(packs), "shard").groupBy("shard").applyInArrow(work, schema)
+
+
+def _colliding(shard: pa.Table, record: np.dtype) -> np.ndarray:
+    records = Ragged.from_binary(shard["records"], record).values.copy()
+    return records.take(np.flatnonzero(_update_standing(records) != _ALONE))
+
+
 def colliding_records(
-    frame: DataFrame,
-    records_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
-    record: np.dtype,
-    expected_records: float,
+    frame: DataFrame, records_of: RecordsOf, record: np.dtype, expected_records: float
 ) -> DataFrame:
     """The records of a frame whose key occurs twice or more, and whether each `is_first`.
 
     First is by `doc_id` and then `place`. `expected_records` sizes the reducers' groups.
     """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = tasks * max(1, ceil(expected_records / _RECORDS_AT_ONCE / tasks))
+    packs, _ = _dealt(frame, records_of, expected_records)
     names = [name for name in record.names if name != "standing"]
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gathered(some for batch in batches for some in records_of(batch)):
-            yield _packs(records, shards)
-
     def sift(shard: pa.Table) -> pa.Table:
-        records = Ragged.from_binary(shard["records"], record).values.copy()
-        records = records.take(np.flatnonzero(_update_standing(records) != _ALONE))
+        records = _colliding(shard, record)
         columns = {name: records[name].astype(np.int64) for name in names}
         return pa.table(columns | {"is_first": records["standing"] == _FIRST})
 
     schema = ", ".join([*(f"{name} long" for name in names), "is_first boolean"])
-    packs = frame.mapInArrow(deal, "shard int, records binary").repartitionById(tasks, "shard")
-    return packs.groupBy("shard").applyInArrow(sift, schema)
+    return _by_shard(packs, sift, schema)
+
+
+def colliding_documents(
+    frame: DataFrame,
+    records_of: RecordsOf,
+    record: np.dtype,
+    expected_records: float,
+    work: Callable[[np.ndarray, np.ndarray], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `work` makes of whole documents' `colliding_records` and their `is_first`.
+
+    The records stay in packs all the way, which pays where most of them collide.
+    """
+    # Shards are smaller here, since `work` needs many times their size.
+    packs, shards = _dealt(frame, records_of, 4 * expected_records)
+    as_batch = batch_maker(schema)
+
+    def sift(shard: pa.Table) -> pa.Table:
+        records = _colliding(shard, record)
+        return pa.Table.from_batches([_packs(records, records["doc_id"], shards)])
+
+    def gather(shard: pa.Table) -> pa.Table:
+        records = Ragged.from_binary(shard["records"], record).values
+        rows = list(map(as_batch, work(records, records["standing"] == _FIRST)))
+        release_memory()
+        return pa.Table.from_batches(rows)
+
+    return _by_shard(_by_shard(packs, sift, _PACKS), gather, schema)
 
 
 def with_source(collisions: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from recallgap.llm.arrays import Ragged, bounds_of, mix, run_starts
 # as deep as the text is long.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
+# Bounds in floating point are loosened by this much.
+ROUNDING = 1e-6
 
 
 class Windows(NamedTuple):
@@ -87,19 +89,33 @@ def similar_stretches(
     """
     if min(len(own), len(source)) < run:
         return []
-    order = np.argsort(source, kind="stable")
-    known = source[order]
-    matched = _among(own, known)
-    if matched.sum() / run < similarity:
+    if source.tobytes().find(own.tobytes()) % own.itemsize == 0:
+        return [(0, len(own))]
+    order = source.argsort()
+    known, places = source[order], np.arange(len(source))
+    # A token's code is where the sorted source has it first.
+    codes = np.minimum(known.searchsorted(own), len(source) - 1)
+    matched = known[codes] == own
+    if np.count_nonzero(matched) / run < similarity:
         return []
-    linked = _among(_neighbours(own), np.sort(_neighbours(source))) & matched[:-1] & matched[1:]
-    starts = np.flatnonzero(matched & ~np.append(False, linked))
-    ends = np.flatnonzero(matched & ~np.append(linked, False)) + 1
-    chain = bounds_of(starts[1:] - ends[:-1] >= run)
-    shared, foreign = bounds_of(matched), bounds_of(~_among(source, np.sort(own)))
+    places[1:] *= known[1:] != known[:-1]
     # The source's places, sorted by token and then by place, as one number each.
-    entries = np.searchsorted(known, known) * len(source) + order
-    last_tokens = np.searchsorted(known, own[ends - 1]) * len(source)
+    known_codes = np.maximum.accumulate(places)
+    entries = np.sort(known_codes * len(source) + order)
+    order = entries - known_codes * len(source)
+    linked = np.zeros(len(own) + 1, bool)
+    linked[1:-1] = matched[:-1] & matched[1:]
+    first_place = order[codes]
+    if len(unsure := np.flatnonzero(linked[1:-1] & (first_place[1:] != first_place[:-1] + 1))):
+        pairs = mix(own[unsure]) + own[unsure + 1]
+        linked[unsure + 1] = among(pairs, np.sort(mix(source[:-1]) + source[1:]))
+    starts, ends = np.flatnonzero(matched & ~linked[:-1]), np.flatnonzero(matched & ~linked[1:]) + 1
+    chain = bounds_of(starts[1:] - ends[:-1] >= run)
+    unused, is_foreign = np.ones((2, len(source)), bool)
+    unused[codes[matched]] = False
+    is_foreign[order] = unused[known_codes]
+    shared, foreign = bounds_of(matched), bounds_of(is_foreign)
+    last_tokens = codes[ends - 1] * len(source)
     totals = np.append(np.uint64(0), np.cumsum(source))
 
     def longest(start: int, begin: int, blocks: np.ndarray) -> int:
@@ -107,9 +123,9 @@ def similar_stretches(
         aligned = np.minimum(begin + ends[blocks] - 1 - start, len(source) - 1)
         after = np.searchsorted(entries, last_tokens[blocks] + aligned)
         # A token that the source has several times is tried on either side of the aligned place.
-        nearest = np.column_stack([after - 1, after]).ravel().clip(0, len(source) - 1)
-        blocks = np.repeat(blocks, 2)
-        finish = entries[nearest] - last_tokens[blocks] + 1
+        nearest = (after[:, None] - (1, 0)).ravel()
+        blocks = blocks.repeat(2)
+        finish = entries.take(nearest, mode="clip") - last_tokens[blocks] + 1
         ahead = (begin < finish) & (finish <= len(source))
         end, finish = ends[blocks][ahead], finish[ahead]
         at_most = (shared[end] - shared[start]) / (end - start + foreign[finish] - foreign[begin])
@@ -118,14 +134,22 @@ def similar_stretches(
                 return int(end[one])
         return 0
 
+    # The farthest end that each block could reach, if the source had its tokens at the best places.
+    low, high = codes[starts], known.searchsorted(own[starts], "right")
+    at_start = shared[starts] - similarity * (starts + foreign[order[high - 1]])
+    at_end = shared[ends] - similarity * (ends + foreign[first_place[ends - 1]])
+    hopeless = np.maximum.accumulate(at_end[::-1]).searchsorted(at_start - ROUNDING)
+    stops = np.minimum(len(ends) - hopeless, chain.searchsorted(chain, "right"))
+
     stretches, reached = [], 0
-    for block, start in enumerate(starts.tolist()):
-        blocks = np.arange(block, np.searchsorted(chain, chain[block], "right"))
-        if ends[blocks[-1]] < max(start + run, reached + 1):
+    for block, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+        if stop <= block or ends[stop - 1] < max(start + run, reached + 1):
             continue
-        begins = order[known.searchsorted(own[start]) : known.searchsorted(own[start], "right")]
+        blocks, begins = np.arange(block, stop), order[low[block] : high[block]]
         # Where the source goes in circles, one more turn adds nothing to a set.
-        for begin in begins[run_starts(np.diff(totals[np.append(begins, len(source))]))]:
+        if len(begins) > 1:
+            begins = begins[run_starts(np.diff(totals[np.append(begins, len(source))]))]
+        for begin in begins:
             blocks = blocks[ends[blocks] >= max(start + run, reached + 1)]
             if len(blocks) and (end := longest(start, begin, blocks)):
                 stretches.append((start, end))
@@ -133,17 +157,17 @@ def similar_stretches(
     return stretches
 
 
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return np.searchsorted(known, values) < np.searchsorted(known, values, "right")
-
-
-def _neighbours(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token together with the next."""
-    return mix(tokens[:-1]) + tokens[1:]
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the ascending `known` ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known.take(known.searchsorted(values), mode="clip") == values
 
 
 def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    if np.array_equal(ours, theirs):
-        return 1.0
-    left, right = set(ours.tolist()), set(theirs.tolist())
-    return len(left & right) / len(left | right)
+    def distinct(tokens: np.ndarray) -> int:
+        ordered = np.sort(tokens)
+        return 1 + np.count_nonzero(ordered[1:] != ordered[:-1])
+
+    union = distinct(np.concatenate([ours, theirs]))
+    return (distinct(ours) + distinct(theirs) - union) / union

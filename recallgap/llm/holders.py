@@ -2,35 +2,53 @@
 
 Pairing all holders of a min-hash would cost the square of every common line. So the tokens around
 the runs in question are matched up first. That leaves the stretches which share enough with the
-corpus as a whole to be near copies. They are paired by their rarer tokens, and a pair is verified
-if it shares as many of those as a near copy must.
+corpus as a whole to be near copies. They meet the holders of their tokens in tiles of bounded
+size, where an index finds the few that are worth verifying. No pair ever becomes a row.
 
 `cuts` has per `doc_id` a list of the passages cut so far from each of its texts.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallgap.frames.joins import sized_for_join
-from recallgap.frames.ranking import number_rows
-from recallgap.llm.arrays import Ragged, bounds_of, ranges, run_starts
-from recallgap.llm.collisions import colliding_records, record_type, with_source
-from recallgap.llm.compact_windows import stacked
-from recallgap.llm.tasks import Columns, map_groups, slices, utf8
+from recallgap.llm.arrays import Ragged, bounds_of, edges_of, mix, place_in_run, ranges, run_starts
+from recallgap.llm.collisions import colliding_documents, record_type
+from recallgap.llm.compact_windows import ROUNDING, among, stacked
+from recallgap.llm.source_search import Copy, SourceIndex
+from recallgap.llm.tasks import (
+    Columns,
+    batch_maker,
+    map_groups,
+    map_slices,
+    release_memory,
+    slices,
+    utf8,
+)
 from recallgap.llm.workspace import Workspace
 
 _TOKEN = record_type()
-_ROUNDING = 1e-6
-_COPY, _SOURCE = ["doc_id", "start", "end"], ["source", "source_start", "source_end"]
-# Verifying a pair costs about as much as so many joined rows. This steers the effort only.
-_PAIR_COST = 1000
+# A tile has about so many tokens of copies at most, and as many of sources.
+_BLOCK_TOKENS = 2**20
+_SPANS = "doc_id long, version int, start long, end long"
+
+Tokenize = Callable[[pa.Array], Ragged]
+
+
+def _columns(names: str, rows: list[tuple]) -> Columns:
+    return {name: [row[n] for row in rows] for n, name in enumerate(names.split())}
+
+
+def _texts_with(texts: DataFrame, per_document: DataFrame) -> DataFrame:
+    wanted = texts.join(sized_for_join(per_document.select("doc_id")), "doc_id", "semi")
+    wanted = wanted.withColumns({"version": F.hash("text"), "text": utf8("text")})
+    return wanted.join(per_document.hint("merge"), "doc_id")
 
 
 def _crowded(windows: pa.Table, depth: int) -> Iterator[Columns]:
@@ -68,10 +86,50 @@ def regions_in_doubt(
     return crowded(collisions.join(keys, "key", "semi")).groupBy("doc_id").agg(regions)
 
 
-def shared_tokens(
-    texts: DataFrame, regions: DataFrame, tokens_of: Callable[[pa.Array], Ragged], run: int
+def _dense_stretches(tokens: np.ndarray, length: int, run: int, similarity: float) -> Columns:
+    """The merged stretches of `length` or more that sorted tokens fill to `similarity`."""
+    doc, place = tokens["doc_id"], tokens["place"].astype(np.int64)
+    new_chain = run_starts(doc) | (np.diff(place, prepend=0) > run)
+    chain, distinct = np.cumsum(new_chain) - 1, run_starts(doc, place)
+    chains, places = chain[distinct], place[distinct]
+    surplus = place_in_run(chains) - similarity * places
+    # Complex numbers are ordered by their real part first, which keeps the chains apart.
+    best_ahead = np.maximum.accumulate((1j * surplus - chains)[::-1])
+    least = 1j * (surplus - 1 + similarity - ROUNDING) - chains
+    ends = places[::-1][np.searchsorted(best_ahead, least[::-1])][::-1] + 1
+    enough = ends - places >= length
+    group, start, end = stacked(chains[enough], places[enough], ends[enough], 1)
+    low, high = np.searchsorted((chain << 32) + place, (group << 32) + np.array([start, end]))
+    inside = ranges(low, high - low)
+    marks = mix(tokens["key"][inside] + mix(place[inside] - np.repeat(start, high - low)))
+    content = Ragged(marks.view(np.int64), bounds_of(high - low)).sums()
+    return {"doc_id": doc[new_chain][group], "start": start, "end": end, "content": content}
+
+
+def _stretches(
+    tokens: np.ndarray, is_first: np.ndarray, run: int, similarity: float
+) -> Iterator[Columns]:
+    """From whole documents' colliding tokens, the possible sources and the possible copies."""
+    holding = mix(tokens["doc_id"]) + tokens["key"]
+    is_old = ~is_first
+    is_old[~is_first] = ~among(holding[~is_first], np.sort(holding[is_first]))
+    order = np.lexsort((tokens["place"], tokens["doc_id"]))
+    for is_copy, rows, length in (
+        (False, order, floor(similarity * run)),
+        (True, order[is_old[order]], run),
+    ):
+        found = _dense_stretches(tokens.take(rows), length, run, similarity)
+        yield {**found, "is_copy": np.full(len(found["start"]), is_copy)}
+
+
+def shared_stretches(
+    texts: DataFrame, regions: DataFrame, tokens_of: Tokenize, run: int, similarity: float
 ) -> DataFrame:
-    """The colliding tokens of the regions' runs and of one more run on either side."""
+    """The stretches of colliding tokens in the regions' runs and one more run on either side.
+
+    `content` is a hash of those tokens and their offsets. A stretch `is_copy` if the earlier
+    documents, taken together, have enough of it. The others are the possible sources.
+    """
 
     def records_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for rows in slices(batch["text"]):
@@ -88,158 +146,183 @@ def shared_tokens(
 
     lengths = F.sum(F.col("end") - F.col("start") + 3 * run)
     count = regions.select(F.inline("regions")).agg(lengths).first()[0] or 0
-    wanted = texts.join(sized_for_join(regions.select("doc_id")), "doc_id", "semi")
-    wanted = wanted.withColumn("text", utf8("text")).join(regions.hint("merge"), "doc_id")
-    return colliding_records(wanted, records_of, _TOKEN, count)
-
-
-def _dense_stretches(
-    tokens: pa.Table, length: int, run: int, similarity: float
-) -> Iterator[Columns]:
-    """The merged stretches of `length` or more that the tokens fill to a share of `similarity`."""
-    tokens = tokens.sort_by([(name, "ascending") for name in tokens.column_names])
-    doc, place, key = (column.to_numpy() for column in tokens.columns)
-    lows = np.flatnonzero(run_starts(doc) | (np.diff(place, prepend=0) > run))
-    highs = np.append(lows[1:], len(doc))
-    long, found = place[highs - 1] - place[lows] + 1 >= length, []
-    for low, high in zip(lows[long], highs[long]):
-        places = np.unique(place[low:high])
-        surplus = np.arange(len(places)) - similarity * places
-        best_ahead = np.maximum.accumulate(surplus[::-1])
-        ends = places[::-1][np.searchsorted(best_ahead, surplus - 1 + similarity - _ROUNDING)] + 1
-        enough = ends - places >= length
-        for _, start, end in zip(*stacked(np.zeros(enough.sum()), places[enough], ends[enough], 1)):
-            inside = slice(*low + np.searchsorted(place[low:high], [start, end]))
-            found.append((doc[low], start, end, key[inside], place[inside] - start))
-    if found:
-        yield dict(zip(("doc_id", "start", "end", "key", "offset"), map(list, zip(*found))))
-
-
-def _stretches(tokens: DataFrame, length: int, run: int, similarity: float) -> DataFrame:
-    return map_groups(
-        tokens.select("doc_id", "place", "key"),
-        "doc_id",
-        partial(_dense_stretches, length=length, run=run, similarity=similarity),
-        "doc_id long, start long, end long, key array<long>, offset array<long>",
+    return colliding_documents(
+        _texts_with(texts, regions),
+        records_of,
+        _TOKEN,
+        count,
+        partial(_stretches, run=run, similarity=similarity),
+        "doc_id long, start long, end long, content long, is_copy boolean",
     )
 
 
-def possible_copies(shared: DataFrame, run: int, similarity: float) -> DataFrame:
-    """The stretches of which the earlier documents, taken together, have enough tokens."""
-    return _stretches(with_source(shared).where("source < doc_id"), run, run, similarity)
-
+def excerpts(
+    texts: DataFrame, stretches: DataFrame, tokens_of: Tokenize, run: int, page: int
+) -> DataFrame:
+    """The `tokens` of the copies, and of the sources in whole pages, each under an `id`.
 
-def still_standing(copies: DataFrame, cuts: DataFrame, shingle_words: int) -> DataFrame:
-    """The copies with tokens `standing`: not wholly cut, or beside a hole between two cuts."""
+    Of sources that differ only in tokens that nothing else has, the first stands for all.
+    """
 
-    def standing_in(copy: dict) -> np.ndarray:
-        start, end, offset, texts = copy.values()
-        place, standing = start + np.array(offset), np.zeros(len(offset), bool)
-        for passages in texts or [[]]:
-            inside = [cut for cut in passages if start < cut["end"] and cut["start"] < end]
-            gone = np.zeros(len(place), bool)
-            for n, cut in enumerate(inside):
-                first, stop = cut["start"] + (n > 0), cut["end"] - (n < len(inside) - 1)
-                gone |= (first <= place) & (place + shingle_words <= stop)
-            standing |= ~gone
-        return standing
+    def cut_out(batch: pa.RecordBatch) -> Columns:
+        tokens, found = tokens_of(batch["text"]), []
+        for row, text in enumerate(batch.drop_columns("text").to_pylist()):
+            for start, end, is_copy in map(dict.values, text["spans"]):
+                if len(some := tokens[row][start:end]) >= run:
+                    found.append((text["doc_id"], text["version"], start, some.tobytes(), is_copy))
+        return _columns("doc_id version start tokens is_copy", found)
+
+    sources = (
+        stretches.where("NOT is_copy")
+        .groupBy("content", F.col("end") - F.col("start"))
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+        .selectExpr(
+            "first.doc_id",
+            f"first.start DIV {page} * {page} AS start",
+            f"(first.end DIV {page} + 1) * {page} AS end",
+            "false AS is_copy",
+        )
+    )
+    spans = (
+        stretches.where("is_copy")
+        .drop("content")
+        .unionByName(sources)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "end", "is_copy")).alias("spans"))
+    )
+    schema = "doc_id long, version int, start long, tokens binary, is_copy boolean"
+    return map_slices(_texts_with(texts, spans), cut_out, schema).withColumns(
+        {"id": F.monotonically_increasing_id(), "size": F.expr("length(tokens) DIV 8")}
+    )
 
-    @F.arrow_udf("array<boolean>")
-    def marks(rows: pa.Array) -> pa.Array:
-        return pa.array([standing_in(row.as_py()) for row in rows], pa.list_(pa.bool_()))
 
-    copy = F.struct("start", "end", "offset", "cuts")
-    return (
-        copies.join(cuts.hint("merge"), "doc_id", "left")
-        .withColumn("standing", marks.asNondeterministic()(copy))
-        .where(F.array_contains("standing", True))
-        .drop("cuts")
+def still_standing(
+    copies: DataFrame, found: DataFrame, run: int, shingle_words: int, similarity: float
+) -> DataFrame:
+    """The copies with words `uncut`, a byte each. A useful source has one of the `keys`."""
+    names = ["doc_id", "version", "start", "tokens", "id", "size"]
+
+    def judge(batch: pa.RecordBatch) -> Columns:
+        tokens, facts = Ragged.from_binary(batch["tokens"], np.int64), []
+        for row, known in enumerate(batch.select(["start", "passages"]).to_pylist()):
+            uncut = np.ones(len(tokens[row]) + shingle_words - 1, bool)
+            for cut in known["passages"] or []:
+                uncut[max(cut["start"] - known["start"], 0) : cut["end"] - known["start"]] = False
+            standing = Copy(tokens[row], uncut, run, similarity).standing()
+            facts.append((uncut.tobytes(), tokens[row][standing], tokens[row][~standing]))
+        return {**{name: batch[name] for name in names}, **_columns("uncut keys other_keys", facts)}
+
+    end = f"start + size + {shingle_words - 1}"
+    within = F.expr(f"filter(passages, cut -> start < cut.end AND cut.start < {end})")
+    open_copies = (
+        copies.join(found.hint("merge"), ["doc_id", "version"], "left")
+        .where(f"exists(passages, cut -> cut.start <= start AND {end} <= cut.end) IS NOT TRUE")
+        .select(*names, within.alias("passages"))
     )
+    schema = """doc_id long, version int, start long, tokens binary, id long, size long,
+        uncut binary, keys array<long>, other_keys array<long>"""
+    return map_slices(open_copies, judge, schema, sized_by="tokens")
 
 
-def ranked_sources(
-    work: Workspace, shared: DataFrame, copies: DataFrame, run: int, similarity: float
-) -> DataFrame:
-    """Per `key` of the copies, all stretches that may be their source.
+def routes(work: Workspace, copies: DataFrame, sources: DataFrame) -> DataFrame:
+    """The shards to which each `id` goes, so that a copy meets all holders of its `keys`.
 
-    A stretch's `rank` is the most that precede it under any of its keys. Of stretches that differ
-    only in tokens that nothing else has, the first stands for all.
+    A key's shard is that of the first copy with it. So the keys of a passage stay together, and
+    its holders go to a few shards rather than to one per token. `lower` lists the shards with a
+    smaller number that the id goes to as well: a pair is tried only in the first that it shares.
     """
-    span = F.expr("struct(doc_id AS source, start AS source_start, end AS source_end)")
-    keys = copies.select(F.explode("key").alias("key")).distinct()
-    holders = work.save(
-        _stretches(shared, floor(similarity * run), run, similarity)
-        .groupBy("key", "offset")
-        .agg(F.min(span).alias("span"))
-        .select("span.*", F.explode(F.array_distinct("key")).alias("key"))
-        .join(keys.hint("rebalance").hint("merge"), "key", "semi")
+
+    def keys_of(batch: pa.RecordBatch) -> Columns:
+        keys = Ragged.from_binary(batch["tokens"], np.int64).distinct().to_list()
+        return {"id": batch["id"], "doc_id": batch["doc_id"], "keys": keys}
+
+    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(tasks, ceil(4 * (sources.agg(F.sum("size")).first()[0] or 0) / _BLOCK_TOKENS))
+    last = F.expr("max(CASE WHEN pos < wanted THEN doc_id END) AS last")
+    homes = (
+        copies.selectExpr("doc_id", "size(keys) AS wanted", "concat(keys, other_keys) AS keys")
+        .select("doc_id", "wanted", F.posexplode("keys").alias("pos", "key"))
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("first"), last)
+        .where("last IS NOT NULL")
+        .select("key", "last", F.pmod(F.xxhash64("first"), shards).cast("int").alias("shard"))
     )
-    numbered = number_rows(holders, [F.col(name) for name in ("key", *_SOURCE)])
-    firsts = numbered.groupBy("key").agg(F.min("position").alias("first"))
-    ranks = (
-        numbered.join(firsts.hint("rebalance").hint("merge"), "key")
-        .groupBy(*_SOURCE)
-        .agg(F.max(F.expr("position - first")).alias("rank"), F.collect_list("key").alias("keys"))
+    schema = "id long, doc_id long, keys array<long>"
+    return (
+        map_slices(sources.select("id", "doc_id", "tokens"), keys_of, schema, sized_by="tokens")
+        .unionByName(copies.select("id", "keys"), allowMissingColumns=True)
+        .select("id", "doc_id", F.explode("keys").alias("key"))
+        .join(sized_for_join(work.save(homes)), "key")
+        .where("doc_id IS NULL OR doc_id < last")
+        .select("id", "shard")
+        .distinct()
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        .select("id", "shards", F.posexplode("shards").alias("pos", "shard"))
+        .selectExpr("id", "shard", "slice(shards, 1, pos) AS lower")
     )
-    return ranks.select(*_SOURCE, "rank", F.explode("keys").alias("key"))
 
 
-def telling_tokens(
-    offset: np.ndarray, standing: np.ndarray, holders: np.ndarray, run: int, similarity: float
-) -> tuple[np.ndarray, int]:
-    """Which tokens of a stretch to look up, and how many of them a useful source must have.
+def in_blocks(rows: DataFrame, routed: DataFrame) -> DataFrame:
+    """Per `id` of the rows and `shard` that it goes to, its `block` in that shard."""
+    placed = routed.join(rows.select("id", "size").hint("merge"), "id")
+    sizes = placed.groupBy("shard").agg(F.ceil(F.sum("size") / _BLOCK_TOKENS).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
+    return placed.join(F.broadcast(sizes), "shard").select("id", "shard", "lower", block)
+
+
+def _search_tile(tile: pa.Table, run: int, similarity: float) -> Columns:
+    sources, found = tile.filter(tile["uncut"].is_null()).sort_by("doc_id"), []
+    copies = tile.filter(tile["uncut"].is_valid())
+    if len(sources) and len(copies):
+        index = SourceIndex(Ragged.from_binary(sources["tokens"], np.uint64))
+        tokens = Ragged.from_binary(copies["tokens"], np.uint64)
+        uncut = Ragged.from_binary(copies["uncut"], bool)
+        doc, version, start = (copies[name].to_numpy() for name in ("doc_id", "version", "start"))
+        source, lower = sources["doc_id"].to_numpy(), sources["lower"].combine_chunks()
+        shards = lower.flatten().to_numpy()
+        owner = np.repeat(np.arange(len(lower)), lower.value_lengths().to_numpy())
+        for row, met in enumerate(copies["lower"].to_pylist()):
+            allowed = source < doc[row]
+            for shard in met:
+                allowed[owner[shards == shard]] = False
+            copy = Copy(tokens[row], uncut[row].copy(), run, similarity)
+            index.cut_from(copy, allowed)
+            edges = edges_of(uncut[row] & ~copy.uncut)
+            found += [(doc[row], version[row], *span) for span in start[row] + edges.reshape(-1, 2)]
+    return _columns("doc_id version start end", found)
+
+
+def further_spans(
+    copies: DataFrame,
+    copy_blocks: DataFrame,
+    sources: DataFrame,
+    source_blocks: DataFrame,
+    run: int,
+    similarity: float,
+) -> DataFrame:
+    """The uncut words of the copies that repeat an earlier source in one of the given blocks."""
+    as_batch, tile = batch_maker(_SPANS), ["shard", "copy_block", "source_block"]
+
+    def search(rows: pa.Table) -> pa.Table:
+        spans = as_batch(_search_tile(rows, run, similarity))
+        release_memory()
+        return pa.Table.from_batches([spans])
+
+    def dealt(rows: DataFrame, own: DataFrame, other: DataFrame, uncut: Column) -> DataFrame:
+        return (
+            rows.join(own.hint("merge"), "id")
+            .join(F.broadcast(other.drop("id", "lower").distinct()), "shard")
+            .select(*tile, "doc_id", "version", "start", "tokens", "lower", uncut.alias("uncut"))
+        )
 
-    It must have a standing token. And even if it has all tokens with many `holders`, it needs some
-    of the rarer ones to fill a stretch around that token. The cheapest of these tests is chosen.
-    """
-    chosen, need, cost = standing, 1, holders[standing].sum() * (1 + _PAIR_COST)
-    size = offset[-1] + 1
-    last_standing = np.full(size, -1)
-    last_standing[offset[standing]] = offset[standing]
-    ends = np.arange(1, size + 1)
-    latest_start = np.minimum(ends - run, np.maximum.accumulate(last_standing))
-    ends, latest_start = ends[latest_start >= 0], latest_start[latest_start >= 0]
-    levels = np.frexp(holders)[1]
-    for level in np.unique(levels):
-        rare, granted = levels <= level, np.zeros(size, bool)
-        granted[offset[~rare]] = True
-        lack = similarity * np.arange(size + 1) - bounds_of(granted)
-        least = ceil((lack[ends] - np.maximum.accumulate(lack)[latest_start]).min() - _ROUNDING)
-        if least > 0 and (price := holders[rare].sum() * (1 + _PAIR_COST / least**2)) < cost:
-            chosen, need, cost = rare, least, price
-    return chosen, need
-
-
-def _probes(tokens: pa.Table, run: int, similarity: float) -> Iterator[Columns]:
-    tokens = tokens.sort_by([(name, "ascending") for name in (*_COPY, "offset")])
-    doc, start, end, key, *facts = (
-        tokens[name].to_numpy() for name in (*_COPY, "key", "offset", "standing", "count")
-    )
-    taken, need = np.zeros(len(doc), bool), np.zeros(len(doc), np.int64)
-    for low, high in pairwise([*np.flatnonzero(run_starts(doc, start)), len(doc)]):
-        rows = slice(low, high)
-        taken[rows], need[rows] = telling_tokens(*(fact[rows] for fact in facts), run, similarity)
-    columns = zip((*_COPY, "key", "need"), (doc, start, end, key, need))
-    yield {name: column[taken] for name, column in columns}
-
-
-def further_leads(copies: DataFrame, sources: DataFrame, run: int, similarity: float) -> DataFrame:
-    """Each of the copies with each earlier source that has enough of its `telling_tokens`."""
-    counts = sources.groupBy("key").count().hint("rebalance").hint("merge")
-    tokens = copies.select(*_COPY, F.inline(F.arrays_zip("key", "offset", "standing")))
-    probes = map_groups(
-        tokens.join(counts, "key", "left").fillna(0, "count"),
-        "doc_id",
-        partial(_probes, run=run, similarity=similarity),
-        "doc_id long, start long, end long, key long, need long",
-    )
+    ours = copy_blocks.withColumnRenamed("block", "copy_block")
+    theirs = source_blocks.withColumnRenamed("block", "source_block")
+    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        probes.groupBy(*probes.columns)
-        .count()
-        .join(sources.hint("merge"), "key")
-        .where("source < doc_id")
-        .groupBy(*_COPY, *_SOURCE)
-        .agg((F.sum("count") >= F.max("need")).alias("enough"))
-        .where("enough")
-        .drop("enough")
+        dealt(copies, ours, theirs, F.col("uncut"))
+        .union(dealt(sources, theirs, ours, F.lit(None)))
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .applyInArrow(search, _SPANS)
     )

@@ -9,14 +9,15 @@ Tokens are word shingles, and a *run* is as many of them as the shortest passage
 4. Those stretches are verified against the source's tokens.
 5. The first holder of a min-hash may have only a part of the passage. So runs that collide under
    every hash and are still standing are also compared exactly, by a fingerprint.
-6. Runs that collide under enough hashes and stand even then go on to the other `holders`, oldest
-   first, until they are cut or no holder is left.
+6. Runs that collide under enough hashes and stand even then go on to the other `holders`, until
+   they are cut or no holder is left.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from recallgap.frames.joins import sized_for_join
 from recallgap.frames.scratch import materialize
 from recallgap.llm import holders
-from recallgap.llm.arrays import Ragged, bounds_of, place_in_run, run_starts
+from recallgap.llm.arrays import Ragged, bounds_of, edges_of, place_in_run, run_starts
 from recallgap.llm.collisions import colliding_records, record_type, with_source
 from recallgap.llm.compact_windows import compact_windows, similar_stretches, stacked
 from recallgap.llm.tasks import Columns, map_groups, map_slices, slices, utf8
@@ -39,8 +40,6 @@ _WINDOW = record_type(to_first="<u2", to_last="<u2")
 _RUN = record_type(version="<i4")
 # Sources are sent to their copies in pages of so many tokens.
 _PAGE = 64
-# The oldest holders settle most copies, so they get a pass of their own. Later passes grow.
-_FIRST_HOLDERS, _GROWTH = 16, 256
 
 
 @dataclass(frozen=True)
@@ -154,26 +153,27 @@ def _with_source_pages(leads: DataFrame, texts: DataFrame, rule: PassageRule) ->
         leads.withColumn("page", F.explode_outer(wanted))
         # Leads without a source get keys that match nothing, so they do not crowd one task.
         .withColumn("source", F.coalesce("source", "doc_id"))
-        .fillna(-1, "page")
+        .fillna(-1, ["source_start", "page"])
         .join(pages.hint("merge"), ["source", "page"], "left")
         .groupBy("doc_id")
         .agg(F.collect_list(lead).alias("leads"))
     )
 
 
-def _follow_leads(tokens: np.ndarray, leads: list[dict], rule: PassageRule) -> tuple:
+def _follow_leads(tokens: np.ndarray, leads: Iterable[tuple], rule: PassageRule) -> tuple:
     """One document's words that repeat a source, and the starts of its runs still in doubt."""
     repeated = np.zeros(len(tokens) + rule.shingle_words - 1, bool)
     doubtful = np.zeros(max(len(tokens) - rule.run + 1, 0), bool)
     excerpts = defaultdict(dict)
-    for lead in leads:
-        start, end, source, source_start, page, source_tokens = lead.values()
-        if source_start is None:
+    for start, end, source, source_start, page, source_tokens in leads:
+        if page < 0:
             doubtful[start:end] = True
         elif source_tokens is not None:
             pages = excerpts[start, end, source, source_start]
             pages[page] = max(pages.get(page, b""), source_tokens)
     for (start, end, *_), pages in excerpts.items():
+        if repeated[start : end + rule.shingle_words - 1].all():
+            continue
         excerpt = np.frombuffer(b"".join(pages[page] for page in sorted(pages)), np.uint64)
         for first, stop in similar_stretches(tokens[start:end], excerpt, rule.run, rule.similarity):
             repeated[start + first : start + stop + rule.shingle_words - 1] = True
@@ -183,15 +183,18 @@ def _follow_leads(tokens: np.ndarray, leads: list[dict], rule: PassageRule) -> t
 
 def _verify(batch: pa.RecordBatch, rule: PassageRule) -> Columns:
     tokens, starts, ends, open_runs = rule.tokens(batch["text"]), [], [], []
-    for row, document in enumerate(batch.drop_columns("text").to_pylist()):
-        repeated, doubtful = _follow_leads(tokens[row], document["leads"], rule)
-        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    fields = batch["leads"].flatten().flatten()
+    leads = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+    doc, version = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+    for row, count in enumerate(batch["leads"].value_lengths().to_pylist()):
+        repeated, doubtful = _follow_leads(tokens[row], islice(leads, count), rule)
+        edges = edges_of(repeated)
         starts.append(edges[::2])
         ends.append(edges[1::2])
         totals = np.append(np.uint64(0), np.cumsum(tokens[row]))
         runs = np.zeros(len(doubtful), _RUN)
         runs["key"], runs["place"] = totals[doubtful + rule.run] - totals[doubtful], doubtful
-        runs["doc_id"], runs["version"] = document["doc_id"], document["version"]
+        runs["doc_id"], runs["version"] = doc[row], version[row]
         open_runs.append(runs.tobytes())
     identity = {name: batch[name] for name in ("doc_id", "version")}
     return {**identity, "start": starts, "end": ends, "runs": open_runs}
@@ -257,22 +260,27 @@ def _with_other_holders(
     """The passages found so far, and those whose source is not the first holder of their keys."""
     run, similarity = rule.run, rule.similarity
     regions = holders.regions_in_doubt(collisions, _cuts(found), rule.min_words, rule.min_hashes)
-    shared = work.save(holders.shared_tokens(texts, work.save(regions), rule.tokens, run))
-    copies = holders.possible_copies(shared, run, similarity)
-    copies = work.save(holders.still_standing(copies, _cuts(found), rule.shingle_words))
+    shared = holders.shared_stretches(texts, work.save(regions), rule.tokens, run, similarity)
+    excerpts = work.save(holders.excerpts(texts, work.save(shared), rule.tokens, run, _PAGE))
+
+    def standing(copies: DataFrame) -> DataFrame:
+        return work.save(holders.still_standing(copies, found, run, rule.shingle_words, similarity))
+
+    copies, sources = standing(excerpts.where("is_copy")), excerpts.where("NOT is_copy")
     if copies.isEmpty():
         return found
-    sources = work.save(holders.ranked_sources(work, shared, copies, run, similarity))
-    low, high, last = 0, _FIRST_HOLDERS, sources.agg(F.max("rank")).first()[0] or 0
-    while low <= last and not copies.isEmpty():
-        next_sources = sources.where(F.col("rank").between(low, high - 1))
-        leads = work.save(holders.further_leads(copies, next_sources, run, similarity))
-        if not leads.isEmpty():
-            so_far = found.select("doc_id", "version", F.inline_outer("passages"))
-            found = work.save(_merged(so_far.union(_spans(_verified(leads, texts, rule)))))
-            copies = work.save(holders.still_standing(copies, _cuts(found), rule.shingle_words))
-        low, high = high, high * _GROWTH
-    return found
+    routes = work.save(holders.routes(work, copies, sources))
+    blocks = work.save(holders.in_blocks(sources, routes))
+
+    def searched(copies: DataFrame, theirs: DataFrame) -> DataFrame:
+        ours = work.save(holders.in_blocks(copies, routes))
+        spans = holders.further_spans(copies, ours, sources, theirs, run, similarity)
+        so_far = found.select("doc_id", "version", F.inline_outer("passages"))
+        return work.save(_merged(so_far.union(spans)))
+
+    # A copy that one block of a common passage's holders settles need not meet the others.
+    found, others = searched(copies, blocks.where("block = 0")), blocks.where("block > 0")
+    return found if others.isEmpty() else searched(standing(copies), others)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:

@@ -1,14 +1,15 @@
 """Compact windows, and removing repeated passages."""
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recallgap.llm import queries
+from recallgap.llm import holders, queries
 from recallgap.llm.arrays import Ragged, bounds_of, mix
 from recallgap.llm.compact_windows import compact_windows, similar_stretches, stacked
-from recallgap.llm.holders import telling_tokens
 from recallgap.llm.passages import remove_repeated_passages
+from recallgap.llm.source_search import Copy, SourceIndex, telling_tokens
+from recallgap.llm.workspace import Workspace
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.support import bag, rows_of, sample_data
 
@@ -131,6 +132,57 @@ def test_a_source_that_could_cut_more_has_enough_telling_tokens(tokens, missing)
                 assert chosen[held].sum() >= need
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.integers(0, 2**32), st.sampled_from([3, 12, 1000]), st.integers(1, 9))
+def test_the_index_cuts_what_verifying_every_source_cuts(seed, vocabulary, longest_repeat):
+    draw = np.random.default_rng(seed)
+    base = np.repeat(draw.integers(vocabulary, size=60), draw.integers(longest_repeat, size=60) + 1)
+
+    def variant() -> np.ndarray:
+        tokens = list(base[draw.integers(20) : 60])
+        for place in draw.integers(len(tokens), size=draw.integers(4, 14)):
+            added = draw.integers(2 * vocabulary, size=draw.integers(4))
+            tokens[place : place + draw.integers(3)] = added
+        return mix(np.array(tokens))
+
+    own, *sources = (variant() for _ in range(41))
+    uncut, earlier = draw.random(len(own) + 2) < draw.random(), draw.integers(41)
+    searched, expected = (Copy(own, uncut.copy(), 16, 0.8) for _ in range(2))
+    index = SourceIndex(Ragged(np.concatenate(sources), bounds_of(list(map(len, sources)))))
+    index.cut_from(searched, np.arange(40) < earlier)
+    for source in sources[:earlier]:
+        expected.cut(source)
+    assert searched.uncut.tolist() == expected.uncut.tolist()
+
+
+def test_words_between_two_common_passages_do_not_pair_all_their_holders(spark, monkeypatch):
+    save, sizes = Workspace.save, []
+
+    def counted(work, frame):
+        saved = save(work, frame)
+        if "source" in saved.columns:
+            sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", counted)
+    header, footer = PASSAGE[:60], PASSAGE[100:160]
+    pages = [[*prose(n + 1, 20), *(header, footer)[n % 2]] for n in range(120)] * 2
+    both = [[*header, *prose(n + 500, 3 if n < 120 else 20), *footer] for n in range(240)]
+    # Three words between them are an edit (similarity 112/126); twenty are not (112/143 at most).
+    expected = [[(0, 60), (63, 123)]] + [[(0, 123)]] * 119 + [[(0, 60), (80, 140)]] * 120
+    assert removed_from(documents(spark, pages + both))[240:] == expected
+    assert sum(sizes) < 3600
+
+
+def test_a_source_is_found_in_any_block_of_a_crowded_passage(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_BLOCK_TOKENS", 500)
+    passages = [prose(seed, 90) for seed in range(4)]
+    variants = [edited(one, *range(n % 12, 90, 12), mark=n) for one in passages for n in range(48)]
+    texts = [*variants, *variants, *passages, *(edited(one, 45) for one in passages)]
+    kept, cut = [[]], [[(0, 90)]]
+    assert removed_from(documents(spark, texts)) == kept * 192 + cut * 192 + kept * 4 + cut * 4
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark):
     texts = [prose(n + 1, 30) + (PASSAGE[:60] if n % 3 == 1 else []) for n in range(900)]
     expected = [[(30, 90)] if n % 3 == 1 and n > 1 else [] for n in range(900)]
