@@ -4,6 +4,8 @@ The model is a table with a weight for each label and bucket that occurred toget
 collected, so the number of buckets is the same however many labels there are.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ BUCKETS = 2**18
 _UNIT = 2.0**-24
 # A bucket that every example has, so that it counts the examples.
 _EVERY_EXAMPLE = -1
+# A task keeps a sum for each of its rows and each label, so it gets rows for so many sums.
+_SUMS_PER_TASK = 2**18
 
 
 def hashed_words(words: str) -> Column:
@@ -63,9 +67,13 @@ def with_best_label(rows: DataFrame, counts: DataFrame, smoothing: float = 1.0)
 
     key = [name for name in rows.columns if name != "terms"]
     score = F.col("gain") + F.col("length") * F.col("per_term")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(rows.count() * (labels.count() + 1) / _SUMS_PER_TASK))
     return (
-        _by_bucket(rows.withColumn("length", F.size("terms")))
+        _by_bucket(rows.repartition(tasks, *key).withColumn("length", F.size("terms")))
         .join(sized_for_join(weights), "bucket", "left")
+        # Spark skips this unless the weights were too many to broadcast.
+        .repartition(tasks, *key)
         .groupBy(*key, "length", "label")
         .agg(F.sum("gain").alias("gain"))
         .join(sized_for_join(labels), "label", "left")

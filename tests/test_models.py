@@ -94,6 +94,16 @@ def test_thousands_of_stray_labels_cost_the_tagger_neither_width_nor_accuracy(sp
     assert naive_bayes.term_counts(examples).where(F.col("bucket") == last).count() == 2100
 
 
+def test_a_task_scores_few_enough_rows_to_hold_their_sums_for_all_labels(spark):
+    count = 4000
+    rows = spark.range(count).withColumn("terms", F.array(F.col("id").cast("int")))
+    counts = naive_bayes.term_counts(rows.withColumnRenamed("id", "label"))
+    tagged = naive_bayes.with_best_label(rows, counts).withColumn("task", F.spark_partition_id())
+    tagged = tagged.toPandas()
+    assert len(tagged) == count and (tagged["id"] == tagged["predicted"]).all()
+    assert tagged["task"].value_counts().max() * count < 500_000
+
+
 def test_urgency_ranks_later_severe_complaints_high(spark):
     data_dir = sample_data("sf0.01")
     result = narratives.narrative_urgency(spark, data_dir)
