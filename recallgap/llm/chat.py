@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from recallgap.frames.joins import sized_for_join
 from recallgap.frames.ranking import number_rows
-from recallgap.frames.scratch import materialize
 
 # The ChatML markers around a message.
 START, END = "<|im_start|>", "<|im_end|>"
 _UNKNOWN_SPEAKER = "unknown"
 _ORDER = ["unnumbered", "turn", "speaker", "text"]
+_BLOCK = 128
 
 
 def _in_order() -> Column:
@@ -82,26 +82,36 @@ def _message(turn: Column, system_roles: Sequence[str], trainable: bool) -> Colu
 def _loss_spans(messages: Column) -> Column:
     """The character ranges of the bodies that are trained on."""
 
-    def step(so_far: Column, message: Column) -> Column:
-        start = so_far["length"] + F.length(message["head"])
+    def starts(lengths: Column, first: Column) -> Column:
+        def step(sums: Column, length: Column) -> Column:
+            return F.array_append(sums, F.element_at(sums, -1) + length)
+
+        return F.aggregate(lengths, F.array(first), step)
+
+    def lengths(some: Column) -> Column:
+        return F.transform(some, lambda one: F.length(one["head"]) + F.length(one["body"]) + 1)
+
+    def span(message: Column, place: Column) -> Column:
+        start = place + F.length(message["head"])
         end = start + F.length(message["body"])
-        with_span = F.array_append(
-            so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
-        )
-        spans = F.when(message["trained"], with_span).otherwise(so_far["spans"])
-        return F.struct((end + 1).alias("length"), spans.alias("spans"))
+        return F.when(message["trained"], F.struct(start.alias("start"), end.alias("end")))
 
-    nothing = F.struct(F.lit(0), F.array()).cast(
-        "struct<length: int, spans: array<struct<start: int, end: int>>>"
-    )
-    return F.aggregate(messages, nothing, step)["spans"]
+    def spans(some: Column, first: Column) -> Column:
+        return F.zip_with(some, starts(lengths(some), first), span)
+
+    # Appending copies the array, so running sums are taken within blocks and then across them.
+    firsts = F.sequence(F.lit(1), F.size(messages), F.lit(_BLOCK))
+    blocks = F.transform(firsts, lambda first: F.slice(messages, first, _BLOCK))
+    totals = F.transform(blocks, lambda some: F.element_at(starts(lengths(some), F.lit(0)), -1))
+    by_block = F.array_compact(F.zip_with(blocks, starts(totals, F.lit(0)), spans))
+    return F.array_compact(F.flatten(by_block))
 
 
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     system_roles: Sequence[str] = ("system",),
-    max_turns: int = 256,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """Training examples from rows of `conv_id`, `turn`, `text` and the `speaker` column.
 
@@ -110,8 +120,9 @@ def rotate_perspectives(
     system messages. `turn_mask` tells which messages are the assistant's, and `loss_spans` gives
     their half-open character ranges, end marker included.
 
-    A conversation of more than `max_turns` turns continues in further parts, each rendered for
-    those who speak in it, so no turn is lost and no group is unbounded. Texts are never shortened.
+    A conversation of any length is rendered whole, as part 0, and must fit in a task like any
+    document. Texts are never shortened. Only a caller who gives `max_turns` gets further parts of
+    that many turns, each rendered for those who speak in it, so that no group is unbounded.
     A later part begins with context that is not trained on: the system messages of the first part,
     and the whole part before it. `turn_mask` covers these too, and `n_turns` counts only the rest.
 
@@ -127,15 +138,10 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
-    if long.isEmpty():
+    if max_turns is None:
         dialogues = _whole_conversations(turns)
     else:
-        long = sized_for_join(long)
-        long_turns = turns.join(long, "conv_id", "left_semi")
-        dialogues = _whole_conversations(turns.join(long, "conv_id", "left_anti")).unionByName(
-            _conversations_in_parts(long_turns, system_roles, max_turns)
-        )
+        dialogues = _conversations_in_parts(turns, system_roles, max_turns)
 
     perspective, messages = F.col("perspective"), F.col("messages")
     lines = F.transform(messages, lambda one: F.concat(one["head"], one["body"], F.lit("\n")))

@@ -50,6 +50,17 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     assert rotate_perspectives(turns_of(spark, [])).collect() == []
 
 
+def test_a_conversation_is_rendered_whole_whatever_its_length(spark):
+    sizes = (128, 256, 257, 30_000)
+    rows = [(size, n, "ab"[n % 2], f"t{n}") for size in sizes for n in range(size)]
+    examples = rotate_perspectives(turns_of(spark, rows)).collect()
+    assert sorted(row[:4] for row in examples) == [(n, 0, who, n) for n in sizes for who in "ab"]
+    for row in examples:
+        own = range("ab".index(row["perspective"]), row["conv_id"], 2)
+        assert trained_on(row) == [f"t{n}" for n in own]
+        assert row["text"].count("<|im_start|>") == len(row["turn_mask"]) == row["conv_id"]
+
+
 @pytest.mark.parametrize("numbered", [True, False])
 def test_an_endless_conversation_continues_in_parts(spark, numbered):
     rows = [(1, n if numbered else 0, "abc"[n % 3], f"{n:03d}") for n in range(100)]
