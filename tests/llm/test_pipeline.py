@@ -98,3 +98,11 @@ def test_a_corpus_without_any_words_gives_no_pieces(spark, tmp_path):
     documents(spark, [None, "", (None, " ")]).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and "sequence_id" in result.columns
+
+
+def test_cutting_passages_takes_a_source_that_lacks_the_words_beside_a_hole(spark):
+    one, two = prose(1, 70), prose(2, 70)
+    source = [*one[:-1], *prose(3, 5), *two[1:]]
+    docs = documents(spark, [one, two, source, [*one, *prose(4, 3), *two, "end"]])
+    texts = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert texts[3] == "end"
