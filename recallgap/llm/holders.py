@@ -5,6 +5,9 @@ the runs in question are matched up first. That leaves the stretches which share
 corpus as a whole to be near copies. They meet the holders of their tokens in tiles of bounded
 size, where an index finds the few that are worth verifying. No pair ever becomes a row.
 
+A token's *origin* is the first document among the sources to have it. The variants of a passage
+take most of their tokens from one origin, so that is where they meet.
+
 `cuts` has per `doc_id` a list of the passages cut so far from each of its texts.
 """
 
@@ -21,7 +24,7 @@ from recallgap.frames.joins import sized_for_join
 from recallgap.llm.arrays import Ragged, bounds_of, edges_of, mix, place_in_run, ranges, run_starts
 from recallgap.llm.collisions import colliding_documents, record_type
 from recallgap.llm.compact_windows import ROUNDING, among, stacked
-from recallgap.llm.source_search import Copy, SourceIndex
+from recallgap.llm.source_search import Copy, SourceIndex, needed_origins
 from recallgap.llm.tasks import (
     Columns,
     batch_maker,
@@ -34,7 +37,7 @@ from recallgap.llm.tasks import (
 from recallgap.llm.workspace import Workspace
 
 _TOKEN = record_type()
-# A tile has about so many tokens of copies at most, and as many of sources.
+# A tile has about so many tokens of sources at most, and no more of copies.
 _BLOCK_TOKENS = 2**20
 _SPANS = "doc_id long, version int, start long, end long"
 
@@ -196,21 +199,18 @@ def excerpts(
     )
 
 
-def still_standing(
-    copies: DataFrame, found: DataFrame, run: int, shingle_words: int, similarity: float
-) -> DataFrame:
-    """The copies with words `uncut`, a byte each. A useful source has one of the `keys`."""
+def still_standing(copies: DataFrame, found: DataFrame, shingle_words: int) -> DataFrame:
+    """The copies with words `uncut`, a byte each."""
     names = ["doc_id", "version", "start", "tokens", "id", "size"]
 
     def judge(batch: pa.RecordBatch) -> Columns:
-        tokens, facts = Ragged.from_binary(batch["tokens"], np.int64), []
-        for row, known in enumerate(batch.select(["start", "passages"]).to_pylist()):
-            uncut = np.ones(len(tokens[row]) + shingle_words - 1, bool)
+        marks = []
+        for known in batch.select(["start", "size", "passages"]).to_pylist():
+            uncut = np.ones(known["size"] + shingle_words - 1, bool)
             for cut in known["passages"] or []:
                 uncut[max(cut["start"] - known["start"], 0) : cut["end"] - known["start"]] = False
-            standing = Copy(tokens[row], uncut, run, similarity).standing()
-            facts.append((uncut.tobytes(), tokens[row][standing], tokens[row][~standing]))
-        return {**{name: batch[name] for name in names}, **_columns("uncut keys other_keys", facts)}
+            marks.append(uncut.tobytes())
+        return {**{name: batch[name] for name in names}, "uncut": marks}
 
     end = f"start + size + {shingle_words - 1}"
     within = F.expr(f"filter(passages, cut -> start < cut.end AND cut.start < {end})")
@@ -219,42 +219,95 @@ def still_standing(
         .where(f"exists(passages, cut -> cut.start <= start AND {end} <= cut.end) IS NOT TRUE")
         .select(*names, within.alias("passages"))
     )
-    schema = """doc_id long, version int, start long, tokens binary, id long, size long,
-        uncut binary, keys array<long>, other_keys array<long>"""
+    schema = "doc_id long, version int, start long, tokens binary, id long, size long, uncut binary"
     return map_slices(open_copies, judge, schema, sized_by="tokens")
 
 
-def routes(work: Workspace, copies: DataFrame, sources: DataFrame) -> DataFrame:
-    """The shards to which each `id` goes, so that a copy meets all holders of its `keys`.
-
-    A key's shard is that of the first copy with it. So the keys of a passage stay together, and
-    its holders go to a few shards rather than to one per token. `lower` lists the shards with a
-    smaller number that the id goes to as well: a pair is tried only in the first that it shares.
-    """
+def _keys(rows: DataFrame) -> DataFrame:
+    """Each distinct token of each excerpt, as a `key`."""
 
     def keys_of(batch: pa.RecordBatch) -> Columns:
         keys = Ragged.from_binary(batch["tokens"], np.int64).distinct().to_list()
         return {"id": batch["id"], "doc_id": batch["doc_id"], "keys": keys}
 
+    schema = "id long, doc_id long, keys array<long>"
+    listed = map_slices(rows.select("id", "doc_id", "tokens"), keys_of, schema, sized_by="tokens")
+    return listed.select("id", "doc_id", F.explode("keys").alias("key"))
+
+
+def _origins(copies: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per `key` that a copy has after a source: its `origin`, `holders` and `last` copy."""
+    return (
+        _keys(sources)
+        .unionByName(_keys(copies).withColumnRenamed("doc_id", "copy"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(
+            F.min("doc_id").alias("origin"),
+            F.count("doc_id").alias("holders"),
+            F.max("copy").alias("last"),
+        )
+        .where("origin < last")
+    )
+
+
+def _demands(copies: DataFrame, origins: DataFrame, run: int, similarity: float) -> DataFrame:
+    """Per copy its `needed_origins`, and how many tokens of each `origin` a source may `need`."""
+
+    def choose(batch: pa.RecordBatch) -> Columns:
+        tokens, found = Ragged.from_binary(batch["tokens"], np.int64), []
+        uncut = Ragged.from_binary(batch["uncut"], bool)
+        bounds = bounds_of(batch["old"].value_lengths().to_numpy())
+        fields = batch["old"].flatten().flatten()
+        keys, origin, holders = (Ragged(field.to_numpy(), bounds) for field in fields)
+        for row, names in enumerate(batch.select(["id", "doc_id"]).to_pylist()):
+            copy = Copy(tokens[row], uncut[row], run, similarity)
+            at = np.minimum(keys[row].searchsorted(copy.tokens), len(keys[row]) - 1)
+            is_old = keys[row][at] == copy.tokens
+            chosen, need = needed_origins(copy, origin[row][at], holders[row][at] * is_old)
+            found += [(*names.values(), one, need) for one in chosen.tolist()]
+        return _columns("id doc_id origin need", found)
+
+    old = (
+        _keys(copies)
+        .join(origins, "key")
+        .where("origin < doc_id")
+        .repartition("id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "origin", "holders"))).alias("old"))
+    )
+    known = copies.select("id", "doc_id", "tokens", "uncut").join(old.hint("merge"), "id")
+    schema = "id long, doc_id long, origin long, need long"
+    return map_slices(known, choose, schema, sized_by="tokens")
+
+
+def routes(
+    work: Workspace, copies: DataFrame, sources: DataFrame, run: int, similarity: float
+) -> DataFrame:
+    """The shards to which each `id` goes, so that a copy meets every source that could cut it.
+
+    A copy goes to the shards of the origins that it cannot be cut without, and a source follows if
+    it has enough of their tokens. So a common line, or an edit that two texts share by chance,
+    sends neither anywhere. `lower` lists the shards with a smaller number that the id goes to as
+    well: a pair is tried only in the first that it shares.
+    """
     tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, ceil(4 * (sources.agg(F.sum("size")).first()[0] or 0) / _BLOCK_TOKENS))
-    last = F.expr("max(CASE WHEN pos < wanted THEN doc_id END) AS last")
-    homes = (
-        copies.selectExpr("doc_id", "size(keys) AS wanted", "concat(keys, other_keys) AS keys")
-        .select("doc_id", "wanted", F.posexplode("keys").alias("pos", "key"))
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("first"), last)
-        .where("last IS NOT NULL")
-        .select("key", "last", F.pmod(F.xxhash64("first"), shards).cast("int").alias("shard"))
+    origins = sized_for_join(work.save(_origins(copies, sources)))
+    demands = work.save(_demands(copies, origins, run, similarity))
+    wanted = demands.groupBy("origin").agg(F.min("need").alias("need"), F.max("doc_id").alias("by"))
+    offers = (
+        _keys(sources)
+        .join(origins, "key")
+        .where("doc_id < last")
+        .groupBy("id", "doc_id", "origin")
+        .agg(F.count("*").alias("held"))
+        .join(sized_for_join(wanted), "origin")
+        .where((F.col("held") >= F.col("need")) & (F.col("doc_id") < F.col("by")))
     )
-    schema = "id long, doc_id long, keys array<long>"
     return (
-        map_slices(sources.select("id", "doc_id", "tokens"), keys_of, schema, sized_by="tokens")
-        .unionByName(copies.select("id", "keys"), allowMissingColumns=True)
-        .select("id", "doc_id", F.explode("keys").alias("key"))
-        .join(sized_for_join(work.save(homes)), "key")
-        .where("doc_id IS NULL OR doc_id < last")
-        .select("id", "shard")
+        offers.select("id", "origin")
+        .union(demands.select("id", "origin"))
+        .select("id", F.pmod(F.xxhash64("origin"), shards).cast("int").alias("shard"))
         .distinct()
         .groupBy("id")
         .agg(F.sort_array(F.collect_list("shard")).alias("shards"))
@@ -263,10 +316,11 @@ def routes(work: Workspace, copies: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def in_blocks(rows: DataFrame, routed: DataFrame) -> DataFrame:
-    """Per `id` of the rows and `shard` that it goes to, its `block` in that shard."""
+def in_blocks(rows: DataFrame, routed: DataFrame, fill: float = 1) -> DataFrame:
+    """Per `id` of the rows and `shard` that it goes to, its `block` there, filled to `fill`."""
     placed = routed.join(rows.select("id", "size").hint("merge"), "id")
-    sizes = placed.groupBy("shard").agg(F.ceil(F.sum("size") / _BLOCK_TOKENS).alias("blocks"))
+    blocks = F.ceil(F.sum("size") / (fill * _BLOCK_TOKENS)).alias("blocks")
+    sizes = placed.groupBy("shard").agg(blocks)
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")
     return placed.join(F.broadcast(sizes), "shard").select("id", "shard", "lower", block)
 

@@ -264,16 +264,17 @@ def _with_other_holders(
     excerpts = work.save(holders.excerpts(texts, work.save(shared), rule.tokens, run, _PAGE))
 
     def standing(copies: DataFrame) -> DataFrame:
-        return work.save(holders.still_standing(copies, found, run, rule.shingle_words, similarity))
+        return work.save(holders.still_standing(copies, found, rule.shingle_words))
 
     copies, sources = standing(excerpts.where("is_copy")), excerpts.where("NOT is_copy")
     if copies.isEmpty():
         return found
-    routes = work.save(holders.routes(work, copies, sources))
+    routes = work.save(holders.routes(work, copies, sources, run, similarity))
     blocks = work.save(holders.in_blocks(sources, routes))
 
     def searched(copies: DataFrame, theirs: DataFrame) -> DataFrame:
-        ours = work.save(holders.in_blocks(copies, routes))
+        # A tile's time follows its copies, so those of a common passage are spread more thinly.
+        ours = work.save(holders.in_blocks(copies, routes, fill=1 / 4))
         spans = holders.further_spans(copies, ours, sources, theirs, run, similarity)
         so_far = found.select("doc_id", "version", F.inline_outer("passages"))
         return work.save(_merged(so_far.union(spans)))

@@ -4,6 +4,7 @@ Every test here is a bound: it rules out only sources from which `similar_stretc
 a word that still stands. So the order and the grouping of the sources do not change the result.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,12 +15,17 @@ import numpy as np
 
 from recallgap.llm.arrays import Ragged, bounds_of, ranges, run_starts
 from recallgap.llm.compact_windows import ROUNDING, similar_stretches
+from recallgap.llm.shared_pieces import PieceIndex, Pieces
 
 # Verifying a pair costs about as much as so many index entries. This steers the effort only.
 _PAIR_COST = 1000
 # The oldest holders settle most copies, so they are tried first. Later steps grow.
 _FIRST_HOLDERS, _GROWTH = 16, 16
 _CELLS_AT_ONCE = 2**18
+# A copy with so many index entries to go is matched by pieces, each as dear as so many entries.
+_CROWD, _PIECE_COST = 2**13, 3
+# Sending a copy to one more shard costs about as much as meeting so many holders there.
+_VISIT_COST = 50
 
 
 def _running(values: np.ndarray) -> np.ndarray:
@@ -58,6 +64,10 @@ class Copy:
         marks[:, order] = new, apart, np.append(apart[1:], True)
         return tuple(marks)
 
+    @property
+    def is_first_of_kind(self) -> np.ndarray:
+        return self._recurrences[0]
+
     def near(self, words: int) -> np.ndarray:
         """The tokens that have an uncut word, or one among so many `words` from their first."""
         uncut, places = bounds_of(self.uncut), np.arange(len(self.tokens))
@@ -73,14 +83,18 @@ class Copy:
         uncut = bounds_of(self.uncut)
         return (end - start >= self.run) & (uncut[end + self.overhang] > uncut[start])
 
+    def latest_starts(self) -> np.ndarray:
+        """Per token, the last start from which a stretch up to it would gain; negative if none."""
+        last_uncut = np.maximum.accumulate(np.where(self.uncut, np.arange(len(self.uncut)), -1))
+        ends = np.arange(1, len(self.tokens) + 1)
+        return np.minimum(ends - self.run, last_uncut[self.overhang :])
+
     def could_lose_to(self, held: np.ndarray) -> np.ndarray:
         """Per row of marks, whether those tokens fill enough of a stretch with an uncut word.
 
         They must do so counted by place, and counted by distinct token.
         """
-        size, share = len(self.tokens), self.similarity
-        last_uncut = np.maximum.accumulate(np.where(self.uncut, np.arange(len(self.uncut)), -1))
-        latest_start = np.minimum(np.arange(1, size + 1) - self.run, last_uncut[self.overhang :])
+        size, share, latest_start = len(self.tokens), self.similarity, self.latest_starts()
 
         def no_deficit(at_start: np.ndarray, at_end: np.ndarray) -> np.ndarray:
             lowest = np.minimum.accumulate(np.where(held, at_start[:, :-1], np.inf), axis=1)
@@ -103,6 +117,43 @@ class Copy:
         return np.count_nonzero(self.uncut) < before
 
 
+def needed_origins(copy: Copy, origin: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, int]:
+    """A few origins, and how many distinct tokens of one of them every useful source has.
+
+    Each token has an `origin` and a number of `holders`, 0 if none is earlier than the copy. The
+    tokens of all other origins together cannot fill a stretch, so their holders need not be met.
+    """
+    held = holders > 0
+    if not copy.could_lose_to(held[None])[0]:
+        return origin[:0], 0
+    names, group, places = np.unique(origin[held], return_inverse=True, return_counts=True)
+    cost = np.zeros(len(names), np.int64)
+    np.maximum.at(cost, group, holders[held] + _VISIT_COST)
+
+    def others(chosen: np.ndarray) -> np.ndarray:
+        is_other, marks = np.ones(len(names), bool), held.copy()
+        is_other[chosen] = False
+        marks[held] = is_other[group]
+        return marks
+
+    def fewest(order: np.ndarray) -> np.ndarray:
+        def suffice(count: int) -> bool:
+            marks = others(order[:count])
+            too_few = np.count_nonzero(marks) < copy.similarity * copy.run - ROUNDING
+            return too_few or not copy.could_lose_to(marks[None])[0]
+
+        return order[: 1 if suffice(1) else bisect_left(range(len(order)), True, 2, key=suffice)]
+
+    choices = (fewest(np.argsort(rank)) for rank in (-places, cost / places))
+    chosen = min(choices, key=lambda some: cost[some].sum())
+    granted, latest_start = others(chosen), copy.latest_starts()
+    lack = copy.similarity * np.arange(len(held) + 1) - bounds_of(granted)
+    lacking = (lack[1:] - np.maximum.accumulate(lack)[latest_start])[latest_start >= 0].min()
+    _, repeats = np.unique(copy.tokens[held & ~granted], return_counts=True)
+    need = np.cumsum(np.sort(repeats)[::-1]).searchsorted(lacking - ROUNDING) + 1
+    return names[chosen], ceil(need / len(chosen))
+
+
 def telling_tokens(
     offset: np.ndarray,
     standing: np.ndarray,
@@ -148,6 +199,10 @@ class SourceIndex:
         self._postings = bounds_of(np.bincount(self._entries // len(sources)))
         self._column = np.zeros(len(self._known), np.int32)
 
+    @cached_property
+    def _pieces(self) -> PieceIndex:
+        return PieceIndex(self._codes, len(self._known))
+
     def cut_from(self, copy: Copy, allowed: np.ndarray) -> None:
         """Cut from the copy all that repeats any of the sources marked as `allowed`."""
         codes = np.minimum(np.searchsorted(self._known, copy.tokens), len(self._known) - 1)
@@ -156,7 +211,15 @@ class SourceIndex:
         low = self._postings[codes]
         last = self._before(base + end, low, self._postings[codes + known])
         step, most = _FIRST_HOLDERS, max(4 * _CELLS_AT_ONCE // len(codes), _FIRST_HOLDERS)
+        stop, by_pieces_tried = 0, False
         while (held := low < last).any() and copy.could_lose_to(held[None])[0]:
+            if not by_pieces_tried and step > _FIRST_HOLDERS and (last - low).sum() > _CROWD:
+                by_pieces_tried, affordable = True, (last - low).sum() // _PIECE_COST
+                untried = allowed & (np.arange(len(allowed)) >= stop)
+                limit = min(affordable, 4 * _CELLS_AT_ONCE)
+                pieces = self._pieces.shared_with(np.where(known, codes, -1), untried, limit)
+                if pieces is not None:
+                    return self._try_by_pieces(copy, pieces, codes, known)
             crowded = last - low > step
             stop = (self._entries[low[crowded] + step] - base[crowded]).min(initial=end)
             high = last if stop == end else self._before(base + stop, low, last)
@@ -180,6 +243,16 @@ class SourceIndex:
         starts = np.flatnonzero(run_starts(cells // _CELLS_AT_ONCE)).tolist()
         return (sources[low:high] for low, high in pairwise([*starts, len(sources)]))
 
+    def _try_by_pieces(
+        self, copy: Copy, pieces: Pieces, codes: np.ndarray, known: np.ndarray
+    ) -> None:
+        """Try the sources whose pieces add up to a useful stretch. Each cut rules out more."""
+        distinct, step = bounds_of(copy.is_first_of_kind), 1
+        while len(found := pieces.useful_sources(copy.latest_starts(), distinct, copy.similarity)):
+            for some in self._in_batches(found[:step], len(codes)):
+                self._try(copy, some, codes, known)
+            pieces, step = pieces.of(found[step:]), 2 * step
+
     def _try(self, copy: Copy, sources: np.ndarray, codes: np.ndarray, known: np.ndarray) -> None:
         """Verify those of the sources that pass the bounds, one after the other."""
         theirs = self._codes.take(sources)

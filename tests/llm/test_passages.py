@@ -1,10 +1,11 @@
 """Compact windows, and removing repeated passages."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recallgap.llm import holders, queries
+from recallgap.llm import holders, queries, source_search
 from recallgap.llm.arrays import Ragged, bounds_of, mix
 from recallgap.llm.compact_windows import compact_windows, similar_stretches, stacked
 from recallgap.llm.passages import remove_repeated_passages
@@ -155,6 +156,90 @@ def test_the_index_cuts_what_verifying_every_source_cuts(seed, vocabulary, longe
     assert searched.uncut.tolist() == expected.uncut.tolist()
 
 
+def token_variants(draw: np.random.Generator, vocabulary: int, count: int) -> list[np.ndarray]:
+    """Versions of one text with tokens replaced, dropped and added, some with halves swapped."""
+    base, variants = draw.integers(vocabulary, size=70), []
+    for _ in range(count):
+        tokens = list(base[draw.integers(20) :])
+        for place in draw.integers(len(tokens), size=draw.integers(4, 14)):
+            added = draw.integers(2 * vocabulary, size=draw.integers(4))
+            tokens[place : place + draw.integers(3)] = added
+        variants.append(mix(np.roll(tokens, draw.choice([0, 0, 25]))))
+    return variants
+
+
+def index_of(sources: list[np.ndarray]) -> SourceIndex:
+    return SourceIndex(Ragged(np.concatenate(sources), bounds_of(list(map(len, sources)))))
+
+
+@given(st.integers(0, 2**32), st.sampled_from([5, 40, 200, 10**6]))
+def test_matching_by_pieces_cuts_what_verifying_every_source_cuts(seed, vocabulary):
+    draw = np.random.default_rng(seed)
+    own, *sources = token_variants(draw, vocabulary, 31)
+    uncut, allowed = draw.random(len(own) + 2) < draw.random(), draw.random(30) < draw.random()
+    searched, expected = (Copy(own, uncut.copy(), 16, 0.8) for _ in range(2))
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in (("_FIRST_HOLDERS", 1), ("_CROWD", 0), ("_PIECE_COST", 1)):
+            patch.setattr(source_search, name, value)
+        index_of(sources).cut_from(searched, allowed)
+    for source in np.flatnonzero(allowed):
+        expected.cut(sources[source])
+    assert searched.uncut.tolist() == expected.uncut.tolist()
+
+
+@given(st.integers(0, 2**32), st.sampled_from([5, 40, 200, 10**6]), st.integers(1, 9))
+def test_a_source_that_cuts_has_enough_of_a_needed_origin(seed, vocabulary, origins):
+    draw = np.random.default_rng(seed)
+    own, *sources = token_variants(draw, vocabulary, 21)
+    uncut, origin = draw.random(len(own) + 2) < draw.random(), own % origins
+    held = [np.isin(own, source) for source in sources]
+    chosen, need = source_search.needed_origins(Copy(own, uncut, 16, 0.8), origin, sum(held))
+    for source, has in zip(sources, held):
+        if Copy(own, uncut.copy(), 16, 0.8).cut(source):
+            assert any(len(set(own[has & (origin == one)])) >= need for one in chosen)
+
+
+def test_a_crowd_of_nearly_similar_sources_is_not_tried_one_by_one(monkeypatch):
+    attempt, tried = SourceIndex._try, []
+
+    def counted(index, copy, sources, *rest):
+        tried.extend(sources)
+        attempt(index, copy, sources, *rest)
+
+    def variant(mark: int, *edits: int) -> np.ndarray:
+        tokens = np.arange(300)
+        for place in edits:
+            tokens[place : place + 5] += 1000 * mark
+        return mix(tokens)
+
+    monkeypatch.setattr(SourceIndex, "_try", counted)
+    # The crowd has over 80 % of the copy's tokens, but other ones in place of the rest.
+    own = variant(1, *range(20, 300, 25))
+    crowd = [variant(n + 2, n % 295) for n in range(1000)]
+    copy = Copy(own, np.ones(304, bool), 46, 0.8)
+    index_of([*crowd, own[100:200]]).cut_from(copy, np.ones(1001, bool))
+    assert np.flatnonzero(~copy.uncut).tolist() == list(range(100, 204))
+    assert len(tried) < 50
+
+
+def test_variants_that_share_edits_by_chance_meet_in_one_place(spark, monkeypatch):
+    routes, places = holders.routes, []
+
+    def counted(*arguments):
+        routed = routes(*arguments)
+        places.extend(row["count"] for row in routed.groupBy("id").count().collect())
+        return routed
+
+    monkeypatch.setattr(holders, "routes", counted)
+    draw, variants = np.random.default_rng(0), []
+    for _ in range(150):
+        edits = np.cumsum(draw.integers(15, 35, size=14))
+        variants.append(edited(PASSAGE, *edits[edits < 200].tolist(), mark=int(draw.integers(8))))
+    removed = removed_from(documents(spark, [PASSAGE, *variants, variants[-1]]))
+    assert removed[0] == [] and removed[-1] == [(0, 200)]
+    assert len(places) > 150 and np.mean(places) < 1.2
+
+
 def test_words_between_two_common_passages_do_not_pair_all_their_holders(spark, monkeypatch):
     save, sizes = Workspace.save, []
 
