recall_effectiveness: shuffle only complaints near a recall

Symptom: recall_effectiveness wrote and read 283 MB of shuffle for 65 MB of input.
Evidence: The daily totals of all complaints, 1.85 million rows, were shuffled into a checkpoint and from there through two timelines, although most are too far from any recall to be counted.
Fix: Each timeline filters its own scan by the first and last recall day of its key, broadcast for at most 262,144 groups of keys at any data size. The parsed recalls are checkpointed instead of the daily totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 837 -> 701 s, shuffle 2.03 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.26 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 302 -> 172 MB; at 6 GB of input CPU 2428 -> 1883 s, shuffle 9.26 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.59 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 436 -> 276 MB; with hot keys, at 1 GB of input CPU 927 -> 565 s, shuffle 2.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.26 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 336 -> 139 MB.

@@ -12,12 +12,15 @@ from recallgap.frames.scratch import materialize
 from recallgap.functions.complaints import system_of
 from recallgap.functions.dates import parse_date
 from recallgap.functions.numbers import exact_product
-from recallgap.operators.totals import complaint_totals, joint_totals
+from recallgap.operators.totals import joint_totals
 from recallgap.rules import COMPLAINT_FLOOR, Scope
 from recallgap.schemas import VEHICLE
 
 _VEHICLE_SYSTEM = (*VEHICLE, "system_name")
 
+# The most rows that `_near_recalls` broadcasts. At three numbers each they stay under 32 MB.
+_KEY_GROUPS = 2**18
+
 
 def top_recalled_vehicles(
     recalls: DataFrame, scope: Scope = rules.RECENT, n: int = 100
@@ -67,6 +70,23 @@ def _with_system(rows: DataFrame, column: str) -> DataFrame:
     return named.dropna(subset=["system_name"])
 
 
+def _near_recalls(
+    complaints: DataFrame, recalls: DataFrame, keys: Sequence[str], in_reach: Column
+) -> DataFrame:
+    """Ahead of a shuffle, drop complaints that no recall of their key can count.
+
+    `in_reach` tests a complaint against the days `first_recall` and `last_recall`. These are taken
+    over a fixed number of groups of keys, so the broadcast is small however many recalls there
+    are. Keys that share a group only let more complaints through.
+    """
+    key_group = F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS))
+    spans = recalls.groupBy(key_group.alias("key_group")).agg(
+        F.min("day").alias("first_recall"), F.max("day").alias("last_recall")
+    )
+    same_group = key_group == F.col("key_group")
+    return complaints.join(F.broadcast(spans), same_group & in_reach, "left_semi")
+
+
 def _on_recall_days(
     complaints: DataFrame,
     recalls: DataFrame,
@@ -154,9 +174,11 @@ def recall_effectiveness(complaints: DataFrame, recalls: DataFrame, days: int =
     """
     complaints = _dated(_with_system(complaints, "compdesc"), "ldate")
     counted = _dated(_with_system(recalls, "compname"), "rcdate")
-    daily = materialize(complaint_totals(complaints, [*_VEHICLE_SYSTEM, "day"]))
+    counted = campaigns = materialize(counted.select("campno", *_VEHICLE_SYSTEM, "day"))
+    distance = F.greatest(F.datediff("first_recall", "day"), F.datediff("day", "last_recall"))
     for keys, name in [(_VEHICLE_SYSTEM, "system"), (VEHICLE, "vehicle")]:
-        counted = _with_counts_around(daily, counted, keys, days, name)
+        near = _near_recalls(complaints, campaigns, keys, distance <= abs(days))
+        counted = _with_counts_around(near, counted, keys, days, name)
     before, after = F.col("system_before"), F.col("system_after")
     other_before, other_after = F.col("vehicle_before") - before, F.col("vehicle_after") - after
     observed, expected = exact_product(after, other_before), exact_product(before, other_after)

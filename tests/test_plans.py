@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on large, skewed data."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from recallgap.sources.dumps import accepted_rows, file_layouts, parse_lines
 from recallgap.sources.sorted_keys import SortedKeys
 from recallgap.sources.tables import read_table
 from recallgap.sources.versions import AppendTable
-from tests.support import sample_data
+from tests.support import complaints_of, recalls_of, sample_data, table
 
 ROWS, TASKS = 60_000, 4
 
@@ -169,3 +170,32 @@ HOT_KEY_CASES = {
 def test_a_hot_key_is_reduced_before_any_shuffle(one_hot_key, case):
     result = HOT_KEY_CASES[case](one_hot_key)
     assert 0 < metric_total(result, "Exchange", "shuffleRecordsWritten") <= 10 * TASKS
+
+
+def test_effectiveness_reduces_a_hot_key_before_both_of_its_timelines(one_hot_key):
+    result = recalls.recall_effectiveness(one_hot_key, one_hot_key.where("id < 9"))
+    assert 0 < metric_total(result, "Exchange", "shuffleRecordsWritten") <= 2 * 10 * TASKS
+
+
+@pytest.mark.parametrize("analysis", [recalls.recall_effectiveness])
+def test_complaints_that_no_recall_can_count_are_not_shuffled(spark, analysis):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    recalled, other = ("FORD", "ONE", "2021"), ("FORD", "TWO", "2021")
+    days = [date(2021, 1, 1), *(date(2022, 1, 1) + timedelta(n) for n in range(500))]
+    rows = [
+        row
+        for vehicle in (recalled, other)
+        for day in days
+        for row in complaints_of(vehicle, compdesc="A", ldate=f"{day:%Y%m%d}")
+    ]
+    campaign = recalls_of(recalled, compname="A", rcdate="20210102")
+    result = analysis(table(session, "complaints", rows), table(session, "recalls", campaign))
+    assert 0 < metric_total(result, "Exchange", "shuffleRecordsWritten") <= 20
+
+
+def test_the_broadcast_of_recall_days_is_bounded(one_hot_key, monkeypatch):
+    monkeypatch.setattr(recalls, "_KEY_GROUPS", 16)
+    of_many_models = one_hot_key.where("id < 1000").withColumn("modeltxt", F.col("campno"))
+    result = recalls.recall_effectiveness(one_hot_key, of_many_models)
+    assert metric_total(result, "BroadcastExchange", "numOutputRows") == 2 * 16

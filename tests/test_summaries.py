@@ -127,6 +127,57 @@ def test_spans_before_and_after_a_recall_end_on_the_right_days(spark):
     ]
 
 
+@pytest.fixture(params=["keys apart", "keys in one group"])
+def key_groups(request, monkeypatch):
+    """Run a test a second time, with all keys sharing one span of recall days."""
+    if request.param == "keys in one group":
+        monkeypatch.setattr(recalls, "_KEY_GROUPS", 1)
+
+
+@pytest.fixture
+def odd_history(spark, key_groups):
+    """Complaints and recalls with null keys, repeated ids, and texts that name no day or system."""
+    nameless = ("FORD", None, "2021")
+    filed = [("A", "20230619"), ("A:X", "20230620"), ("B", "20230619"), ("C", "20230619")]
+    filed += [("B", "20230620"), (" :X", "20230619"), (None, "20230619"), ("A", "?"), ("A", None)]
+    complaints = [
+        row
+        for vehicle in (CAR, nameless)
+        for part, day in filed
+        for row in complaints_of(vehicle, 2, cmplid="1", compdesc=part, ldate=day)
+    ]
+    campaigns = recalls_of(CAR, 2, campno="twice", compname="a", rcdate="20230620")
+    campaigns += recalls_of(CAR, campno="unreported", compname="D", rcdate="20230620")
+    campaigns += recalls_of(nameless, campno="nameless", compname="A", rcdate="20230620")
+    campaigns += recalls_of(CAR, compname="A") + recalls_of(CAR, compname="", rcdate="20230620")
+    return table(spark, "complaints", complaints), table(spark, "recalls", campaigns)
+
+
+def test_effectiveness_on_null_keys_and_repeated_ids(odd_history):
+    day = date(2023, 6, 20)
+    assert rows_of(recalls.recall_effectiveness(*odd_history)) == [
+        ("nameless", "A", day, 0, 0, 0, 0, None, None),
+        *[("twice", "A", day, 2, 2, 4, 2, 2.0, False)] * 2,
+        ("unreported", "D", day, 0, 0, 6, 4, None, None),
+    ]
+
+
+def test_effectiveness_reaches_before_the_first_recall_and_past_the_last(spark, key_groups):
+    rows = [
+        row
+        for power, day in enumerate((17, 18, 19, 25, 26, 27))
+        for part in "AB"
+        for row in complaints_of(CAR, 2**power, ldate=f"202306{day}", compdesc=part)
+    ]
+    campaigns = recalls_of(CAR, campno="first", rcdate="20230620", compname="A")
+    campaigns += recalls_of(CAR, campno="last", rcdate="20230625", compname="A")
+    tables = table(spark, "complaints", rows), table(spark, "recalls", campaigns)
+    assert rows_of(recalls.recall_effectiveness(*tables, days=2)) == [
+        ("first", "A", date(2023, 6, 20), 2 + 4, 0, 2 + 4, 0, None, None),
+        ("last", "A", date(2023, 6, 25), 0, 8 + 16, 0, 8 + 16, None, None),
+    ]
+
+
 def test_pareto_shares_are_of_the_rows_shown(spark):
     counts = {"A": 50, "B": 30, "C": 20, "D": 10}
     rows = [row for name, n in counts.items() for row in complaints_of(CAR, n, compdesc=name)]
