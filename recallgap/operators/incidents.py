@@ -14,28 +14,53 @@ def _any_yes(flag: str) -> Column:
     return F.bool_or(F.trim(flag).isin("Y", "y").eqNullSafe(True)).alias(flag)
 
 
+def _vehicle_path() -> Column:
+    """The vehicle as one text like 'FORD/ONE/2021', which compresses far better than a struct.
+
+    A null name becomes an empty one; both are standardised to null.
+    """
+    return F.concat_ws("/", *(F.url_encode(F.coalesce(name, F.lit(""))) for name in VEHICLE))
+
+
+def _vehicle_columns(path: str) -> dict[str, Column]:
+    """The names that a `_vehicle_path` was made from."""
+    return {name: F.url_decode(F.split(path, "/")[n]) for n, name in enumerate(VEHICLE)}
+
+
+def _order_in_incident() -> Column:
+    """Orders an incident's rows exactly as `cmplid` does, without repeating the incident's id."""
+    cmplid, incident_id = F.col("cmplid"), F.col("incident_id")
+    return (
+        F.when(cmplid < incident_id, F.concat(F.lit("1"), cmplid))
+        .when(cmplid == incident_id, "2")
+        .when(cmplid > incident_id, F.concat(F.lit("3"), cmplid))
+    )
+
+
 def incidents_of(complaints: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per incident number; a complaint without one is numbered by its own id.
 
     An incident has a row for each component that it names, and every row repeats its harm. So
     counts of persons are the greatest and not the sum. Its vehicle is that of its least `cmplid`.
-    Rows are combined before the shuffle, and names are standardised only afterwards.
+    Rows are combined before the shuffle, and names are standardised only afterwards. Incidents
+    have few rows to combine, so the shuffle's size depends mainly on how wide each row is.
     """
     incident_id = F.coalesce(null_if_empty(F.col("odino")), "cmplid")
     systems = F.array_join(F.sort_array(F.collect_set("system_name")), ";")
     merged = (
         complaints.withColumns({"incident_id": incident_id, "system_name": system_of("compdesc")})
+        .withColumns({"vehicle": _vehicle_path(), "row_order": _order_in_incident()})
         .groupBy("incident_id")
         .agg(
             F.count("*").alias("complaint_rows"),
-            F.min_by(F.struct(*VEHICLE), "cmplid").alias("vehicle"),
-            F.min(parse_date("ldate")).alias("filed_date"),
-            F.min(parse_date("faildate")).alias("failed_date"),
             *map(_any_yes, ("crash", "fire")),
             *(F.max(F.zeroifnull(persons)).alias(persons) for persons in ("injured", "deaths")),
+            F.min(parse_date("faildate")).alias("failed_date"),
+            F.min(parse_date("ldate")).alias("filed_date"),
+            F.min_by("vehicle", "row_order").alias("vehicle"),
             systems.alias("systems"),
         )
-        .select("*", "vehicle.*")
+        .withColumns(_vehicle_columns("vehicle"))
         .withColumn("systems", null_if_empty(F.col("systems")))
     )
     return normalize_vehicles(merged, aliases, catalog).select(*INCIDENTS.names)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from recallgap.frames.dedup import first_per_key, without_known
 from recallgap.frames.joins import BROADCAST_SETTING, sized_for_join
 from recallgap.frames.ranking import top
-from recallgap.operators import quality, recalls, risk, trends
+from recallgap.operators import incidents, quality, recalls, risk, trends
 from recallgap.plans.catalog import named_results
 from recallgap.sources.dumps import accepted_rows, file_layouts, parse_lines
 from recallgap.sources.sorted_keys import SortedKeys
-from recallgap.sources.tables import read_table
+from recallgap.sources.tables import read_table, read_tables
 from recallgap.sources.versions import AppendTable
 from tests.support import complaints_of, recalls_of, sample_data, table
 
@@ -199,3 +199,11 @@ def test_the_broadcast_of_recall_days_is_bounded(one_hot_key, monkeypatch):
     of_many_models = one_hot_key.where("id < 1000").withColumn("modeltxt", F.col("campno"))
     result = recalls.recall_effectiveness(one_hot_key, of_many_models)
     assert metric_total(result, "BroadcastExchange", "numOutputRows") == 2 * 16
+
+
+def test_an_incident_is_shuffled_in_few_bytes(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    names = "complaints", "make_aliases", "model_catalog"
+    result = incidents.incidents_of(*read_tables(session, sample_data("sf0.01"), *names))
+    assert 0 < metric_total(result, "Exchange", "shuffleBytesWritten") / result.count() < 50
