recall_response_time: shuffle only complaints that precede a recall

Symptom: recall_response_time wrote and read 147 MB of shuffle for 65 MB of input.
Evidence: 1.84 million daily totals were shuffled twice (65 and 76 MB), including those of systems never recalled and of days after a system's last recall, which no result row counts.
Fix: Complaints are filtered at the scan by the last recall day of their key, broadcast for at most 262,144 groups of keys at any data size. The window is ordered by the day itself, so no copy of it is shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 596 -> 394 s, shuffle 1.16 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 239 MB; at 6 GB of input CPU 1657 -> 1304 s, shuffle 5.78 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.00 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 470 -> 342 MB; with hot keys, at 1 GB of input CPU 607 -> 431 s, shuffle 1.32 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 172 MB.

@@ -110,16 +110,18 @@ def _on_recall_days(
 
 def recall_response_time(complaints: DataFrame, recalls: DataFrame) -> DataFrame:
     """For each dated recall of a system: the complaints about it so far, and since when."""
-    so_far = Window.partitionBy(*_VEHICLE_SYSTEM).orderBy("day_number")
+    so_far = Window.partitionBy(*_VEHICLE_SYSTEM).orderBy("day")
     complaint_day = F.when(F.col("total_complaints") > 0, F.col("day"))
     figures = {
         "prior_complaints": F.sum("total_complaints").over(so_far),
         "prior_injuries": F.sum("injuries").over(so_far),
         "first_complaint_date": F.min(complaint_day).over(so_far),
     }
+    complaints = _dated(_with_system(complaints, "compdesc"), "ldate")
+    recalls = _dated(_with_system(recalls, "compname"), "rcdate")
     return _on_recall_days(
-        _dated(_with_system(complaints, "compdesc"), "ldate"),
-        _dated(_with_system(recalls, "compname"), "rcdate"),
+        _near_recalls(complaints, recalls, _VEHICLE_SYSTEM, F.col("day") <= F.col("last_recall")),
+        recalls,
         _VEHICLE_SYSTEM,
         ("total_complaints", "injuries"),
         figures,

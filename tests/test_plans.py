@@ -177,7 +177,7 @@ def test_effectiveness_reduces_a_hot_key_before_both_of_its_timelines(one_hot_ke
     assert 0 < metric_total(result, "Exchange", "shuffleRecordsWritten") <= 2 * 10 * TASKS
 
 
-@pytest.mark.parametrize("analysis", [recalls.recall_effectiveness])
+@pytest.mark.parametrize("analysis", [recalls.recall_effectiveness, recalls.recall_response_time])
 def test_complaints_that_no_recall_can_count_are_not_shuffled(spark, analysis):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

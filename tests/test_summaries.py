@@ -178,6 +178,31 @@ def test_effectiveness_reaches_before_the_first_recall_and_past_the_last(spark,
     ]
 
 
+def test_response_time_on_null_keys_and_repeated_ids(odd_history):
+    day = date(2023, 6, 20)
+    assert rows_of(recalls.recall_response_time(*odd_history)) == [
+        ("nameless", "A", day, 0, 0, None, None),
+        *[("twice", "A", day, 4, 0, date(2023, 6, 19), 1)] * 2,
+        ("unreported", "D", day, 0, 0, None, None),
+    ]
+
+
+def test_response_time_counts_from_any_time_up_to_the_last_recall(spark, key_groups):
+    rows = [
+        row
+        for power, day in enumerate(("19900101", "20230621", "20230625", "20230626"))
+        for row in complaints_of(CAR, ldate=day, compdesc="A", injured=2**power)
+    ]
+    campaigns = recalls_of(CAR, campno="first", rcdate="20230620", compname="A")
+    campaigns += recalls_of(CAR, campno="last", rcdate="20230625", compname="A")
+    tables = table(spark, "complaints", rows), table(spark, "recalls", campaigns)
+    figures = "campno", "prior_complaints", "prior_injuries", "first_complaint_date"
+    assert rows_of(recalls.recall_response_time(*tables), *figures) == [
+        ("first", 1, 1, date(1990, 1, 1)),
+        ("last", 3, 1 + 2 + 4, date(1990, 1, 1)),
+    ]
+
+
 def test_pareto_shares_are_of_the_rows_shown(spark):
     counts = {"A": 50, "B": 30, "C": 20, "D": 10}
     rows = [row for name, n in counts.items() for row in complaints_of(CAR, n, compdesc=name)]
